@@ -122,7 +122,7 @@ class PathSearch:
         paths_on = counts.where("NOT forward")
         leg_paths = paths_on.where("node = source").selectExpr("source", "target", "total AS leg_paths")
         steps = both_ways.follow(paths_on.withColumn("active", F.lit(True)))
-        leg_links = lookup(steps.where("next_node IS NOT NULL").drop("shard"), paths_to, ["source", "next_node"])
+        leg_links = lookup(steps.where("next_node IS NOT NULL"), paths_to, ["source", "next_node"])
         return leg_paths, materialize(leg_links.selectExpr("source", "target", "link", "paths_to * total AS link_paths"))
 
 

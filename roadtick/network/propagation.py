@@ -44,7 +44,7 @@ class Graph:
             labels = with_shard_count(labels, self._hubs, self.keys)
             shards = "concat(array(-1 - pmod(hash(*), 65536)), if(active, sequence(0, n_shards - 1), array()))"
         joined = labels.selectExpr("*", f"explode({shards}) AS shard").join(self._sharded, [*self.keys, "shard"], "left")
-        return joined.where("shard < 0 OR next_node IS NOT NULL")
+        return joined.where("shard < 0 OR next_node IS NOT NULL").drop("shard", "n_shards")
 
 
 def minimize(

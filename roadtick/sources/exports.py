@@ -11,14 +11,17 @@ from roadtick.operators.trajectories import EXPORT_COLUMNS, parse_csv_lines
 from roadtick.sources.versioned import SnapshotTable
 from roadtick.sources.workspace import materialize
 
+FORMATS = ("parquet", "json", "csv", "table")
 _CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 
 def read_export(spark: SparkSession, path: str, file_format: str = "parquet", has_seq: bool = True) -> DataFrame:
-    """Read an export with the trajectory schema.
+    """Read an export with the trajectory schema. The format ``table`` is what ``import_csv`` writes.
 
     Files without a ``seq`` column (``has_seq=False``) get one that follows file names and then row order.
     """
+    if file_format == "table":
+        return SnapshotTable(spark, path).read()
     schema = StructType([field for field in StructType.fromDDL(TRAJECTORY_SCHEMA) if has_seq or field.name != "seq"])
     options = _CSV_OPTIONS if file_format == "csv" else {}
     rows = spark.read.load(path, format=file_format, schema=schema, **options)
