@@ -1,4 +1,10 @@
-"""Strict JSON expressions for message payloads."""
+"""Strict JSON expressions for message payloads.
+
+``from_json`` is forgiving in two ways that would let bad messages into the stores. It overlooks whatever
+follows the first value, so a payload is parsed inside an envelope whose closing field is only reached when
+nothing does. And it skips a field that it cannot read, whether the type or the syntax was wrong, so the few
+payloads in which that happens are kept as ``suspect`` and read a second time.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,8 +12,9 @@ from pyspark.sql import functions as F
 from roadtick.functions.measures import finite
 from roadtick.model import MEASURES, TEXT_FIELDS
 
-# Measures are read as variants, which keep the difference between a number and a quoted number.
-WIRE_SCHEMA = ", ".join([f"{name} string" for name in TEXT_FIELDS] + [f"{name} variant" for name in MEASURES])
+WIRE_SCHEMA = ", ".join([f"{name} string" for name in TEXT_FIELDS] + [f"{name} double" for name in MEASURES])
+
+_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'suspect')"
 
 
 def to_payload(*fields: Column | str) -> Column:
@@ -15,28 +22,26 @@ def to_payload(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def parse_object(payload: str, schema: str) -> Column:
-    """Parse a payload that is exactly one UTF-8 JSON object; anything else gives null.
-
-    ``from_json`` stops at the end of the first value and overlooks whatever follows it, so the payload is
-    parsed inside an envelope whose closing field is only reached when nothing does.
-    """
+def parse_envelope(payload: str, schema: str) -> Column:
+    """Parse a UTF-8 payload with ``schema``, for ``object_in`` and ``number_in`` to look at."""
     text = f"string({payload})"
-    envelope = F.expr(f"""if(is_valid_utf8({text}), concat('{{"body":[', {text}, '],"closed":true}}'), null)""")
-    parsed = F.from_json(envelope, f"body array<{schema}>, closed boolean", {"allowSingleQuotes": "false"})
+    enveloped = f"""if(is_valid_utf8({text}), concat('{{"body":[', {text}, '],"closed":true}}'), null)"""
+    return F.expr(f"from_json({enveloped}, 'body array<{schema}>, closed boolean, suspect string', {_OPTIONS})")
 
-    def only_object(envelope: Column) -> Column:
-        return F.when(envelope["closed"] & (F.size(envelope["body"]) == 1), envelope["body"][0])
 
-    # Passing the result through a lambda has it parsed once, however often it is looked at.
-    return F.transform(F.array(parsed), only_object)[0]
+def object_in(envelope: str) -> Column:
+    """The payload's object; null unless the payload was exactly one well-formed JSON object."""
+    well_formed = f"{envelope}.suspect IS NULL OR from_json({envelope}.suspect, 'closed boolean', {_OPTIONS}).closed"
+    return F.expr(f"if({envelope}.closed AND size({envelope}.body) = 1 AND ({well_formed}), {envelope}.body[0], null)")
 
 
-def json_number(variant: str) -> Column:
-    """A finite JSON number as a double; null for any other JSON value."""
-    return F.when(
-        F.expr(f"schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN')"), finite(f"try_cast({variant} AS double)")
-    )
+def number_in(envelope: str, key: str) -> Column:
+    """The last value of ``key`` if that is a finite JSON number, else null."""
+    number = f"get({envelope}.body, 0).{key}"
+    # A later value of the same key may have been skipped. A variant takes any value and keeps its JSON type.
+    may_be_stale = F.expr(f"{envelope}.suspect IS NOT NULL AND {number} IS NOT NULL")
+    variant = f"get(from_json({envelope}.suspect, 'body array<struct<{key} variant>>').body, 0).{key}"
+    return F.when(may_be_stale, finite(f"try_cast(to_json({variant}) AS double)")).otherwise(finite(number))
 
 
 def last_value_per_key(fields: str) -> Column:

@@ -43,7 +43,8 @@ class Graph:
             # Negative shards match no edge; there are many so that labels resting on a hub don't pile up.
             labels = with_shard_count(labels, self._hubs, self.keys)
             shards = "concat(array(-1 - pmod(hash(*), 65536)), if(active, sequence(0, n_shards - 1), array()))"
-        joined = labels.selectExpr("*", f"explode({shards}) AS shard").join(self._sharded, [*self.keys, "shard"], "left")
+        dealt = labels.selectExpr("*", f"explode({shards}) AS shard")
+        joined = dealt.join(self._sharded, [*self.keys, "shard"], "left")
         return joined.where("shard < 0 OR next_node IS NOT NULL").drop("shard", "n_shards")
 
 
@@ -69,28 +70,22 @@ def minimize(
         (improved if may_leave is None else improved & may_leave).alias("active"),
     ]
     offers = [f"if(next_node IS NULL, {name}, {extended}) AS {name}" for name, extended in extend.items()]
-    return _propagate(graph, seeds, keys, offers, aggregates, HOPS_PER_PASS, prune)
+    return _propagate(graph, seeds, keys, offers, aggregates, F.col("active"), prune)
 
 
-def accumulate(
-    graph: Graph, seeds: DataFrame, weight: str = "1", tolerance: float = 0.0, hops_per_pass: int = HOPS_PER_PASS
-) -> DataFrame:
+def accumulate(graph: Graph, seeds: DataFrame, weight: str = "1", tolerance: float = 0.0) -> DataFrame:
     """Sum, over all walks from a seed to a node, the product of the edge weights; the result is ``total``.
 
-    With the default weight this counts paths, and the graph must have no cycle. With cycles, the weights
-    out of a node must add up to less than 1, and a node holds back amounts no larger than ``tolerance``.
+    With the default weight this counts paths, and the graph must have no cycle. With cycles, the weights out
+    of a node must add up to less than 1, and the sum ends once a hop adds at most ``tolerance`` to any node.
     """
     offers = [
-        f"if(next_node IS NULL, total, pending * {weight}) AS total",
-        f"if(next_node IS NULL, if(active, 0, pending), pending * {weight}) AS pending",
-    ]
-    aggregates = [
-        F.sum("total").alias("total"),
-        F.sum("pending").alias("pending"),
-        (F.sum("pending") > tolerance).alias("active"),
+        f"if(next_node IS NULL, total, latest * {weight}) AS total",
+        f"if(next_node IS NULL, 0, latest * {weight}) AS latest",
     ]
-    labels = seeds.selectExpr("*", "1D AS total", "1D AS pending")
-    return _propagate(graph, labels, seeds.columns, offers, aggregates, hops_per_pass).drop("pending")
+    aggregates = [F.sum("total").alias("total"), F.sum("latest").alias("latest"), F.expr("sum(latest) > 0 AS active")]
+    labels = seeds.selectExpr("*", "1D AS total", "1D AS latest")
+    return _propagate(graph, labels, seeds.columns, offers, aggregates, F.col("latest") > tolerance).drop("latest")
 
 
 def _propagate(
@@ -99,10 +94,14 @@ def _propagate(
     keys: Sequence[str],
     offers: Sequence[str],
     aggregates: Sequence[Column],
-    hops_per_pass: int,
+    unsettled: Column,
     prune: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Hop until no label is active. Labels at rest stay out of a pass until its last hop."""
+    """Hop until no label is ``unsettled``. Labels at rest stay out of a pass until its last hop.
+
+    ``offers`` gives what a label brings to the node where it stays or arrives, and ``aggregates`` merges the
+    offers into that node's new label and says whether it is ``active``.
+    """
     arrival = ["coalesce(next_node, node) AS node" if name == "node" else name for name in keys]
 
     def hop(labels: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -116,11 +115,11 @@ def _propagate(
     with settings(graph.spark, tuning if graph.is_broadcast else {}):
         moving, resting = seeds.withColumn("active", F.lit(True)), None
         while True:
-            for _ in range(hops_per_pass - 1):
+            for _ in range(HOPS_PER_PASS - 1):
                 moving = hop(moving)
             progress = Observation()
-            labels = materialize(hop(moving, resting).observe(progress, F.count_if("active").alias("n_active")))
-            if not progress.get["n_active"]:
+            labels = materialize(hop(moving, resting).observe(progress, F.count_if(unsettled).alias("unsettled")))
+            if not progress.get["unsettled"]:
                 return labels.drop("active")
             if prune is not None:
                 labels = prune(labels)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtick.functions.clock import format_wire_time, parse_wire_time
 from roadtick.functions.measures import finite
-from roadtick.functions.wire import WIRE_SCHEMA, json_number, last_value_per_key, parse_object, to_payload
+from roadtick.functions.wire import WIRE_SCHEMA, last_value_per_key, number_in, object_in, parse_envelope, to_payload
 from roadtick.model import FIELDS, MARKER, MARKER_SEQ, MEASURES, TEXT_FIELDS
 
 # Why a message is neither a position nor a start marker. The first reason that applies is given.
@@ -35,12 +35,12 @@ def start_marker(spark: SparkSession, run_start: datetime) -> DataFrame:
 
 def parse(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and the eight fields as the payload gives them, with ``time`` still as text."""
-    parsed = _with_computed_once(messages, parse_object("value", f"struct<{WIRE_SCHEMA}>"), "body")
-    return parsed.select(
+    parsed = _with_computed_once(messages, parse_envelope("value", f"struct<{WIRE_SCHEMA}>"), "envelope")
+    return parsed.withColumn("body", object_in("envelope")).select(
         *messages.columns,
         F.expr("body IS NOT NULL AS is_object"),
         *[f"body.{name}" for name in TEXT_FIELDS],
-        *[json_number(f"body.{name}").alias(name) for name in MEASURES],
+        *[number_in("envelope", name).alias(name) for name in MEASURES],
     )
 
 
@@ -79,8 +79,9 @@ def first_marker(messages: DataFrame) -> DataFrame:
 
 def decode_schemaless(messages: DataFrame) -> DataFrame:
     """``seq`` and a map of all top-level ``fields`` for each message that is a JSON object."""
-    parsed = _with_computed_once(messages, parse_object("value", "map<string, string>"), "fields")
-    return parsed.where("fields IS NOT NULL").select("seq", last_value_per_key("fields").alias("fields"))
+    parsed = _with_computed_once(messages, parse_envelope("value", "map<string, string>"), "envelope")
+    objects = parsed.withColumn("fields", object_in("envelope")).where("fields IS NOT NULL")
+    return objects.select("seq", last_value_per_key("fields").alias("fields"))
 
 
 def _with_computed_once(rows: DataFrame, value: Column, name: str) -> DataFrame:

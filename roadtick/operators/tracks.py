@@ -32,8 +32,8 @@ def observations_between(positions: DataFrame, start: datetime, end: datetime) -
 
 def first_reports(positions: DataFrame, *columns: str) -> DataFrame:
     """Every vehicle's track: ``name``, ``time`` and ``columns`` of the first stored copy of each observation."""
-    first = F.min_by(F.struct(*columns), "seq").alias("first")
-    return observations(positions).groupBy("name", "time").agg(first).select("name", "time", "first.*")
+    first = [F.expr(f"min_by({name}, seq) AS {name}") for name in columns]
+    return observations(positions).groupBy("name", "time").agg(*first)
 
 
 def with_neighbours(track: DataFrame, max_gap: int, slice_seconds: int = SLICE_SECONDS) -> DataFrame:

@@ -59,7 +59,7 @@ class FolderTopic:
         """
         if "broker_time" in self.schema.names and "broker_time" not in messages.columns:
             messages = messages.withColumn("broker_time", F.current_timestamp())
-        writers = max(deliveries, parallelism(self.spark))
+        writers = deliveries * parallelism(self.spark)
         if order:
             messages = messages.repartitionByRange(writers, *order).sortWithinPartitions(*order)
         elif deliveries > 1:

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from roadtick.sources.folders import Folder
 from roadtick.sources.tables import empty_table
 
+# Among the entries of a key the later version wins, and within a version a row wins over its removal.
+_PRECEDENCE = "2 * version + int(live)"
+
 
 def _last_version(names: Sequence[str]) -> int:
     return int(names[-1].partition("-")[0]) if names else -1
@@ -73,8 +76,7 @@ class KeyedTable:
         if len(current) < self.compact_every:
             self.folder.commit(f"{version:012d}-changes", entries)
         else:
-            merged = self._newest(self._entries(current).union(entries))
-            self.folder.commit(f"{version:012d}-full", merged.select(*self.columns, "since", "version", "live"))
+            self.folder.commit(f"{version:012d}-full", entries.unionByName(self._newest(self._entries(current))))
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows.
@@ -89,24 +91,24 @@ class KeyedTable:
         """The current rows with what the last upsert did to each: ``kept``, ``inserted`` or ``updated``."""
         current = self._current_versions()
         last = _last_version(current)
-        action = f"CASE WHEN version < {last} THEN 'kept' WHEN since = {last} THEN 'inserted' ELSE 'updated' END"
-        return self._newest(self._entries(current)).select(*self.columns, F.expr(action).alias("action"))
+        existed = F.expr(f"max_by(live, {_PRECEDENCE}) FILTER (WHERE version < {last}) AS existed")
+        action = f"CASE WHEN version < {last} THEN 'kept' WHEN existed THEN 'updated' ELSE 'inserted' END"
+        return self._newest(self._entries(current), existed).select(*self.columns, F.expr(action).alias("action"))
 
     def _current_versions(self) -> list[str]:
         names = self.folder.names()
         return names[max((i for i, name in enumerate(names) if name.endswith("-full")), default=0) :]
 
     def _as_entries(self, rows: DataFrame, version: int, live: bool) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{version}L AS since", f"{version}L AS version", f"{live} AS live")
+        return rows.selectExpr(*self.columns, f"{version}L AS version", f"{live} AS live")
 
     def _entries(self, names: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, since bigint, version bigint, live boolean"
+        schema = f"{self.schema}, version bigint, live boolean"
         if not names:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self.folder.child, names))
 
-    def _newest(self, entries: DataFrame) -> DataFrame:
-        values = [name for name in self.columns if name not in self.keys]
-        newest = F.max_by(F.struct(*values, "version", "live"), F.expr("2 * version + int(live)"))
-        merged = entries.groupBy(self.keys).agg(newest.alias("newest"), F.min("since").alias("since"))
-        return merged.select(*self.keys, "since", "newest.*").where("live")
+    def _newest(self, entries: DataFrame, *extras: Column) -> DataFrame:
+        values = ", ".join([*(name for name in self.columns if name not in self.keys), "version", "live"])
+        merged = entries.groupBy(self.keys).agg(F.expr(f"max_by(struct({values}), {_PRECEDENCE}) AS newest"), *extras)
+        return merged.select("*", "newest.*").drop("newest").where("live")
