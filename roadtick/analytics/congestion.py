@@ -52,7 +52,7 @@ def queue_lengths(positions: DataFrame, links: DataFrame) -> DataFrame:
     """Per link and minute, the most vehicles standing at once and the farthest that a queue reached back."""
     standing = first_reports(positions, "link", "position", "speed").where(is_standing())
     queues = (
-        on_their_link(standing, links)
+        on_their_link(standing, links, skewed_like=positions.where(is_standing()))
         .groupBy("link", "time")
         .agg(F.count("*").alias("size"), F.expr("max(length - position) AS reach"))
     )
@@ -66,7 +66,7 @@ def queue_lengths(positions: DataFrame, links: DataFrame) -> DataFrame:
 def signal_performance(positions: DataFrame, links: DataFrame, nodes: DataFrame, run_start: datetime) -> DataFrame:
     """For each signalled approach, the observations under green and under red, and how many of them stood."""
     approaches = signal_approaches(links, nodes)
-    observed = lookup(first_reports(positions, "link", "speed"), approaches, ["link"])
+    observed = lookup(first_reports(positions, "link", "speed"), approaches, ["link"], skewed_like=positions)
     green = F.pmod(elapsed("time", run_start) - F.col("green_from"), "cycle") < F.col("green_seconds")
     coloured = observed.select("link", "node", green.alias("green"), is_standing().alias("standing"))
     # A colourless row per approach gives unobserved ones their zeros.

@@ -18,7 +18,8 @@ def turn_counts(positions: DataFrame, links: DataFrame) -> DataFrame:
     """The turn shares with the junction ``node``, which is null where the two links don't meet."""
     shares = lookup(turn_shares(positions), links.selectExpr("link AS from_link", "to_node"), ["from_link"], "left")
     shares = lookup(shares, links.selectExpr("link AS to_link", "from_node"), ["to_link"], "left")
-    return shares.selectExpr("from_link", "to_link", "if(to_node = from_node, to_node, null) AS node", "n_turns", "share")
+    junction = "if(to_node = from_node, to_node, null) AS node"
+    return shares.selectExpr("from_link", "to_link", junction, "n_turns", "share")
 
 
 def frequent_corridors(positions: DataFrame, top: int = 50) -> DataFrame:

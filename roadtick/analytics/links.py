@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import floor_time
-from roadtick.functions.measures import finite, ratio
+from roadtick.functions.measures import finite, geh, ratio
 from roadtick.model import OFF_ROAD, TICK_SECONDS
 from roadtick.operators import link_stats
 from roadtick.operators.ranking import top_counts
@@ -98,9 +98,12 @@ def compare_with_simulation(export: DataFrame, positions: DataFrame) -> DataFram
     sides = {"sim": "FILTER (WHERE simulated)", "obs": "FILTER (WHERE NOT simulated)"}
     compared = vehicles.groupBy("link").agg(
         *[F.expr(f"count(*) {only} AS {side}_vehicles") for side, only in sides.items()],
-        *[F.expr(f"try_divide(sum(speed_sum) {only}, sum(speed_n) {only}) AS {side}_speed") for side, only in sides.items()],
+        *[
+            F.expr(f"try_divide(sum(speed_sum) {only}, sum(speed_n) {only}) AS {side}_speed")
+            for side, only in sides.items()
+        ],
     )
-    return compared.selectExpr("*", "sqrt(2 * pow(sim_vehicles - obs_vehicles, 2) / (sim_vehicles + obs_vehicles)) AS geh")
+    return compared.withColumn("geh", geh("sim_vehicles", "obs_vehicles"))
 
 
 def vehicle_sketches(positions: DataFrame, period_seconds: int = PERIOD_SECONDS, precision: int = 14) -> DataFrame:
@@ -128,7 +131,8 @@ def estimate_vehicles(sketches: DataFrame) -> DataFrame:
 def speed_quantiles(positions: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each link's 15th, 50th and 85th percentile speed, to within ``1 / accuracy`` of its speeds by rank."""
     quantiles = F.percentile_approx("speed", [0.15, 0.5, 0.85], accuracy).alias("q")
-    sketched = observations(positions).where("speed >= 0").groupBy("link").agg(F.count("*").alias("n_speeds"), quantiles)
+    speeds = observations(positions).where("speed >= 0")
+    sketched = speeds.groupBy("link").agg(F.count("*").alias("n_speeds"), quantiles)
     return sketched.selectExpr("link", "n_speeds", "q[0] AS p15", "q[1] AS p50", "q[2] AS p85")
 
 

@@ -110,7 +110,8 @@ def _stats_between(stats: DataFrame, first_second: int, last_second: int) -> Dat
 def _mean_speeds(positions: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Mean speed per link, computed once: a second sum in another order could break a tie or lose a winner."""
     observed = observations_between(positions, start, end)
-    return materialize(observed.groupBy("link").agg(F.count("speed").alias("n_speeds"), F.avg("speed").alias("avg_speed")))
+    means = observed.groupBy("link").agg(F.count("speed").alias("n_speeds"), F.avg("speed").alias("avg_speed"))
+    return materialize(means)
 
 
 def _distances(observed: DataFrame, keys: Sequence[str], link_length: float) -> DataFrame:

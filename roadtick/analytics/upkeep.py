@@ -68,7 +68,8 @@ def rule_violations(positions: DataFrame, links: DataFrame, run_start: datetime)
     repeated = materialize(spans.where("last_seq > first_seq").drop("last_seq"))
 
     judged = lookup(positions, links.selectExpr("link", "length", "true AS is_road"), ["link"], "left")
-    judged = lookup(judged, repeated, REPORT_KEY, "left").withColumn("run_start", instant(run_start))
+    judged = lookup(judged, repeated, REPORT_KEY, "left", skewed_like=positions)
+    judged = judged.withColumn("run_start", instant(run_start))
     broken = ", ".join(f"if({condition}, '{rule}', null)" for rule, condition in QUALITY_RULES.items())
     failing = judged.where(" OR ".join(f"({condition})" for condition in QUALITY_RULES.values()))
     return failing.selectExpr(*positions.columns, f"array_compact(array({broken})) AS rules")

@@ -38,7 +38,9 @@ def whole_tracks(positions: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(pieces)
         .selectExpr(
-            "name", "sort_array(array_distinct(flatten(pieces.links))) AS links", "flatten(pieces.positions) AS positions"
+            "name",
+            "sort_array(array_distinct(flatten(pieces.links))) AS links",
+            "flatten(pieces.positions) AS positions",
         )
     )
     return joined.selectExpr(
@@ -54,7 +56,7 @@ def whole_tracks(positions: DataFrame) -> DataFrame:
 
 def driven_distance(positions: DataFrame, links: DataFrame, max_gap: int = 60) -> DataFrame:
     """Each vehicle's distance, summed step by step with true link lengths, so that revisited links count."""
-    placed = on_their_link(first_reports(positions, "link", "position"), links)
+    placed = on_their_link(first_reports(positions, "link", "position"), links, skewed_like=positions)
     step = "if(next_link = link, next_position - position, length - position + next_position)"
     return with_neighbours(placed, max_gap).groupBy("name").agg(
         F.expr(f"coalesce(sum({step}), 0) AS distance"),
@@ -74,7 +76,7 @@ def stops(positions: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
 def driving_events(positions: DataFrame, links: DataFrame, hard_braking: float = 3.0) -> DataFrame:
     """How often each vehicle exceeded the free-flow speed, and how often it braked at ``hard_braking`` or more."""
     moving = first_reports(positions, "link", "speed").where("speed >= 0")
-    limited = lookup(moving, road_attributes(links, "free_flow_speed"), ["link"], "left")
+    limited = lookup(moving, road_attributes(links, "free_flow_speed"), ["link"], "left", skewed_like=positions)
     track = limited.selectExpr("name", "time", "speed", "speed > free_flow_speed AS speeding")
     steps = with_neighbours(track, MAX_GAP_SECONDS).selectExpr("*", "(speed - next_speed) / gap AS deceleration")
     return steps.groupBy("name").agg(
@@ -125,8 +127,9 @@ def map_snapshots(positions: DataFrame, links: DataFrame, nodes: DataFrame, max_
     )
     snapshot_time = F.expr("timestamp_seconds(unix_seconds(time) + age_seconds) AS snapshot_time")
     # The youngest report and, among its copies, the first stored: one aggregation does both.
-    latest = recent.groupBy(snapshot_time, "name").agg(F.expr("min(struct(age_seconds, seq, link, position)) AS report"))
-    placed = lookup(latest.select("snapshot_time", "name", "report.*"), link_geometry(links, nodes), ["link"], "left")
+    report = F.expr("min(struct(age_seconds, seq, link, position)) AS report")
+    latest = recent.groupBy(snapshot_time, "name").agg(report).select("snapshot_time", "name", "report.*")
+    placed = lookup(latest, link_geometry(links, nodes), ["link"], "left", skewed_like=positions)
     along = "CASE WHEN position < 0 THEN 0 WHEN position > length THEN 1 ELSE position / length END"
     point = [f"from_{axis} + (to_{axis} - from_{axis}) * {along} AS {axis}" for axis in "xy"]
     return placed.selectExpr("snapshot_time", "name", "link", "position", "age_seconds", *point)

@@ -48,7 +48,8 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _import_csv(spark: SparkSession, args: Arguments) -> None:
     """Turn an export's CSV files into a trajectory table, setting malformed lines aside."""
-    imported, quarantined = exports.import_csv(exports.read_export_lines(spark, args.input), args.table, args.quarantine)
+    lines = exports.read_export_lines(spark, args.input)
+    imported, quarantined = exports.import_csv(lines, args.table, args.quarantine)
     print(f"Imported {imported.count()} lines and quarantined {quarantined.count()}.")
 
 
@@ -193,7 +194,7 @@ def _parser() -> Parser:
 
 def _export_arguments(parser: Parser) -> None:
     parser.add_argument("--input", required=True, help="the trajectory export")
-    parser.add_argument("--input-format", choices=exports.FORMATS, default="parquet", help="'table' is what import-csv writes")
+    parser.add_argument("--input-format", choices=exports.FORMATS, default="parquet", help="import-csv writes a table")
     parser.add_argument("--number-rows", action="store_true", help="the export has no seq column; use the file order")
     parser.add_argument("--tick", type=int, default=TICK_SECONDS, help="seconds between published ticks")
 

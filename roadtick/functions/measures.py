@@ -1,4 +1,4 @@
-"""Expressions on positions, spacings and speeds."""
+"""Expressions on positions, speeds and volumes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def ratio(numerator: Column | str, divisor: Column | str) -> Column:
 def is_standing() -> Column:
     """Whether a row's ``speed`` says that the vehicle stands still; false for an unknown speed."""
     return F.expr(f"coalesce(speed >= 0 AND speed < {STANDING_SPEED}, false)")
+
+
+def geh(volume: str, other: str) -> Column:
+    """The GEH statistic of two traffic volumes. Engineers take a value under 5 as a good match."""
+    return F.expr(f"sqrt(2 * pow({volume} - {other}, 2) / ({volume} + {other}))")

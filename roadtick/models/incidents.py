@@ -66,7 +66,8 @@ def _departures_from_normal(stats: DataFrame, links: DataFrame, nodes: DataFrame
     minutes = lookup(minutes, signal_approaches(links, nodes), ["link"], "left")
 
     def green_until(second: str) -> str:
-        return f"({second} DIV cycle * green_seconds + least(greatest({second} % cycle - green_from, 0), green_seconds))"
+        in_last_cycle = f"least(greatest({second} % cycle - green_from, 0), green_seconds)"
+        return f"({second} DIV cycle * green_seconds + {in_last_cycle})"
 
     measured = minutes.selectExpr(
         "link",

@@ -1,6 +1,6 @@
 """Describing links by how vehicles drive on them."""
 
-from itertools import count, pairwise
+from itertools import pairwise
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +11,7 @@ from roadtick.operators.tracks import observations
 from roadtick.sources.workspace import materialize
 
 SPEED_BAND_EDGES = (0, 5, 10, 15, 20, float("inf"))
+_K_MEANS_ATTEMPTS = 20
 
 
 def fit_speed_to_spacing(positions: DataFrame, max_spacing: float = 100.0, min_observations: int = 30) -> DataFrame:
@@ -21,7 +22,8 @@ def fit_speed_to_spacing(positions: DataFrame, max_spacing: float = 100.0, min_o
         F.covar_pop("speed", "spacing").alias("covariance"),
         *[F.avg(name).alias(f"mean_{name}") for name in ("speed", "spacing")],
         # Equal values can leave a variance of rounding noise, so constancy is judged on the extremes.
-        *[F.expr(f"if(min({name}) < max({name}), var_pop({name}), null) AS var_{name}") for name in ("speed", "spacing")],
+        F.expr("if(min(speed) < max(speed), var_pop(speed), null) AS var_speed"),
+        F.expr("if(min(spacing) < max(spacing), var_pop(spacing), null) AS var_spacing"),
     )
     slope = "if(var_speed IS NULL, 0, try_divide(covariance, var_spacing))"
     return moments.where(f"n_obs >= {min_observations} AND var_spacing IS NOT NULL").selectExpr(
@@ -56,6 +58,8 @@ def cluster_by_speed(positions: DataFrame, n_clusters: int = 4, seed: int = 0) -
     features = array_to_vector(F.col("profile"))
     k_means = KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster", maxIter=100, tol=1e-3)
     # An unlucky start can leave a cluster empty, in which case the next seed is tried.
-    fits = (k_means.setSeed(attempt).fit(points.withColumn("features", features)) for attempt in count(seed))
-    model = next(fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == n_clusters)
+    for attempt in range(seed, seed + _K_MEANS_ATTEMPTS):
+        model = k_means.setSeed(attempt).fit(points.withColumn("features", features))
+        if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
+            break
     return model.transform(links.withColumn("features", features)).drop("features")

@@ -23,9 +23,9 @@ def predict_next_links(positions: DataFrame, train_until: datetime) -> DataFrame
     counts = moves.where(is_training).groupBy("link", "destination", "next_link").agg(F.count("*").alias("n"))
     pooled = counts.groupBy("link", "next_link").agg(F.sum("n").alias("n"))
 
-    tested = moves.where(~is_training)
-    tested = lookup(tested, _favourite(counts, ["link", "destination"], "specific"), ["link", "destination"], "left")
-    tested = lookup(tested, _favourite(pooled, ["link"], "general"), ["link"], "left")
+    later = moves.where(~is_training)
+    tested = lookup(later, _favourite(counts, ["link", "destination"], "specific"), ["link", "destination"], "left")
+    tested = lookup(tested, _favourite(pooled, ["link"], "general"), ["link"], "left", skewed_like=later)
     predicted = tested.withColumn("prediction", F.coalesce("specific", "general"))
     return predicted.selectExpr("name", "time", "link", "next_link AS actual_link", "prediction.*")
 

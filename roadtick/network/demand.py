@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadtick.analytics.trips import planned_periods
+from roadtick.functions.measures import geh
 from roadtick.model import TICK_SECONDS
 from roadtick.network.paths import PAIR, PathSearch
 from roadtick.operators import link_stats
@@ -39,7 +40,8 @@ def counted_vehicles(stats: DataFrame, links: DataFrame) -> DataFrame:
     the count is instead the distance that all observations stand for, divided by the link's length.
     """
     totals = link_stats.partials(stats).groupBy("link").agg(*link_stats.merged_columns())
-    passed = totals.join(open_roads(links), "link").selectExpr("link", f"vcount * {TICK_SECONDS} * vspeed / length AS counted")
+    counted = f"vcount * {TICK_SECONDS} * vspeed / length AS counted"
+    passed = totals.join(open_roads(links), "link").selectExpr("link", counted)
     return passed.where("counted > 0")
 
 
@@ -71,7 +73,8 @@ def fit_to_counts(
         if before - misfit <= min_gain * before:
             break
 
-    fits = first_loads.selectExpr("link", "geh AS geh_before").join(loads.selectExpr("link", "geh AS geh_after"), "link")
+    fits = first_loads.selectExpr("link", "geh AS geh_before")
+    fits = fits.join(loads.selectExpr("link", "geh AS geh_after"), "link")
     pairs = lookup(uses, materialize(fits), ["link"], "left").groupBy(PAIR).agg(
         F.max("planned").alias("planned"),
         F.count("counted").alias("n_counted_links"),
@@ -87,5 +90,5 @@ def _loads(uses: DataFrame, volumes: DataFrame) -> tuple[DataFrame, float]:
     loads = uses.join(volumes, PAIR).groupBy("link", "counted").agg(F.expr("sum(adjusted * share) AS load"))
     fit = Observation()
     watched = loads.observe(fit, F.expr("sum(counted * ln(counted / load) - counted + load) AS deviance"))
-    table = materialize(watched.selectExpr("link", "load", "sqrt(2 * pow(load - counted, 2) / (load + counted)) AS geh"))
+    table = materialize(watched.select("link", "load", geh("load", "counted").alias("geh")))
     return table, fit.get["deviance"] or 0.0

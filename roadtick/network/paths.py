@@ -101,7 +101,7 @@ class PathSearch:
             return labels
         unknown = self._pairs.selectExpr(*PAIR, "double('inf') AS cost")
         known = self._routes(labels).select(*PAIR, "cost").union(unknown).groupBy(PAIR).agg(F.min("cost").alias("cost"))
-        reach = known.where(~self._is_hub("orig")).groupBy(F.col("orig").alias("source")).agg(F.max("cost").alias("reach"))
+        reach = known.where(~self._is_hub("orig")).groupBy(F.expr("orig AS source")).agg(F.max("cost").alias("reach"))
         bounded = lookup(labels, materialize(reach), ["source"], "left")
         return bounded.withColumn("active", F.expr("active AND (cost > reach) IS NOT TRUE")).drop("reach")
 
@@ -115,7 +115,8 @@ class PathSearch:
         # Paths from each source and paths back from each target are counted together, as two layers.
         directions = "stack(2, true, node, next_node, false, next_node, node) AS (forward, node, next_node)"
         both_ways = Graph(tight.selectExpr("source", "link", directions), layer=["source", "forward"])
-        ends = legs.selectExpr("source", "stack(2, true, source, source, false, target, target) AS (forward, target, node)")
+        both_ends = "stack(2, true, source, source, false, target, target) AS (forward, target, node)"
+        ends = legs.selectExpr("source", both_ends)
         counts = accumulate(both_ways, ends.distinct())
 
         paths_to = counts.where("forward").selectExpr("source", "node AS next_node", "total AS paths_to")
@@ -123,7 +124,8 @@ class PathSearch:
         leg_paths = paths_on.where("node = source").selectExpr("source", "target", "total AS leg_paths")
         steps = both_ways.follow(paths_on.withColumn("active", F.lit(True)))
         leg_links = lookup(steps.where("next_node IS NOT NULL"), paths_to, ["source", "next_node"])
-        return leg_paths, materialize(leg_links.selectExpr("source", "target", "link", "paths_to * total AS link_paths"))
+        leg_links = leg_links.selectExpr("source", "target", "link", "paths_to * total AS link_paths")
+        return leg_paths, materialize(leg_links)
 
 
 def _find_hubs(edges: DataFrame, min_degree: int) -> list[str]:

@@ -54,7 +54,7 @@ def route_detours(export: DataFrame, links: DataFrame) -> DataFrame:
 def repair_tracks(positions: DataFrame, links: DataFrame, max_gap: int = 90) -> DataFrame:
     """Wherever a track jumps between links that don't meet, the shortest chain of links that joins them."""
     roads = open_roads(links)
-    track = lookup(first_reports(positions, "link"), roads.drop("length"), ["link"])
+    track = lookup(first_reports(positions, "link"), roads.drop("length"), ["link"], skewed_like=positions)
     jumps = materialize(
         with_neighbours(track, max_gap)
         .where("next_link <> link AND next_from_node <> to_node")

@@ -63,7 +63,9 @@ def congestion_clusters(stats: DataFrame, links: DataFrame, speed_share: float =
     clusters = minimize(graph, seeds, {"cluster": "cluster"})
 
     members = materialize(lookup(graph.edges.where("forward"), clusters, ["minute", "node"]))
-    sizes = members.groupBy("minute", "cluster").agg(F.count("*").alias("n_links"), F.sum("length").alias("total_length"))
+    sizes = members.groupBy("minute", "cluster").agg(
+        F.count("*").alias("n_links"), F.sum("length").alias("total_length")
+    )
     return lookup(members, sizes, ["minute", "cluster"]).select("minute", "link", "cluster", "n_links", "total_length")
 
 
@@ -75,5 +77,6 @@ def link_importance(positions: DataFrame, damping: float = 0.85, tolerance: floa
     """
     graph = Graph(turn_shares(positions).selectExpr("from_link AS node", "to_link AS next_node", "share"))
     every_link = graph.edges.selectExpr("explode(array(node, next_node)) AS node").distinct()
-    walks = accumulate(graph, every_link, f"share * {damping}", tolerance, hops_per_pass=20)
-    return walks.select(F.col("node").alias("link"), (F.col("total") / walks.select(F.sum("total")).scalar()).alias("score"))
+    walks = accumulate(graph, every_link, f"share * {damping}", tolerance)
+    score = F.col("total") / walks.select(F.sum("total")).scalar()
+    return walks.select(F.col("node").alias("link"), score.alias("score"))

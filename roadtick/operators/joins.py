@@ -5,20 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.session import fits_broadcast, parallelism
+from roadtick.session import estimated_bytes, fits_broadcast, parallelism
 from roadtick.sources.workspace import materialize
 
+# A hot key shows just as well in a sample, so only about this much of a large table is counted.
+_SAMPLE_BYTES = 1 << 30
+_SMALLEST_SAMPLE = 0.01
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
     The table is broadcast if it is within the session's limit. Otherwise the rows of each hot key are dealt
     over several shards and only those keys of the table are copied. ``how`` is an inner or a left join type.
+
+    Finding the hot keys takes a pass over ``rows``, or over ``skewed_like``: a table that is cheaper to read
+    and has the keys in about the same proportions.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
     copies = with_shard_count(table, hot, keys).withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
     return with_shard(rows, hot, keys).join(copies.drop("n_shards"), [*keys, "shard"], how).drop("shard")
 
@@ -28,10 +37,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There can be no more than two such keys per shuffle partition, so the result is safe to broadcast.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    fraction = max(_SAMPLE_BYTES / max(estimated_bytes(rows), _SAMPLE_BYTES), _SMALLEST_SAMPLE)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("n_rows"))
     shard_size = counts.select(F.sum("n_rows") / (2 * parallelism(rows.sparkSession))).scalar()
     n_shards = F.ceil(F.col("n_rows") / shard_size).cast("int")
-    return materialize(counts.select(F.struct(*keys).alias("hot_key"), n_shards.alias("n_shards")).where("n_shards > 1"))
+    sized = counts.select(F.struct(*keys).alias("hot_key"), n_shards.alias("n_shards"))
+    return materialize(sized.where("n_shards > 1"))
 
 
 def with_shard_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

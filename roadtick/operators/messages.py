@@ -56,10 +56,8 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def decode_archive(messages: DataFrame) -> DataFrame:
     """One typed row per message. A marker keeps only its time, and a reject no field at all."""
-    fields = [
-        "if(kind <> 'reject', time, null) AS time" if name == "time" else f"if(kind = 'position', {name}, null) AS {name}"
-        for name in FIELDS
-    ]
+    shown_when = dict.fromkeys(FIELDS, "kind = 'position'") | {"time": "kind <> 'reject'"}
+    fields = [f"if({condition}, {name}, null) AS {name}" for name, condition in shown_when.items()]
     return decode(messages).selectExpr("seq", "kind", *fields)
 
 

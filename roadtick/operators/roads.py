@@ -23,16 +23,17 @@ def open_roads(links: DataFrame) -> DataFrame:
     return road_attributes(links, "from_node", "to_node", "length").where("length > 0")
 
 
-def on_their_link(rows: DataFrame, links: DataFrame) -> DataFrame:
+def on_their_link(rows: DataFrame, links: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """The rows whose ``position`` lies on a known link, with that link's ``length``."""
-    return lookup(rows, road_attributes(links, "length"), ["link"]).where("position BETWEEN 0 AND length")
+    measured = lookup(rows, road_attributes(links, "length"), ["link"], skewed_like=skewed_like)
+    return measured.where("position BETWEEN 0 AND length")
 
 
 def link_geometry(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The links that can be drawn, with ``from_x``, ``from_y``, ``to_x`` and ``to_y``."""
     placed = open_roads(links)
     for end in ("from", "to"):
-        points = nodes.select(F.col("node").alias(f"{end}_node"), *[finite(axis).alias(f"{end}_{axis}") for axis in "xy"])
+        points = nodes.select("node", finite("x"), finite("y")).toDF(f"{end}_node", f"{end}_x", f"{end}_y")
         placed = lookup(placed, points, [f"{end}_node"])
     return materialize(placed.drop("from_node", "to_node"))
 

@@ -44,11 +44,11 @@ def with_neighbours(track: DataFrame, max_gap: int, slice_seconds: int = SLICE_S
     """
     columns = [name for name in track.columns if name != "name"]
     second = "unix_seconds(time)"
-    reach = f"sequence(floor(({second} - {max_gap}) / {slice_seconds}), floor(({second} + {max_gap}) / {slice_seconds}))"
+    first_slice, last_slice = (f"floor(({second} {sign} {max_gap}) / {slice_seconds})" for sign in "-+")
     along = "OVER (PARTITION BY name, slice ORDER BY time)"
     gaps = {"previous": f"{second} - unix_seconds(previous_time)", "next": f"unix_seconds(next_time) - {second}"}
     return (
-        track.selectExpr("*", f"explode({reach}) AS slice")
+        track.selectExpr("*", f"explode(sequence({first_slice}, {last_slice})) AS slice")
         .selectExpr(
             "*",
             *[f"lag({name}) {along} AS previous_{name}" for name in columns],

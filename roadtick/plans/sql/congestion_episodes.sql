@@ -4,6 +4,7 @@ WITH congested AS (
     GROUP BY link, minute, free_flow_speed
     HAVING speed < free_flow_speed / 4
 )
-SELECT link, min(minute) AS start_minute, max(minute) AS end_minute, sum(n)::BIGINT AS sum_count, min(speed) AS worst_speed
+SELECT link, min(minute) AS start_minute, max(minute) AS end_minute, sum(n)::BIGINT AS sum_count,
+       min(speed) AS worst_speed
 FROM (SELECT *, minute - row_number() OVER (PARTITION BY link ORDER BY minute) AS episode FROM congested)
 GROUP BY link, episode

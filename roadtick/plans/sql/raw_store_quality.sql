@@ -8,7 +8,8 @@ WITH judged AS (
            count(*) FILTER (time IS NULL) AS no_time,
            count(*) FILTER (link IS NULL) AS no_link,
            count(*) FILTER (link IS NOT NULL AND road IS NULL) AS unknown_link,
-           count(*) FILTER (position IS NULL OR NOT isfinite(position) OR position < 0 OR position > length) AS bad_position,
+           count(*) FILTER (position IS NULL OR NOT isfinite(position) OR position < 0 OR position > length)
+               AS bad_position,
            count(*) FILTER (speed IS NULL OR NOT isfinite(speed) OR speed < 0) AS bad_speed,
            count(*) FILTER (time < TIMESTAMPTZ '2024-06-21 16:20:00+00') AS before_start,
            count(*) FILTER (name IS NOT NULL AND time IS NOT NULL AND seq > first_seq) AS repeat

@@ -14,7 +14,7 @@ WITH records AS (
                          NOT regexp_full_match(n, 'NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))) > 0 THEN 'bad_number'
                 ELSE 'ok' END AS status,
            CASE WHEN status = 'ok' THEN f END AS fields,
-           list_transform(fields[7:9], lambda n: CASE WHEN isfinite(try_cast(n AS DOUBLE)) THEN n::DOUBLE END) AS measures
+           list_transform(fields[7:9], lambda n: if(isfinite(try_cast(n AS DOUBLE)), n::DOUBLE, NULL)) AS measures
     FROM records
 )
 SELECT line_id, status, fields[1] AS name, fields[3] AS origin, fields[4] AS destination, fields[5]::BIGINT AS time,

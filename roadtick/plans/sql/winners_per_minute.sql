@@ -8,7 +8,8 @@ WITH timed AS (
     UNION ALL
     SELECT minute, 'longest_route', name,
            if(count(*) = 1, 0,
-              (count(DISTINCT link) - 1) * 500 + last(position ORDER BY time, seq) - first(position ORDER BY time, seq)), 1
+              (count(DISTINCT link) - 1) * 500 + last(position ORDER BY time, seq) - first(position ORDER BY time, seq)
+           ), 1
     FROM timed GROUP BY minute, name
 )
 SELECT minute, question, winner, value

@@ -6,7 +6,7 @@ from roadtick.analytics.topic_health import field_counts
 from roadtick.model import REJECT_SCHEMA
 from roadtick.operators import link_stats
 from roadtick.plans.defaults import RUN_START
-from roadtick.sources.stores import RawStore, StatsStore, Store
+from roadtick.sources.stores import StatsStore, Store
 from roadtick.sources.tables import read_table
 from roadtick.sources.workspace import scratch_path
 from roadtick.streaming import links, vehicles
@@ -18,27 +18,27 @@ from roadtick.streaming.runner import Archive, replay_into
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into both stores and the quarantine, and return the raw store."""
     ingest = Ingest.in_folder(spark, scratch_path(spark, "ingest"))
-    return replay_into(ingest, _topic(spark, data_dir)).raw.read()
+    return replay_into(ingest, _sorted_topic(spark, data_dir)).raw.read()
 
 
 def stream_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a statistics store, and merge its partial rows per link and second."""
     stats = StatsStore(spark, scratch_path(spark, "stats"))
-    replay_into(Ingest(scratch_path(spark, "checkpoint"), stats=stats), _topic(spark, data_dir))
+    replay_into(Ingest(scratch_path(spark, "checkpoint"), stats=stats), _sorted_topic(spark, data_dir))
     return link_stats.merge(stats.read()).select("link", "time", "vcount", "vspeed")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the ingest quarantines, each with its reason and the size of its payload."""
     rejects = Store(spark, scratch_path(spark, "rejects"), REJECT_SCHEMA)
-    replay_into(Ingest(scratch_path(spark, "checkpoint"), rejects=rejects), _topic(spark, data_dir))
+    replay_into(Ingest(scratch_path(spark, "checkpoint"), rejects=rejects), _sorted_topic(spark, data_dir))
     return rejects.read().selectExpr("seq", "reason", "bigint(coalesce(length(value), 0)) AS n_bytes")
 
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few raw and aggregated rows of each micro-batch of an ingest."""
     shown = Store(spark, scratch_path(spark, "preview"), PREVIEW_SCHEMA)
-    replay_into(Ingest(scratch_path(spark, "checkpoint"), watch=Preview(store=shown)), _topic(spark, data_dir))
+    replay_into(Ingest(scratch_path(spark, "checkpoint"), watch=Preview(store=shown)), _sorted_topic(spark, data_dir))
     return shown.read()
 
 
@@ -70,7 +70,7 @@ def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's positions without resends."""
-    return replay_into(vehicles.FirstReports(spark, scratch_path(spark, "live")), _topic(spark, data_dir)).read()
+    return replay_into(vehicles.FirstReports(spark, scratch_path(spark, "live")), _sorted_topic(spark, data_dir)).read()
 
 
 def stream_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +94,14 @@ def stream_slow_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_into(slow, _topic(spark, data_dir), _stats(spark, data_dir)).read()
 
 
-def _topic(spark: SparkSession, data_dir: str) -> Archive:
+def _sorted_topic(spark: SparkSession, data_dir: str) -> Archive:
+    """For the jobs whose result depends on which message came first. The others are spared the sort."""
     return Archive(read_table(spark, data_dir, "topic_messages"), ["seq"])
 
 
+def _topic(spark: SparkSession, data_dir: str) -> Archive:
+    return Archive(read_table(spark, data_dir, "topic_messages"))
+
+
 def _stats(spark: SparkSession, data_dir: str) -> Archive:
-    """The jobs that follow the statistics take them in any order, so they are not sorted."""
     return Archive(read_table(spark, data_dir, "stored_link_stats"))

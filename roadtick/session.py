@@ -9,8 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Parquet keeps no statistics for Spark's default INT96 timestamps, so time filters could skip nothing.
-WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_SETTINGS = {
+    # Parquet keeps no statistics for Spark's default INT96 timestamps, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task seldom holds more than a few days, and can write them side by side without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:

@@ -44,4 +44,5 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(1).select(nulls).limit(0)

@@ -14,14 +14,20 @@ from roadtick.model import MESSAGE_SCHEMA
 from roadtick.session import WRITE_SETTINGS, parallelism, settings
 from roadtick.sources.folders import Folder
 
-MESSAGES_PER_SEGMENT = 2_000_000
+SEGMENT_ROWS = 2_000_000
+
+
+def in_send_order(rows: DataFrame, order: Sequence[str], deliveries: int = 1) -> DataFrame:
+    """Sort rows for publishing, in enough ranges that the readers of each delivery all have work."""
+    ranges = deliveries * parallelism(rows.sparkSession)
+    return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
 
 
 class Topic(Protocol):
     """An ordered log of messages: ``seq``, ``broker_time`` and the payload ``value``."""
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Append messages after all earlier ones, sorted by the ``order`` columns."""
+    def publish(self, messages: DataFrame) -> None:
+        """Append messages after all earlier ones, in the order in which the DataFrame holds them."""
 
     def read(self) -> DataFrame:
         """Every message so far."""
@@ -31,7 +37,7 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic kept as numbered segment files, each sorted and each following the one before.
+    """A topic kept as numbered segment files, each following the one before.
 
     Spark's file source takes files by modification time, so segments are stamped in ascending order as they
     are made visible. However a reader cuts its micro-batches, it never gets a message before an earlier one.
@@ -39,34 +45,35 @@ class FolderTopic:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, segments_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str = MESSAGE_SCHEMA,
+        segment_rows: int = SEGMENT_ROWS,
+        segments_per_batch: int | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
+        self.segment_rows = segment_rows
         self.segments_per_batch = segments_per_batch or 2 * parallelism(spark)
         self.folder.create()
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Append messages after all earlier ones, sorted by the ``order`` columns."""
-        for _ in self.deliver(messages, order, deliveries=1):
+    def publish(self, messages: DataFrame) -> None:
+        """Append messages after all earlier ones, in the order in which the DataFrame holds them."""
+        for _ in self.deliver(messages, deliveries=1):
             pass
 
-    def deliver(self, messages: DataFrame, order: Sequence[str], deliveries: int) -> Iterator[None]:
+    def deliver(self, messages: DataFrame, deliveries: int) -> Iterator[None]:
         """Publish in ``deliveries`` instalments of about equal size, pausing after each.
 
-        The messages are sorted and written once, in parallel; an instalment only renames its segments.
+        The messages are written once, in parallel; an instalment only renames its segments.
         """
         if "broker_time" in self.schema.names and "broker_time" not in messages.columns:
             messages = messages.withColumn("broker_time", F.current_timestamp())
-        writers = deliveries * parallelism(self.spark)
-        if order:
-            messages = messages.repartitionByRange(writers, *order).sortWithinPartitions(*order)
-        elif deliveries > 1:
-            messages = messages.repartition(writers)
         with self.folder.staging() as staged:
             with settings(messages.sparkSession, WRITE_SETTINGS):
-                messages.select(self.schema.names).write.option("maxRecordsPerFile", MESSAGES_PER_SEGMENT).parquet(staged)
+                messages.select(self.schema.names).write.option("maxRecordsPerFile", self.segment_rows).parquet(staged)
             files = sorted(Folder(self.spark, staged).names(), key=_write_order)
             size = math.ceil(len(files) / deliveries)
             for delivery in range(deliveries):
@@ -109,10 +116,8 @@ class KafkaTopic:
         self.write_options = {"topic": name, **connection}
         self.read_options = {"subscribe": name, "includeHeaders": "true", "startingOffsets": "earliest", **connection}
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Send messages from all executors at once. Each task sends its share in order."""
-        if order:
-            messages = messages.sortWithinPartitions(*order)
+    def publish(self, messages: DataFrame) -> None:
+        """Send messages after all earlier ones. Each task keeps its own in order, but tasks run side by side."""
         self.to_records(messages).write.save(format="kafka", **self.write_options)
 
     def read(self) -> DataFrame:

@@ -52,7 +52,9 @@ class SlidingSpeeds(LiveTable):
             reported_positions(messages)
             .where(~self._is_too_late)
             .groupBy("link", F.window("time", "5 minutes", "1 minute")["start"].alias("window_start"))
-            .agg(F.count("*").alias("n_positions"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"))
+            .agg(
+                F.count("*").alias("n_positions"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed")
+            )
         )
 
     def too_late(self) -> DataFrame:

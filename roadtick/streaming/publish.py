@@ -3,30 +3,28 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadtick.model import TICK_SECONDS
 from roadtick.operators import messages, trajectories
 from roadtick.operators.joins import lookup
 from roadtick.operators.ordering import total_before
-from roadtick.sources.topics import FolderTopic, Topic
+from roadtick.sources.topics import FolderTopic, Topic, in_send_order
 from roadtick.streaming.runner import await_all, start_file_sink
 
-SEND_ORDER = ("tick", "seq")
 BURST_SCHEMA = "seq bigint, tick bigint, name string, link string, value binary"
 
 
 def position_messages(export: DataFrame, run_start: datetime, tick_seconds: int = TICK_SECONDS) -> DataFrame:
-    """The export's on-road ticks with their ``tick`` and their payload ``value``."""
+    """The export's on-road rows with their ``tick`` and payload ``value``, by tick and then in input order."""
     on_road = trajectories.on_road_ticks(trajectories.normalize(export), tick_seconds)
-    return messages.encode(trajectories.with_event_time(on_road, run_start))
+    return messages.encode(trajectories.with_event_time(in_send_order(on_road, ["time", "seq"]), run_start))
 
 
 def publish(export: DataFrame, topic: Topic, run_start: datetime, tick_seconds: int = TICK_SECONDS) -> None:
     """Publish the start marker and then one message per on-road tick, by tick and then in input order."""
     positions = position_messages(export, run_start, tick_seconds)
-    topic.publish(messages.start_marker(export.sparkSession, run_start), order=())
-    topic.publish(positions, SEND_ORDER)
+    topic.publish(messages.start_marker(export.sparkSession, run_start))
+    topic.publish(positions)
 
 
 def replay_bursts(export: DataFrame, folder: str, run_start: datetime, tick_seconds: int = TICK_SECONDS) -> DataFrame:
@@ -36,7 +34,7 @@ def replay_bursts(export: DataFrame, folder: str, run_start: datetime, tick_seco
     """
     spark = export.sparkSession
     topic = FolderTopic(spark, f"{folder}/topic", BURST_SCHEMA)
-    topic.publish(position_messages(export, run_start, tick_seconds), SEND_ORDER)
+    topic.publish(position_messages(export, run_start, tick_seconds))
 
     arriving = topic.stream().selectExpr(
         "seq", "name", "link", "tick", "_metadata.file_name AS segment", "_metadata.row_index AS place"
@@ -45,7 +43,8 @@ def replay_bursts(export: DataFrame, folder: str, run_start: datetime, tick_seco
     received = spark.read.schema(arriving.schema.toDDL()).parquet(f"{folder}/received")
 
     segments = total_before(received.groupBy("segment").count(), ["segment"], "count", "sent_before")
-    bursts = total_before(received.select("tick").distinct().withColumn("one", F.lit(1)), ["tick"], "one", "bursts_before")
+    ticks = received.selectExpr("tick", "1 AS n_bursts").distinct()
+    bursts = total_before(ticks, ["tick"], "n_bursts", "bursts_before")
     numbered = lookup(lookup(received, segments, ["segment"]), bursts, ["tick"])
     return numbered.selectExpr(
         "seq", "name", "link", "tick", "bursts_before + 1 AS burst_no", "sent_before + place + 1 AS send_no"

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadtick.session import WRITE_SETTINGS, parallelism, settings
-from roadtick.sources.topics import FolderTopic
+from roadtick.sources.topics import SEGMENT_ROWS, FolderTopic, in_send_order
 from roadtick.sources.workspace import scratch_path
 
 DEFAULT_INTERVAL = "2 seconds"
 
 # Late reports count however late they are, so state lasts as long as a run and is kept off the heap.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -85,9 +87,18 @@ def replay_into(job: Job, *archives: Archive, deliveries: int = 2) -> Job:
     The archives reach scratch topics in ``deliveries`` instalments. The job catches up and stops after each,
     so every later instalment resumes it from its checkpoint.
     """
-    spark = archives[0].rows.sparkSession
-    topics = [FolderTopic(spark, scratch_path(spark, "topic"), archive.rows.schema.toDDL()) for archive in archives]
-    instalments = [topic.deliver(*archive, deliveries) for topic, archive in zip(topics, archives)]
+    topics, instalments = zip(*[_stage(archive, deliveries) for archive in archives])
     for _ in zip(*instalments, strict=True):
         await_all(job.start(*[topic.stream() for topic in topics], interval=None))
     return job
+
+
+def _stage(archive: Archive, deliveries: int) -> tuple[FolderTopic, Iterator[None]]:
+    """A scratch topic and its pending instalments. An archive without an order is copied without a shuffle."""
+    rows, spark, segment_rows = archive.rows, archive.rows.sparkSession, SEGMENT_ROWS
+    if archive.order:
+        rows = in_send_order(rows, archive.order, deliveries)
+    else:
+        segment_rows = min(segment_rows, 1 + rows.count() // (deliveries * parallelism(spark)))
+    topic = FolderTopic(spark, scratch_path(spark, "topic"), rows.schema.toDDL(), segment_rows)
+    return topic, topic.deliver(rows, deliveries)

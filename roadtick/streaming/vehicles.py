@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,7 @@ from roadtick.operators.joins import lookup
 from roadtick.operators.messages import reported_positions
 from roadtick.operators.ranking import flag_leaders
 from roadtick.sources.stores import RawStore, StatsStore, Store
+from roadtick.sources.workspace import materialize
 from roadtick.streaming.live import LiveTable, with_sightings
 from roadtick.streaming.runner import DEFAULT_INTERVAL, cached, discard, start_query
 
@@ -60,7 +61,8 @@ class VehicleStates(LiveTable):
 
     def updates(self, messages: DataFrame) -> DataFrame:
         report = F.struct("time", "seq", *[name for name in FIELDS if name not in ("name", "time")])
-        states = reported_positions(messages).groupBy("name").agg(F.max(report).alias("latest"), F.count("*").alias("n_positions"))
+        aggregates = F.max(report).alias("latest"), F.count("*").alias("n_positions")
+        states = reported_positions(messages).groupBy("name").agg(*aggregates)
         return states.select("name", "latest.*", "n_positions")
 
 
@@ -93,7 +95,8 @@ class TripSessions(LiveTable):
 
     schema = (
         "name string, start_time timestamp, end_time timestamp, n_positions bigint, speed_sum double, speed_n bigint, "
-        "first struct<time: timestamp, seq: bigint, link: string>, last struct<time: timestamp, seq: bigint, link: string>"
+        "first struct<time: timestamp, seq: bigint, link: string>, "
+        "last struct<time: timestamp, seq: bigint, link: string>"
     )
     keys = ("name", "start_time")
 
@@ -125,7 +128,8 @@ class TripSessions(LiveTable):
             earliest = pieces.selectExpr("coalesce(min(unix_seconds(start_time)), 0)").first()[0]
             recent = self.table.read(where=F.col("end_time") >= F.timestamp_seconds(F.lit(earliest - self.max_gap)))
             reopened = recent.join(pieces, "name", "left_semi")
-            reach = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, unix_seconds(end_time) - unix_seconds(start_time) + {self.max_gap})")
+            duration = F.unix_seconds("end_time") - F.unix_seconds("start_time")
+            reach = F.make_interval(secs=duration + self.max_gap)
             sessions = pieces.unionByName(reopened).groupBy("name", F.session_window("start_time", reach)).agg(*merged)
             self.table.upsert(sessions, batch_id, removed=reopened)
 
@@ -157,7 +161,8 @@ class SlowVehicles(LiveTable):
         super().__init__(spark, folder)
         self.run_start = run_start
         self.lookback = lookback
-        self._positions = Store(spark, f"{folder}/positions", "seq bigint, name string, link string, time bigint, speed double")
+        position_schema = "seq bigint, name string, link string, time bigint, speed double"
+        self._positions = Store(spark, f"{folder}/positions", position_schema)
         self._stats = StatsStore(spark, f"{folder}/stats")
 
     def updates(self, messages: DataFrame, stats: DataFrame) -> DataFrame:
@@ -169,30 +174,36 @@ class SlowVehicles(LiveTable):
         with cached(batch) as arrived:
             self._positions.append(arrived.where("seq IS NOT NULL"), f"{batch_id:012d}")
             self._stats.append(arrived.where("seq IS NULL"), f"{batch_id:012d}")
+            touched = materialize(arrived.select("link", self._minutes_in_reach()).distinct())
 
-            first, last = arrived.selectExpr("min(time)", f"max(time) + {self.lookback}").first()
-            minutes = f"explode(sequence(floor(time / 60), floor((time + {self.lookback}) / 60))) AS minute"
-            touched = arrived.selectExpr("link", minutes).distinct()
+        # The range lets the scans skip old files; the semi joins then narrow it to the touched links.
+        first, last = touched.selectExpr("60 * coalesce(min(minute), 0)", "60 * coalesce(max(minute), 0) + 59").first()
+        in_range = F.col("elapsed").between(first, last)
 
-            def if_touched(rows: DataFrame) -> DataFrame:
-                return lookup(rows.selectExpr("*", "floor(elapsed / 60) AS minute"), touched, ["link", "minute"], "left_semi")
+        def if_touched(rows: DataFrame) -> DataFrame:
+            timed = rows.selectExpr("*", "floor(elapsed / 60) AS minute")
+            return lookup(timed, touched, ["link", "minute"], "left_semi")
 
-            in_reach = F.col("elapsed").between(first, last)
-            positions = if_touched(self._positions.read().withColumnRenamed("time", "elapsed").where(in_reach))
-            stats = self._stats.read().where(F.col("time").between(F.lit(first) - self.lookback, last))
-            compared = lookup(positions, self._link_speeds(positions, stats), ["link", "elapsed"])
-            flagged_before = if_touched(self.table.read(where=in_reach))
-            self.table.upsert(compared.where("speed < link_speed / 2"), batch_id, removed=flagged_before)
+        positions = self._positions.read().withColumnRenamed("time", "elapsed").where(in_range)
+        positions = materialize(if_touched(positions))
+        stats = self._stats.between(first - self.lookback, last)
+        compared = lookup(positions, self._link_speeds(positions, stats), ["link", "elapsed"])
+        flagged_before = if_touched(self.table.read(where=in_range))
+        self.table.upsert(compared.where("speed < link_speed / 2"), batch_id, removed=flagged_before)
+
+    def _minutes_in_reach(self) -> Column:
+        """One row for each minute with a second that looks back on ``time``."""
+        return F.expr(f"explode(sequence(floor(time / 60), floor((time + {self.lookback}) / 60))) AS minute")
 
     def _link_speeds(self, positions: DataFrame, stats: DataFrame) -> DataFrame:
         """The trailing mean speed at each link and second that has a position."""
-        minutes = f"explode(sequence(floor(time / 60), floor((time + {self.lookback}) / 60))) AS minute"
-        speeds = stats.distinct().selectExpr("link", minutes, "time AS elapsed", "speed_sum", "speed_n")
+        sums = ("speed_sum", "speed_n")
+        speeds = stats.distinct().select("link", self._minutes_in_reach(), F.col("time").alias("elapsed"), *sums)
         asked = positions.selectExpr("link", "minute", "elapsed", "true AS asked")
         seconds = (
             speeds.unionByName(asked, allowMissingColumns=True)
             .groupBy("link", "minute", "elapsed")
-            .agg(F.sum("speed_sum").alias("speed_sum"), F.sum("speed_n").alias("speed_n"), F.max("asked").alias("asked"))
+            .agg(*[F.sum(name).alias(name) for name in sums], F.max("asked").alias("asked"))
         )
         trailing = Window.partitionBy("link", "minute").orderBy("elapsed").rangeBetween(-self.lookback, 0)
         link_speed = F.sum("speed_sum").over(trailing) / F.sum("speed_n").over(trailing)

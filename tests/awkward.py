@@ -48,6 +48,7 @@ NAMES = ["", " 7", "7", "NULL", "null", 'van, "blue"', "φορτηγό", "\uffee
 GAPS = [5] * 14 + [0, 0, 1, 6, 10, 15, 16, 30, 60, 61, 90, 91]
 SPEEDS = [0.0, 0.0, 0.0, 0.25, 0.5, 2.0, 5.0, 10.0, 15.0, 20.0, 30.0, 140.0, -1.0]
 BROKEN_PAYLOADS = [None, b"", b" ", b"{}", b"17", b"null", b"[1, 2]", b"heartbeat", b"\xff\xfe", b'{"name": "a", "ti']
+ODD_FIELDS = [{"name": 7}, {"link": True}, {"speed": "1.5"}, {"Speed": {"a": None}}]
 BROKEN_TIMES = ["31/02/2024 10:00:00", "21/6/2024 16:22:00", "2024-06-21T16:22:00", "21/06/2024 16:22:00 ", 17]
 
 
@@ -104,7 +105,8 @@ class _Maker:
         for report in self._reports() + self.dice.sample(self.stored, 60):
             lag = timedelta(seconds=self.pick([0.25, 0.25, 1, 5, 5.001, -2, 60, 60.001, 600]))
             sent.append(((report[3] or RUN_START) + lag, self._payload(report)))
-        for second, text in [(-30, "00/06/2024 16:19:00"), (20, "21/06/2024 16:20:03"), *[(900, "21/06/2024 16:00:00")] * 2]:
+        markers = [(-30, "00/06/2024 16:19:00"), (20, "21/06/2024 16:20:03"), *[(900, "21/06/2024 16:00:00")] * 2]
+        for second, text in markers:
             marker = {**dict.fromkeys(FIELDS, "null"), "time": text}
             sent.append((RUN_START + timedelta(seconds=second), json.dumps(marker).encode()))
         return self._numbered(sorted(sent, key=lambda message: message[0]))
@@ -153,10 +155,12 @@ class _Maker:
 
     def _drive(self) -> list[tuple]:
         """One vehicle's seconds, links, positions, spacings and speeds."""
-        second, link, speed = self.pick([-40, 100, 115, 190, 230, 850, 1150, 2300, 2370]), self.pick(list(self.ends)), 0.0
+        second = self.pick([-40, 100, 115, 190, 230, 850, 1150, 2300, 2370])
+        link, speed = self.pick(list(self.ends)), 0.0
         steps = []
         for _ in range(self.pick([1, 2, 30, 40, 60])):
-            steps.append((second, link, self.pick([*range(0, 501, 25), -1, 1200]) * 1.0, self.pick([-1.0, 8.0, 100.0]), speed))
+            position = float(self.pick([*range(0, 501, 25), -1, 1200]))
+            steps.append((second, link, position, self.pick([-1.0, 8.0, 100.0]), speed))
             second += self.pick(GAPS)
             speed = self.pick([speed, self.pick(SPEEDS)])
             onward = [other for other, ends in self.ends.items() if ends[0] == self.ends[link][1]]
@@ -180,11 +184,12 @@ class _Maker:
 
     def _payload(self, report: tuple) -> bytes | None:
         fields = dict(zip(FIELDS, report), time=report[3] and f"{report[3]:%d/%m/%Y %H:%M:%S}")
-        faults = [{"time": self.pick(BROKEN_TIMES)}, {"name": 7}, {"link": True}, {"speed": "1.5"}, {"Speed": {"a": None}}]
+        faults = [{"time": self.pick(BROKEN_TIMES)}, *ODD_FIELDS]
         fields |= self.pick([{}] * 60 + faults)
         fields.pop(self.pick([None] * 200 + list(FIELDS)), None)
         text = json.dumps(fields, ensure_ascii=self.pick([True, False]), indent=self.pick([None] * 9 + [1])).encode()
-        return self.pick([text] * 40 + [self.pick([*BROKEN_PAYLOADS, text[:-1], text + b" x", text * 2, b"[%b]" % text])])
+        broken = self.pick([*BROKEN_PAYLOADS, text[:-1], text + b" x", text * 2, b"[%b]" % text])
+        return self.pick([text] * 40 + [broken])
 
     def _numbered(self, rows: list[tuple]) -> list[tuple]:
         return [(1000 * i + self.dice.randrange(1000), *row) for i, row in enumerate(rows)]

@@ -43,7 +43,8 @@ def test_vehicle_estimates_at_every_level(spark, data_dir):
            GROUP BY CUBE (link, period)""",
     )
     levels = {(True, True): "link_period", (True, False): "link", (False, True): "period", (False, False): "network"}
-    found = {(link, period): (level, *rest) for level, link, period, *rest in rows_of(JOBS["approx_link_vehicles"](spark, data_dir))}
+    estimates = rows_of(JOBS["approx_link_vehicles"](spark, data_dir))
+    found = {(link, period): (level, *rest) for level, link, period, *rest in estimates}
     assert len(found) == len(exact)
     for link, period, n_obs, n_vehicles in exact:
         level = levels[link is not None, period is not None]
@@ -94,13 +95,15 @@ def test_compression_is_within_tolerance_and_nearly_minimal(spark, data_dir):
     visits = sql_rows(
         data_dir,
         """WITH steps AS (
-               SELECT *, coalesce(lag(link) OVER along <> link OR epoch(time) - epoch(lag(time) OVER along) > 15, true) AS opens
+               SELECT *, epoch(time) - epoch(lag(time) OVER along) AS gap,
+                      coalesce(lag(link) OVER along <> link OR gap > 15, true) AS opens
                FROM tracks WHERE position IS NOT NULL WINDOW along AS (PARTITION BY name ORDER BY time))
            SELECT name, link, list([epoch(time), position] ORDER BY time)
            FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY name ORDER BY time) AS visit FROM steps)
            GROUP BY name, link, visit""",
     )
-    archived = [(name, link, time.timestamp(), place) for name, time, link, place in rows_of(JOBS["track_compression"](spark, data_dir))]
+    archive = JOBS["track_compression"](spark, data_dir)
+    archived = rows_of(archive.selectExpr("name", "link", "unix_seconds(time)", "position"))
     in_archive, n_kept = set(archived), 0
     for name, link, points in visits:
         kept = [i for i, point in enumerate(points) if (name, link, *point) in in_archive]

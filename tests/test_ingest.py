@@ -24,7 +24,7 @@ def ingest(spark, tmp_path, topic):
 
     def run(*payloads, prepare=lambda job: None):
         if payloads:
-            topic.publish(messages(spark, payloads, first_seq=topic.read().count()), ["seq"])
+            topic.publish(messages(spark, payloads, first_seq=topic.read().count()))
         job = Ingest.in_folder(spark, str(tmp_path))
         prepare(job)
         await_all(job.start(topic.stream(), interval=None))
@@ -42,7 +42,8 @@ def test_the_run_begins_at_its_first_marker_and_outlives_restarts(spark, ingest)
     assert_rows(job.raw.read().select("name"), [("same batch",), ("restarted",)])
     assert_rows(job.stats.read().select("batch_id", "link", "time"), [(1, "AB", 7), (2, "AB", 2)])
     early = [report("no marker yet", 10), report("ahead", 10), report("backdated", 2)]
-    assert_rows(job.rejects.read().drop("seq"), [("not_object", b"\xff"), *[("before_start", value) for value in early]])
+    rejects = [("not_object", b"\xff"), *[("before_start", value) for value in early]]
+    assert_rows(job.rejects.read().drop("seq"), rejects)
 
 
 def test_a_given_run_start_needs_no_marker(ingest):
@@ -85,7 +86,7 @@ def test_a_running_ingest_picks_up_new_messages(spark, tmp_path, topic):
     [query] = job.start(topic.stream(), interval="100 milliseconds")
     try:
         for seq, payload in enumerate([marker(), report("a", 5), report("a", 10)]):
-            topic.publish(messages(spark, [payload], first_seq=seq), ["seq"])
+            topic.publish(messages(spark, [payload], first_seq=seq))
             query.processAllAvailable()
             assert job.raw.read().count() == seq
     finally:

@@ -7,7 +7,7 @@ from roadtick.plans.catalog import sql_definitions
 from roadtick.plans.defaults import RUN_START
 from roadtick.sources.stores import StatsStore
 from roadtick.sources.tables import read_table
-from roadtick.sources.topics import FolderTopic
+from roadtick.sources.topics import FolderTopic, in_send_order
 from roadtick.streaming import links, vehicles
 from roadtick.streaming.runner import await_all
 from tests.builders import at, messages, report, road_links
@@ -23,7 +23,7 @@ def feed(spark, tmp_path):
 
     def run(job, *payloads, arrival=0, others=()):
         if payloads:
-            topic.publish(messages(spark, payloads, topic.read().count(), arrival), ["seq"])
+            topic.publish(messages(spark, payloads, topic.read().count(), arrival))
         await_all(job.start(topic.stream(), *others, interval=None))
         return job.read()
 
@@ -51,7 +51,7 @@ def test_scrambled_arrival_and_a_retried_batch_change_nothing(spark, tmp_path, a
     archives = [read_table(spark, awkward_dir, table) for table in tables]
     topics = [FolderTopic(spark, str(tmp_path / table), rows.schema.toDDL()) for table, rows in zip(tables, archives)]
     deliveries = [
-        topic.deliver(rows.selectExpr("*", f"{arrival} AS arrival"), ["arrival"], deliveries=3)
+        topic.deliver(in_send_order(rows.selectExpr("*", f"{arrival} AS arrival"), ["arrival"], 3), deliveries=3)
         for topic, rows in zip(topics, archives)
     ]
     for delivery, _ in enumerate(zip(*deliveries, strict=True)):
@@ -90,7 +90,8 @@ def test_too_late_positions_are_set_aside(spark, tmp_path, feed):
 
 
 def test_late_statistics_flag_a_position_and_clear_it_again(spark, tmp_path, feed):
-    job, store = vehicles.SlowVehicles(spark, str(tmp_path / "job"), RUN_START), StatsStore(spark, str(tmp_path / "stats"))
+    job = vehicles.SlowVehicles(spark, str(tmp_path / "job"), RUN_START)
+    store = StatsStore(spark, str(tmp_path / "stats"))
     assert_rows(feed(job, report("a", 70, speed=5), others=[store.stream()]), [])
 
     store.append(spark.createDataFrame([(0, "AB", time, 1, 20.0, 20.0, 1) for time in (39, 40, 71)], LINK_STATS_SCHEMA))

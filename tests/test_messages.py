@@ -118,7 +118,9 @@ def test_wire_time_ignores_the_hour_that_the_session_zone_skips(spark):
     assert_rows(wire.reported_positions(sent.select("seq", "value")).select("time"), [(skipped,)])
 
 
-@pytest.mark.parametrize(("zone", "summer", "winter"), [("+03:00", 19, 19), ("Europe/Athens", 19, 18), ("+09:00", 1, 1)])
+@pytest.mark.parametrize(
+    ("zone", "summer", "winter"), [("+03:00", 19, 19), ("Europe/Athens", 19, 18), ("+09:00", 1, 1)]
+)
 def test_local_time_follows_an_offset_or_a_named_zone(spark, zone, summer, winter):
     stored = positions(spark, [("a", days * 86_400, "AB", 0.0, 0.0) for days in (0, 180)])
     assert_rows(with_local_time(stored, zone).selectExpr("seq", "hour(local_time)"), [(0, summer), (1, winter)])

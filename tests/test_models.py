@@ -42,7 +42,7 @@ def test_speed_forecast_does_not_see_its_own_minute(spark, sample_dir):
     stats, links = read_tables(spark, sample_dir, "stored_link_stats", "road_links")
     altered = stats.withColumn("speed_sum", F.expr("if(time >= 25 * 60, speed_sum * 3, speed_sum)"))
     before, after = (
-        forecasts.forecast_link_speeds(table, links, 20).where("minute <= 25").select("link", "minute", "predicted_speed")
+        forecasts.forecast_link_speeds(table, links, 20).where("minute <= 25").drop("actual_speed")
         for table in (stats, altered)
     )
     assert_rows(after, rows_of(before))
@@ -58,7 +58,8 @@ def test_every_later_trip_gets_a_positive_time(spark, data_dir):
 def test_trip_times_beat_the_training_mean_without_seeing_arrivals(spark, sample_dir):
     [(training_mean,)] = sql_rows(sample_dir, "SELECT avg(travel_seconds) FROM trips WHERE depart_t < 900")
     trips = models.trip_time_prediction(spark, sample_dir).toPandas()
-    assert (trips.predicted_seconds - trips.actual_seconds).abs().mean() < 0.5 * (training_mean - trips.actual_seconds).abs().mean()
+    error, naive_error = (abs(guess - trips.actual_seconds) for guess in (trips.predicted_seconds, training_mean))
+    assert error.mean() < 0.5 * naive_error.mean()
 
     export, links = read_tables(spark, sample_dir, "trajectories", "road_links")
     is_tested_arrival = F.col("name").isin(list(trips.name)) & (F.col("link") == "trip_end")
@@ -69,9 +70,12 @@ def test_trip_times_beat_the_training_mean_without_seeing_arrivals(spark, sample
 
 def test_speed_clusters_are_a_k_means_solution(spark, data_dir):
     found = rows_of(models.link_speed_clusters(spark, data_dir))
-    speeds = sql_rows(data_dir, "SELECT link, list(speed) FROM observations WHERE speed >= 0 GROUP BY link HAVING count(*) >= 20")
+    speeds = sql_rows(
+        data_dir, "SELECT link, list(speed) FROM observations WHERE speed >= 0 GROUP BY link HAVING count(*) >= 20"
+    )
     bands = [0, 5, 10, 15, 20, np.inf]
-    assert_rows([row[:2] for row in found], [(link, (np.histogram(v, bands)[0] / len(v)).tolist()) for link, v in speeds])
+    shares = [(link, (np.histogram(values, bands)[0] / len(values)).tolist()) for link, values in speeds]
+    assert_rows([row[:2] for row in found], shares)
 
     profiles, clusters = np.array([row[1] for row in found]), np.array([row[2] for row in found])
     assert set(clusters) == {0, 1, 2, 3}
@@ -97,8 +101,12 @@ def test_an_incident_is_told_from_slow_habits_long_reds_and_blips(spark):
     habits["blip"] = lambda minute: 2 if minute == 7 else 16
     habits["blocked"] = lambda minute: 2 if 12 <= minute <= 16 else 16
 
-    stats = [(0, link, 60 * m, 20, None, 20 * noise.gauss(speed(m), 0.5), 20) for link, speed in habits.items() for m in range(30)]
-    links = road_links(spark, [(link, f"{link} start", f"{link} end") for link in habits]).withColumn("signal_group", F.lit(0))
+    stats = [
+        (0, link, 60 * minute, 20, None, 20 * noise.gauss(speed(minute), 0.5), 20)
+        for link, speed in habits.items()
+        for minute in range(30)
+    ]
+    links = road_links(spark, [(link, f"{link} start", f"{link} end") for link in habits]).fillna({"signal_group": 0})
     nodes = spark.createDataFrame([(f"signalled{i} end", 0.0, 0.0, [240, 120]) for i in range(4)], ROAD_NODE_SCHEMA)
     found = detect_incidents(spark.createDataFrame(stats, LINK_STATS_SCHEMA), links, nodes)
     assert_rows(found.select("link", "start_minute", "end_minute"), [("blocked", 12, 16)])

@@ -38,7 +38,11 @@ def all_cheapest_paths(roads, source, target):
     def paths_to(node):
         if node == source:
             return [[]]
-        arriving = [(link, start) for link, start, end, cost in roads if end == node and costs.get(start, -math.inf) + cost == costs[node]]
+        arriving = [
+            (link, start)
+            for link, start, end, cost in roads
+            if end == node and start in costs and costs[start] + cost == costs[node]
+        ]
         return [[*path, link] for link, start in arriving for path in paths_to(start)]
 
     return paths_to(target) if target in costs else []
@@ -72,7 +76,8 @@ def test_route_detours(spark, data_dir):
     roads = sql_rows(data_dir, ROADS.format("length"))
     lengths = {link: length for link, _, _, length in roads}
     driven = dict(sql_rows(data_dir, "SELECT name, list(link ORDER BY t, seq) FROM trip_rows GROUP BY name"))
-    finished = "SELECT name, origin, destination FROM trips WHERE travel_seconds IS NOT NULL AND origin || destination IS NOT NULL"
+    finished = """SELECT name, origin, destination FROM trips
+                  WHERE travel_seconds IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL"""
     expected = []
     for name, origin, destination in sql_rows(data_dir, finished):
         length = float(sum(lengths[link] for link, _ in groupby(link for link in driven[name] if link in lengths)))
@@ -93,7 +98,8 @@ def test_track_path_repair(spark, data_dir):
     repaired = rows_of(network.track_path_repair(spark, data_dir))
 
     assert jumps
-    assert_rows([row[:5] for row in repaired], [(*jump, dijkstra(roads, start).get(end)) for *jump, start, end in jumps])
+    expected = [(*jump, dijkstra(roads, start).get(end)) for *jump, start, end in jumps]
+    assert_rows([row[:5] for row in repaired], expected)
     for _, _, from_link, to_link, length, missing in repaired:
         assert (length is None) == (missing is None)
         if missing is not None:
@@ -123,7 +129,8 @@ def test_network_components(spark, data_dir):
 
 def test_components_of_rings_joined_one_way(spark):
     rings = [[f"r{ring}.{i}" for i in range(size)] for ring, size in enumerate([2, 17, 1, 3, 2])]
-    edges = [edge for ring in rings for edge in pairwise([*ring, ring[0]])] + [(a[0], b[-1]) for a, b in pairwise(rings)]
+    edges = [edge for ring in rings for edge in pairwise([*ring, ring[0]])]
+    edges += [(ring[0], next_ring[-1]) for ring, next_ring in pairwise(rings)]
     links = spark.createDataFrame(edges * 2, "from_node string, to_node string")
     nodes = spark.createDataFrame([("alone",)], "node string")
     assert_rows(structure.strong_components(links, nodes), expected_components(edges, ["alone"]))
@@ -153,7 +160,8 @@ def test_link_importance_is_the_fixed_point(spark, data_dir):
     for link, next_link in turns:
         moves[links.index(next_link), links.index(link)] += 1
     moves[:, moves.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(links)) - 0.85 * moves / moves.sum(axis=0), np.full(len(links), 0.15 / len(links)))
+    restarts = np.full(len(links), 0.15 / len(links))
+    scores = np.linalg.solve(np.eye(len(links)) - 0.85 * moves / moves.sum(axis=0), restarts)
     assert_rows(network.link_importance(spark, data_dir), zip(links, scores.tolist()), tolerance=2e-7)
 
 
@@ -170,7 +178,8 @@ def test_tied_paths_are_counted_once_whichever_nodes_are_hubs(spark, hub_degree)
     expected = []
     for pair in pairs:
         paths = all_cheapest_paths(roads, *pair)
-        expected += [(*pair, link, n / len(paths)) for link, n in Counter(link for path in paths for link in path).items()]
+        uses = Counter(link for path in paths for link in path)
+        expected += [(*pair, link, n_paths / len(paths)) for link, n_paths in uses.items()]
     assert_rows(search.link_shares(), expected)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtick.plans.defaults import RUN_START
 from roadtick.session import settings
-from roadtick.sources import exports, topics, workspace
+from roadtick.sources import exports, workspace
 from roadtick.sources.stores import FILE_FORMATS, RawStore
 from roadtick.sources.topics import FolderTopic, KafkaTopic
 from roadtick.sources.versioned import KeyedTable, SnapshotTable
@@ -107,14 +107,13 @@ def test_upserts_replace_insert_and_remove(spark, tmp_path, compact_every):
     assert_rows(table.read(), [row[:2] for row in expected])
 
 
-def test_a_published_topic_is_read_marker_first_and_tick_by_tick(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(topics, "MESSAGES_PER_SEGMENT", 2)
-    topic = FolderTopic(spark, str(tmp_path / "topic"), segments_per_batch=1)
+def test_a_published_topic_is_read_marker_first_and_tick_by_tick(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), segment_rows=2, segments_per_batch=1)
     publish(small_export(spark).withColumn("seq", 20 - F.col("seq")), topic, RUN_START)
-    topic.publish(messages(spark, [b"later"], first_seq=99), ["seq"])
+    topic.publish(messages(spark, [b"later"], first_seq=99))
 
     received = []
-    writer = topic.stream().writeStream.foreachBatch(lambda batch, _: received.extend(row.seq for row in batch.collect()))
+    writer = topic.stream().writeStream.foreachBatch(lambda batch, _: received.extend(batch.toPandas().seq))
     await_all([start_query(spark, writer, str(tmp_path / "checkpoint"), interval=None)])
     assert received == [-1, 17, 18, 14, 15, 16, 12, 13, 9, 7, 8, 99]
 
