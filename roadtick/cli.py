@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.analytics.questions import traffic_report
 from roadtick.model import LINK_LENGTH, REJECT_SCHEMA, ROAD_LINK_SCHEMA, TICK_SECONDS
-from roadtick.plans.catalog import jobs
+from roadtick.plans.catalog import Job, jobs
 from roadtick.session import WRITE_SETTINGS, build_session, settings
 from roadtick.sources import exports
 from roadtick.sources.stores import RawStore, StatsStore, Store
@@ -17,6 +18,7 @@ from roadtick.sources.topics import FolderTopic, KafkaTopic, Topic
 from roadtick.sources.workspace import scratch_path
 from roadtick.streaming import end_to_end, links, vehicles
 from roadtick.streaming.ingest import Ingest
+from roadtick.streaming.live import LiveTable
 from roadtick.streaming.monitor import Preview, Tap
 from roadtick.streaming.publish import publish
 from roadtick.streaming.runner import DEFAULT_INTERVAL, await_all
@@ -34,6 +36,22 @@ _TOPIC_TABLES = {
     "trip-sessions": vehicles.TripSessions,
 }
 
+# How the parameters that jobs share are written on the command line.
+_RANGE = {"nargs": 2, "metavar": ("FROM", "TO")}
+_PARAMETERS = {
+    "run_start": {"type": datetime.fromisoformat, "help": "when the run began"},
+    "seconds": {"type": int, "help": "elapsed seconds to read from the statistics store", **_RANGE},
+    "period": {"type": datetime.fromisoformat, "help": "times to read from the raw store", **_RANGE},
+    "link_length": {"type": float, "help": "metres that each link counts for"},
+    "zone": {"help": "an offset such as +03:00, or a region name"},
+    "path": {"help": "where to keep the table that the job writes"},
+    "store_format": {"help": "a file format or a connector"},
+    "options": {"type": json.loads, "help": "the store's options, as a JSON object"},
+    "train_minutes": {"type": int, "help": "learn from this many minutes of the run"},
+    "train_seconds": {"type": int, "help": "learn from this many seconds of the run"},
+    "train_until": {"type": datetime.fromisoformat, "help": "learn from what happened before this time"},
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or else in a session of its own."""
@@ -103,7 +121,8 @@ def _slow_vehicles(spark: SparkSession, args: Arguments) -> None:
 
 def _job(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job on a folder of input tables."""
-    _deliver(jobs()[args.name](spark, args.data), args)
+    given = {name: value for name, value in vars(args).items() if name in _job_parameters(args.job)}
+    _deliver(args.job(spark, args.data, **given), args)
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -124,7 +143,7 @@ def _stats_store(spark: SparkSession, args: Arguments) -> StatsStore:
     return StatsStore(spark, args.stats, args.stats_format, dict(args.stats_option))
 
 
-def _follow(table, streams: Sequence[DataFrame], args: Arguments) -> None:
+def _follow(table: LiveTable | vehicles.FirstReports, streams: Sequence[DataFrame], args: Arguments) -> None:
     await_all(table.start(*streams, interval=args.interval))
     _deliver(table.read(), args)
 
@@ -150,7 +169,7 @@ def _parser() -> Parser:
         return sub
 
     sub = command("publish", _publish, _export_arguments, _topic_arguments)
-    sub.add_argument("--run-start", type=datetime.fromisoformat, help="when the run began (default: now)")
+    _add_parameter(sub, "run_start", help="when the run began (default: now)")
 
     sub = command("import-csv", _import_csv)
     sub.add_argument("--input", required=True, help="a CSV file or a folder of them")
@@ -160,18 +179,18 @@ def _parser() -> Parser:
     sub = command("ingest", _ingest, _topic_arguments, _raw_arguments, _stats_arguments, _trigger_arguments)
     sub.add_argument("--rejects", required=True, help="folder for messages that cannot be stored")
     sub.add_argument("--checkpoint", required=True, help="folder for the progress and the run start")
-    sub.add_argument("--run-start", type=datetime.fromisoformat, help="use this start and ignore markers")
+    _add_parameter(sub, "run_start", help="use this start and ignore markers")
     sub.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print this many rows of each batch")
 
     sub = command("tap", _tap, _topic_arguments, _trigger_arguments)
     sub.add_argument("--folder", help="keep the messages here instead of printing them")
 
     sub = command("report", _report, _raw_arguments, _stats_arguments, _range_arguments, _output_arguments)
-    sub.add_argument("--link-length", type=float, default=LINK_LENGTH, help="metres that each link counts for")
+    _add_parameter(sub, "link_length", default=LINK_LENGTH)
 
     sub = command("run", _run, _export_arguments, _range_arguments, _output_arguments)
     sub.add_argument("--folder", required=True, help="a new folder for the topic and the stores")
-    sub.add_argument("--run-start", type=datetime.fromisoformat, required=True, help="when the run began")
+    _add_parameter(sub, "run_start", required=True)
 
     sub = command("live", _live, _topic_arguments, _live_arguments)
     sub.add_argument("table", choices=_TOPIC_TABLES)
@@ -182,16 +201,32 @@ def _parser() -> Parser:
     command("totals", _totals, _stats_arguments, _live_arguments)
 
     sub = command("slow-vehicles", _slow_vehicles, _topic_arguments, _stats_arguments, _live_arguments)
-    sub.add_argument("--run-start", type=datetime.fromisoformat, required=True, help="when the run began")
+    _add_parameter(sub, "run_start", required=True)
 
-    sub = command("job", _job, _output_arguments)
-    sub.add_argument("name", choices=jobs(), metavar="NAME", help="one of the jobs below")
-    sub.add_argument("--data", required=True, help="the folder of input tables")
-    sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name:26} {inspect.getdoc(job)}" for name, job in jobs().items())
+    names = command("job", _job).add_subparsers(required=True, metavar="NAME")
+    for name, job in jobs().items():
+        _job_arguments(names.add_parser(name, help=job.__doc__, description=job.__doc__), job)
     return parser
 
 
+def _job_parameters(job: Job) -> dict[str, object]:
+    """A job's optional parameters with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _job_arguments(parser: Parser, job: Job) -> None:
+    parser.set_defaults(job=job)
+    parser.add_argument("--data", required=True, help="the folder of input tables")
+    for name, default in _job_parameters(job).items():
+        _add_parameter(parser, name, default=default)
+    _output_arguments(parser)
+
+
+def _add_parameter(parser: Parser, name: str, **overrides) -> None:
+    parser.add_argument(f"--{name.replace('_', '-')}", **(_PARAMETERS[name] | overrides))
+
+
 def _export_arguments(parser: Parser) -> None:
     parser.add_argument("--input", required=True, help="the trajectory export")
     parser.add_argument("--input-format", choices=exports.FORMATS, default="parquet", help="import-csv writes a table")
@@ -218,9 +253,8 @@ def _stats_arguments(parser: Parser) -> None:
 
 
 def _range_arguments(parser: Parser) -> None:
-    ends = {"nargs": 2, "metavar": ("FROM", "TO"), "required": True}
-    parser.add_argument("--seconds", type=int, help="elapsed seconds for the least busy links", **ends)
-    parser.add_argument("--period", type=datetime.fromisoformat, help="times for the other two questions", **ends)
+    _add_parameter(parser, "seconds", required=True)
+    _add_parameter(parser, "period", required=True)
 
 
 def _trigger_arguments(parser: Parser) -> None:

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtick.session import parallelism
 from roadtick.sources.workspace import materialize
 
 
@@ -22,6 +23,11 @@ def in_stretches(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id())
 
 
+def _by_stretch(stretched: DataFrame) -> DataFrame:
+    """Give each stretch a task of its own; hashing would put several in one and leave others idle."""
+    return stretched.repartitionById(parallelism(stretched.sparkSession), "stretch")
+
+
 def total_before(rows: DataFrame, order: Sequence[Column | str], count: str, total: str) -> DataFrame:
     """Add ``total``, the sum of the integer column ``count`` over all earlier rows. ``order`` is unique."""
     stretched = materialize(in_stretches(rows, order))
@@ -29,7 +35,8 @@ def total_before(rows: DataFrame, order: Sequence[Column | str], count: str, tot
     offsets = accumulate((sums.get(stretch, 0) for stretch in range(max(sums, default=0))), initial=0)
     handed_on = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[stretch]")
     so_far = Window.partitionBy("stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return stretched.select(*rows.columns, (handed_on + F.sum(count).over(so_far) - F.col(count)).alias(total))
+    before = handed_on + F.sum(count).over(so_far) - F.col(count)
+    return _by_stretch(stretched).select(*rows.columns, before.alias(total))
 
 
 def largest_before(
@@ -55,7 +62,8 @@ def largest_before(
 
     earlier = Window.partitionBy("stretch", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        stretched.withColumn(largest, F.max(value).over(earlier))
+        _by_stretch(stretched)
+        .withColumn(largest, F.max(value).over(earlier))
         .join(F.broadcast(handed_on.select("stretch", "group", "handed_on")), "stretch")
         .select(*rows.columns, F.greatest(largest, F.when(group == F.col("group"), F.col("handed_on"))).alias(largest))
     )
@@ -69,6 +77,6 @@ def collapsed_sequence(rows: DataFrame, key: str, order: Sequence[str], item: Co
     """
     stretched = in_stretches(rows.select(key, *order, item.alias("item")), [key, *order])
     previous = F.lag("item").over(Window.partitionBy(key, "stretch").orderBy(*order))
-    changes = stretched.withColumn("previous", previous).where("previous IS DISTINCT FROM item")
+    changes = _by_stretch(stretched).withColumn("previous", previous).where("previous IS DISTINCT FROM item")
     gathered = changes.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*order, "item")))["item"].alias("items"))
     return gathered.select(key, F.expr("filter(items, (item, i) -> i = 0 OR item <> items[i - 1])").alias(sequence))

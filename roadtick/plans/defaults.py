@@ -1,7 +1,10 @@
-"""The parameters that the ready-made jobs run with. The functions behind the jobs take any others."""
+"""The parameters that the ready-made jobs run with unless they are given others."""
 
 from datetime import UTC, datetime
 
+Seconds = tuple[int, int]
+Period = tuple[datetime, datetime]
+
 RUN_START = datetime(2024, 6, 21, 16, 20, 0, tzinfo=UTC)
 
 # The ranges of the standing questions: elapsed seconds for the statistics store, times for the raw store.

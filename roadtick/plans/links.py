@@ -1,9 +1,11 @@
 """Jobs about the traffic on links and at junctions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.analytics import congestion, junctions, links
-from roadtick.plans.defaults import QUESTION_SECONDS, RUN_START
+from roadtick.plans.defaults import QUESTION_SECONDS, RUN_START, Seconds
 from roadtick.sources.tables import read_table, read_tables
 from roadtick.sources.versioned import SnapshotTable
 from roadtick.sources.workspace import scratch_path
@@ -14,9 +16,9 @@ def busiest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.busiest_links(read_table(spark, data_dir, "raw_positions"))
 
 
-def unused_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The road links without traffic in the standing range, with their last and next use."""
-    return links.unused_links(*read_tables(spark, data_dir, "road_links", "stored_link_stats"), *QUESTION_SECONDS)
+def unused_links(spark: SparkSession, data_dir: str, seconds: Seconds = QUESTION_SECONDS) -> DataFrame:
+    """The road links without traffic in a range, with their last and next use."""
+    return links.unused_links(*read_tables(spark, data_dir, "road_links", "stored_link_stats"), *seconds)
 
 
 def link_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +41,10 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.compare_with_simulation(*read_tables(spark, data_dir, "trajectories", "raw_positions"))
 
 
-def approx_link_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_link_vehicles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store a sketch of the vehicles per link and period, and estimate distinct vehicles at four levels from them."""
     sketches = links.vehicle_sketches(read_table(spark, data_dir, "raw_positions"))
-    return links.estimate_vehicles(SnapshotTable(spark, scratch_path(spark, "sketches")).replace(sketches))
+    return links.estimate_vehicles(SnapshotTable(spark, path or scratch_path(spark, "sketches")).replace(sketches))
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +67,10 @@ def queue_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.queue_lengths(*read_tables(spark, data_dir, "raw_positions", "road_links"))
 
 
-def signal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_performance(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """Moving and standing traffic under green and under red, per signalled approach."""
     positions, roads, nodes = read_tables(spark, data_dir, "raw_positions", "road_links", "road_nodes")
-    return congestion.signal_performance(positions, roads, nodes, RUN_START)
+    return congestion.signal_performance(positions, roads, nodes, run_start)
 
 
 def turn_counts(spark: SparkSession, data_dir: str) -> DataFrame:

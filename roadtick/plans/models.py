@@ -1,5 +1,7 @@
 """Jobs that learn from the data. Those that predict learn from the early part of the run only."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.models import forecasts, incidents, link_behaviour, turning
@@ -7,21 +9,21 @@ from roadtick.plans.defaults import SPEED_TRAINING_MINUTES, TRIP_TRAINING_SECOND
 from roadtick.sources.tables import read_table, read_tables
 
 
-def link_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_speed_forecast(spark: SparkSession, data_dir: str, train_minutes: int = SPEED_TRAINING_MINUTES) -> DataFrame:
     """Each link's mean speed forecast one minute ahead, beside the true one."""
     stats, links = read_tables(spark, data_dir, "stored_link_stats", "road_links")
-    return forecasts.forecast_link_speeds(stats, links, SPEED_TRAINING_MINUTES)
+    return forecasts.forecast_link_speeds(stats, links, train_minutes)
 
 
-def trip_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_time_prediction(spark: SparkSession, data_dir: str, train_seconds: int = TRIP_TRAINING_SECONDS) -> DataFrame:
     """Each trip's travel time predicted from its route and departure, beside the true one."""
     export, links = read_tables(spark, data_dir, "trajectories", "road_links")
-    return forecasts.predict_trip_times(export, links, TRIP_TRAINING_SECONDS)
+    return forecasts.predict_trip_times(export, links, train_seconds)
 
 
-def next_link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_link_prediction(spark: SparkSession, data_dir: str, train_until: datetime = TURN_TRAINING_END) -> DataFrame:
     """The link that each vehicle was expected to take next, beside the one it took."""
-    return turning.predict_next_links(read_table(spark, data_dir, "raw_positions"), TURN_TRAINING_END)
+    return turning.predict_next_links(read_table(spark, data_dir, "raw_positions"), train_until)
 
 
 def speed_spacing_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Jobs that take a simulator export to the topic, step by step and as a whole."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.model import FIELDS
 from roadtick.operators import messages, trajectories
-from roadtick.plans.defaults import QUESTION_PERIOD, QUESTION_SECONDS, RUN_START
+from roadtick.plans.defaults import QUESTION_PERIOD, QUESTION_SECONDS, RUN_START, Period, Seconds
 from roadtick.sources.exports import import_csv
 from roadtick.sources.tables import read_table
 from roadtick.sources.topics import FolderTopic
@@ -29,24 +31,30 @@ def trajectory_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.on_road_ticks(trajectory_normalize(spark, data_dir))
 
 
-def trajectory_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def trajectory_event_time(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """The wall-clock text that each published row would carry."""
-    return trajectories.with_event_time(trajectory_on_road(spark, data_dir), RUN_START).select("seq", "name", "time")
+    return trajectories.with_event_time(trajectory_on_road(spark, data_dir), run_start).select("seq", "name", "time")
 
 
-def publish_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_trajectories(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """Publish the export behind a start marker, and read every message back from the topic."""
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    publish.publish(read_table(spark, data_dir, "trajectories"), topic, RUN_START)
+    publish.publish(read_table(spark, data_dir, "trajectories"), topic, run_start)
     return messages.parse(topic.read()).select("seq", *FIELDS)
 
 
-def replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_batches(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """Replay the export as a stream of bursts, one per tick, and number what a reader receives."""
-    return publish.replay_bursts(read_table(spark, data_dir, "trajectories"), scratch_path(spark, "replay"), RUN_START)
+    return publish.replay_bursts(read_table(spark, data_dir, "trajectories"), scratch_path(spark, "replay"), run_start)
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_start: datetime = RUN_START,
+    seconds: Seconds = QUESTION_SECONDS,
+    period: Period = QUESTION_PERIOD,
+) -> DataFrame:
     """Publish the export, ingest it into both stores and answer the standing questions from them."""
     export = read_table(spark, data_dir, "trajectories")
-    return end_to_end.run(export, scratch_path(spark, "run"), RUN_START, QUESTION_SECONDS, QUESTION_PERIOD)
+    return end_to_end.run(export, scratch_path(spark, "run"), run_start, seconds, period)

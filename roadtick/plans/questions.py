@@ -3,46 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.analytics import questions
-from roadtick.plans.defaults import QUESTION_PERIOD, QUESTION_SECONDS
-from roadtick.sources.tables import read_table
+from roadtick.model import LINK_LENGTH
+from roadtick.plans.defaults import QUESTION_PERIOD, QUESTION_SECONDS, Period, Seconds
+from roadtick.sources.tables import read_table, read_tables
 
 
-def least_busy_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links with the fewest vehicles in the standing range, ties kept."""
-    return questions.least_busy_links(read_table(spark, data_dir, "stored_link_stats"), *QUESTION_SECONDS)
+def least_busy_links(spark: SparkSession, data_dir: str, seconds: Seconds = QUESTION_SECONDS) -> DataFrame:
+    """The links with the fewest vehicles in a range, ties kept."""
+    return questions.least_busy_links(read_table(spark, data_dir, "stored_link_stats"), *seconds)
 
 
-def fastest_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links with the highest mean speed in the standing range, ties kept."""
-    return questions.fastest_links(read_table(spark, data_dir, "raw_positions"), *QUESTION_PERIOD)
+def fastest_links(spark: SparkSession, data_dir: str, period: Period = QUESTION_PERIOD) -> DataFrame:
+    """The links with the highest mean speed in a range, ties kept."""
+    return questions.fastest_links(read_table(spark, data_dir, "raw_positions"), *period)
 
 
-def longest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles that travelled farthest in the standing range, ties kept."""
-    return questions.longest_routes(read_table(spark, data_dir, "raw_positions"), *QUESTION_PERIOD)
+def longest_routes(
+    spark: SparkSession, data_dir: str, period: Period = QUESTION_PERIOD, link_length: float = LINK_LENGTH
+) -> DataFrame:
+    """The vehicles that travelled farthest in a range, ties kept."""
+    return questions.longest_routes(read_table(spark, data_dir, "raw_positions"), *period, link_length)
 
 
-def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_report(
+    spark: SparkSession,
+    data_dir: str,
+    seconds: Seconds = QUESTION_SECONDS,
+    period: Period = QUESTION_PERIOD,
+    link_length: float = LINK_LENGTH,
+) -> DataFrame:
     """All three standing questions in one table, each with its outcome and its winners."""
-    stats, positions = read_table(spark, data_dir, "stored_link_stats"), read_table(spark, data_dir, "raw_positions")
-    return questions.traffic_report(stats, positions, QUESTION_SECONDS, QUESTION_PERIOD)
+    stats, positions = read_tables(spark, data_dir, "stored_link_stats", "raw_positions")
+    return questions.traffic_report(stats, positions, seconds, period, link_length)
 
 
-def link_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link's vehicle count and busiest second in the standing range."""
-    return questions.link_totals(read_table(spark, data_dir, "stored_link_stats"), *QUESTION_SECONDS)
+def link_totals(spark: SparkSession, data_dir: str, seconds: Seconds = QUESTION_SECONDS) -> DataFrame:
+    """Every link's vehicle count and busiest second in a range."""
+    return questions.link_totals(read_table(spark, data_dir, "stored_link_stats"), *seconds)
 
 
-def link_avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link's mean speed in the standing range, ranked."""
-    return questions.link_speed_ranking(read_table(spark, data_dir, "raw_positions"), *QUESTION_PERIOD)
+def link_avg_speed(spark: SparkSession, data_dir: str, period: Period = QUESTION_PERIOD) -> DataFrame:
+    """Every link's mean speed in a range, ranked."""
+    return questions.link_speed_ranking(read_table(spark, data_dir, "raw_positions"), *period)
 
 
-def route_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's distance in the standing range, with all links taken as equally long."""
-    return questions.route_distances(read_table(spark, data_dir, "raw_positions"), *QUESTION_PERIOD)
+def route_distance(
+    spark: SparkSession, data_dir: str, period: Period = QUESTION_PERIOD, link_length: float = LINK_LENGTH
+) -> DataFrame:
+    """Every vehicle's distance in a range, with all links taken as equally long."""
+    return questions.route_distances(read_table(spark, data_dir, "raw_positions"), *period, link_length)
 
 
-def winners_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def winners_per_minute(spark: SparkSession, data_dir: str, link_length: float = LINK_LENGTH) -> DataFrame:
     """The winners of the three questions in each minute of the raw store."""
-    return questions.winners_per_minute(read_table(spark, data_dir, "raw_positions"))
+    return questions.winners_per_minute(read_table(spark, data_dir, "raw_positions"), link_length)

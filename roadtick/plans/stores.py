@@ -1,4 +1,9 @@
-"""Jobs that write, maintain and check the two stores."""
+"""Jobs that write, maintain and check the two stores.
+
+A job that writes a table does so at ``path``, or in scratch space if none is given.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,80 +11,98 @@ from pyspark.sql import functions as F
 from roadtick.analytics import compression, upkeep
 from roadtick.operators import link_stats
 from roadtick.operators.tracks import observations
-from roadtick.plans.defaults import LOCAL_ZONE, QUESTION_PERIOD, QUESTION_SECONDS, RUN_START
+from roadtick.plans.defaults import LOCAL_ZONE, QUESTION_PERIOD, QUESTION_SECONDS, RUN_START, Period, Seconds
 from roadtick.sources.stores import RawStore, StatsStore, Store
-from roadtick.sources.tables import read_archive, read_table
+from roadtick.sources.tables import read_archive, read_table, read_tables
 from roadtick.sources.versioned import KeyedTable, SnapshotTable
 from roadtick.sources.workspace import scratch_path
 
 
-def raw_store_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all observations into a new raw store and read back those of the standing range."""
-    store = RawStore(spark, scratch_path(spark, "raw"))
+def raw_store_range(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = QUESTION_PERIOD,
+    path: str | None = None,
+    store_format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load all observations into a new raw store and read back those of a range."""
+    store = RawStore(spark, path or scratch_path(spark, "raw"), store_format, options)
     _load_in_arrival_order(store, observations(read_table(spark, data_dir, "raw_positions")), "seq")
-    return store.between(*QUESTION_PERIOD)
-
-
-def stats_store_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all link statistics into a new store and read back those of the standing range."""
-    store = StatsStore(spark, scratch_path(spark, "stats"))
+    return store.between(*period)
+
+
+def stats_store_range(
+    spark: SparkSession,
+    data_dir: str,
+    seconds: Seconds = QUESTION_SECONDS,
+    path: str | None = None,
+    store_format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load all link statistics into a new store and read back those of a range."""
+    store = StatsStore(spark, path or scratch_path(spark, "stats"), store_format, options)
     _load_in_arrival_order(store, read_table(spark, data_dir, "stored_link_stats"), "batch_id")
-    return store.between(*QUESTION_SECONDS).select("batch_id", "link", "time", "vcount", "vspeed")
+    return store.between(*seconds).select("batch_id", "link", "time", "vcount", "vspeed")
 
 
-def local_time_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_time_store(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE, path: str | None = None) -> DataFrame:
     """Store the observations with the local wall clock beside the true time, and read both back."""
-    localized = upkeep.with_local_time(read_table(spark, data_dir, "raw_positions"), LOCAL_ZONE)
-    store = RawStore(spark, scratch_path(spark, "local"), schema=localized.schema.toDDL())
+    localized = upkeep.with_local_time(read_table(spark, data_dir, "raw_positions"), zone)
+    store = RawStore(spark, path or scratch_path(spark, "local"), schema=localized.schema.toDDL())
     store.append(localized)
     return store.read().select("seq", "name", "link", "time", "local_time")
 
 
-def link_stats_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_stats_rebuild(
+    spark: SparkSession, data_dir: str, run_start: datetime = RUN_START, path: str | None = None
+) -> DataFrame:
     """Build the statistics table afresh from the raw store."""
-    stats = link_stats.rebuild(read_table(spark, data_dir, "raw_positions"), RUN_START)
-    return SnapshotTable(spark, scratch_path(spark, "stats")).replace(stats)
+    stats = link_stats.rebuild(read_table(spark, data_dir, "raw_positions"), run_start)
+    return SnapshotTable(spark, path or scratch_path(spark, "stats")).replace(stats)
 
 
-def link_stats_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_stats_compaction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the statistics store as one row per link and second, without the copies of retried batches."""
     compacted = link_stats.compact(read_table(spark, data_dir, "stored_link_stats"))
-    return SnapshotTable(spark, scratch_path(spark, "compacted")).replace(compacted)
+    return SnapshotTable(spark, path or scratch_path(spark, "compacted")).replace(compacted)
 
 
-def raw_store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_store_dedup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the raw store as one row per vehicle and time, noting where copies disagreed."""
     cleaned = upkeep.deduplicate(read_table(spark, data_dir, "raw_positions"))
-    return SnapshotTable(spark, scratch_path(spark, "cleaned")).replace(cleaned)
+    return SnapshotTable(spark, path or scratch_path(spark, "cleaned")).replace(cleaned)
 
 
-def raw_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_store_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Upsert the topic's positions into the raw store by vehicle and time, and say what became of each row."""
     stored = upkeep.stored_reports(read_table(spark, data_dir, "raw_positions"))
-    table = KeyedTable(spark, scratch_path(spark, "merged"), stored.schema.toDDL(), upkeep.REPORT_KEY)
+    table = KeyedTable(spark, path or scratch_path(spark, "merged"), stored.schema.toDDL(), upkeep.REPORT_KEY)
     table.upsert(stored)
     table.upsert(upkeep.latest_reports(read_archive(spark, data_dir)))
     return table.read_with_actions()
 
 
-def raw_store_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_store_quality(
+    spark: SparkSession, data_dir: str, run_start: datetime = RUN_START, path: str | None = None
+) -> DataFrame:
     """Quarantine the stored rows that break a rule, and count them by rule."""
     positions = read_table(spark, data_dir, "raw_positions")
-    violations = upkeep.rule_violations(positions, read_table(spark, data_dir, "road_links"), RUN_START)
-    quarantined = SnapshotTable(spark, scratch_path(spark, "quarantine")).replace(violations)
+    violations = upkeep.rule_violations(positions, read_table(spark, data_dir, "road_links"), run_start)
+    quarantined = SnapshotTable(spark, path or scratch_path(spark, "quarantine")).replace(violations)
     return upkeep.rule_counts(quarantined, positions.count())
 
 
-def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_reconciliation(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """The links and seconds on which the two stores disagree."""
-    positions, stats = read_table(spark, data_dir, "raw_positions"), read_table(spark, data_dir, "stored_link_stats")
-    return upkeep.reconcile(positions, stats, RUN_START)
+    positions, stats = read_tables(spark, data_dir, "raw_positions", "stored_link_stats")
+    return upkeep.reconcile(positions, stats, run_start)
 
 
-def track_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_compression(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Archive the fewest observations from which the others can be interpolated within ten metres."""
     kept = compression.compress_tracks(read_table(spark, data_dir, "raw_positions"))
-    return SnapshotTable(spark, scratch_path(spark, "archive")).replace(kept)
+    return SnapshotTable(spark, path or scratch_path(spark, "archive")).replace(kept)
 
 
 def _load_in_arrival_order(store: Store, rows: DataFrame, arrival: str) -> None:

@@ -1,12 +1,14 @@
 """Jobs that replay the archived tables through a streaming job and return what it has written by the end."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.analytics.topic_health import field_counts
-from roadtick.model import REJECT_SCHEMA
 from roadtick.operators import link_stats
 from roadtick.plans.defaults import RUN_START
-from roadtick.sources.stores import StatsStore, Store
+from roadtick.sources.stores import Store
 from roadtick.sources.tables import read_table
 from roadtick.sources.workspace import scratch_path
 from roadtick.streaming import links, vehicles
@@ -23,22 +25,23 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a statistics store, and merge its partial rows per link and second."""
-    stats = StatsStore(spark, scratch_path(spark, "stats"))
-    replay_into(Ingest(scratch_path(spark, "checkpoint"), stats=stats), _sorted_topic(spark, data_dir))
-    return link_stats.merge(stats.read()).select("link", "time", "vcount", "vspeed")
+    ingest = replace(Ingest.in_folder(spark, scratch_path(spark, "ingest")), raw=None, rejects=None)
+    stats = replay_into(ingest, _sorted_topic(spark, data_dir)).stats.read()
+    return link_stats.merge(stats).select("link", "time", "vcount", "vspeed")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the ingest quarantines, each with its reason and the size of its payload."""
-    rejects = Store(spark, scratch_path(spark, "rejects"), REJECT_SCHEMA)
-    replay_into(Ingest(scratch_path(spark, "checkpoint"), rejects=rejects), _sorted_topic(spark, data_dir))
-    return rejects.read().selectExpr("seq", "reason", "bigint(coalesce(length(value), 0)) AS n_bytes")
+    ingest = replace(Ingest.in_folder(spark, scratch_path(spark, "ingest")), raw=None, stats=None)
+    rejects = replay_into(ingest, _sorted_topic(spark, data_dir)).rejects.read()
+    return rejects.selectExpr("seq", "reason", "bigint(coalesce(length(value), 0)) AS n_bytes")
 
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few raw and aggregated rows of each micro-batch of an ingest."""
     shown = Store(spark, scratch_path(spark, "preview"), PREVIEW_SCHEMA)
-    replay_into(Ingest(scratch_path(spark, "checkpoint"), watch=Preview(store=shown)), _sorted_topic(spark, data_dir))
+    ingest = replace(Ingest.in_folder(spark, scratch_path(spark, "ingest")), watch=Preview(store=shown))
+    replay_into(ingest, _sorted_topic(spark, data_dir))
     return shown.read()
 
 
@@ -88,9 +91,9 @@ def stream_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_into(vehicles.TripSessions(spark, scratch_path(spark, "live")), _topic(spark, data_dir)).read()
 
 
-def stream_slow_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_slow_vehicles(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """The positions far slower than recent traffic on their link, from the topic and the statistics stream."""
-    slow = vehicles.SlowVehicles(spark, scratch_path(spark, "live"), RUN_START)
+    slow = vehicles.SlowVehicles(spark, scratch_path(spark, "live"), run_start)
     return replay_into(slow, _topic(spark, data_dir), _stats(spark, data_dir)).read()
 
 

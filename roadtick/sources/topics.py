@@ -107,7 +107,8 @@ class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
     Records are keyed by vehicle, and ``seq`` travels in a record header because offsets cannot be compared
-    across partitions. A record from a producer that sets no such header gets its offset as ``seq``.
+    across partitions. A record without that header gets its offset as ``seq``, so a producer that sets none
+    should write to a single partition.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):

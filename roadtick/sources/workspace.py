@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -12,6 +15,7 @@ from roadtick.session import WRITE_SETTINGS, settings
 from roadtick.sources.folders import Folder
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,11 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in this application's own subfolder of the shared folder, which goes when it ends."""
-    root = shared_folder(spark)
-    folders = _run_folders.setdefault(spark.sparkContext, {})
-    if root not in folders:
-        folders[root] = Folder(spark, root).temporary_child("roadtick")
-    return f"{folders[root]}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in a ``with`` block when it ends, so that a stream doesn't pile them up."""
+    with Folder(spark, _run_folder(spark)).staging() as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,3 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     with settings(spark, WRITE_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    root = shared_folder(spark)
+    folders = _run_folders.setdefault(spark.sparkContext, {})
+    if root not in folders:
+        folders[root] = Folder(spark, root).temporary_child("roadtick")
+    return folders[root]

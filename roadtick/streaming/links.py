@@ -9,7 +9,8 @@ from roadtick.model import POSITION_SCHEMA
 from roadtick.operators import link_stats
 from roadtick.operators.messages import reported_positions
 from roadtick.operators.ranking import flag_leaders
-from roadtick.streaming.live import LiveTable, first_occurrences, with_sightings
+from roadtick.sources.versioned import KeyedTable
+from roadtick.streaming.live import LiveTable, earliest, first_occurrences, with_sightings
 from roadtick.streaming.runner import DEFAULT_INTERVAL, cached, start_file_sink
 
 
@@ -84,16 +85,23 @@ class LinkTotals(LiveTable):
 class CongestionAlerts(LiveTable):
     """Alerts that are raised below a quarter of free-flow speed and cleared from half of it.
 
-    The table holds every judged minute, and those with an ``event`` are the alerts. A late position can
-    change a minute and so every event after it, which is why a batch judges the links it touched again.
+    A late position can change a minute's mean and with it every later event of the link. So the means are
+    kept in a table of their own, and a batch goes over its links again from the first minute that it changed.
     """
 
     schema = "link string, minute timestamp, event string, avg_speed double"
     keys = ("link", "minute")
 
+    # The state that a minute puts its link in. Between the two thresholds the link stays as it was.
+    _STATE = """
+        CASE WHEN round(avg_speed, 6) < round(free_flow_speed / 4, 6) THEN 'raised'
+             WHEN round(avg_speed, 6) >= round(free_flow_speed / 2, 6) THEN 'cleared' END
+    """
+
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame):
         super().__init__(spark, folder)
         self._free_flow = links.select("link", "free_flow_speed")
+        self._means = KeyedTable(spark, f"{folder}/means", "link string, minute timestamp, avg_speed double", self.keys)
 
     def updates(self, messages: DataFrame) -> DataFrame:
         speeds = reported_positions(messages).where("speed IS NOT NULL")
@@ -101,32 +109,14 @@ class CongestionAlerts(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as revised:
-            stored = self.table.read().join(revised, "link", "left_semi")
-            minutes = (
-                stored.unionByName(revised.withColumnRenamed("avg_speed", "revised_speed"), allowMissingColumns=True)
-                .repartition("link")
-                .groupBy(*self.keys)
-                .agg(
-                    F.expr("coalesce(max(revised_speed), max(avg_speed)) AS avg_speed"),
-                    F.expr("count(revised_speed) > 0 AS is_revised"),
-                    F.max("event").alias("stored_event"),
-                )
-            )
-            judged = with_alert_events(minutes.join(self._free_flow, "link"))
-            self.table.upsert(judged.where("is_revised OR event IS DISTINCT FROM stored_event"), batch_id)
-
-    def read(self) -> DataFrame:
-        """The alerts: each link's ``raised`` and ``cleared`` events."""
-        return self.table.read().where("event IS NOT NULL")
-
-
-def with_alert_events(minutes: DataFrame) -> DataFrame:
-    """Add ``event`` to link minutes. A minute between the two thresholds leaves the link as it was."""
-    verdict = F.expr("""
-        CASE WHEN round(avg_speed, 6) < round(free_flow_speed / 4, 6) THEN 'raised'
-             WHEN round(avg_speed, 6) >= round(free_flow_speed / 2, 6) THEN 'cleared' END
-    """)
-    # The window sees one row per minute, however busy the link is.
-    earlier = Window.partitionBy("link").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.last(verdict, ignorenulls=True).over(earlier), F.lit("cleared"))
-    return minutes.withColumn("event", F.nullif(verdict, before))
+            is_affected = F.col("minute") >= earliest(revised, "minute")
+            self._means.upsert(revised, batch_id)
+            touched = self._free_flow.join(revised, "link", "left_semi")
+            alerts = self.table.read().join(revised, "link", "left_semi")
+            minutes = self._means.read(where=is_affected).join(touched, "link")
+            states = minutes.selectExpr("link", "minute", f"{self._STATE} AS event", "avg_speed").dropna(subset="event")
+
+            # The window sees one row per minute at most, however busy the link is.
+            before = F.lag("event", default="cleared").over(Window.partitionBy("link").orderBy("minute"))
+            changes = states.union(alerts.where(~is_affected)).withColumn("before", before).where("event <> before")
+            self.table.upsert(changes.where(is_affected), batch_id, removed=alerts.where(is_affected))

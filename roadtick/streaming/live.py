@@ -2,13 +2,16 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadtick.functions.clock import epoch_seconds
 from roadtick.sources.versioned import KeyedTable
+from roadtick.sources.workspace import short_lived_scratch
 from roadtick.streaming.runner import DEFAULT_INTERVAL, discard, start_query
 
 
@@ -45,10 +48,17 @@ class LiveTable(ABC):
         self.table.upsert(batch, batch_id)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.version() < batch_id:
-            self.apply(batch, batch_id)
-        else:
+        if self.table.version() >= batch_id:
             discard(batch)
+            return
+        with short_lived_scratch(self.spark):
+            self.apply(batch, batch_id)
+
+
+def earliest(batch: DataFrame, time: str, seconds_before: int = 0) -> Column:
+    """A batch's first ``time``, less a margin, as a literal that lets a table scan skip older files."""
+    second = batch.selectExpr(f"coalesce(min(unix_seconds({time})), {epoch_seconds(datetime.max)})").first()[0]
+    return F.timestamp_seconds(F.lit(second - seconds_before))
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:

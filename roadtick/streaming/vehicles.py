@@ -15,7 +15,7 @@ from roadtick.operators.messages import reported_positions
 from roadtick.operators.ranking import flag_leaders
 from roadtick.sources.stores import RawStore, StatsStore, Store
 from roadtick.sources.workspace import materialize
-from roadtick.streaming.live import LiveTable, with_sightings
+from roadtick.streaming.live import LiveTable, earliest, with_sightings
 from roadtick.streaming.runner import DEFAULT_INTERVAL, cached, discard, start_query
 
 
@@ -125,8 +125,7 @@ class TripSessions(LiveTable):
         # No gap fits inside a slot as long as the gap, so each slot is one piece before a vehicle's rows meet.
         slot = floor_time("first.time", self.max_gap).alias("slot")
         with cached(batch.groupBy("name", slot).agg(*merged).drop("slot")) as pieces:
-            earliest = pieces.selectExpr("coalesce(min(unix_seconds(start_time)), 0)").first()[0]
-            recent = self.table.read(where=F.col("end_time") >= F.timestamp_seconds(F.lit(earliest - self.max_gap)))
+            recent = self.table.read(where=F.col("end_time") >= earliest(pieces, "start_time", self.max_gap))
             reopened = recent.join(pieces, "name", "left_semi")
             duration = F.unix_seconds("end_time") - F.unix_seconds("start_time")
             reach = F.make_interval(secs=duration + self.max_gap)

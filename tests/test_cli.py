@@ -5,6 +5,7 @@ import shlex
 import pytest
 
 from roadtick.cli import main
+from roadtick.sources.versioned import SnapshotTable
 from tests.builders import SMALL_EXPORT, road_links, small_export
 from tests.compare import assert_rows
 
@@ -60,6 +61,16 @@ def test_a_whole_run_and_the_jobs_that_follow_it(spark, tmp_path, run):
     run("tap --topic @run/topic --once")
 
 
-def test_a_job_is_run_by_name(run, sample_dir, capsys):
-    run(f"job traffic_report --data {sample_dir}")
-    assert "longest_route" in capsys.readouterr().out
+def test_jobs_run_on_an_ingests_own_stores_with_their_own_parameters(spark, tmp_path, run):
+    small_export(spark).write.parquet(str(tmp_path / "export"))
+    stores = "--raw @raw_positions.parquet --stats @stored_link_stats.parquet --rejects @rejects"
+    run(f"publish --input @export --topic @topic {START}")
+    run(f"ingest --topic @topic {stores} --checkpoint @checkpoint --once")
+
+    run(f"job traffic_report --data @ {RANGES} --output @report")
+    assert_rows(spark.read.parquet(str(tmp_path / "report")), REPORT)
+
+    for second in ("00", "21"):
+        run(f"job link_stats_rebuild --data @ --run-start 2024-06-21T16:20:{second} --path @rebuilt")
+    rebuilt = SnapshotTable(spark, str(tmp_path / "rebuilt")).read()
+    assert_rows(rebuilt.select("link", "time"), [("I3I2", 4), ("S2I2", 4)])

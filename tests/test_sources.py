@@ -4,6 +4,7 @@ import csv
 import json
 from pathlib import Path
 from unittest.mock import Mock, patch
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,6 +151,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_short_lived_scratch_goes_with_its_block_and_takes_nothing_else(spark):
+    lasting = workspace.materialize(spark.range(3))
+    with workspace.short_lived_scratch(spark):
+        [file, *_] = workspace.materialize(lasting).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
