@@ -7,24 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_linear(training: DataFrame, features: Sequence[str], target: str, ridge: float = 1e-3) -> Column:
+def fit_linear(training: DataFrame, features: Sequence[str], target: str, ridge: float = 10.0) -> Column:
     """Fit ``target`` to ``features``, all non-null SQL expressions, and return the prediction.
 
-    One aggregation gives the means and covariances, from which the coefficients follow directly. ``ridge``
-    penalizes the standardized coefficients, so constant and collinear features do no harm. Without training
-    rows the prediction is null.
+    One aggregation gives the means and covariances, from which the coefficients follow directly. They are pulled
+    toward zero with the weight of ``ridge`` rows, so constant and collinear features do no harm and a small
+    training set is not overfitted. Without training rows the prediction is null.
     """
     terms = [f"double({term})" for term in (*features, target)]
     upper = np.triu_indices(len(terms))
-    means, covariances = (
+    n_rows, means, covariances = (
         training.selectExpr(*[f"{term} AS t{i}" for i, term in enumerate(terms)])
         .selectExpr(
+            "count(*)",
             f"array({', '.join(f'avg(t{i})' for i in range(len(terms)))})",
             f"array({', '.join(f'covar_pop(t{i}, t{j})' for i, j in zip(*upper))})",
         )
         .first()
     )
-    if means[-1] is None:
+    if not n_rows:
         return F.lit(None).cast("double")
 
     covariance = np.zeros((len(terms), len(terms)))
@@ -32,6 +33,7 @@ def fit_linear(training: DataFrame, features: Sequence[str], target: str, ridge:
     spread = np.sqrt(np.diag(covariance)[:-1])
     scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 1e-9 * np.abs(means[:-1]))
     correlation = covariance[:-1, :-1] * np.outer(scale, scale)
-    weights = scale * np.linalg.solve(correlation + ridge * np.eye(len(features)), scale * covariance[:-1, -1])
+    penalty = ridge / n_rows * np.eye(len(features))
+    weights = scale * np.linalg.solve(correlation + penalty, scale * covariance[:-1, -1])
     effects = (f"double('{weight}') * ({term} - double('{mean}'))" for weight, term, mean in zip(weights, terms, means))
     return F.expr(" + ".join([f"double('{means[-1]}')", *effects]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roadtick.analytics.trips import planned_periods
+from roadtick.analytics.trips import DEFAULT_PLATOON, planned_periods
 from roadtick.functions.measures import geh
 from roadtick.model import TICK_SECONDS
 from roadtick.network.paths import PAIR, PathSearch
@@ -33,20 +33,25 @@ def link_loads(demands: DataFrame, links: DataFrame) -> DataFrame:
     return links.select("link").join(loads, "link", "left").fillna(0)
 
 
-def counted_vehicles(stats: DataFrame, links: DataFrame) -> DataFrame:
-    """The vehicles that passed each link, as ``counted``.
+def counted_vehicles(stats: DataFrame, links: DataFrame, platoon: float = DEFAULT_PLATOON) -> DataFrame:
+    """The vehicles that passed each link, as ``counted``, where each one that reports stands for a ``platoon``.
 
     The store counts a vehicle at every tick, so a jammed link would look heavily used. Following Edie (1963),
     the count is instead the distance that all observations stand for, divided by the link's length.
     """
     totals = link_stats.partials(stats).groupBy("link").agg(*link_stats.merged_columns())
-    counted = f"vcount * {TICK_SECONDS} * vspeed / length AS counted"
+    counted = f"{platoon} * vcount * {TICK_SECONDS} * vspeed / length AS counted"
     passed = totals.join(open_roads(links), "link").selectExpr("link", counted)
     return passed.where("counted > 0")
 
 
 def fit_to_counts(
-    demands: DataFrame, stats: DataFrame, links: DataFrame, max_passes: int = 30, min_gain: float = 0.02
+    demands: DataFrame,
+    stats: DataFrame,
+    links: DataFrame,
+    platoon: float = DEFAULT_PLATOON,
+    max_passes: int = 30,
+    min_gain: float = 0.02,
 ) -> DataFrame:
     """Adjust each pair's planned vehicles until the link loads that they imply fit the counted ones.
 
@@ -57,7 +62,8 @@ def fit_to_counts(
 
     ``geh_before`` and ``geh_after`` are the mean GEH statistic of load against count on the pair's links.
     """
-    uses = materialize(lookup(assign(demands, links), materialize(counted_vehicles(stats, links)), ["link"], "left"))
+    counts = materialize(counted_vehicles(stats, links, platoon))
+    uses = materialize(lookup(assign(demands, links), counts, ["link"], "left"))
     counted_uses = uses.where("counted IS NOT NULL")
     volumes = counted_uses.groupBy(PAIR).agg(F.max("planned").alias("adjusted"))
     first_loads, misfit = _loads(counted_uses, volumes)

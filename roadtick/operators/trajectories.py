@@ -26,6 +26,7 @@ REPORT_NAMES = {"orig": "origin", "dest": "destination", "t": "time", "x": "posi
 
 # Casts also accept padding, type suffixes and "Infinity", which an export never holds.
 _NUMBER_PATTERNS = {"bigint": r"\A[+-]?\d+\z", "double": r"\A(NaN|[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\z"}
+_HAS_TENTH_FIELD = r'\A(?:(?:"[^"]*+")*+[^,]*+,){9}'
 
 
 def normalize(export: DataFrame) -> DataFrame:
@@ -53,7 +54,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     columns are null unless it is ``ok``.
     """
     schema = ", ".join(f"{name} string" for name in (*EXPORT_COLUMNS, "misshapen"))
-    record = F.from_csv("line", F.lit(schema), {"escape": '"', "columnNameOfCorruptRecord": "misshapen"})
+    # The parser fails outright on many thousands of fields, and a tenth one already makes a line misshapen.
+    line = F.when(F.col("line").rlike(_HAS_TENTH_FIELD), "," * len(EXPORT_COLUMNS)).otherwise(F.col("line"))
+    record = F.from_csv(line, F.lit(schema), {"escape": '"', "columnNameOfCorruptRecord": "misshapen"})
     records = lines.where(~F.col("line").isin("", ",".join(EXPORT_COLUMNS))).select("*", F.inline(F.array(record)))
 
     status = F.when(F.col("misshapen").isNotNull(), "field_count")

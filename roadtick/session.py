@@ -9,6 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 WRITE_SETTINGS = {
     # Parquet keeps no statistics for Spark's default INT96 timestamps, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -19,9 +25,7 @@ WRITE_SETTINGS = {
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the command line; ``spark-submit`` supplies the master unless one is given."""
-    builder = SparkSession.builder.appName("roadtick").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(config or {})}
-    )
+    builder = SparkSession.builder.appName("roadtick").config(map={**_SESSION_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtick import model
-from roadtick.functions.clock import as_utc, instant, utc_day
+from roadtick.functions.clock import DAY_SECONDS, as_utc, instant, utc_day
 from roadtick.sources.folders import Folder
 from roadtick.sources.tables import empty_table
 
@@ -121,7 +121,12 @@ class RawStore(Store):
 
 
 class StatsStore(Store):
-    """Partial link statistics: one row per link, elapsed second and micro-batch, never merged."""
+    """Partial link statistics: one row per link, elapsed second and micro-batch, never merged.
+
+    Files are partitioned by day of the run, so a range of seconds reads only its own days.
+    """
+
+    partition_schema = ", run_day bigint"
 
     def __init__(
         self,
@@ -134,4 +139,10 @@ class StatsStore(Store):
 
     def between(self, first_second: int, last_second: int) -> DataFrame:
         """The rows of a range of elapsed seconds, both ends included."""
-        return self.read().where(F.col("time").between(first_second, last_second))
+        rows = self._scan().where(F.col("time").between(first_second, last_second))
+        if self.folder is not None:
+            rows = rows.where(F.col("run_day").between(first_second // DAY_SECONDS, last_second // DAY_SECONDS))
+        return rows.select(self.columns)
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"floor(time / {DAY_SECONDS}) AS run_day")

@@ -124,6 +124,7 @@ class _Maker:
 
     def export_lines(self) -> list[tuple]:
         lines = ["", ",".join(list(COLUMNS["trajectories"])[1:]), " ", ",,,,,,,,", ",,,,,,,,,"] * 2
+        lines += ["," * 30_000, '"' + 'a,""' * 30_000 + '",5,n1,n2,5,L1,1,2,3']
         for row in self.trajectories()[:300]:
             fields = ["NaN" if value != value else value for value in row[1:]]
             if self.dice.random() < 0.3:

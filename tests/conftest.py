@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Tests run many short jobs, for which the JVM's optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", config)

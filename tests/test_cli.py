@@ -36,7 +36,7 @@ def test_from_csv_files_to_the_report(spark, tmp_path, run, capsys):
     run(f"report {stores} {RANGES} --output @report")
 
     assert_rows(spark.read.parquet(str(tmp_path / "report")), REPORT)
-    assert list(tmp_path.glob("stats/*/*.json.gz"))
+    assert list(tmp_path.glob("stats/**/*.json.gz"))
     printed = capsys.readouterr().out
     assert "Imported 13 lines and quarantined 1." in printed and "Batch 0, aggregated:" in printed
 

@@ -200,10 +200,10 @@ def test_search_without_broadcast_shards_hubs_and_halts_early(spark, no_broadcas
 def test_demand_is_recovered_from_the_counts_that_it_caused(spark):
     links = road_links(spark, [("AC", "A", "C"), ("BC", "B", "C"), ("CD", "C", "D"), ("EF", "E", "F")])
     demands = spark.createDataFrame([(orig, dest, (0, 100), 1.0) for orig, dest in ["AD", "BD", "EF"]], DEMAND_SCHEMA)
-    # At 10 m/s a vehicle is observed ten times on a link of 500 m.
-    vehicles = {"AC": 300, "BC": 50, "CD": 350}
+    # One vehicle in five reports, and at 10 m/s it is observed ten times on a link of 500 m.
+    reporting = {"AC": 60, "BC": 10, "CD": 70}
     stats = spark.createDataFrame(
-        [(0, link, 0, n * 10, 10.0, n * 100.0, n * 10) for link, n in vehicles.items()], LINK_STATS_SCHEMA
+        [(0, link, 0, n * 10, 10.0, n * 100.0, n * 10) for link, n in reporting.items()], LINK_STATS_SCHEMA
     )
     fitted = demand.fit_to_counts(demands, stats, links, max_passes=12).select("orig", "planned", "adjusted")
     assert_rows(fitted, [("A", 100.0, 300.0), ("B", 100.0, 50.0), ("E", 100.0, 100.0)], tolerance=0.01)

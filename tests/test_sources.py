@@ -1,4 +1,4 @@
-"""Stores, versioned tables, topics, exports and scratch space."""
+"""Stores, versioned tables, topics, exports and scratch space. The server addresses are made up."""
 
 import csv
 import json
