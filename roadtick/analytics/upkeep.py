@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import elapsed, instant, wall_clock
-from roadtick.model import FIELDS, MARKER
+from roadtick.model import FIELDS, MARKER, REPORT_KEY, REPORT_VALUES
 from roadtick.operators import link_stats
 from roadtick.operators.joins import lookup
 from roadtick.operators.messages import reported_positions
 from roadtick.operators.tracks import first_reports, observations
 from roadtick.sources.workspace import materialize
 
-REPORT_KEY = ("name", "time")
-_REPORT_VALUES = [name for name in FIELDS if name not in REPORT_KEY]
-
 # Each rule of the raw store, with the condition under which a row breaks it.
 QUALITY_RULES = {
     "marker": f"name = '{MARKER}'",
@@ -42,7 +39,7 @@ def deduplicate(positions: DataFrame) -> DataFrame:
         observations(positions)
         .groupBy(*REPORT_KEY)
         .agg(
-            F.min(F.struct("seq", *_REPORT_VALUES)).alias("first"),
+            F.min(F.struct("seq", *REPORT_VALUES)).alias("first"),
             F.count("*").alias("n_copies"),
             (F.min(content) != F.max(content)).alias("conflicting"),
         )
@@ -52,12 +49,12 @@ def deduplicate(positions: DataFrame) -> DataFrame:
 
 def stored_reports(positions: DataFrame) -> DataFrame:
     """The eight fields of the first stored observation per vehicle and time."""
-    return first_reports(positions, *_REPORT_VALUES).select(*FIELDS)
+    return first_reports(positions, *REPORT_VALUES).select(*FIELDS)
 
 
 def latest_reports(messages: DataFrame) -> DataFrame:
     """The eight fields of the last position sent per vehicle and time, which supersedes the earlier ones."""
-    latest = F.max_by(F.struct(*_REPORT_VALUES), "seq").alias("latest")
+    latest = F.max_by(F.struct(*REPORT_VALUES), "seq").alias("latest")
     return reported_positions(messages).groupBy(*REPORT_KEY).agg(latest).select("*", "latest.*").select(*FIELDS)
 
 

@@ -21,7 +21,7 @@ from roadtick.streaming.ingest import Ingest
 from roadtick.streaming.live import LiveTable
 from roadtick.streaming.monitor import Preview, Tap
 from roadtick.streaming.publish import publish
-from roadtick.streaming.runner import DEFAULT_INTERVAL, await_all
+from roadtick.streaming.runner import DEFAULT_INTERVAL, await_end
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -76,13 +76,13 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     rejects = Store(spark, args.rejects, REJECT_SCHEMA)
     watch = Preview(args.preview) if args.preview else None
     ingest = Ingest(args.checkpoint, _raw_store(spark, args), _stats_store(spark, args), rejects, args.run_start, watch)
-    await_all(ingest.start(_topic(spark, args).stream(), interval=args.interval))
+    await_end(ingest.start(_topic(spark, args).stream(), interval=args.interval))
 
 
 def _tap(spark: SparkSession, args: Arguments) -> None:
     """Print the topic's messages with whatever keys they have, or keep them in a table."""
     tap = Tap(spark, args.folder or scratch_path(spark, "tap"), to_console=args.folder is None)
-    await_all(tap.start(_topic(spark, args).stream(), interval=args.interval))
+    await_end(tap.start(_topic(spark, args).stream(), interval=args.interval))
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -144,7 +144,7 @@ def _stats_store(spark: SparkSession, args: Arguments) -> StatsStore:
 
 
 def _follow(table: LiveTable | vehicles.FirstReports, streams: Sequence[DataFrame], args: Arguments) -> None:
-    await_all(table.start(*streams, interval=args.interval))
+    await_end(table.start(*streams, interval=args.interval))
     _deliver(table.read(), args)
 
 

@@ -20,6 +20,10 @@ TEXT_FIELDS = ("name", "origin", "destination", "time", "link")
 MEASURES = ("position", "spacing", "speed")
 FIELDS = TEXT_FIELDS + MEASURES
 
+# Reports with the same key are copies of one another, whatever their other fields say.
+REPORT_KEY = ("name", "time")
+REPORT_VALUES = tuple(name for name in FIELDS if name not in REPORT_KEY)
+
 POSITION_SCHEMA = (
     "seq bigint, name string, origin string, destination string, time timestamp, link string, "
     "position double, spacing double, speed double"

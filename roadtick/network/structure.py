@@ -24,7 +24,7 @@ def strong_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     every_node = nodes.select("node").union(edges.selectExpr("explode(array(node, next_node))"))
     members = [every_node.selectExpr("node", "CAST(null AS string) AS pivot")]
 
-    edges = edges.where("node <> next_node")
+    edges = edges.where("node <> next_node").distinct()
     while not (seeds := _pivot_candidates(edges)).isEmpty():
         directions = "stack(2, true, node, next_node, false, next_node, node) AS (forward, node, next_node)"
         reached = minimize(Graph(edges.selectExpr(directions), layer=["forward"]), seeds, {"rank": "rank"})

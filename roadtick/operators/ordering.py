@@ -48,25 +48,27 @@ def largest_before(
     previous row, or the last earlier one for which it is not null.
     """
     stretched = materialize(in_stretches(rows, [*keys, *order]))
+    # The constant field keeps the struct valid when there are no keys.
     group = F.struct(F.lit(True).alias("any"), *keys)
 
     # Only a stretch's last group can go on in a later stretch, and only as that stretch's first group.
     ends = stretched.groupBy("stretch").agg(
         F.min(group).alias("first_group"), F.max(F.struct(group.alias("group"), value.alias("value"))).alias("last")
     )
+    # Each stretch first asks about its first group (side 0) and then tells about its last (side 1).
     events = ends.selectExpr(
         "stretch", "inline(array(struct(first_group AS group, null AS value, 0 AS side), struct(last.*, 1 AS side)))"
     )
     along_group = Window.partitionBy("group").orderBy("stretch", "side")
     handed_on = events.withColumn("handed_on", F.max("value").over(along_group)).where("side = 0")
 
-    earlier = Window.partitionBy("stretch", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    informed = (
         _by_stretch(stretched)
-        .withColumn(largest, F.max(value).over(earlier))
         .join(F.broadcast(handed_on.select("stretch", "group", "handed_on")), "stretch")
-        .select(*rows.columns, F.greatest(largest, F.when(group == F.col("group"), F.col("handed_on"))).alias(largest))
+        .withColumn("handed_on", F.when(group == F.col("group"), F.col("handed_on")))
     )
+    earlier = Window.partitionBy("stretch", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return informed.select(*rows.columns, F.greatest(F.max(value).over(earlier), "handed_on").alias(largest))
 
 
 def collapsed_sequence(rows: DataFrame, key: str, order: Sequence[str], item: Column, sequence: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtick.analytics import compression, upkeep
+from roadtick.model import REPORT_KEY
 from roadtick.operators import link_stats
 from roadtick.operators.tracks import observations
 from roadtick.plans.defaults import LOCAL_ZONE, QUESTION_PERIOD, QUESTION_SECONDS, RUN_START, Period, Seconds
@@ -77,7 +78,7 @@ def raw_store_dedup(spark: SparkSession, data_dir: str, path: str | None = None)
 def raw_store_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Upsert the topic's positions into the raw store by vehicle and time, and say what became of each row."""
     stored = upkeep.stored_reports(read_table(spark, data_dir, "raw_positions"))
-    table = KeyedTable(spark, path or scratch_path(spark, "merged"), stored.schema.toDDL(), upkeep.REPORT_KEY)
+    table = KeyedTable(spark, path or scratch_path(spark, "merged"), stored.schema.toDDL(), REPORT_KEY)
     table.upsert(stored)
     table.upsert(upkeep.latest_reports(read_archive(spark, data_dir)))
     return table.read_with_actions()

@@ -10,7 +10,7 @@ from roadtick.sources.folders import Folder
 from roadtick.sources.topics import FolderTopic
 from roadtick.streaming.ingest import Ingest
 from roadtick.streaming.publish import publish
-from roadtick.streaming.runner import await_all
+from roadtick.streaming.runner import await_end
 
 # Batch boundaries change the order of sums, which must not decide a tie.
 TIE_DECIMALS = 6
@@ -32,7 +32,7 @@ def run(
     publish(export, topic, run_start, tick_seconds)
 
     ingest = Ingest.in_folder(spark, folder)
-    await_all(ingest.start(topic.stream(), interval=None))
+    await_end(ingest.start(topic.stream(), interval=None))
 
     positions = ingest.raw.between(*period).where(f"link <> '{MARKER}'")
     return traffic_report(ingest.stats.between(*seconds), positions, seconds, period, decimals=TIE_DECIMALS)

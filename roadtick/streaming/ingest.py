@@ -87,12 +87,12 @@ class Ingest:
         raw, stats = RawStore(spark, f"{folder}/raw"), StatsStore(spark, f"{folder}/stats")
         return cls(f"{folder}/checkpoint", raw, stats, Store(spark, f"{folder}/rejects", REJECT_SCHEMA))
 
-    def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start the ingest on a stream of messages, or resume it from its checkpoint."""
         spark = messages.sparkSession
         self._start = RunStart(self.run_start) if self.run_start else saved_start(spark, self.checkpoint)
         writer = messages.select("seq", "value").writeStream.foreachBatch(self._process)
-        return [start_query(spark, writer, self.checkpoint, interval)]
+        return start_query(spark, writer, self.checkpoint, interval)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         if self._start is None:

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from roadtick.functions.clock import floor_time
 from roadtick.model import POSITION_SCHEMA
 from roadtick.operators import link_stats
 from roadtick.operators.messages import reported_positions
 from roadtick.operators.ranking import flag_leaders
+from roadtick.sources.stores import Store
 from roadtick.sources.versioned import KeyedTable
 from roadtick.streaming.live import LiveTable, earliest, first_occurrences, with_sightings
-from roadtick.streaming.runner import DEFAULT_INTERVAL, cached, start_file_sink
+from roadtick.streaming.runner import cached
 
 
 class LinkWindows(LiveTable):
@@ -32,35 +32,52 @@ class LinkWindows(LiveTable):
 class SlidingSpeeds(LiveTable):
     """Each link's speed over five minutes, for windows that start every minute.
 
-    A position that reached the topic more than ``max_lag`` seconds after its time goes to a side table.
-    Unlike a watermark, this rule doesn't depend on how the stream is cut into batches.
+    A position that reached the topic more than ``max_lag`` seconds after its time goes to ``too_late``.
+    Unlike a watermark, this rule doesn't depend on how the stream is cut into batches. It also leaves only
+    recent windows open to change, so the table itself is the state: a batch adds to the windows it touches.
     """
 
-    schema = "link string, window_start timestamp, n_positions bigint, avg_speed double, max_speed double"
+    schema = (
+        "link string, window_start timestamp, n_positions bigint, speed_sum double, speed_n bigint, max_speed double"
+    )
     keys = ("link", "window_start")
 
     def __init__(self, spark: SparkSession, folder: str, max_lag: int = 60):
         super().__init__(spark, folder)
-        self._is_too_late = F.expr(f"unix_micros(broker_time) - unix_micros(time) > {max_lag * 1_000_000}")
-
-    def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        too_late = reported_positions(messages).where(self._is_too_late)
-        aside = start_file_sink(too_late, f"{self.folder}/too_late", f"{self.folder}/too_late_checkpoint", interval)
-        return [*super().start(messages, interval=interval), aside]
+        self.max_lag = max_lag
+        self.too_late = Store(spark, f"{folder}/too_late", f"{POSITION_SCHEMA}, broker_time timestamp")
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        return (
-            reported_positions(messages)
-            .where(~self._is_too_late)
-            .groupBy("link", F.window("time", "5 minutes", "1 minute")["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("n_positions"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed")
+        return reported_positions(messages)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        is_too_late = F.expr(f"unix_micros(broker_time) - unix_micros(time) > {self.max_lag * 1_000_000}")
+        with cached(batch) as positions:
+            self.too_late.append(positions.where(is_too_late), f"{batch_id:012d}")
+            added = (
+                positions.where(~is_too_late)
+                .withColumn("window_start", F.window("time", "5 minutes", "1 minute")["start"])
+                .selectExpr(
+                    *self.keys,
+                    "1L AS n_positions",
+                    "speed AS speed_sum",
+                    "bigint(speed IS NOT NULL) AS speed_n",
+                    "speed AS max_speed",
+                    "true AS touched",
+                )
             )
-        )
+            recent = self.table.read(where=F.col("window_start") >= earliest(added, "window_start"))
+            windows = added.unionByName(recent, allowMissingColumns=True).groupBy(*self.keys).agg(
+                *[F.sum(name).alias(name) for name in ("n_positions", "speed_sum", "speed_n")],
+                *[F.max(name).alias(name) for name in ("max_speed", "touched")],
+            )
+            self.table.upsert(windows.where("touched"), batch_id)
 
-    def too_late(self) -> DataFrame:
-        """The positions that were set aside."""
-        return self.spark.read.schema(f"{POSITION_SCHEMA}, broker_time timestamp").parquet(f"{self.folder}/too_late")
+    def read(self) -> DataFrame:
+        """Every window so far, the open ones included."""
+        return self.table.read().selectExpr(
+            *self.keys, "n_positions", "try_divide(speed_sum, speed_n) AS avg_speed", "max_speed"
+        )
 
 
 class LinkTotals(LiveTable):

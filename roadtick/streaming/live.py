@@ -30,10 +30,10 @@ class LiveTable(ABC):
         self.folder = folder
         self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
 
-    def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
         writer = self.updates(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
-        return [start_query(self.spark, writer, f"{self.folder}/checkpoint", interval)]
+        return start_query(self.spark, writer, f"{self.folder}/checkpoint", interval)
 
     def read(self) -> DataFrame:
         """The current content of the table."""

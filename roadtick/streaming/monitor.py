@@ -21,13 +21,13 @@ class Tap:
         self.folder = folder
         self.to_console = to_console
 
-    def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start or resume the tap."""
         decoded, checkpoint = decode_schemaless(messages), f"{self.folder}/checkpoint"
         if self.to_console:
             console = decoded.writeStream.format("console").option("truncate", False)
-            return [start_query(self.spark, console, checkpoint, interval)]
-        return [start_file_sink(decoded, f"{self.folder}/messages", checkpoint, interval)]
+            return start_query(self.spark, console, checkpoint, interval)
+        return start_file_sink(decoded, f"{self.folder}/messages", checkpoint, interval)
 
     def read(self) -> DataFrame:
         """The messages delivered to the table so far."""

@@ -9,7 +9,7 @@ from roadtick.operators import messages, trajectories
 from roadtick.operators.joins import lookup
 from roadtick.operators.ordering import total_before
 from roadtick.sources.topics import FolderTopic, Topic, in_send_order
-from roadtick.streaming.runner import await_all, start_file_sink
+from roadtick.streaming.runner import await_end, start_file_sink
 
 BURST_SCHEMA = "seq bigint, tick bigint, name string, link string, value binary"
 
@@ -39,7 +39,7 @@ def replay_bursts(export: DataFrame, folder: str, run_start: datetime, tick_seco
     arriving = topic.stream().selectExpr(
         "seq", "name", "link", "tick", "_metadata.file_name AS segment", "_metadata.row_index AS place"
     )
-    await_all([start_file_sink(arriving, f"{folder}/received", f"{folder}/checkpoint", interval=None)])
+    await_end(start_file_sink(arriving, f"{folder}/received", f"{folder}/checkpoint", interval=None))
     received = spark.read.schema(arriving.schema.toDDL()).parquet(f"{folder}/received")
 
     segments = total_before(received.groupBy("segment").count(), ["segment"], "count", "sent_before")

@@ -26,8 +26,8 @@ _STATE_DEFAULTS = {
 class StreamingJob(Protocol):
     """A job that keeps its own checkpoint."""
 
-    def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
-        """Start the job's queries, or resume them."""
+    def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Start the job, or resume it."""
 
 
 Job = TypeVar("Job", bound=StreamingJob)
@@ -55,15 +55,12 @@ def start_file_sink(rows: DataFrame, path: str, checkpoint: str, interval: str |
     return start_query(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), checkpoint, interval)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_end(query: StreamingQuery) -> None:
+    """Wait until a query ends, raising its error if it fails. An interrupted wait stops the query."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        query.awaitTermination()
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        query.stop()
 
 
 @contextmanager
@@ -89,7 +86,7 @@ def replay_into(job: Job, *archives: Archive, deliveries: int = 2) -> Job:
     """
     topics, instalments = zip(*[_stage(archive, deliveries) for archive in archives])
     for _ in zip(*instalments, strict=True):
-        await_all(job.start(*[topic.stream() for topic in topics], interval=None))
+        await_end(job.start(*[topic.stream() for topic in topics], interval=None))
     return job
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadtick.analytics.questions import route_distance
 from roadtick.functions.clock import elapsed, floor_time
-from roadtick.model import FIELDS, POSITION_SCHEMA
+from roadtick.model import POSITION_SCHEMA, REPORT_KEY, REPORT_VALUES
 from roadtick.operators import link_stats
 from roadtick.operators.joins import lookup
 from roadtick.operators.messages import reported_positions
@@ -27,22 +27,24 @@ class FirstReports:
         self.folder = folder
         self.store = RawStore(spark, f"{folder}/table")
 
-    def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint.
 
         ``dropDuplicates`` would keep any one of the copies within a batch, so the first is found by an
         aggregation. That also emits a report again when a copy of it comes; the batch clock tells such a
         report from one whose copies so far all came in the current batch.
         """
-        values = [name for name in FIELDS if name not in ("name", "time")]
         reports = (
             reported_positions(messages)
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy("name", "time")
-            .agg(F.min(F.struct("seq", *values)).alias("first"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .groupBy(*REPORT_KEY)
+            .agg(
+                F.min(F.struct("seq", *REPORT_VALUES)).alias("first"),
+                F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            )
         )
         writer = reports.select("*", "first.*").writeStream.outputMode("update").foreachBatch(self._append)
-        return [start_query(self.spark, writer, f"{self.folder}/checkpoint", interval)]
+        return start_query(self.spark, writer, f"{self.folder}/checkpoint", interval)
 
     def read(self) -> DataFrame:
         """The reports passed on so far."""
@@ -60,7 +62,7 @@ class VehicleStates(LiveTable):
     keys = ("name",)
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        report = F.struct("time", "seq", *[name for name in FIELDS if name not in ("name", "time")])
+        report = F.struct("time", "seq", *REPORT_VALUES)
         aggregates = F.max(report).alias("latest"), F.count("*").alias("n_positions")
         states = reported_positions(messages).groupBy("name").agg(*aggregates)
         return states.select("name", "latest.*", "n_positions")
@@ -150,7 +152,7 @@ class SlowVehicles(LiveTable):
 
     Positions and statistics may come in any order, and a late statistic can flag a position or clear it. A
     stream-stream join could not take a flag back, and would pair every position with every statistic near
-    it. So both streams are kept in tables, and a batch judges again the link minutes that it touched.
+    it. So both streams are kept in tables, and a batch goes over the link minutes that it touched.
     """
 
     schema = "seq bigint, name string, link string, elapsed bigint, speed double, link_speed double"

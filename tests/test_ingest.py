@@ -8,7 +8,7 @@ from roadtick.operators import link_stats
 from roadtick.plans import streams
 from roadtick.sources.topics import FolderTopic
 from roadtick.streaming.ingest import Ingest, RunStart, saved_start
-from roadtick.streaming.runner import await_all
+from roadtick.streaming.runner import await_end
 from tests.builders import at, marker, messages, report
 from tests.compare import assert_rows
 
@@ -27,7 +27,7 @@ def ingest(spark, tmp_path, topic):
             topic.publish(messages(spark, payloads, first_seq=topic.read().count()))
         job = Ingest.in_folder(spark, str(tmp_path))
         prepare(job)
-        await_all(job.start(topic.stream(), interval=None))
+        await_end(job.start(topic.stream(), interval=None))
         return job
 
     return run
@@ -83,7 +83,7 @@ def test_another_query_on_the_same_stores_is_not_taken_for_a_retry(tmp_path, ing
 
 def test_a_running_ingest_picks_up_new_messages(spark, tmp_path, topic):
     job = Ingest.in_folder(spark, str(tmp_path))
-    [query] = job.start(topic.stream(), interval="100 milliseconds")
+    query = job.start(topic.stream(), interval="100 milliseconds")
     try:
         for seq, payload in enumerate([marker(), report("a", 5), report("a", 10)]):
             topic.publish(messages(spark, [payload], first_seq=seq))

@@ -9,7 +9,7 @@ from roadtick.sources.stores import StatsStore
 from roadtick.sources.tables import read_table
 from roadtick.sources.topics import FolderTopic, in_send_order
 from roadtick.streaming import links, vehicles
-from roadtick.streaming.runner import await_all
+from roadtick.streaming.runner import await_end
 from tests.builders import at, messages, report, road_links
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -24,7 +24,7 @@ def feed(spark, tmp_path):
     def run(job, *payloads, arrival=0, others=()):
         if payloads:
             topic.publish(messages(spark, payloads, topic.read().count(), arrival))
-        await_all(job.start(topic.stream(), *others, interval=None))
+        await_end(job.start(topic.stream(), *others, interval=None))
         return job.read()
 
     return run
@@ -56,7 +56,7 @@ def test_scrambled_arrival_and_a_retried_batch_change_nothing(spark, tmp_path, a
     ]
     for delivery, _ in enumerate(zip(*deliveries, strict=True)):
         job = make(spark, str(tmp_path / "job"), *extra.get(make, []))
-        await_all(job.start(*[topic.stream() for topic in topics], interval=None))
+        await_end(job.start(*[topic.stream() for topic in topics], interval=None))
         if delivery == 1:
             # As after a crash just before the checkpoint recorded the batch.
             for record in ("1", ".1.crc"):
@@ -86,7 +86,7 @@ def test_too_late_positions_are_set_aside(spark, tmp_path, feed):
     job = links.SlidingSpeeds(spark, str(tmp_path / "job"))
     windows = feed(job, report("just in time", 1, speed=10), report("too late", 0, speed=99), arrival=61)
     assert_rows(windows, [("AB", at(-60 * back), 1, 10.0, 10.0) for back in range(5)])
-    assert_rows(job.too_late().select("name"), [("too late",)])
+    assert_rows(job.too_late.read().select("name"), [("too late",)])
 
 
 def test_late_statistics_flag_a_position_and_clear_it_again(spark, tmp_path, feed):

@@ -19,7 +19,7 @@ from roadtick.sources.stores import FILE_FORMATS, RawStore
 from roadtick.sources.topics import FolderTopic, KafkaTopic
 from roadtick.sources.versioned import KeyedTable, SnapshotTable
 from roadtick.streaming.publish import position_messages, publish
-from roadtick.streaming.runner import await_all, start_query
+from roadtick.streaming.runner import await_end, start_query
 from tests.builders import SMALL_EXPORT, at, messages, positions, small_export
 from tests.compare import assert_rows, rows_of
 
@@ -115,7 +115,7 @@ def test_a_published_topic_is_read_marker_first_and_tick_by_tick(spark, tmp_path
 
     received = []
     writer = topic.stream().writeStream.foreachBatch(lambda batch, _: received.extend(batch.toPandas().seq))
-    await_all([start_query(spark, writer, str(tmp_path / "checkpoint"), interval=None)])
+    await_end(start_query(spark, writer, str(tmp_path / "checkpoint"), interval=None))
     assert received == [-1, 17, 18, 14, 15, 16, 12, 13, 9, 7, 8, 99]
 
 
