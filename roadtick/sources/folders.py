@@ -30,6 +30,19 @@ class Folder:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._to_path(self.path))
 
+    def discard(self) -> None:
+        """Remove this folder. Only for a path that the caller has made up and written itself."""
+        self._files.delete(self._to_path(self.path), True)
+
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a new, small file and return its path."""
+        stream = self._files.create(self._to_path(self.child(name)), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._files.makeQualified(self._to_path(self.child(name))).toString()
+
     def names(self) -> list[str]:
         """The entries that Spark's readers see, in order."""
         if not self.exists():

@@ -1,5 +1,6 @@
 """Scratch space that every executor can reach, for intermediate tables and trial runs."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,16 +16,17 @@ from roadtick.session import WRITE_SETTINGS, settings
 from roadtick.sources.folders import Folder
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_table_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session in a single JVM may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -55,7 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     with settings(spark, WRITE_SETTINGS):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = Folder(spark, path)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if (folder := _table_folders.pop(table, None)) is not None:
+            folder.discard()
 
 
 def _run_folder(spark: SparkSession) -> str:
