@@ -10,9 +10,11 @@ shard's, so the shards propose substrings, and a second pass counts them over th
 doesn't depend on the sharding.
 """
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -39,7 +41,7 @@ class Boilerplate:
     #: The shortest repeat. Tokens are words and the start and end of a block.
     min_tokens: int = 6
     #: A repeat counts if it is on this percentage of the host's pages, and on two at least.
-    min_page_percent: int = 5
+    min_page_percent: int = 1
     #: A block is repeated if repeats cover this share of its words.
     min_cover: float = 0.8
     #: Among an article's own paragraphs a repeat is a quotation, unless this many pages and this percentage have it.
@@ -61,10 +63,10 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    n_shards = F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 100) / rules.shard_bytes)
-    hosts = checkpoint(hosted.groupBy("host").agg(F.count("*").alias("n_pages"), n_shards.alias("n_shards")))
-    dealt = lookup(hosted, checkpoint(hosts.where("n_shards > 1").drop("n_pages")), ["host"], "left")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1))))
+    host_shards = F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 100) / rules.shard_bytes)
+    hosts = checkpoint(hosted.groupBy("host").agg(F.count("*").alias("n_pages"), host_shards.alias("host_shards")))
+    dealt = lookup(hosted, checkpoint(hosts.where("host_shards > 1").drop("n_pages")), ["host"], "left")
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("host_shards", F.lit(1))))
 
     def parse(html: pa.Array) -> list:
         return [list(map(read_blocks, as_objects(html)))]
@@ -72,7 +74,7 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     def propose(shard: pa.Table) -> pa.Table:
         stream = _TokenStream(shard, rules.min_tokens)
         starts, n_pages = shared_substrings(stream.tokens, stream.page_bounds, rules.min_tokens)
-        is_whole_host = not shard["n_shards"][0].is_valid
+        is_whole_host = not shard["host_shards"][0].is_valid
         starts = starts[(100 * n_pages >= rules.min_page_percent * len(shard)) & (n_pages > is_whole_host)]
         return pa.table({"host": pa.repeat(shard["host"][0], len(starts)), "repeat": stream.windows[starts]})
 
@@ -91,10 +93,10 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         return pa.Table.from_batches([record_batch([*columns, *_extract_shard(shard, repeats, rules)], layout)])
 
     def for_each_shard(repeats: DataFrame) -> DataFrame:
-        return repeats.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))")).groupBy(*_SHARD)
+        return repeats.withColumn("shard", F.expr("explode(sequence(0, host_shards - 1))")).groupBy(*_SHARD)
 
     # The three passes read the same shuffle, so pages are parsed and sent once.
-    shards = map_rows(dealt, ["page_id", "url", "n_shards", *_SHARD], [F.col("html")], parse, _BLOCKS).groupBy(*_SHARD)
+    shards = map_rows(dealt, ["page_id", "url", "host_shards", *_SHARD], [F.col("html")], parse, _BLOCKS).groupBy(*_SHARD)
     proposed = shards.applyInArrow(propose, "host string, repeat long").distinct().join(hosts, "host")
     counted = shards.cogroup(for_each_shard(proposed)).applyInArrow(count, "host string, repeat long, support long")
     supported = counted.groupBy("host", "repeat").agg(F.sum("support").alias("support")).join(hosts, "host")
@@ -164,8 +166,10 @@ def _main_blocks(page: Sequence[Block], support: Sequence[int], template: float)
             own_text[block.container] += (len(block.text) - block.link_chars) / support[i]
 
     def usual_support(members: list[int]) -> int:
-        remaining = sum(len(page[i].text) for i in members) / 2
-        return next(support[i] for i in sorted(members, key=support.__getitem__) if (remaining := remaining - len(page[i].text)) <= 0)
+        """The median over the text, where text on several pages is shared out among them."""
+        ascending = sorted(members, key=support.__getitem__)
+        weights = list(accumulate(len(page[i].text) / support[i] for i in ascending))
+        return support[ascending[bisect_left(weights, weights[-1] / 2)]]
 
     def standing(container: int) -> float:
         """A title above text that is the page's own outweighs a longer comment."""
