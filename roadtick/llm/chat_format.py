@@ -89,7 +89,8 @@ class ChatTemplate:
         """From ids and masks alone: the turns of each sequence, and the text under its mask."""
         ids, bounds = sequences.flatten().to_numpy(), list_bounds(sequences)
         turn_at, text_at, end_at = (np.flatnonzero(ids == self.reserved[marker]) for marker in (TURN, TEXT, END))
-        fields = [pa.array(self._spell(ids, *span), pa.string()) for span in ((turn_at + 1, text_at), (text_at + 1, end_at))]
+        spans = (turn_at + 1, text_at), (text_at + 1, end_at)
+        fields = [pa.array(self._spell(ids, *span), pa.string()) for span in spans]
         turns = as_lists(pa.StructArray.from_arrays(fields, ["role", "text"]), turn_at.searchsorted(bounds))
 
         mask = np.concatenate([[False], masks.flatten().to_numpy(zero_copy_only=False), [False]])

@@ -30,6 +30,8 @@ _FURNITURE_WORDS = {
 }
 # A class that starts with one of these describes the page's state or topic, not the element.
 _STATE_WORDS = {"has", "with", "without", "no", "is", "tag", "category"}
+# A header whose class starts with one of these is the article's own.
+_ARTICLE_WORDS = {"article", "entry", "post", "story", "content"}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -130,7 +132,7 @@ def _zone_and_names(tag: str, attributes: str, outer: Zone) -> tuple[Zone, bytes
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     parts = [words for label in labels if (words := re.findall("[a-z]+", label)) and words[0] not in _STATE_WORDS]
     cues = _FURNITURE_WORDS.intersection(word for words in parts for word in (words[0], words[-1])) | {tag} & _FURNITURE
-    if outer in (Zone.WRAPPED, Zone.MAIN, Zone.ARTICLE):
+    if outer in (Zone.WRAPPED, Zone.MAIN, Zone.ARTICLE) or any(words[0] in _ARTICLE_WORDS for words in parts):
         cues -= {"header"}
 
     style = values.get("style", "").replace(" ", "")

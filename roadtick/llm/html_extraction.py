@@ -29,9 +29,11 @@ from roadtick.llm.suffix_array import shared_substrings
 from roadtick.llm.tasks import arrow_schema, checkpoint, map_rows, record_batch
 from roadtick.operators.joins import lookup
 
-_BLOCKS = "blocks array<struct<text: string, zone: byte, is_title: boolean, link_chars: int, container: int, layout: long>>"
+_BLOCK = "struct<text: string, zone: byte, is_title: boolean, link_chars: int, container: int, layout: long>"
 _EXTRACTED = "text string, n_chars long, repeated_chars long, marked_chars long"
 _SHARD = ("host", "shard")
+# A title with no more text than this is a site's name and slogan.
+_CAPTION_CHARS = 120
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,8 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         return repeats.withColumn("shard", F.expr("explode(sequence(0, host_shards - 1))")).groupBy(*_SHARD)
 
     # The three passes read the same shuffle, so pages are parsed and sent once.
-    shards = map_rows(dealt, ["page_id", "url", "host_shards", *_SHARD], [F.col("html")], parse, _BLOCKS).groupBy(*_SHARD)
+    keep = ["page_id", "url", "host_shards", *_SHARD]
+    shards = map_rows(dealt, keep, [F.col("html")], parse, f"blocks array<{_BLOCK}>").groupBy(*_SHARD)
     proposed = shards.applyInArrow(propose, "host string, repeat long").distinct().join(hosts, "host")
     counted = shards.cogroup(for_each_shard(proposed)).applyInArrow(count, "host string, repeat long, support long")
     supported = counted.groupBy("host", "repeat").agg(F.sum("support").alias("support")).join(hosts, "host")
@@ -156,9 +159,9 @@ def _extract_shard(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> li
 
 def _main_blocks(page: Sequence[Block], support: Sequence[int], template: float) -> list[int]:
     """The numbers of the blocks that are the article, given on how many of the host's pages each is found."""
-    zone = max((block.zone for block in page), default=Zone.FURNITURE)
-    if zone == Zone.FURNITURE:
+    if not page:
         return []
+    zone = max(block.zone for block in page)
     containers, own_text = defaultdict(list), Counter()
     for i, block in enumerate(page):
         if block.zone == zone:
@@ -171,12 +174,13 @@ def _main_blocks(page: Sequence[Block], support: Sequence[int], template: float)
         weights = list(accumulate(len(page[i].text) / support[i] for i in ascending))
         return support[ascending[bisect_left(weights, weights[-1] / 2)]]
 
-    def standing(container: int) -> float:
-        """A title above text that is the page's own outweighs a longer comment."""
-        members = containers[container]
-        return own_text[container] * (10 if len(members) > 1 and any(page[i].is_title for i in members) else 1)
+    def is_titled(members: list[int]) -> bool:
+        return any(page[i].is_title for i in members) and sum(len(page[i].text) for i in members) > _CAPTION_CHARS
 
-    body = containers[max(containers, key=standing)]
+    # Text under a title outweighs a much longer comment, and is an article even if a form wraps the whole page.
+    body = containers[max(containers, key=lambda number: own_text[number] * 10 ** is_titled(containers[number]))]
+    if zone == Zone.FURNITURE and not is_titled(body):
+        return []
     layout, copies = page[body[0]].layout, usual_support(body)
     unique = set()
     for members in containers.values():

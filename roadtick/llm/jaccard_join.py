@@ -117,11 +117,12 @@ def _first_regions(points: DataFrame, percent: int, core_radius: float) -> DataF
     """
     visits = points.selectExpr(
         "point_id", "copies", "point", "pivots AS regions", "posexplode(pivots) AS (n_earlier, pivot)"
-    ).selectExpr("point_id", "copies", "point", "pivot", "string(pivot) AS region", "slice(regions, 1, n_earlier) AS met")
+    ).selectExpr("* EXCEPT (regions, n_earlier)", "string(pivot) AS region", "slice(regions, 1, n_earlier) AS met")
     pivots = points.selectExpr("point_id AS pivot", "array(point) AS pivots")
     measured = _locate(lookup(visits, pivots, ["pivot"]), percent)
     near = F.when(F.col("distance") < core_radius - 1e-9, F.col("pivot"))
-    loose = f"aggregate(point.weights, 0L, (sum, weight) -> sum + weight) * {100 + percent} < {2 * percent} * point.size"
+    shared = "aggregate(point.weights, 0L, (sum, weight) -> sum + weight)"
+    loose = f"{shared} * {100 + percent} < {2 * percent} * point.size"
     crowds = f"array(if(core IS NULL, NULL, xxhash64('core', core)), if({loose}, xxhash64('loose'), NULL))"
     return checkpoint(
         measured.withColumn("core", F.min(near).over(Window.partitionBy("point_id")))

@@ -157,7 +157,8 @@ class _Merger:
         agenda: list[tuple[int, int, int]] = []
 
         def pair_at(left: int) -> int:
-            return _NONE if _NONE in (left, after[left]) else int(symbols[left]) * codec.size + int(symbols[after[left]])
+            right = after[left]
+            return _NONE if _NONE in (left, right) else int(symbols[left]) * codec.size + int(symbols[right])
 
         def offer(left: int) -> None:
             if (pair := pair_at(left)) in codec.merges:

@@ -164,7 +164,7 @@ _GRAMMAR = {
     "phone": (["+"], _phone),
     "spelled_email": (["[at]", "(at)"], _spelled_email),
     "ipv6": ([":"], _ipv6),
-    "local_phone": (["tel:", "phone:", "fax:"], _after_cue(_LOCAL_NUMBER, lambda found: 7 <= len(_digits(found)) <= 15)),
+    "local_phone": (["tel:", "phone:", "fax:"], _after_cue(_LOCAL_NUMBER, lambda text: 7 <= len(_digits(text)) <= 15)),
     "street": ([f" {word}" for word in _STREET_WORDS], _street),
     "iban": (["iban"], _iban),
     "account": (_ACCOUNT_CUES, _after_cue(_ACCOUNT)),
@@ -218,7 +218,11 @@ def redact(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame
 
     Overlapping spans share the tag of the first. A null text stays null.
     """
-    return map_rows(documents, keep, [F.col("text")], lambda texts: [list(map(_redacted, as_objects(texts)))], "text string")
+
+    def redact_batch(texts: pa.Array) -> list:
+        return [list(map(_redacted, as_objects(texts)))]
+
+    return map_rows(documents, keep, [F.col("text")], redact_batch, "text string")
 
 
 def _redacted(text: str | None) -> str | None:

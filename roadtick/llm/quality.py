@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.llm.arrays import Words, as_lists, as_objects, bounds_of, list_bounds, owners, places, segment_sums
+from roadtick.llm.arrays import Words, as_objects, bounds_of, list_bounds, owners, places, segment_sums
 from roadtick.llm.piece_codec import PieceCodec
 from roadtick.llm.tasks import checkpoint, map_rows
 from roadtick.llm.vocabularies import read_ranks

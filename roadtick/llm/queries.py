@@ -75,7 +75,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def as_text(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[f] for f in pii.Span._fields])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return pii.find_personal_data(read_corpus_table(spark, sf_dir, "documents")).select(
         "doc_id",
