@@ -1,9 +1,10 @@
 """Strict JSON expressions for message payloads.
 
-``from_json`` is forgiving in two ways that would let bad messages into the stores. It overlooks whatever
-follows the first value, so a payload is parsed inside an envelope whose closing field is only reached when
-nothing does. And it skips a field that it cannot read, whether the type or the syntax was wrong, so the few
-payloads in which that happens are kept as ``suspect`` and read a second time.
+``from_json`` is forgiving in ways that would let bad messages into the stores. It overlooks whatever follows
+the first value, so a payload is parsed inside an envelope whose closing field is only reached when nothing
+does. It skips a field that it cannot read, whether the type or the syntax was wrong, and with bare NaN it also
+takes infinities. The few payloads where any of that may have happened, or that could have closed the envelope
+themselves, must also pass ``is_json``.
 """
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ from roadtick.model import MEASURES, TEXT_FIELDS
 WIRE_SCHEMA = ", ".join([f"{name} string" for name in TEXT_FIELDS] + [f"{name} double" for name in MEASURES])
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'suspect')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# How the parser spells a number that it may have respelled, and a number or NaN that is the value of a key.
+_RESPELLED = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"(?:NaN|-?Infinity)")\z'
+_NUMBER_VALUE = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+[-\dN]))*+:\s*+)([-+.\deE]++|NaN)'
 
 
 def to_payload(*fields: Column | str) -> Column:
@@ -22,6 +28,17 @@ def to_payload(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
+def is_json(payload: str) -> Column:
+    """Whether a payload is exactly one UTF-8 JSON value, of any type. Bare NaN counts as a number.
+
+    The payload is parsed as the first of two elements of an array. The second is its hash, which it can't contain.
+    """
+    text, seal = F.col(payload).cast("string"), F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit("["), F.replace(text, F.lit("NaN"), F.lit("[]")), F.lit(","), seal, F.lit("]"))
+    others = F.slice(F.from_json(sealed, "array<string>", _STRICT), 2, 2)
+    return F.coalesce(F.is_valid_utf8(text) & (others == F.array(seal)), F.lit(False))
+
+
 def parse_envelope(payload: str, schema: str) -> Column:
     """Parse a UTF-8 payload with ``schema``, for ``object_in`` and ``number_in`` to look at."""
     text = f"string({payload})"
@@ -29,10 +46,19 @@ def parse_envelope(payload: str, schema: str) -> Column:
     return F.expr(f"from_json({enveloped}, 'body array<{schema}>, closed boolean, suspect string', {_OPTIONS})")
 
 
-def object_in(envelope: str) -> Column:
+def object_in(envelope: str, payload: str) -> Column:
     """The payload's object; null unless the payload was exactly one well-formed JSON object."""
-    well_formed = f"{envelope}.suspect IS NULL OR from_json({envelope}.suspect, 'closed boolean', {_OPTIONS}).closed"
-    return F.expr(f"if({envelope}.closed AND size({envelope}.body) = 1 AND ({well_formed}), {envelope}.body[0], null)")
+    doubts = [f"contains(string({payload}), '{token}')" for token in ("]", "INF", "Infinity")]
+    is_doubtful = F.expr(" OR ".join([f"{envelope}.suspect IS NOT NULL", *doubts]))
+    is_single = F.expr(f"{envelope}.closed AND size({envelope}.body) = 1")
+    return F.when(is_single & (~is_doubtful | is_json(payload)), F.col(f"{envelope}.body")[0])
+
+
+def text_in(body: str, key: str, payload: str) -> Column:
+    """A text field of a parsed payload. A number keeps its spelling, so that ``1.50`` and ``1.5`` stay apart."""
+    quoted = F.regexp_replace(F.col(payload).cast("string"), _NUMBER_VALUE, '$1"$2"')
+    parsed = F.col(body)[key]
+    return F.when(parsed.rlike(_RESPELLED), F.from_json(quoted, f"{key} string")[key]).otherwise(parsed)
 
 
 def number_in(envelope: str, key: str) -> Column:

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from roadtick.functions.clock import format_wire_time, parse_wire_time
 from roadtick.functions.measures import finite
-from roadtick.functions.wire import WIRE_SCHEMA, last_value_per_key, number_in, object_in, parse_envelope, to_payload
+from roadtick.functions.wire import (
+    WIRE_SCHEMA,
+    is_json,
+    last_value_per_key,
+    number_in,
+    object_in,
+    parse_envelope,
+    text_in,
+    to_payload,
+)
 from roadtick.model import FIELDS, MARKER, MARKER_SEQ, MEASURES, TEXT_FIELDS
 
 # Why a message is neither a position nor a start marker. The first reason that applies is given.
@@ -26,20 +35,20 @@ def encode(reports: DataFrame) -> DataFrame:
     return reports.withColumn("value", to_payload(*TEXT_FIELDS, *[finite(name).alias(name) for name in MEASURES]))
 
 
-def start_marker(spark: SparkSession, run_start: datetime) -> DataFrame:
+def start_marker(spark: SparkSession, run_start: datetime, seq: int = MARKER_SEQ) -> DataFrame:
     """The message that tells consumers when a run began."""
     fields = [(format_wire_time("0", run_start) if name == "time" else F.lit(MARKER)).alias(name) for name in FIELDS]
-    marker = spark.range(MARKER_SEQ, MARKER_SEQ + 1, numPartitions=1).toDF("seq")
+    marker = spark.range(seq, seq + 1, numPartitions=1).toDF("seq")
     return marker.withColumns({"name": F.lit(MARKER), "value": to_payload(*fields)})
 
 
 def parse(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and the eight fields as the payload gives them, with ``time`` still as text."""
     parsed = _with_computed_once(messages, parse_envelope("value", f"struct<{WIRE_SCHEMA}>"), "envelope")
-    return parsed.withColumn("body", object_in("envelope")).select(
+    return _with_computed_once(parsed, object_in("envelope", "value"), "body").select(
         *messages.columns,
         F.expr("body IS NOT NULL AS is_object"),
-        *[f"body.{name}" for name in TEXT_FIELDS],
+        *[text_in("body", name, "value").alias(name) for name in TEXT_FIELDS],
         *[number_in("envelope", name).alias(name) for name in MEASURES],
     )
 
@@ -66,22 +75,42 @@ def reported_positions(messages: DataFrame) -> DataFrame:
     return decode(messages).where("kind = 'position'").drop("value", "kind", "fault")
 
 
-def first_marker(messages: DataFrame) -> DataFrame:
-    """``marker_seq`` and ``run_start`` of the earliest start marker; no row if there is none."""
+def first_marker(messages: DataFrame, *ahead_of_seq: str) -> DataFrame:
+    """``marker_seq`` and ``run_start`` of the earliest start marker; no row if there is none.
+
+    Messages are ordered by the columns ``ahead_of_seq``, which are returned as well, and then by ``seq``.
+    """
     # Only a payload that spells out or escapes the marker's name can be one, which spares parsing the rest.
     text = F.col("value").cast("string")
     candidates = messages.where(text.contains(f'"{MARKER}"') | text.contains("\\u00"))
-    markers = decode(candidates).where("kind = 'marker'").selectExpr("seq AS marker_seq", "time AS run_start")
-    return markers.orderBy("marker_seq").limit(1)
+    markers = decode(candidates).where("kind = 'marker'").orderBy(*ahead_of_seq, "seq")
+    return markers.limit(1).selectExpr("seq AS marker_seq", "time AS run_start", *ahead_of_seq)
 
 
 def decode_schemaless(messages: DataFrame) -> DataFrame:
     """``seq`` and a map of all top-level ``fields`` for each message that is a JSON object."""
     parsed = _with_computed_once(messages, parse_envelope("value", "map<string, string>"), "envelope")
-    objects = parsed.withColumn("fields", object_in("envelope")).where("fields IS NOT NULL")
+    objects = parsed.withColumn("fields", object_in("envelope", "value")).where("fields IS NOT NULL")
     return objects.select("seq", last_value_per_key("fields").alias("fields"))
 
 
+def as_lines(messages: DataFrame) -> DataFrame:
+    """A ``line`` with ``seq``, a tab and the whole payload for each message that is a JSON value of any type."""
+    # In JSON, a line break can only be white space between tokens.
+    unbroken = F.trim(F.translate(F.col("value").cast("string"), "\n\r\t", "   "))
+    return messages.where(is_json("value")).select(F.concat_ws("\t", "seq", unbroken).alias("line"))
+
+
+def from_lines(lines: DataFrame) -> DataFrame:
+    """``seq``, ``json_type`` and the JSON text ``message`` of each line that ``as_lines`` made."""
+    json_type = """
+        CASE left(message, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
+             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END
+    """
+    fields = lines.selectExpr("bigint(split_part(line, '\\t', 1)) AS seq", "split_part(line, '\\t', 2) AS message")
+    return fields.selectExpr("seq", f"{json_type} AS json_type", "message")
+
+
 def _with_computed_once(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """Add a costly column through a generator, so that later filters use it and don't compute it again."""
     return rows.select("*", F.explode(F.array(value)).alias(name))

@@ -40,9 +40,29 @@ def test_each_bad_message_gets_the_first_fault_that_applies(spark):
     assert decoded(spark, [payload for payload, _ in cases], "value", "fault") == cases
 
 
+def test_a_payload_cannot_close_its_envelope_or_hold_an_infinity(spark):
+    shapes = [b'%b],"x":[1', b'%b],"closed":true} junk', b'1],"body":[%b', b'],"body":[%b', b"%b,0]"]
+    payloads = [shape % message for shape in shapes for message in (GOOD, marker())]
+    words = b"+INF", b"-INF", b"Infinity", b"-Infinity", b"-NaN"
+    payloads += [b'{"speed": %b, %b' % (word, GOOD[1:]) for word in words]
+    assert decoded(spark, payloads, "kind", "fault") == [("reject", "not_object")] * len(payloads)
+    for read in (wire.decode_schemaless, wire.as_lines, wire.first_marker):
+        assert_rows(read(messages(spark, payloads)), [])
+    assert decoded(spark, [report("INF]", 5, x=[math.nan], y="Infinity")], "name") == [("INF]",)]
+
+
+def test_any_json_value_is_printed_whole_on_one_line(spark):
+    values = {"object": {"A": {"b": ["x\ty\n" * 9000]}}, "array": [], "string": "é\u2028", "number": -1.5}
+    values |= {"boolean": False, "null": None}
+    payloads = [b"\r\n\t%b " % json.dumps(value, indent="\t", ensure_ascii=False).encode() for value in values.values()]
+    printed = wire.from_lines(wire.as_lines(messages(spark, [*payloads, b"NaN", None, b"", b"1 2", b"1,2", b'"\xff"'])))
+    *found, not_a_number = rows_of(printed.orderBy("seq"))
+    assert {kind: json.loads(text) for _, kind, text in found} == values and not_a_number == (6, "number", "NaN")
+
+
 def test_only_finite_json_numbers_are_measures(spark):
     numbers = {"7": 7.0, "-1.5e2": -150.0, "13.7": 13.7, '"x", "speed": 2': 2.0, '2.5, "position": "x"': 2.5}
-    others = ['"8.1"', '"NaN"', '""', "NaN", "-Infinity", "1e999", "true", "null", "[1]", '{"a": 1}', '2, "speed": "3"']
+    others = ['"8.1"', '"NaN"', '""', "NaN", "-1e999", "1e999", "true", "null", "[1]", '{"a": 1}', '2, "speed": "3"']
     cases = numbers | dict.fromkeys(others)
     payloads = [b'{"speed": %b, %b' % (text.encode(), GOOD[1:]) for text in cases]
     assert decoded(spark, payloads, "kind", "speed") == [("position", speed) for speed in cases.values()]
@@ -50,6 +70,8 @@ def test_only_finite_json_numbers_are_measures(spark):
 
 def test_other_values_in_text_fields_become_their_json_text(spark):
     names = {"7": "7", "true": "true", "[1,2]": "[1,2]", r'"é🚚"': "é🚚", '"old", "name": "new"': "new"}
+    names |= {text: text for text in ["1.50", "1e3", "-0", "1E999", "NaN", '{"name":2}']}
+    names |= {r'1.50, "x": "\": 7", "y": [{"z": 1e3}]': "1.50", r'"\"NaN\""': '"NaN"', '"1.5"': "1.5"}
     payloads = [GOOD.replace(b'"a"', text.encode()) for text in names]
     assert decoded(spark, payloads, "name") == [(name,) for name in names.values()]
 
