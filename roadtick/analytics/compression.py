@@ -7,11 +7,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtick.functions.clock import utc_day
-from roadtick.operators.tracks import MAX_GAP_SECONDS, first_reports
+from roadtick.operators.tracks import MAX_GAP_SECONDS, SLICE_SECONDS, first_reports, runs, with_neighbours
+from roadtick.sources.workspace import materialize
 
 # The two helpers below travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,18 +20,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def compress_tracks(positions: DataFrame, tolerance: float = 10.0) -> DataFrame:
     """The fewest observations from which linear interpolation recovers the rest within ``tolerance`` metres.
 
-    Each visit to a link keeps both its ends. A visit is also cut at midnight UTC, which keeps every day of
-    the archive complete in itself and bounds a visit by the seconds of a day.
+    Each visit to a link keeps both its ends. A vehicle's track is shared out by slices of time, and a visit that
+    runs on into later slices is thinned whole, with the slice in which it began.
     """
-    track = first_reports(positions, "link", "position").where("position IS NOT NULL")
-    timed = track.withColumns({"day": utc_day("time"), "second": F.unix_seconds("time")})
-    along = Window.partitionBy("name", "day").orderBy("second")
+
+    def slice_of(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / SLICE_SECONDS)
+
+    track = materialize(first_reports(positions, "link", "position").where("position IS NOT NULL"))
+    began, ended = slice_of("start_time"), slice_of("end_time")
+    crossing = runs(with_neighbours(track.drop("position"), MAX_GAP_SECONDS), "link").where(began < ended)
+    later_slices = F.explode(F.sequence(began + 1, ended))
+    carried = crossing.select("name", "end_time", began.alias("began"), later_slices.alias("slice"))
+    timed = (
+        track.withColumn("slice", slice_of("time"))
+        .join(materialize(carried), ["name", "slice"], "left")
+        .withColumns({"slice": F.expr("if(time <= end_time, began, slice)"), "second": F.unix_seconds("time")})
+    )
+    along = Window.partitionBy("name", "slice").orderBy("second")
     goes_on = (F.lag("link").over(along) == F.col("link")) & (
         F.col("second") - F.lag("second").over(along) <= MAX_GAP_SECONDS
     )
     visits = (
         timed.withColumn("opens", ~F.coalesce(goes_on, F.lit(False)))
-        .sortWithinPartitions("name", "day", "second")
+        .sortWithinPartitions("name", "slice", "second")
         .select("name", "second", "link", "position", "opens")
     )
     kept = visits.mapInArrow(partial(_thin_batches, tolerance=tolerance), visits.schema)

@@ -11,7 +11,8 @@ from roadtick.operators.joins import lookup
 from roadtick.operators.roads import road_attributes, signal_approaches
 from roadtick.sources.workspace import materialize
 
-MIN_KNOWN_MINUTES = 6
+# What is normal for links of the same kind weighs as much as this many minutes of a link's own.
+PRIOR_MINUTES = 3
 # The median absolute deviation of normal noise, times this, is its standard deviation.
 _MAD_TO_SIGMA = 1.4826
 _MIN_SIGMA = 0.02
@@ -22,10 +23,11 @@ def detect_incidents(
 ) -> DataFrame:
     """One row per likely incident: a run of minutes in which a link made less than half its expected speed.
 
-    A link's normal is its median share of free-flow speed. A network-wide regression then learns how a
-    minute departs from normal when the signal gives more green than usual or more traffic than usual arrives
-    from upstream. ``score`` is the speed still missing, in standard deviations and added up over the run as
-    independent evidence; thinly observed minutes count for less.
+    A link's normal is its median share of free-flow speed, drawn towards that of all links with the same
+    free-flow speed and with or without a signal. So every link is judged, and one with few known minutes mostly
+    against its kind. A network-wide regression then learns how a minute departs from normal when the signal gives
+    more green than usual or more traffic than usual arrives from upstream. ``score`` is the speed still missing, in
+    standard deviations and added up over the run as independent evidence; thinly observed minutes count for less.
     """
     minutes = materialize(_departures_from_normal(stats, links, nodes))
     explained = fit_linear(minutes, ["extra_green", "extra_arrivals"], "share - normal_share")
@@ -75,17 +77,19 @@ def _departures_from_normal(stats: DataFrame, links: DataFrame, nodes: DataFrame
         "vcount",
         "speed_n",
         "free_flow_speed",
+        "cycle IS NOT NULL AS signalled",
         "least(speed / free_flow_speed, 1.5) AS share",
         f"coalesce({green_until('(minute * 60 + 60)')} - {green_until('(minute * 60)')}, 60) / 60 AS green",
         "log1p(coalesce(arriving, 0) / greatest(number_of_lanes, 1)) AS arrivals",
     )
+    measured, kind = materialize(measured), ["free_flow_speed", "signalled"]
+    usual = measured.groupBy(kind).agg(F.median(F.round("share", 2)).alias("kind_share"))
     # The windows see one row per minute, however busy the link is.
     per_link = "OVER (PARTITION BY link)"
-    compared = measured.selectExpr(
+    own_weight = f"count(*) {per_link} / (count(*) {per_link} + {PRIOR_MINUTES})"
+    return lookup(measured, usual, kind).selectExpr(
         "*",
-        f"count(*) {per_link} AS known_minutes",
-        f"median(share) {per_link} AS normal_share",
+        f"kind_share + (median(share) {per_link} - kind_share) * {own_weight} AS normal_share",
         f"green - avg(green) {per_link} AS extra_green",
         f"arrivals - median(arrivals) {per_link} AS extra_arrivals",
     )
-    return compared.where(F.col("known_minutes") >= MIN_KNOWN_MINUTES)

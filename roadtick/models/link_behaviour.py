@@ -46,8 +46,11 @@ def speed_profiles(positions: DataFrame, min_observations: int = 20) -> DataFram
     return profiles.where(F.col("n_obs") >= min_observations).drop("n_obs")
 
 
-def cluster_by_speed(positions: DataFrame, n_clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Group the links into ``n_clusters`` kinds of traffic by k-means on their speed profiles."""
+def cluster_by_speed(positions: DataFrame, n_clusters: int = 4, seed: int = 0, max_steps: int = 1000) -> DataFrame:
+    """Group the links into ``n_clusters`` kinds of traffic by k-means on their speed profiles.
+
+    It is an error if the centres still move after ``max_steps``, or if no start fills every cluster.
+    """
     links = materialize(speed_profiles(positions))
     # Sparsely observed links often have the same profile, which is then fitted once with a weight.
     points = materialize(links.groupBy("profile").agg(F.count("*").alias("weight")))
@@ -56,10 +59,12 @@ def cluster_by_speed(positions: DataFrame, n_clusters: int = 4, seed: int = 0) -
         return links.withColumn("cluster", F.lit(0))
 
     features = array_to_vector(F.col("profile"))
-    k_means = KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster", maxIter=100, tol=1e-3)
+    k_means = KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster", maxIter=max_steps, tol=1e-3)
     # An unlucky start can leave a cluster empty, in which case the next seed is tried.
     for attempt in range(seed, seed + _K_MEANS_ATTEMPTS):
         model = k_means.setSeed(attempt).fit(points.withColumn("features", features))
+        if model.summary.numIter >= max_steps:
+            raise RuntimeError(f"The clusters have not settled after {max_steps} steps.")
         if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
-            break
-    return model.transform(links.withColumn("features", features)).drop("features")
+            return model.transform(links.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"Each of {_K_MEANS_ATTEMPTS} starts left a cluster empty; ask for fewer.")

@@ -1,5 +1,7 @@
 """Planned demand on the network: the traffic it implies, and the demand that counted traffic implies."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from roadtick.network.paths import PAIR, PathSearch
 from roadtick.operators import link_stats
 from roadtick.operators.joins import lookup
 from roadtick.operators.roads import open_roads
-from roadtick.sources.workspace import materialize
+from roadtick.sources.workspace import materialize, release
+
+# With this share of the first misfit left, the counts are explained.
+_EXPLAINED = 1e-5
 
 
 def assign(demands: DataFrame, links: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def fit_to_counts(
     stats: DataFrame,
     links: DataFrame,
     platoon: float = DEFAULT_PLATOON,
-    max_passes: int = 30,
+    max_passes: int | None = None,
     min_gain: float = 0.02,
 ) -> DataFrame:
     """Adjust each pair's planned vehicles until the link loads that they imply fit the counted ones.
@@ -58,7 +63,8 @@ def fit_to_counts(
     Each pass scales a pair by the mean ratio of count to load over its links. This is the expectation-
     maximization step for Poisson counts (Vardi, 1996): demand stays positive and the misfit never grows.
     The passes stop once one removes less than ``min_gain`` of the misfit, which keeps the result near the
-    plan where the counts say little. A pair that crosses no counted link keeps its plan.
+    plan where the counts say little, or once next to none is left. One of the two must happen; if it hasn't after
+    ``max_passes``, that is an error. A pair that crosses no counted link keeps its plan.
 
     ``geh_before`` and ``geh_after`` are the mean GEH statistic of load against count on the pair's links.
     """
@@ -68,15 +74,19 @@ def fit_to_counts(
     volumes = counted_uses.groupBy(PAIR).agg(F.max("planned").alias("adjusted"))
     first_loads, misfit = _loads(counted_uses, volumes)
 
-    loads = first_loads
-    for _ in range(max_passes):
+    loads, first_misfit = first_loads, misfit
+    for n_passes in count():
+        if n_passes == max_passes:
+            raise RuntimeError(f"The demand has not settled after {max_passes} passes.")
+        superseded = [volumes, loads] if n_passes else []
         rated = lookup(counted_uses.join(volumes, PAIR), loads.select("link", "load"), ["link"])
         volumes = materialize(
             rated.groupBy(PAIR).agg(F.expr("sum(adjusted * share * counted / load) / sum(share) AS adjusted"))
         )
         before = misfit
         loads, misfit = _loads(counted_uses, volumes)
-        if before - misfit <= min_gain * before:
+        release(*superseded)
+        if not (before - misfit > min_gain * before and misfit > _EXPLAINED * first_misfit):
             break
 
     fits = first_loads.selectExpr("link", "geh AS geh_before")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadtick.functions.clock import instant
 from roadtick.functions.measures import finite
 from roadtick.model import MARKER, MEASURES
+from roadtick.sources.workspace import materialize
 
 # Reports further apart than this are not taken as one continuous movement.
 MAX_GAP_SECONDS = 15
@@ -97,8 +98,10 @@ def runs(linked: DataFrame, label: str, first: Sequence[str] = (), last: Sequenc
         f"previous_{label} IS DISTINCT FROM {label} AS opens",
         f"next_{label} IS DISTINCT FROM {label} AS closes",
     )
-    pieces = condense(marked).withColumn("slice", F.expr("if(opens AND closes, slice, null)"))
-    return condense(pieces).selectExpr("name", label, "time AS start_time", "end_time", "n_obs", *first, *last)
+    pieces = materialize(condense(marked))
+    joined_up = condense(pieces.where("NOT (opens AND closes)").withColumn("slice", F.lit(None)))
+    whole = pieces.where("opens AND closes").unionByName(joined_up)
+    return whole.selectExpr("name", label, "time AS start_time", "end_time", "n_obs", *first, *last)
 
 
 def turns(positions: DataFrame, *columns: str, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:

@@ -93,6 +93,12 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, speeds):
     assert {cluster for _, _, cluster in found} == set(range(len(set(speeds))))
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    observed = positions(spark, [("a", 0, f"L{i}", 0.0, float(i * j % 23)) for i in range(23) for j in range(20)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_by_speed(observed, max_steps=1)
+
+
 def test_an_incident_is_told_from_slow_habits_long_reds_and_blips(spark):
     noise = random.Random(0)
     habits = {f"plain{i}": lambda minute: 16 for i in range(6)}
@@ -100,16 +106,17 @@ def test_an_incident_is_told_from_slow_habits_long_reds_and_blips(spark):
     habits["always slow"] = lambda minute: 4
     habits["blip"] = lambda minute: 2 if minute == 7 else 16
     habits["blocked"] = lambda minute: 2 if 12 <= minute <= 16 else 16
+    habits["thin"] = lambda minute: 2 if minute >= 2 else 16
 
     stats = [
         (0, link, 60 * minute, 20, None, 20 * noise.gauss(speed(minute), 0.5), 20)
         for link, speed in habits.items()
-        for minute in range(30)
+        for minute in range(5 if link == "thin" else 30)
     ]
     links = road_links(spark, [(link, f"{link} start", f"{link} end") for link in habits]).fillna({"signal_group": 0})
     nodes = spark.createDataFrame([(f"signalled{i} end", 0.0, 0.0, [240, 120]) for i in range(4)], ROAD_NODE_SCHEMA)
     found = detect_incidents(spark.createDataFrame(stats, LINK_STATS_SCHEMA), links, nodes)
-    assert_rows(found.select("link", "start_minute", "end_minute"), [("blocked", 12, 16)])
+    assert_rows(found.select("link", "start_minute", "end_minute"), [("blocked", 12, 16), ("thin", 2, 4)])
 
 
 def test_incidents_are_rare_and_severe(spark, sample_dir):
