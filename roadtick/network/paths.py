@@ -1,12 +1,15 @@
 """Cheapest paths between many pairs of nodes.
 
 Searching the whole network from every origin would cost origins times nodes. Road networks funnel distant
-travel through a few hubs, so a search from an ordinary origin stops at each hub it meets, and only the hubs
-themselves search everywhere. Any path either has no hub inside it or splits at its first one into two
-searched legs, so the answers are exact whichever nodes are taken as hubs.
+travel through hubs, so every search, from an origin or from a hub, stops at each hub it meets. A path either has
+no hub, or splits at its first and its last one into two such legs and a middle. The middle is a path in the much
+smaller graph of the legs between hubs, which is searched in the same way for the pairs that need it. The answers
+are exact whichever nodes are taken as hubs.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtick.network.propagation import Graph, accumulate, minimize
@@ -17,7 +20,10 @@ from roadtick.sources.workspace import materialize
 PAIR = ["orig", "dest"]
 # An ordinary junction has at most five roads, each with two directions.
 HUB_MIN_DEGREE = 11
-MAX_HUBS = 32
+
+_LEG = ["source", "target"]
+_BOTH_WAYS = "stack(2, true, node, next_node, false, next_node, node) AS (forward, node, next_node)"
+_LEG_NAME = "to_json(array(source, target)) AS link"
 
 
 class PathSearch:
@@ -28,24 +34,39 @@ class PathSearch:
     """
 
     def __init__(self, roads: DataFrame, pairs: DataFrame, keep_links: bool = False, hub_degree: int = HUB_MIN_DEGREE):
-        self._graph = Graph(roads.selectExpr("link", "from_node AS node", "to_node AS next_node", "cost AS road_cost"))
+        self._values = ["cost", "links"] if keep_links else ["cost"]
+        spelled = "links" if "links" in roads.columns else "array(link)"
+        ends = "from_node AS node", "to_node AS next_node"
+        self._edges = roads.selectExpr("link", *ends, "cost AS road_cost", f"{spelled} AS road_links")
         self._pairs = materialize(pairs.select(PAIR))
-        self._hubs = _find_hubs(self._graph.edges, hub_degree)
-        self._keep_links = keep_links
-
-        hub_sources = self._graph.edges.select("node").where(self._is_hub("node"))
-        sources = self._pairs.select("orig").union(hub_sources).distinct()
-        seeds = sources.selectExpr("orig AS source", "orig AS node", "0D AS cost")
-        extend = {"cost": "cost + road_cost"}
-        if keep_links:
-            seeds = seeds.selectExpr("*", "CAST(array() AS array<string>) AS links")
-            extend["links"] = "concat(links, array(link))"
-        self._labels = minimize(self._graph, seeds, extend, self._may_leave(), self._stop_beyond_destinations)
+        degrees = self._edges.selectExpr("explode(array(node, next_node)) AS node").groupBy("node").count()
+        self._hubs = materialize(degrees.where(F.col("count") >= hub_degree).select("node"))
+        self._plain_pairs = self._by_hubs(self._by_hubs(self._pairs, "orig", "left_anti"), "dest", "left_anti")
+
+        # Only a hub's own search may leave it, so it starts one road further on and the graph lacks those roads.
+        self._graph = Graph(self._by_hubs(self._edges, "node", "left_anti"))
+        self._exits = self._by_hubs(self._edges, "node")
+        sources = self._pairs.select("orig").union(self._hubs)
+        seeds = sources.selectExpr("orig AS source", "orig AS node", "0D AS cost", "array() AS links")
+        seeds = seeds.union(self._exits.select("node", "next_node", "road_cost", "road_links"))
+        extend = dict(zip(self._values, ["cost + road_cost", "concat(links, road_links)"]))
+        seeds = seeds.select("source", "node", *self._values)
+        self._labels = minimize(self._graph, seeds, extend, self._stop_beyond_destinations)
+
+        # With two hubs or fewer, the way between them is a single leg.
+        self._between: PathSearch | None = None
+        flagged = self._with_hub_flags(self._labels)
+        self._outlines = self._outline(flagged)
+        self._hub_legs = flagged.where("source <> node AND source_hub AND node_hub").withColumnRenamed("node", "target")
+        if self._hubs.count() > 2:
+            self._outlines = materialize(self._outlines)
+            legs = self._hub_legs.selectExpr(_LEG_NAME, "source AS from_node", "target AS to_node", *self._values)
+            needed = self._outlines.where("has_hub").selectExpr("source AS orig", "target AS dest").distinct()
+            self._between = PathSearch(materialize(legs), needed, keep_links, 2 * hub_degree)
 
     def cheapest(self) -> DataFrame:
         """``cost``, and ``links`` if they were kept, for every pair that has a path."""
-        values = ["cost", "links"] if self._keep_links else ["cost"]
-        best = self._routes(self._labels).groupBy(PAIR).agg(F.min(F.struct(*values)).alias("best"))
+        best = self._all_routes().groupBy(PAIR).agg(F.min(F.struct(*self._values)).alias("best"))
         return materialize(best.select(*PAIR, "best.*"))
 
     def link_shares(self) -> DataFrame:
@@ -54,82 +75,137 @@ class PathSearch:
         Paths are counted and never listed: those through a link number the paths up to it times the paths on
         from it. Costs must be whole numbers, so that equally cheap paths compare equal.
         """
-        cheapest = F.min("cost").over(Window.partitionBy(PAIR))
-        routes = self._routes(self._labels).withColumn("cheapest", cheapest).where("cost = cheapest")
-        two_legs = "array(struct(orig AS source, hub AS target), struct(hub AS source, dest AS target))"
-        one_leg = "array(struct(orig AS source, dest AS target))"
-        legs = materialize(routes.selectExpr(*PAIR, "hub", f"inline(if(hub IS NULL, {one_leg}, {two_legs}))"))
-        leg_paths, leg_links = self._count_leg_paths(legs.select("source", "target").distinct())
-
-        # A pair has at most one route per hub and a route at most two legs, so these windows are small.
-        route_paths = F.product("leg_paths").over(Window.partitionBy(*PAIR, "hub"))
-        pair_paths = F.sum(F.expr("if(target = dest, route_paths, 0)")).over(Window.partitionBy(PAIR))
-        weighted = (
-            lookup(legs, leg_paths, ["source", "target"])
-            .repartition(*PAIR)
-            .withColumn("route_paths", route_paths)
-            .withColumn("path_share", F.col("route_paths") / pair_paths / F.col("leg_paths"))
-        )
-        used = lookup(weighted, leg_links, ["source", "target"])
-        return used.groupBy(*PAIR, "link").agg(F.expr("sum(path_share * link_paths) AS share"))
-
-    def _is_hub(self, column: str) -> Column:
-        return F.col(column).isin(self._hubs)
-
-    def _may_leave(self) -> Column:
-        return self._is_hub("source") | ~self._is_hub("node")
-
-    def _routes(self, labels: DataFrame) -> DataFrame:
-        """Each pair's best way without a hub (null ``hub``) and its best way by each first hub."""
-        values = ["cost", "links"] if self._keep_links else ["cost"]
-        # An origin's own label stands for the way that needs no hub, so one join serves both kinds.
-        starts = labels.where((F.col("node") == F.col("source")) | ~self._may_leave())
-        first_legs = starts.selectExpr("source AS orig", "node AS via", *[f"{name} AS first_{name}" for name in values])
-        last_legs = labels.selectExpr("source AS via", "node AS dest", *values)
-        routes = lookup(lookup(self._pairs, first_legs, ["orig"]), last_legs, ["via", "dest"])
-        links = ["concat(first_links, links) AS links"] if self._keep_links else []
-        return routes.where("via = orig OR via <> dest").selectExpr(
-            *PAIR, "nullif(via, orig) AS hub", "first_cost + cost AS cost", *links
-        )
+        return self._count_paths(None)[1]
+
+    def n_labels(self) -> int:
+        """How many costs from a source to a node the search found, which is the measure of its work."""
+        return self._labels.count() + (self._between.n_labels() if self._between else 0)
+
+    def _by_hubs(self, rows: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+        return lookup(rows, self._hubs.toDF(column), [column], how)
+
+    def _with_hub_flags(self, labels: DataFrame) -> DataFrame:
+        for end in ("source", "node"):
+            labels = lookup(labels, self._hubs.selectExpr(f"node AS {end}", f"true AS {end}_hub"), [end], "left")
+        return labels
+
+    def _outline(self, flagged: DataFrame) -> DataFrame:
+        """Each pair's candidate routes: a first leg to ``source`` and a last one from ``target``, around a middle.
+
+        If the route ``has_hub``, those are its first and its last hub. Otherwise the middle is the whole way.
+        """
+
+        def legs(end: str, hub: str, *names: str) -> DataFrame:
+            # An end that is a hub is itself the first or the last one.
+            usable = flagged.where(f"{hub}_hub AND ({end}_hub IS NULL OR source = node)")
+            return usable.select(end, hub, F.struct(*self._values)).toDF(*names)
+
+        first_legs = legs("source", "node", "orig", "source", "first")
+        last_legs = legs("node", "source", "dest", "target", "last")
+        by_hubs = lookup(lookup(self._pairs, first_legs, ["orig"]), last_legs, ["dest"], skewed_like=self._pairs)
+        direct = self._plain_pairs.selectExpr(*PAIR, "orig AS source", "dest AS target", "false AS has_hub")
+        return by_hubs.withColumn("has_hub", F.lit(True)).unionByName(direct, allowMissingColumns=True)
+
+    def _routes(self, outlines: DataFrame, middles: DataFrame) -> DataFrame:
+        totals = {
+            "cost": "coalesce(first.cost + cost + last.cost, cost) AS cost",
+            "links": "coalesce(concat(first.links, links, last.links), links) AS links",
+        }
+        joined = lookup(outlines, middles.toDF(*_LEG, *self._values), _LEG)
+        return joined.selectExpr(*PAIR, *_LEG, "has_hub", *[totals[name] for name in self._values])
+
+    def _all_routes(self) -> DataFrame:
+        if self._between is None:
+            return self._routes(self._outlines, self._labels)
+        direct = self._routes(self._outlines.where("NOT has_hub"), self._labels)
+        return direct.union(self._routes(self._outlines.where("has_hub"), self._between.cheapest()))
 
     def _stop_beyond_destinations(self, labels: DataFrame) -> DataFrame:
-        """Halt labels that already cost more than the known ways to all destinations of their origin.
+        """Halt labels that already cost more than the known ways of all pairs that their search could serve.
 
         This keeps searches local in a large region without hubs. It doesn't pay while the labels are few.
         """
         if fits_broadcast(labels):
             return labels
-        unknown = self._pairs.selectExpr(*PAIR, "double('inf') AS cost")
-        known = self._routes(labels).select(*PAIR, "cost").union(unknown).groupBy(PAIR).agg(F.min("cost").alias("cost"))
-        reach = known.where(~self._is_hub("orig")).groupBy(F.expr("orig AS source")).agg(F.max("cost").alias("reach"))
+        costs = labels.drop("active")
+        known = self._routes(self._outline(self._with_hub_flags(costs)), costs).select(*PAIR, "cost")
+        unknown = self._possible_pairs.selectExpr(*PAIR, "double('inf') AS cost")
+        best = known.union(unknown).groupBy(PAIR).agg(F.min("cost").alias("cost"))
+        reach = materialize(best.groupBy(F.expr("orig AS source")).agg(F.max("cost").alias("reach")))
+        # A hub's search may serve any pair.
+        farthest = reach.agg(F.max("reach")).first()[0] or 0.0
+        reach = self._by_hubs(reach, "source", "left_anti").union(self._hubs.withColumn("reach", F.lit(farthest)))
         bounded = lookup(labels, materialize(reach), ["source"], "left")
-        return bounded.withColumn("active", F.expr("active AND (cost > reach) IS NOT TRUE")).drop("reach")
+        return bounded.withColumn("active", F.expr("active AND (cost <= reach) IS TRUE")).drop("reach")
+
+    @cached_property
+    def _possible_pairs(self) -> DataFrame:
+        """The pairs without those that are shown to have no path, which would keep a search going for ever.
+
+        Whatever reaches an origin reaches its destination, and whatever that reaches, the origin does. Comparing
+        the least lot among such nodes exposes separate regions for certain and one-way traps nearly always.
+        """
+        graph = Graph(self._edges.selectExpr(_BOTH_WAYS), layer=["forward"])
+        nodes = graph.edges.select("node").distinct()
+        seeds = nodes.selectExpr("explode(array(true, false)) AS forward", "node", "xxhash64(node) AS lot")
+        least = [F.expr(f"min(lot) FILTER (WHERE {side}forward)") for side in ("", "NOT ")]
+        lots = minimize(graph, seeds, {"lot": "lot"}).groupBy("node").agg(F.array(*least))
+        pairs = lookup(self._pairs, lots.toDF("orig", "at_orig"), ["orig"])
+        pairs = lookup(pairs, lots.toDF("dest", "at_dest"), ["dest"])
+        return materialize(pairs.where("at_dest[0] <= at_orig[0] AND at_orig[1] <= at_dest[1]").select(PAIR))
+
+    def _count_paths(self, ways: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Each pair's ``n_paths``, and its ``share`` of each link. ``ways`` says how many paths a link stands for."""
+        cheapest = F.min("cost").over(Window.partitionBy(PAIR))
+        routes = self._all_routes().withColumn("cheapest", cheapest).where("cost = cheapest")
+        above = "has_hub" if self._between else "false"
+        parts = f"stack(3, 0, orig, source, false, 1, source, target, {above}, 2, target, dest, false)"
+        legs = routes.selectExpr(*PAIR, "struct(source, target) AS route", f"{parts} AS (part, source, target, above)")
+        legs = materialize(legs.where("part = 1 OR source <> target"))
+
+        local = legs.where("NOT above").select(_LEG)
+        local = local.union(self._hub_legs.select(_LEG)) if self._between else local
+        leg_paths, leg_links = (rows.withColumn("above", F.lit(False)) for rows in self._count_leg_paths(local, ways))
+        if self._between:
+            middle_paths, middle_legs = self._between._count_paths(leg_paths.selectExpr(_LEG_NAME, "n_paths AS ways"))
+            inside = leg_links.selectExpr(_LEG_NAME, "link AS road", "share AS road_share")
+            crossed = lookup(middle_legs, inside, ["link"])
+            middle_links = crossed.groupBy(*PAIR, "road").agg(F.expr("sum(share * road_share)"))
+            leg_paths = materialize(leg_paths.union(middle_paths.withColumn("above", F.lit(True))))
+            leg_links = materialize(leg_links.union(middle_links.withColumn("above", F.lit(True))))
+
+        # A pair has at most one route per first and last hub and a route three legs, so these windows are small.
+        route_paths = F.product("n_paths").over(Window.partitionBy(*PAIR, "route"))
+        pair_paths = F.sum(F.expr("if(part = 1, route_paths, 0)")).over(Window.partitionBy(PAIR))
+        weighted = (
+            lookup(legs, leg_paths, [*_LEG, "above"])
+            .repartition(*PAIR)
+            .withColumn("route_paths", route_paths)
+            .withColumn("pair_paths", pair_paths)
+        )
+        used = lookup(weighted, leg_links, [*_LEG, "above"], skewed_like=legs)
+        return (
+            weighted.groupBy(PAIR).agg(F.max("pair_paths").alias("n_paths")),
+            used.groupBy(*PAIR, "link").agg(F.expr("sum(route_paths / pair_paths * share) AS share")),
+        )
 
-    def _count_leg_paths(self, legs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The number of cheapest paths of each leg, and the number of them through each link."""
+    def _count_leg_paths(self, legs: DataFrame, ways: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The same for single legs, from their labels."""
         labels = self._labels.select("source", "node", "cost")
-        leaving = self._graph.follow(labels.withColumn("active", self._may_leave()))
+        leaving = self._graph.follow(labels.withColumn("active", F.lit(True))).drop("active")
+        leaving = leaving.unionByName(self._exits.selectExpr("*", "node AS source", "0D AS cost"))
         arrivals = labels.selectExpr("source", "node AS next_node", "cost AS next_cost")
         tight = lookup(leaving, arrivals, ["source", "next_node"]).where("cost + road_cost = next_cost")
+        tight = tight.withColumn("ways", F.lit(1.0)) if ways is None else lookup(tight, ways, ["link"])
 
         # Paths from each source and paths back from each target are counted together, as two layers.
-        directions = "stack(2, true, node, next_node, false, next_node, node) AS (forward, node, next_node)"
-        both_ways = Graph(tight.selectExpr("source", "link", directions), layer=["source", "forward"])
+        both_ways = Graph(tight.selectExpr("source", "link", "ways", _BOTH_WAYS), layer=["source", "forward"])
         both_ends = "stack(2, true, source, source, false, target, target) AS (forward, target, node)"
-        ends = legs.selectExpr("source", both_ends)
-        counts = accumulate(both_ways, ends.distinct())
+        counts = accumulate(both_ways, legs.selectExpr("source", both_ends).distinct(), "ways")
 
         paths_to = counts.where("forward").selectExpr("source", "node AS next_node", "total AS paths_to")
         paths_on = counts.where("NOT forward")
-        leg_paths = paths_on.where("node = source").selectExpr("source", "target", "total AS leg_paths")
-        steps = both_ways.follow(paths_on.withColumn("active", F.lit(True)))
-        leg_links = lookup(steps.where("next_node IS NOT NULL"), paths_to, ["source", "next_node"])
-        leg_links = leg_links.selectExpr("source", "target", "link", "paths_to * total AS link_paths")
-        return leg_paths, materialize(leg_links)
-
-
-def _find_hubs(edges: DataFrame, min_degree: int) -> list[str]:
-    """The best connected nodes, at most ``MAX_HUBS`` of them."""
-    degrees = edges.selectExpr("explode(array(node, next_node)) AS node").groupBy("node").count()
-    busiest = degrees.where(F.col("count") >= min_degree).orderBy(F.desc("count"), "node").limit(MAX_HUBS)
-    return [row.node for row in busiest.collect()]
+        leg_paths = paths_on.where("node = source").selectExpr(*_LEG, "total AS n_paths")
+        steps = both_ways.follow(paths_on.withColumn("active", F.lit(True))).where("next_node IS NOT NULL")
+        steps = lookup(steps, paths_to, ["source", "next_node"]).join(leg_paths, _LEG)
+        return leg_paths, materialize(steps.selectExpr(*_LEG, "link", "paths_to * ways * total / n_paths AS share"))

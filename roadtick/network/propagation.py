@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from roadtick.operators.joins import hot_keys, with_shard, with_shard_count
 from roadtick.session import fits_broadcast, parallelism, settings
-from roadtick.sources.workspace import materialize
+from roadtick.sources.workspace import materialize, release
 
 HOPS_PER_PASS = 7
+# Walks around the commonest cycles, of two or three edges, are in the same phase after this many hops.
+_HOPS_PER_ESTIMATE = 6
 
 
 class Graph:
@@ -52,14 +54,13 @@ def minimize(
     graph: Graph,
     seeds: DataFrame,
     extend: Mapping[str, str],
-    may_leave: Column | None = None,
     prune: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Give every reachable node the smallest label that can be carried to it from the ``seeds``.
 
     ``extend`` maps each value column to the SQL for its value after an edge. Labels are compared by the first
-    and the others ride along. The remaining columns of ``seeds`` identify a label. One that fails ``may_leave``
-    goes no further, and between passes ``prune`` may pick the active labels that are worth following.
+    and the others ride along. The remaining columns of ``seeds`` identify a label. Between passes, ``prune``
+    may pick the active labels that are worth following.
     """
     keys = [name for name in seeds.columns if name not in extend]
     value, *riders = extend
@@ -67,25 +68,49 @@ def minimize(
     aggregates = [
         F.min(value).alias(value),
         *[F.expr(f"min(struct({value}, {name})).{name} AS {name}") for name in riders],
-        (improved if may_leave is None else improved & may_leave).alias("active"),
+        improved.alias("active"),
     ]
     offers = [f"if(next_node IS NULL, {name}, {extended}) AS {name}" for name, extended in extend.items()]
     return _propagate(graph, seeds, keys, offers, aggregates, F.col("active"), prune)
 
 
-def accumulate(graph: Graph, seeds: DataFrame, weight: str = "1", tolerance: float = 0.0) -> DataFrame:
+def accumulate(graph: Graph, seeds: DataFrame, weight: str = "1") -> DataFrame:
     """Sum, over all walks from a seed to a node, the product of the edge weights; the result is ``total``.
 
-    With the default weight this counts paths, and the graph must have no cycle. With cycles, the weights out
-    of a node must add up to less than 1, and the sum ends once a hop adds at most ``tolerance`` to any node.
+    With the default weight this counts paths. The graph must have no cycle.
     """
+    labels = seeds.selectExpr("*", "1D AS total", "1D AS latest")
+    return _propagate(graph, labels, seeds.columns, *_walk_sums(weight), F.col("active")).drop("latest")
+
+
+def accumulate_damped(graph: Graph, seeds: DataFrame, share: str, damping: float, tolerance: float) -> DataFrame:
+    """The same for a graph with cycles, where an edge weighs ``damping`` times its ``share`` of its node's.
+
+    What each pass gains soon shrinks by a steady factor, so the rest is estimated as a geometric series (Aitken's
+    method). The sum ends when no node's estimate moves by more than a relative ``tolerance``.
+    """
+    memory = ("before", "gain", "estimate", "moved")
+    factor = f"least(coalesce(try_divide(total - before, gain), 1), {damping**_HOPS_PER_ESTIMATE}D)"
+    estimate = F.expr(f"total + (total - before) * {factor} / (1 - {factor})")
+    moved = F.abs(estimate - F.col("estimate"))
+    review = dict(zip(memory, [F.col("total"), F.expr("total - before"), estimate, moved]))
+    offers, aggregates = _walk_sums(f"{share} * {damping}", memory)
+
+    labels = seeds.selectExpr("*", "1D AS total", "1D AS latest", *[f"0D AS {name}" for name in memory])
+    unsettled = F.col("moved") > tolerance * F.col("total")
+    sums = _propagate(graph, labels, seeds.columns, offers, aggregates, unsettled, None, review, _HOPS_PER_ESTIMATE)
+    return sums.selectExpr(*seeds.columns, "estimate AS total")
+
+
+def _walk_sums(weight: str, staying: Sequence[str] = ()) -> tuple[list[str], list[Column]]:
+    """The offers and aggregates that add one more edge to the ``latest`` walks."""
     offers = [
         f"if(next_node IS NULL, total, latest * {weight}) AS total",
         f"if(next_node IS NULL, 0, latest * {weight}) AS latest",
+        *[f"if(next_node IS NULL, {name}, 0) AS {name}" for name in staying],
     ]
-    aggregates = [F.sum("total").alias("total"), F.sum("latest").alias("latest"), F.expr("sum(latest) > 0 AS active")]
-    labels = seeds.selectExpr("*", "1D AS total", "1D AS latest")
-    return _propagate(graph, labels, seeds.columns, offers, aggregates, F.col("latest") > tolerance).drop("latest")
+    sums = [F.sum(name).alias(name) for name in ("total", "latest", *staying)]
+    return offers, [*sums, F.expr("sum(latest) > 0 AS active")]
 
 
 def _propagate(
@@ -96,11 +121,14 @@ def _propagate(
     aggregates: Sequence[Column],
     unsettled: Column,
     prune: Callable[[DataFrame], DataFrame] | None = None,
+    review: Mapping[str, Column] | None = None,
+    hops_per_pass: int = HOPS_PER_PASS,
 ) -> DataFrame:
     """Hop until no label is ``unsettled``. Labels at rest stay out of a pass until its last hop.
 
     ``offers`` gives what a label brings to the node where it stays or arrives, and ``aggregates`` merges the
-    offers into that node's new label and says whether it is ``active``.
+    offers into that node's new label and says whether it is ``active``. ``review`` updates columns after each
+    pass. A pass's table is freed as soon as the next one is written.
     """
     arrival = ["coalesce(next_node, node) AS node" if name == "node" else name for name in keys]
 
@@ -113,12 +141,15 @@ def _propagate(
     # With broadcast edges there is no join to re-plan, and adaptive execution would only pause at each hop.
     tuning = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parallelism(graph.spark))}
     with settings(graph.spark, tuning if graph.is_broadcast else {}):
-        moving, resting = seeds.withColumn("active", F.lit(True)), None
+        moving, resting, written = seeds.withColumn("active", F.lit(True)), None, []
         while True:
-            for _ in range(HOPS_PER_PASS - 1):
+            for _ in range(hops_per_pass - 1):
                 moving = hop(moving)
             progress = Observation()
-            labels = materialize(hop(moving, resting).observe(progress, F.count_if(unsettled).alias("unsettled")))
+            labels = hop(moving, resting).withColumns(dict(review or {}))
+            labels = materialize(labels.observe(progress, F.count_if(unsettled).alias("unsettled")))
+            release(*written)
+            written = [labels]
             if not progress.get["unsettled"]:
                 return labels.drop("active")
             if prune is not None:

@@ -8,7 +8,7 @@ from roadtick.functions.measures import ratio
 from roadtick.network.paths import PAIR, PathSearch
 from roadtick.network.propagation import Graph, minimize
 from roadtick.operators.joins import lookup
-from roadtick.operators.ordering import collapsed_sequence
+from roadtick.operators.ordering import collapsed_sum
 from roadtick.operators.roads import open_roads, road_attributes
 from roadtick.operators.tracks import first_reports, observations, with_neighbours
 from roadtick.sources.workspace import materialize
@@ -34,9 +34,7 @@ def route_detours(export: DataFrame, links: DataFrame) -> DataFrame:
     """The length of each finished trip's route against the shortest way between its ends."""
     roads = open_roads(links)
     on_roads = lookup(trip_rows(export).select("name", *TRIP_ORDER, "link"), roads.select("link", "length"), ["link"])
-    driven = collapsed_sequence(on_roads, "name", TRIP_ORDER, F.struct("link", "length"), "route").selectExpr(
-        "name", "aggregate(route.length, 0D, (total, length) -> total + length) AS route_length"
-    )
+    driven = collapsed_sum(on_roads, "name", TRIP_ORDER, "link", "length", "route_length")
     ends = finished_trips(export).selectExpr("name", "origin AS orig", "destination AS dest")
     trips = materialize(ends.join(driven, "name", "left").fillna({"route_length": 0.0}))
 

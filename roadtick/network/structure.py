@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtick.analytics.congestion import congested_minutes
 from roadtick.analytics.junctions import turn_shares
-from roadtick.network.propagation import Graph, accumulate, minimize
+from roadtick.network.propagation import Graph, accumulate_damped, minimize
 from roadtick.operators.joins import lookup
 from roadtick.sources.workspace import materialize
 
@@ -77,6 +77,6 @@ def link_importance(positions: DataFrame, damping: float = 0.85, tolerance: floa
     """
     graph = Graph(turn_shares(positions).selectExpr("from_link AS node", "to_link AS next_node", "share"))
     every_link = graph.edges.selectExpr("explode(array(node, next_node)) AS node").distinct()
-    walks = accumulate(graph, every_link, f"share * {damping}", tolerance)
+    walks = accumulate_damped(graph, every_link, "share", damping, tolerance)
     score = F.col("total") / walks.select(F.sum("total")).scalar()
     return walks.select(F.col("node").alias("link"), score.alias("score"))

@@ -82,3 +82,22 @@ def collapsed_sequence(rows: DataFrame, key: str, order: Sequence[str], item: Co
     changes = _by_stretch(stretched).withColumn("previous", previous).where("previous IS DISTINCT FROM item")
     gathered = changes.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*order, "item")))["item"].alias("items"))
     return gathered.select(key, F.expr("filter(items, (item, i) -> i = 0 OR item <> items[i - 1])").alias(sequence))
+
+
+def collapsed_sum(rows: DataFrame, key: str, order: Sequence[str], item: str, value: str, total: str) -> DataFrame:
+    """One row per key with the ``total`` of its items' ``value``, where consecutive equal items count once.
+
+    Only one row per key and stretch is brought together.
+    """
+    stretched = in_stretches(rows.select(key, *order, item, value), [key, *order])
+    previous = F.lag(item).over(Window.partitionBy(key, "stretch").orderBy(*order))
+    row, changes = F.struct(*order, item, value), F.expr(f"if(previous <> {item}, {value}, 0)")
+    parts = (
+        _by_stretch(stretched)
+        .withColumn("previous", previous)
+        .groupBy(key, "stretch")
+        .agg(F.sum(changes).alias("inner"), F.min(row).alias("head"), F.max(row).alias("tail"))
+    )
+    goes_on = F.lag(f"tail.{item}").over(Window.partitionBy(key).orderBy("stretch")) == F.col(f"head.{item}")
+    counted = parts.withColumn("part", F.col("inner") + F.when(goes_on, 0).otherwise(F.col(f"head.{value}")))
+    return counted.groupBy(key).agg(F.sum("part").alias(total))

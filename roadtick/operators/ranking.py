@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtick.operators.joins import lookup
 from roadtick.operators.ordering import total_before
+from roadtick.sources.workspace import materialize
 
 
 def leaders(
@@ -58,7 +59,8 @@ def top_counts(counts: DataFrame, count: str, per: Sequence[str], places: int, r
 
     Only the distinct counts of a group are sorted. Counts that add up to n take fewer than sqrt(2n) values.
     """
+    counts = materialize(counts)
     levels = counts.groupBy(*per, count).agg(F.count("*").alias("n_tied"))
     at_or_above = F.sum("n_tied").over(Window.partitionBy(*per).orderBy(F.desc(count)))
     ranked = levels.select(*per, count, (at_or_above - F.col("n_tied") + 1).alias(rank))
-    return counts.join(ranked.where(F.col(rank) <= places), [*per, count]).select(*counts.columns, rank)
+    return lookup(counts, ranked.where(F.col(rank) <= places), [*per, count]).select(*counts.columns, rank)

@@ -12,6 +12,7 @@ from roadtick.model import DEMAND_SCHEMA, LINK_STATS_SCHEMA
 from roadtick.network import demand, structure
 from roadtick.network.paths import PathSearch
 from roadtick.plans import network
+from roadtick.sources.workspace import materialize
 from tests.builders import road_links
 from tests.compare import assert_rows, rows_of, sql_rows
 
@@ -183,6 +184,44 @@ def test_tied_paths_are_counted_once_whichever_nodes_are_hubs(spark, hub_degree)
     assert_rows(search.link_shares(), expected)
 
 
+def towns(n_towns):
+    """Roads and pairs of towns that each have a hub, tied roads to the next town, and ramps to and from a bridge."""
+    ends, pairs = [("XA", "XB", 5.0), ("island", "shore", 1.0)], [("0.0", "island"), ("shore", "XA"), ("XB", "1.1")]
+    for town in range(n_towns):
+        hub, neighbour = f"hub{town}", f"hub{town ^ 1}"
+        ends += [road for i in range(5) for road in [(hub, f"{town}.{i}", 1.0), (f"{town}.{i}", hub, 1.0)]]
+        ends += [(hub, "XA", 3.0), ("XB", hub, 3.0), (hub, neighbour, 11.0), (f"{town}.4", neighbour, 10.0)]
+        pairs += [(f"{town}.0", f"{(town * 7 + 2) % n_towns}.1"), (f"{town}.2", f"{town ^ 1}.3")]
+        pairs += [(f"{town}.4", neighbour)]
+    return [(f"{start}>{end}", start, end, cost) for start, end, cost in ends], pairs
+
+
+def search_of(spark, roads, pairs, **options):
+    roads = spark.createDataFrame(roads, "link string, from_node string, to_node string, cost double")
+    return PathSearch(materialize(roads), spark.createDataFrame(pairs, "orig string, dest string"), **options)
+
+
+def test_a_hundred_hubs_give_exact_paths_for_linear_work(spark):
+    roads, pairs = towns(100)
+    search = search_of(spark, roads, pairs, keep_links=True)
+    paths = {pair: found for pair in pairs if (found := all_cheapest_paths(roads, *pair))}
+    cheapest = rows_of(search.cheapest())
+    assert_rows([row[:3] for row in cheapest], [(a, b, dijkstra(roads, a)[b]) for a, b in paths])
+    assert all(links in paths[a, b] for a, b, _, links in cheapest)
+
+    uses = Counter((*pair, link) for pair, tied in paths.items() for path in tied for link in path)
+    assert_rows(search.link_shares(), [(a, b, link, n / len(paths[a, b])) for (a, b, link), n in uses.items()])
+    assert search.n_labels() < 2.1 * search_of(spark, *towns(50)).n_labels()
+
+
+def test_an_unreachable_destination_does_not_keep_a_search_going(spark, monkeypatch):
+    monkeypatch.setattr("roadtick.network.paths.fits_broadcast", lambda labels: False)
+    chain = [(f"{a}>{b}", f"n{a}", f"n{b}", 1.0) for i in range(20) for a, b in [(i, i + 1), (i + 1, i)]]
+    search = search_of(spark, [*chain, ("ferry", "island", "shore", 1.0)], [("n0", "n2"), ("n0", "shore")])
+    assert_rows(search.cheapest(), [("n0", "n2", 2.0)])
+    assert search.n_labels() < 10
+
+
 def test_search_without_broadcast_shards_hubs_and_halts_early(spark, no_broadcast):
     """A long cheap chain competes with a hub that holds most of the roads."""
     chain = [(f"c{i}", f"n{i}", f"n{i + 1}", 1.0) for i in range(20)]
@@ -205,7 +244,9 @@ def test_demand_is_recovered_from_the_counts_that_it_caused(spark):
     stats = spark.createDataFrame(
         [(0, link, 0, n * 10, 10.0, n * 100.0, n * 10) for link, n in reporting.items()], LINK_STATS_SCHEMA
     )
-    fitted = demand.fit_to_counts(demands, stats, links, max_passes=12).select("orig", "planned", "adjusted")
+    with pytest.raises(RuntimeError, match="not settled"):
+        demand.fit_to_counts(demands, stats, links, max_passes=1)
+    fitted = demand.fit_to_counts(demands, stats, links).select("orig", "planned", "adjusted")
     assert_rows(fitted, [("A", 100.0, 300.0), ("B", 100.0, 50.0), ("E", 100.0, 100.0)], tolerance=0.01)
 
 
