@@ -5,6 +5,7 @@ Every answer keeps ties, and every range includes both of its ends.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +89,25 @@ def traffic_report(
     )
 
 
+def winner_rows(
+    stats: DataFrame,
+    positions: DataFrame,
+    seconds: tuple[int, int],
+    period: tuple[datetime, datetime],
+    decimals: int | None = None,
+) -> DataFrame:
+    """The answers of ``traffic_report`` as one row per winner, with the ``n_rows`` of observations in its range."""
+    n_counted = _stats_between(stats, *seconds).select(F.sum("vcount")).scalar()
+    n_observed = observations_between(positions, *period).select(F.count("*")).scalar()
+    answers = [
+        ("least_busy", least_busy_links(stats, *seconds), n_counted),
+        ("fastest", fastest_links(positions, *period, decimals), n_observed),
+        ("longest_route", longest_routes(positions, *period, decimals=decimals), n_observed),
+    ]
+    rows = [winners.select(F.lit(question), "*", n_rows) for question, winners, n_rows in answers]
+    return reduce(DataFrame.union, rows).toDF("question", "winner", "value", "n_rows")
+
+
 def winners_per_minute(positions: DataFrame, link_length: float = LINK_LENGTH) -> DataFrame:
     """The winners of all three questions for every minute of a raw store."""
     observed = observations(positions).withColumn("minute", floor_time("time", 60))

@@ -5,12 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.functions.clock import elapsed, instant, wall_clock
+from roadtick.functions.clock import elapsed, floor_time, instant, wall_clock
 from roadtick.model import FIELDS, MARKER, REPORT_KEY, REPORT_VALUES
 from roadtick.operators import link_stats
 from roadtick.operators.joins import lookup
-from roadtick.operators.messages import reported_positions
-from roadtick.operators.tracks import first_reports, observations
+from roadtick.operators.tracks import observations
 from roadtick.sources.workspace import materialize
 
 # Each rule of the raw store, with the condition under which a row breaks it.
@@ -47,15 +46,10 @@ def deduplicate(positions: DataFrame) -> DataFrame:
     return copies.select("*", "first.*").select("seq", *FIELDS, "n_copies", "conflicting")
 
 
-def stored_reports(positions: DataFrame) -> DataFrame:
-    """The eight fields of the first stored observation per vehicle and time."""
-    return first_reports(positions, *REPORT_VALUES).select(*FIELDS)
-
-
-def latest_reports(messages: DataFrame) -> DataFrame:
-    """The eight fields of the last position sent per vehicle and time, which supersedes the earlier ones."""
-    latest = F.max_by(F.struct(*REPORT_VALUES), "seq").alias("latest")
-    return reported_positions(messages).groupBy(*REPORT_KEY).agg(latest).select("*", "latest.*").select(*FIELDS)
+def one_per_report(positions: DataFrame, latest: bool = False) -> DataFrame:
+    """The observation with the lowest ``seq`` per vehicle and time, or with ``latest`` the one with the highest."""
+    chosen = (F.max if latest else F.min)(F.struct("seq", *REPORT_VALUES)).alias("chosen")
+    return observations(positions).groupBy(*REPORT_KEY).agg(chosen).select("*", "chosen.*").select("seq", *FIELDS)
 
 
 def rule_violations(positions: DataFrame, links: DataFrame, run_start: datetime) -> DataFrame:
@@ -94,6 +88,24 @@ def reconcile(positions: DataFrame, stats: DataFrame, run_start: datetime) -> Da
     return counts.where("raw_count <> stats_count").withColumn("status", F.expr(status))
 
 
+def minute_totals(positions: DataFrame) -> DataFrame:
+    """The observations of each link and minute, with the sum and the number of their speeds."""
+    return observations(positions).groupBy("link", floor_time("time", 60).alias("minute")).agg(
+        F.count("*").alias("n_obs"), F.sum("speed").alias("speed_sum"), F.count("speed").alias("speed_n")
+    )
+
+
+def expired_and_kept(history: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each link's minutes from the ``minute_totals`` of expired rows and from the rows that are still stored."""
+    kept = minute_totals(positions).selectExpr("*", "false AS expired")
+    both = history.selectExpr("*", "true AS expired").unionByName(kept)
+    return both.groupBy("link", "minute").agg(
+        F.expr("sum(if(expired, n_obs, 0)) AS n_expired"),
+        F.expr("sum(if(expired, 0, n_obs)) AS n_kept"),
+        F.expr("try_divide(sum(speed_sum), sum(speed_n)) AS avg_speed"),
+    )
+
+
 def store_totals(positions: DataFrame, stats: DataFrame) -> DataFrame:
     """What each of an ingest's stores holds per link. The three counts agree unless something was lost or doubled."""
     raw = positions.groupBy("link").agg(F.count("*").alias("raw_rows"), F.count_distinct("seq").alias("n_messages"))

@@ -8,8 +8,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtick import maintenance
 from roadtick.analytics.questions import traffic_report
-from roadtick.model import LINK_LENGTH, REJECT_SCHEMA, ROAD_LINK_SCHEMA, TICK_SECONDS
+from roadtick.analytics.upkeep import one_per_report
+from roadtick.model import LINK_LENGTH, POSITION_SCHEMA, REJECT_SCHEMA, ROAD_LINK_SCHEMA, TICK_SECONDS
 from roadtick.plans.catalog import Job, jobs
 from roadtick.session import WRITE_SETTINGS, build_session, settings
 from roadtick.sources import exports
@@ -19,7 +21,7 @@ from roadtick.sources.workspace import scratch_path
 from roadtick.streaming import end_to_end, links, vehicles
 from roadtick.streaming.ingest import Ingest
 from roadtick.streaming.live import LiveTable
-from roadtick.streaming.monitor import Preview, Tap
+from roadtick.streaming.monitor import Preview, Printer, Tap
 from roadtick.streaming.publish import publish
 from roadtick.streaming.runner import DEFAULT_INTERVAL, await_end
 
@@ -40,6 +42,8 @@ _TOPIC_TABLES = {
 _RANGE = {"nargs": 2, "metavar": ("FROM", "TO")}
 _PARAMETERS = {
     "run_start": {"type": datetime.fromisoformat, "help": "when the run began"},
+    "second_start": {"type": datetime.fromisoformat, "help": "when the second run began"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "positions before this time expire"},
     "seconds": {"type": int, "help": "elapsed seconds to read from the statistics store", **_RANGE},
     "period": {"type": datetime.fromisoformat, "help": "times to read from the raw store", **_RANGE},
     "link_length": {"type": float, "help": "metres that each link counts for"},
@@ -80,11 +84,53 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _tap(spark: SparkSession, args: Arguments) -> None:
-    """Print the topic's messages with whatever keys they have, or keep them in a table."""
-    tap = Tap(spark, args.folder or scratch_path(spark, "tap"), to_console=args.folder is None)
+    """Print the topic's messages in full, or keep them as lines of text or in a table."""
+    if args.folder and not args.text:
+        tap = Tap(spark, args.folder)
+    else:
+        tap = Printer(spark, args.folder or scratch_path(spark, "tap"), args.folder is None, args.rows)
     await_end(tap.start(_topic(spark, args).stream(), interval=args.interval))
 
 
+def _dedup(spark: SparkSession, args: Arguments) -> None:
+    """Keep only the first stored report of each vehicle and time in the raw store."""
+    maintenance.deduplicate(raw := _raw_store(spark, args))
+    _list_leftovers(raw)
+
+
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Upsert a Parquet table of positions into the raw store; the last of a vehicle and time wins."""
+    reports = one_per_report(spark.read.schema(POSITION_SCHEMA).parquet(args.input), latest=True)
+    maintenance.upsert(raw := _raw_store(spark, args), reports)
+    _list_leftovers(raw)
+
+
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the statistics store from the raw store, while the ingest is stopped."""
+    maintenance.rebuild_stats(stats := _stats_store(spark, args), _raw_store(spark, args), args.run_start)
+    _list_leftovers(stats)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small appends of the raw store, and the partial rows of the statistics store."""
+    raw, stats = _raw_store(spark, args), _stats_store(spark, args)
+    raw.compact()
+    maintenance.compact_stats(stats)
+    _list_leftovers(raw, stats)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Fold old positions into a history per link and minute, and remove them from the raw store."""
+    history = Store(spark, args.history, maintenance.HISTORY_SCHEMA)
+    maintenance.expire(raw := _raw_store(spark, args), history, args.cutoff)
+    _list_leftovers(raw)
+
+
+def _list_leftovers(*stores: Store) -> None:
+    for path in (store.folder.child(piece) for store in stores for piece in store.leftovers()):
+        print(f"No longer read, and safe to remove: {path}")
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Find the least busy links, the fastest links and the longest routes."""
     stats, positions = _stats_store(spark, args).between(*args.seconds), _raw_store(spark, args).between(*args.period)
@@ -184,6 +230,17 @@ def _parser() -> Parser:
 
     sub = command("tap", _tap, _topic_arguments, _trigger_arguments)
     sub.add_argument("--folder", help="keep the messages here instead of printing them")
+    sub.add_argument("--text", action="store_true", help="keep lines of text in the folder instead of a table")
+    sub.add_argument("--rows", type=int, help="print only this many messages of each batch")
+
+    command("dedup", _dedup, _raw_arguments)
+    command("merge", _merge, _raw_arguments).add_argument("--input", required=True, help="the positions, as Parquet")
+    _add_parameter(command("rebuild", _rebuild, _raw_arguments, _stats_arguments), "run_start", required=True)
+    command("compact", _compact, _raw_arguments, _stats_arguments)
+
+    sub = command("expire", _expire, _raw_arguments)
+    sub.add_argument("--history", required=True, help="folder for the totals of expired positions")
+    _add_parameter(sub, "cutoff", required=True)
 
     sub = command("report", _report, _raw_arguments, _stats_arguments, _range_arguments, _output_arguments)
     _add_parameter(sub, "link_length", default=LINK_LENGTH)

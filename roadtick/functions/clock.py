@@ -44,11 +44,6 @@ def floor_time(time: str, seconds: int) -> Column:
     return F.expr(f"timestamp_seconds(unix_seconds({time}) - pmod(unix_seconds({time}), {seconds}))")
 
 
-def utc_day(time: str) -> Column:
-    """The UTC date of a timestamp column."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY_SECONDS})))")
-
-
 def wall_clock(time: str, zone: str) -> Column:
     """What a clock in ``zone``, an offset such as ``+03:00`` or a region name, shows at a timestamp."""
     in_utc = F.expr(f"timestampadd(MICROSECOND, unix_micros({time}), {_EPOCH_SQL})")

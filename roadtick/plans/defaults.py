@@ -6,6 +6,8 @@ Seconds = tuple[int, int]
 Period = tuple[datetime, datetime]
 
 RUN_START = datetime(2024, 6, 21, 16, 20, 0, tzinfo=UTC)
+SECOND_RUN_START = datetime(2024, 6, 21, 23, 45, 0, tzinfo=UTC)
+RETENTION_CUTOFF = datetime(2024, 6, 21, 16, 35, 30, tzinfo=UTC)
 
 # The ranges of the standing questions: elapsed seconds for the statistics store, times for the raw store.
 QUESTION_SECONDS = (200, 500)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.model import FIELDS
 from roadtick.operators import messages, trajectories
-from roadtick.plans.defaults import QUESTION_PERIOD, QUESTION_SECONDS, RUN_START, Period, Seconds
+from roadtick.plans.defaults import QUESTION_PERIOD, QUESTION_SECONDS, RUN_START, SECOND_RUN_START, Period, Seconds
 from roadtick.sources.exports import import_csv
 from roadtick.sources.tables import read_table
 from roadtick.sources.topics import FolderTopic
@@ -43,6 +43,16 @@ def publish_trajectories(spark: SparkSession, data_dir: str, run_start: datetime
     return messages.parse(topic.read()).select("seq", *FIELDS)
 
 
+def topic_republish(
+    spark: SparkSession, data_dir: str, run_start: datetime = RUN_START, second_start: datetime = SECOND_RUN_START
+) -> DataFrame:
+    """Publish the export twice to one topic, and read back both runs in the topic's order."""
+    topic = FolderTopic(spark, scratch_path(spark, "topic"))
+    for start in (run_start, second_start):
+        publish.publish(read_table(spark, data_dir, "trajectories"), topic, start)
+    return publish.published_runs(topic)
+
+
 def replay_batches(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """Replay the export as a stream of bursts, one per tick, and number what a reader receives."""
     return publish.replay_bursts(read_table(spark, data_dir, "trajectories"), scratch_path(spark, "replay"), run_start)

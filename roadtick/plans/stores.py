@@ -3,20 +3,34 @@
 A job that writes a table does so at ``path``, or in scratch space if none is given.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtick.analytics import compression, upkeep
-from roadtick.model import REPORT_KEY
+from roadtick import maintenance
+from roadtick.analytics import compression, questions, upkeep
+from roadtick.model import FIELDS, REPORT_KEY
 from roadtick.operators import link_stats
+from roadtick.operators.messages import reported_positions
 from roadtick.operators.tracks import observations
-from roadtick.plans.defaults import LOCAL_ZONE, QUESTION_PERIOD, QUESTION_SECONDS, RUN_START, Period, Seconds
+from roadtick.plans.defaults import (
+    LOCAL_ZONE,
+    QUESTION_PERIOD,
+    QUESTION_SECONDS,
+    RETENTION_CUTOFF,
+    RUN_START,
+    Period,
+    Seconds,
+)
 from roadtick.sources.stores import RawStore, StatsStore, Store
 from roadtick.sources.tables import read_archive, read_table, read_tables
-from roadtick.sources.versioned import KeyedTable, SnapshotTable
-from roadtick.sources.workspace import scratch_path
+from roadtick.sources.versioned import SnapshotTable
+from roadtick.sources.workspace import materialize, scratch_path
+from roadtick.streaming.end_to_end import TIE_DECIMALS
+from roadtick.streaming.ingest import Ingest
+from roadtick.streaming.runner import Archive, replay_into
 
 
 def raw_store_range(
@@ -58,30 +72,67 @@ def local_time_store(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE,
 def link_stats_rebuild(
     spark: SparkSession, data_dir: str, run_start: datetime = RUN_START, path: str | None = None
 ) -> DataFrame:
-    """Build the statistics table afresh from the raw store."""
+    """Build the statistics store afresh from the raw store."""
     stats = link_stats.rebuild(read_table(spark, data_dir, "raw_positions"), run_start)
-    return SnapshotTable(spark, path or scratch_path(spark, "stats")).replace(stats)
+    return _as_store(StatsStore, maintenance.without_batch(stats), path).drop("batch_id")
 
 
 def link_stats_compaction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the statistics store as one row per link and second, without the copies of retried batches."""
     compacted = link_stats.compact(read_table(spark, data_dir, "stored_link_stats"))
-    return SnapshotTable(spark, path or scratch_path(spark, "compacted")).replace(compacted)
+    return _as_store(StatsStore, maintenance.without_batch(compacted), path).drop("batch_id")
 
 
 def raw_store_dedup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the raw store as one row per vehicle and time, noting where copies disagreed."""
-    cleaned = upkeep.deduplicate(read_table(spark, data_dir, "raw_positions"))
-    return SnapshotTable(spark, path or scratch_path(spark, "cleaned")).replace(cleaned)
+    return _as_store(RawStore, upkeep.deduplicate(read_table(spark, data_dir, "raw_positions")), path)
 
 
 def raw_store_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Upsert the topic's positions into the raw store by vehicle and time, and say what became of each row."""
-    stored = upkeep.stored_reports(read_table(spark, data_dir, "raw_positions"))
-    table = KeyedTable(spark, path or scratch_path(spark, "merged"), stored.schema.toDDL(), REPORT_KEY)
-    table.upsert(stored)
-    table.upsert(upkeep.latest_reports(read_archive(spark, data_dir)))
-    return table.read_with_actions()
+    store = RawStore(spark, path or scratch_path(spark, "raw"))
+    if not store.folder.names():
+        store.append(upkeep.one_per_report(read_table(spark, data_dir, "raw_positions")))
+    sent = upkeep.one_per_report(reported_positions(read_archive(spark, data_dir)), latest=True)
+    known = store.read().select(*REPORT_KEY).distinct().withColumn("action", F.lit("updated"))
+    sent = materialize(sent.join(known, list(REPORT_KEY), "left").fillna({"action": "inserted"}))
+    maintenance.upsert(store, sent.drop("action"))
+    actions = sent.select(*REPORT_KEY, "action")
+    return store.read().join(actions, list(REPORT_KEY), "left").fillna({"action": "kept"}).select(*FIELDS, "action")
+
+
+def store_maintenance_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_start: datetime = RUN_START,
+    seconds: Seconds = QUESTION_SECONDS,
+    period: Period = QUESTION_PERIOD,
+    path: str | None = None,
+) -> DataFrame:
+    """Ingest, deduplicate, backfill, rebuild and compact one pair of stores, and answer the questions from them."""
+    ingest = replace(Ingest.in_folder(spark, path or scratch_path(spark, "run")), run_start=run_start)
+    replay_into(ingest, Archive(read_table(spark, data_dir, "topic_messages")))
+    raw, stats = ingest.raw, ingest.stats
+
+    maintenance.deduplicate(raw)
+    backfill = maintenance.on_links(read_table(spark, data_dir, "raw_positions"))
+    maintenance.upsert(raw, upkeep.one_per_report(backfill, latest=True))
+    maintenance.rebuild_stats(stats, raw, run_start)
+    maintenance.compact_stats(stats)
+    return questions.winner_rows(stats.between(*seconds), raw.between(*period), seconds, period, TIE_DECIMALS)
+
+
+def store_retention(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF, path: str | None = None
+) -> DataFrame:
+    """Load a raw store, fold its old rows into a history per link and minute, and merge its appends."""
+    folder = path or scratch_path(spark, "retention")
+    raw, history = RawStore(spark, f"{folder}/raw"), Store(spark, f"{folder}/history", maintenance.HISTORY_SCHEMA)
+    if not raw.folder.exists():
+        _load_in_arrival_order(raw, observations(read_table(spark, data_dir, "raw_positions")), "seq")
+    maintenance.expire(raw, history, cutoff)
+    raw.compact()
+    return upkeep.expired_and_kept(history.read(), raw.read())
 
 
 def raw_store_quality(
@@ -106,6 +157,13 @@ def track_compression(spark: SparkSession, data_dir: str, path: str | None = Non
     return SnapshotTable(spark, path or scratch_path(spark, "archive")).replace(kept)
 
 
+def _as_store(kind: type[RawStore | StatsStore], rows: DataFrame, path: str | None) -> DataFrame:
+    """Make ``rows`` the content of a store, and read them back. Other readers ignore their additional columns."""
+    store = kind(rows.sparkSession, path or scratch_path(rows.sparkSession, "store"), schema=rows.schema.toDDL())
+    store.replace(rows)
+    return store.read()
+
+
 def _load_in_arrival_order(store: Store, rows: DataFrame, arrival: str) -> None:
     """Load a table as two appends, the earlier half of its ``arrival`` numbers first."""
     middle = rows.selectExpr(f"coalesce(min({arrival}) DIV 2 + max({arrival}) DIV 2, 0)").first()[0]

@@ -13,7 +13,7 @@ from roadtick.sources.tables import read_table
 from roadtick.sources.workspace import scratch_path
 from roadtick.streaming import links, vehicles
 from roadtick.streaming.ingest import Ingest
-from roadtick.streaming.monitor import PREVIEW_SCHEMA, Preview, Tap
+from roadtick.streaming.monitor import PREVIEW_SCHEMA, Preview, Printer, Tap
 from roadtick.streaming.runner import Archive, replay_into
 
 
@@ -50,6 +50,11 @@ def topic_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_counts(replay_into(Tap(spark, scratch_path(spark, "tap")), _topic(spark, data_dir)).read())
 
 
+def topic_print(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print every message that is a JSON value, in full, and read the printed lines back."""
+    return replay_into(Printer(spark, scratch_path(spark, "print")), _topic(spark, data_dir)).read()
+
+
 def stream_link_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of traffic per link and minute."""
     return replay_into(links.LinkWindows(spark, scratch_path(spark, "live")), _topic(spark, data_dir)).read()

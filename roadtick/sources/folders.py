@@ -1,5 +1,7 @@
 """Paths on the cluster's file system, and all-or-nothing writes to them."""
 
+import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -8,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.session import WRITE_SETTINGS, settings
 
+NOTE = "_note.json"
+
+# What this process has committed. Nothing else is ever freed.
+_committed_here: set[str] = set()
+
 
 class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
@@ -43,12 +50,32 @@ class Folder:
             stream.close()
         return self._files.makeQualified(self._to_path(self.child(name))).toString()
 
-    def names(self) -> list[str]:
-        """The entries that Spark's readers see, in order."""
-        if not self.exists():
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries that match a pattern, in order. One with slashes reaches deeper. Hidden folders are skipped."""
+        literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._to_path(f"{literal}/{pattern}"))
+        if not found:
             return []
-        listed = (status.getPath().getName() for status in self._files.listStatus(self._to_path(self.path)))
-        return sorted(name for name in listed if not name.startswith(("_", ".")))
+        # One call fetches all the paths, however many there are, as "{first,second}".
+        apache = self.spark._jvm.org.apache
+        listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+        parent = found[0].getPath().toString().rsplit("/", pattern.count("/") + 1)[0]
+        names = f",{listed[1:-1]}".split(f",{parent}/")[1:]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def note(self, name: str) -> dict:
+        """What was noted when the subfolder ``name`` was committed."""
+        stream = self._files.open(self._to_path(self.child(f"{name}/{NOTE}")))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def free(self, name: str) -> None:
+        """Remove a subfolder, or a part of one, if this process committed it. Anything else is left alone."""
+        if self.child(name.partition("/")[0]) in _committed_here:
+            self._files.delete(self._to_path(self.child(name)), True)
+            _committed_here.discard(self.child(name))
 
     def modified(self, name: str) -> int:
         """When an entry was last changed, in milliseconds since 1970."""
@@ -84,15 +111,19 @@ class Folder:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        note: Mapping | None = None,
     ) -> bool:
         """Write ``rows`` as the subfolder ``name``; if that is there already, do nothing and return false.
 
-        The rows are staged and then renamed into place, so readers see all of them or none, and a write
-        that is repeated after a failure adds nothing.
+        The rows and the ``note`` are staged and then renamed into place, so readers see all or nothing, and a
+        write that is repeated after a failure adds nothing.
         """
         if self.exists(name):
             return False
         with self.staging() as staged, settings(rows.sparkSession, WRITE_SETTINGS):
             rows.write.save(staged, format=file_format, partitionBy=list(partition_by), **(options or {}))
+            if note is not None:
+                Folder(self.spark, staged).write_file(NOTE, json.dumps(note).encode())
             self.adopt(staged, name)
+        _committed_here.add(self.child(name))
         return True

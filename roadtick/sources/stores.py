@@ -1,17 +1,19 @@
-"""Append-only stores for positions, link statistics and rejected messages."""
+"""Stores for positions, link statistics and rejected messages."""
 
 import uuid
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtick import model
-from roadtick.functions.clock import DAY_SECONDS, as_utc, instant, utc_day
+from roadtick.functions.clock import DAY_SECONDS, as_utc, instant
+from roadtick.session import empty_table
 from roadtick.sources.folders import Folder
-from roadtick.sources.tables import empty_table
 
 # File formats, with the options under which each gives back exactly what was written.
 FILE_FORMATS = {
@@ -27,16 +29,39 @@ FILE_FORMATS = {
     },
 }
 
+_REWRITE = "commit=rewrite-"
+
+
+class Partitioning(NamedTuple):
+    """The column that names a store's subfolders, its type, and the SQL that computes it."""
+
+    name: str
+    kind: str
+    value: str
+
+
+def rewrites(folder: Folder) -> list[str]:
+    """The commits of a store that replace parts of others."""
+    return folder.names(f"{_REWRITE}*")
+
+
+def partition_of(piece: str) -> str:
+    """The partition value, as text, of one of a store's ``pieces``."""
+    return piece.partition("/")[2].partition("=")[2]
+
 
 class Store:
-    """An append-only table that is created by its first append.
+    """A table that grows by appends and is created by the first.
 
-    With a file format, ``path`` is a folder and each append is one atomic ``commit=`` subfolder of it. Any
-    other format is handed to its Spark connector along with ``options``: for ``mongodb`` these name the
-    connection, database and collection, and ``path`` stays ``None``.
+    With a file format, ``path`` is a folder and each append is one atomic ``commit=`` subfolder of it. A *piece*
+    is one partition of one commit. Upkeep replaces pieces by a commit that names them, so it is atomic as well,
+    leaves other days alone, and may run while appends go on. Only one upkeep job may run at a time.
+
+    Any other format is handed to its Spark connector along with ``options``: for ``mongodb`` these name the
+    connection, database and collection, and ``path`` stays ``None``. Such a store has no upkeep.
     """
 
-    partition_schema = ""
+    partitioning: Partitioning | None = None
 
     def __init__(
         self,
@@ -56,48 +81,114 @@ class Store:
         self.options = {**FILE_FORMATS.get(store_format, {}), **(options or {})}
         self.folder = Folder(spark, path) if store_format in FILE_FORMATS else None
 
-    def append(self, rows: DataFrame, commit_id: str | None = None) -> bool:
-        """Add ``rows``, and say whether that was done: a file store ignores a ``commit_id`` that it has seen."""
-        rows = rows.select(self.columns)
+    def create(self) -> None:
+        """Make the store, empty, unless it exists."""
+        if self.folder is not None:
+            self.folder.create()
+
+    def append(self, rows: DataFrame, commit_id: str | None = None, note: Mapping | None = None) -> bool:
+        """Add ``rows``, and say whether that was done: a file store ignores a ``commit_id`` that it has seen.
+
+        An id ends in a dash and a number that ascends. After upkeep, only each writer's last one is remembered.
+        """
         if self.folder is None:
-            rows.write.save(self.path, format=self.format, mode="append", **self.options)
+            rows.select(self.columns).write.save(self.path, format=self.format, mode="append", **self.options)
             return True
-        rows = self._with_partitions(rows)
-        name = f"commit={commit_id or uuid.uuid4()}"
-        return self.folder.commit(name, rows, self.format, self.options, partition_by=rows.columns[len(self.columns) :])
+        return self._commit(f"commit={commit_id or f'append-{uuid.uuid4().hex}'}", rows, note)
 
-    def read(self) -> DataFrame:
-        """Every stored row; none before the first append."""
-        return self._scan().select(self.columns)
+    def read(self, pieces: Sequence[str] | None = None) -> DataFrame:
+        """Every stored row, or those of some ``pieces``. A store that doesn't exist raises ``FileNotFoundError``."""
+        return self._scan(pieces).select(self.columns)
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """Follow the store as it grows."""
+        """Follow the store's appends. Rows that upkeep writes again are not delivered again."""
         options = dict(self.options)
         if self.folder is None:
             return self.spark.readStream.load(self.path, format=self.format, schema=self.schema, **options)
-        self.folder.create()
+        self.create()
         if max_bytes_per_batch:
             options["maxBytesPerTrigger"] = str(max_bytes_per_batch)
-        return self.spark.readStream.load(
+        rows = self.spark.readStream.load(
             self.folder.path, format=self.format, schema=self.schema, recursiveFileLookup=True, **options
         )
+        return rows.where(~F.col("_metadata.file_path").contains(f"/{_REWRITE}"))
+
+    def pieces(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The pieces that hold the store's rows, or those of some partitions."""
+        superseded = self._superseded()
+        live = (piece for piece in self._written_pieces() if piece not in superseded)
+        return [piece for piece in live if partitions is None or partition_of(piece) in partitions]
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` would be written to."""
+        return {value for (value,) in rows.selectExpr(f"string({self.partitioning.value})").distinct().collect()}
+
+    def replace(self, rows: DataFrame, pieces: Sequence[str] | None = None) -> None:
+        """Put ``rows`` in the place of some ``pieces``, or of all.
+
+        The files that this supersedes are freed if this process wrote them; see ``leftovers`` for the others.
+        """
+        self.create()
+        note = {"supersedes": self.pieces() if pieces is None else list(pieces)}
+        self._commit(f"{_REWRITE}{uuid.uuid4().hex}", rows, note)
+        for piece in self.leftovers():
+            self.folder.free(piece)
+
+        # An emptied commit is still needed if its note hides a leftover, or to recognise a retried append.
+        written, commits = set(self._written_pieces()), self.folder.names("commit=*")
+        needed = {piece.partition("/")[0] for piece in written}
+        needed |= {name for name in rewrites(self.folder) if written.intersection(self.folder.note(name)["supersedes"])}
+        needed |= set({name.rpartition("-")[0]: name for name in commits if not name.startswith(_REWRITE)}.values())
+        for name in set(commits) - needed:
+            self.folder.free(name)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], pieces: Sequence[str] | None = None) -> None:
+        """Replace the rows of some ``pieces``, or of all, by what ``change`` makes of them."""
+        pieces = self.pieces() if pieces is None else pieces
+        self.replace(change(self.read(pieces)), pieces)
+
+    def compact(self) -> None:
+        """Merge the pieces of each partition that has several. No row changes."""
+        counts = Counter(map(partition_of, pieces := self.pieces()))
+        if scattered := [piece for piece in pieces if counts[partition_of(piece)] > 1]:
+            self.rewrite(lambda rows: rows, scattered)
+
+    def leftovers(self) -> list[str]:
+        """Superseded pieces that are still on disk. No job reads them, and their owner may remove them."""
+        return sorted(self._superseded().intersection(self._written_pieces()))
+
+    def _commit(self, name: str, rows: DataFrame, note: Mapping | None) -> bool:
+        partitions = {self.partitioning.name: F.expr(self.partitioning.value)} if self.partitioning else {}
+        rows = rows.select(self.columns).withColumns(partitions)
+        return self.folder.commit(name, rows, self.format, self.options, list(partitions), note)
+
+    def _written_pieces(self) -> list[str]:
+        return self.folder.names(f"commit=*/{self.partitioning.name}=*" if self.partitioning else "commit=*")
+
+    def _superseded(self) -> set[str]:
+        if self.folder is None:
+            raise ValueError(f"A {self.format} store is kept up with its own tools.")
+        if not self.folder.exists():
+            raise FileNotFoundError(f"There is no store at {self.folder.path}.")
+        return {piece for name in rewrites(self.folder) for piece in self.folder.note(name)["supersedes"]}
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _scan(self) -> DataFrame:
+    def _scan(self, pieces: Sequence[str] | None = None) -> DataFrame:
         if self.folder is None:
             return self.spark.read.load(self.path, format=self.format, schema=self.schema, **self.options)
-        schema = f"{self.schema}, commit string{self.partition_schema}"
-        if not self.folder.exists():
-            return empty_table(self.spark, schema)
-        return self.spark.read.load(self.folder.path, format=self.format, schema=schema, **self.options)
+        schema = f"{self.schema}, commit string"
+        if self.partitioning:
+            schema += f", {self.partitioning.name} {self.partitioning.kind}"
+        if paths := [self.folder.child(piece) for piece in (self.pieces() if pieces is None else pieces)]:
+            return self.spark.read.load(paths, self.format, schema, basePath=self.folder.path, **self.options)
+        if any(not name.startswith("commit=") for name in self.folder.names()):
+            raise FileNotFoundError(f"{self.folder.path} holds something other than a store.")
+        return empty_table(self.spark, schema)
 
 
 class RawStore(Store):
     """Position reports. Files are partitioned by UTC day, so a time range reads only its own days."""
 
-    partition_schema = ", day date"
+    partitioning = Partitioning("day", "date", f"date_from_unix_date(int(floor(unix_seconds(time) / {DAY_SECONDS})))")
 
     def __init__(
         self,
@@ -116,17 +207,14 @@ class RawStore(Store):
             rows = rows.where(F.col("day").between(as_utc(start).date(), as_utc(end).date()))
         return rows.select(self.columns)
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", utc_day("time"))
-
 
 class StatsStore(Store):
-    """Partial link statistics: one row per link, elapsed second and micro-batch, never merged.
+    """Partial link statistics: one row per link, elapsed second and micro-batch, until they are compacted.
 
     Files are partitioned by day of the run, so a range of seconds reads only its own days.
     """
 
-    partition_schema = ", run_day bigint"
+    partitioning = Partitioning("run_day", "bigint", f"floor(time / {DAY_SECONDS})")
 
     def __init__(
         self,
@@ -134,8 +222,9 @@ class StatsStore(Store):
         path: str | None,
         store_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        schema: str = model.LINK_STATS_SCHEMA,
     ):
-        super().__init__(spark, path, model.LINK_STATS_SCHEMA, store_format, options)
+        super().__init__(spark, path, schema, store_format, options)
 
     def between(self, first_second: int, last_second: int) -> DataFrame:
         """The rows of a range of elapsed seconds, both ends included."""
@@ -143,6 +232,3 @@ class StatsStore(Store):
         if self.folder is not None:
             rows = rows.where(F.col("run_day").between(first_second // DAY_SECONDS, last_second // DAY_SECONDS))
         return rows.select(self.columns)
-
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"floor(time / {DAY_SECONDS}) AS run_day")

@@ -1,11 +1,12 @@
 """Input tables, read with declared schemas so that no job is spent on inferring them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtick import model
 from roadtick.session import estimated_bytes
+from roadtick.sources.folders import Folder
+from roadtick.sources.stores import RawStore, StatsStore, rewrites
 
 SCHEMAS = {
     "raw_positions": model.POSITION_SCHEMA,
@@ -18,13 +19,16 @@ SCHEMAS = {
     "demands": model.DEMAND_SCHEMA,
 }
 
+_STORES = {"raw_positions": RawStore, "stored_link_stats": StatsStore}
 _BYTES_PER_CORE = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder such as a Parquet store or topic."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return rows.select(StructType.fromDDL(SCHEMAS[name]).names)
+    path = f"{data_dir}/{name}.parquet"
+    if name in _STORES and rewrites(Folder(spark, path)):
+        return _STORES[name](spark, path).read()
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,9 +45,3 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "topic_messages")
     cores = spark.sparkContext.defaultParallelism
     return messages.repartition(cores, "seq") if estimated_bytes(messages) < cores * _BYTES_PER_CORE else messages
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(1).select(nulls).limit(0)

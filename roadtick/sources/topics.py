@@ -15,6 +15,8 @@ from roadtick.session import WRITE_SETTINGS, parallelism, settings
 from roadtick.sources.folders import Folder
 
 SEGMENT_ROWS = 2_000_000
+# A Kafka record without a ``seq`` of its own gets its offset in this many low bits, and its partition above them.
+OFFSET_BITS = 47
 
 
 def in_send_order(rows: DataFrame, order: Sequence[str], deliveries: int = 1) -> DataFrame:
@@ -107,8 +109,9 @@ class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
     Records are keyed by vehicle, and ``seq`` travels in a record header because offsets cannot be compared
-    across partitions. A record without that header gets its offset as ``seq``, so a producer that sets none
-    should write to a single partition.
+    across partitions. A record without that header gets a ``seq`` made of its partition and offset, which is
+    unique but orders only its own partition. Its broker time is then given as ``arrived``, and the ingest orders
+    by that first.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
@@ -116,9 +119,10 @@ class KafkaTopic:
         connection = {"kafka.bootstrap.servers": servers, **(options or {})}
         self.write_options = {"topic": name, **connection}
         self.read_options = {"subscribe": name, "includeHeaders": "true", "startingOffsets": "earliest", **connection}
+        self.stream_options = {"maxOffsetsPerTrigger": str(SEGMENT_ROWS * parallelism(spark)), **self.read_options}
 
     def publish(self, messages: DataFrame) -> None:
-        """Send messages after all earlier ones. Each task keeps its own in order, but tasks run side by side."""
+        """Send messages after all earlier ones. Tasks run side by side, so only each vehicle's are in order."""
         self.to_records(messages).write.save(format="kafka", **self.write_options)
 
     def read(self) -> DataFrame:
@@ -127,16 +131,30 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """Every message, as it arrives."""
-        return self.from_records(self.spark.readStream.load(format="kafka", **self.read_options))
+        return self.from_records(self.spark.readStream.load(format="kafka", **self.stream_options))
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
-        """Shape messages as Kafka records."""
+        """Shape messages as Kafka records. One task sends all of a vehicle's, since only that keeps their order."""
+        order = [name for name in ("tick", "seq") if name in messages.columns]
         header = "named_struct('key', 'seq', 'value', binary(string(seq)))"
-        return messages.selectExpr("binary(name) AS key", "value", f"array({header}) AS headers")
+        in_order = messages.repartition("name").sortWithinPartitions(*order)
+        return in_order.selectExpr("binary(name) AS key", "value", f"array({header}) AS headers")
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
-        """Shape Kafka records as messages."""
-        carried = "try_cast(string(get(filter(headers, header -> header.key = 'seq'), 0).value) AS bigint)"
-        return records.selectExpr(f"coalesce({carried}, offset) AS seq", "timestamp AS broker_time", "value")
+        """Shape Kafka records, with or without headers, as messages."""
+        header = "get(filter(headers, header -> header.key = 'seq'), 0).value"
+        carried = f"try_cast(string({header}) AS bigint)" if "headers" in records.columns else "null"
+        return records.selectExpr(
+            f"coalesce({carried}, shiftleft(bigint(partition), {OFFSET_BITS}) + offset) AS seq",
+            "timestamp AS broker_time",
+            "value",
+            f"if({carried} IS NULL, unix_micros(timestamp), null) AS arrived",
+        )
+
+
+def with_partition_and_offset(rows: DataFrame) -> DataFrame:
+    """Replace the ``seq`` of records that carried none by their ``topic_partition`` and ``topic_offset``."""
+    place = f"int(shiftright(seq, {OFFSET_BITS})) AS topic_partition", f"seq % {2**OFFSET_BITS} AS topic_offset"
+    return rows.selectExpr(*place, "* EXCEPT (seq)")

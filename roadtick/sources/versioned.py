@@ -1,17 +1,20 @@
 """Parquet tables that are replaced or upserted by adding a numbered version, never by editing files.
 
 A failed job therefore leaves the last good state readable, and a job may read a table while it writes the
-next version. Versions before the newest ``full`` one are no longer read and may be expired at any time.
+next version.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadtick.session import empty_table
 from roadtick.sources.folders import Folder
-from roadtick.sources.tables import empty_table
+
+BUCKET_SECONDS = 600
 
 # Among the entries of a key the later version wins, and within a version a row wins over its removal.
 _PRECEDENCE = "2 * version + int(live)"
@@ -22,7 +25,7 @@ def _last_version(names: Sequence[str]) -> int:
 
 
 class SnapshotTable:
-    """A table that each build replaces whole."""
+    """A table that each build replaces whole. Earlier builds are no longer read and may be removed at any time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -42,73 +45,104 @@ class SnapshotTable:
         return self.spark.read.parquet(self.folder.child(names[-1]))
 
 
+class _Span(NamedTuple):
+    """A folder with the upserts from ``first`` to ``last``, which has been through ``level`` merges."""
+
+    last: int
+    level: int
+    first: int
+
+    def __str__(self) -> str:
+        return f"{self.last:012d}-{self.level:03d}-{self.first:012d}"
+
+
 class KeyedTable:
     """A table with one row per key, whose upserts cost what they change rather than what it holds.
 
-    An upsert writes only its own rows and a read takes the newest row of each key. Every ``compact_every``
-    upserts the whole table is written instead, which bounds the work of a read.
+    An upsert writes only its own rows and a read takes the newest row of each key. Once ``compact_every`` folders
+    have been merged equally often, the next upsert merges them, so both the folders that a read opens and the
+    times that a row is rewritten grow with the logarithm of the number of upserts.
+
+    ``second`` is SQL for a time, in seconds, that never changes for a key. Rows are then kept in buckets of ten
+    minutes, and a read may name the buckets that it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 50):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        second: str | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.keys = list(keys)
         self.compact_every = compact_every
+        self._bucket = f"bigint(floor(({second or 0}) / {BUCKET_SECONDS})) AS bucket"
 
     def version(self) -> int:
         """The number of the last upsert, or -1 before the first."""
         return _last_version(self.folder.names())
 
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that ``rows`` belong to."""
+        return {bucket for (bucket,) in rows.selectExpr(self._bucket).distinct().collect()}
+
     def upsert(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
         """Drop the ``removed`` rows, then insert or replace ``rows``, as one atomic step.
 
         A stream passes its batch number as ``version``; a version that the table has reached is ignored.
         """
-        current, newest = self._current_versions(), self.version()
+        current, superseded = self._spans()
+        newest = current[0].last if current else -1
         version = newest + 1 if version is None else version
         if version <= newest:
             return
-        entries = self._as_entries(rows, version, live=True)
+        entries = rows.selectExpr(*self.columns, f"{version}L AS version", "true AS live")
         if removed is not None:
-            entries = entries.union(self._as_entries(removed, version, live=False))
-        if len(current) < self.compact_every:
-            self.folder.commit(f"{version:012d}-changes", entries)
-        else:
-            self.folder.commit(f"{version:012d}-full", entries.unionByName(self._newest(self._entries(current))))
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
-
-        ``where`` filters the files before versions are compared, so it must hold for the newest version of
-        a row whenever it holds for an older one. That is so for keys and for values that only grow.
-        """
-        entries = self._entries(self._current_versions())
-        return self._newest(entries if where is None else entries.where(where)).select(self.columns)
-
-    def read_with_actions(self) -> DataFrame:
-        """The current rows with what the last upsert did to each: ``kept``, ``inserted`` or ``updated``."""
-        current = self._current_versions()
-        last = _last_version(current)
-        existed = F.expr(f"max_by(live, {_PRECEDENCE}) FILTER (WHERE version < {last}) AS existed")
-        action = f"CASE WHEN version < {last} THEN 'kept' WHEN existed THEN 'updated' ELSE 'inserted' END"
-        return self._newest(self._entries(current), existed).select(*self.columns, F.expr(action).alias("action"))
-
-    def _current_versions(self) -> list[str]:
-        names = self.folder.names()
-        return names[max((i for i, name in enumerate(names) if name.endswith("-full")), default=0) :]
-
-    def _as_entries(self, rows: DataFrame, version: int, live: bool) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{version}L AS version", f"{live} AS live")
-
-    def _entries(self, names: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, version bigint, live boolean"
-        if not names:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self.folder.child, names))
-
-    def _newest(self, entries: DataFrame, *extras: Column) -> DataFrame:
+            entries = entries.union(removed.selectExpr(*self.columns, f"{version}L", "false"))
+
+        level = 0
+        while sum(span.level == level for span in current) >= self.compact_every:
+            level += 1
+        if merged := [span for span in current if span.level < level]:
+            entries = self._newest(entries.unionByName(self._entries(merged)))
+            entries = entries.where("live") if merged == current else entries
+        written = _Span(version, level, merged[-1].first if merged else newest + 1)
+        self.folder.commit(str(written), entries.selectExpr("*", self._bucket), partition_by=["bucket"])
+        # Folders are freed one merge late, which leaves running readers time to finish.
+        for span in superseded if merged else []:
+            self.folder.free(str(span))
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some ``buckets``."""
+        return self._newest(self._entries(self._spans()[0], buckets)).where("live").select(self.columns)
+
+    def leftovers(self) -> list[str]:
+        """Folders that have been merged into others. Those of earlier processes are their owner's to remove."""
+        return sorted(map(str, self._spans()[1]))
+
+    def _spans(self) -> tuple[list[_Span], list[_Span]]:
+        """The current folders and the superseded ones, newest first."""
+        current, superseded = [], []
+        for span in (_Span(*map(int, name.split("-"))) for name in reversed(self.folder.names())):
+            (superseded if current and span.last >= current[-1].first else current).append(span)
+        return current, superseded
+
+    def _entries(self, spans: Sequence[_Span], buckets: Collection[int] | None = None) -> DataFrame:
+        schema, names = f"{self.schema}, version bigint, live boolean", set(map(str, spans))
+        paths = [
+            self.folder.child(f"{name}/bucket={bucket}")
+            for name, bucket in (piece.split("/bucket=") for piece in self.folder.names("[0-9]*/bucket=*"))
+            if name in names and (buckets is None or int(bucket) in buckets)
+        ]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
         values = ", ".join([*(name for name in self.columns if name not in self.keys), "version", "live"])
-        merged = entries.groupBy(self.keys).agg(F.expr(f"max_by(struct({values}), {_PRECEDENCE}) AS newest"), *extras)
-        return merged.select("*", "newest.*").drop("newest").where("live")
+        merged = entries.groupBy(self.keys).agg(F.expr(f"max_by(struct({values}), {_PRECEDENCE}) AS newest"))
+        return merged.select(*self.keys, "newest.*")

@@ -21,21 +21,34 @@ _SAVED_START = "run_start"
 
 @dataclass(frozen=True)
 class RunStart:
-    """When a run began, and the ``seq`` of the marker that said so, if one did."""
+    """When a run began, and the ``seq`` of the marker that said so, if one did.
+
+    Where ``seq`` doesn't order the whole topic, messages say when they ``arrived``, and that is compared first.
+    """
 
     time: datetime
     marker_seq: int | None = None
+    arrived: int | None = None
 
     @classmethod
     def from_messages(cls, messages: DataFrame) -> "RunStart | None":
         """The start that the earliest marker among ``messages`` gives, if there is one."""
-        found = first_marker(messages).selectExpr("unix_seconds(run_start)", "marker_seq").collect()
-        return next((cls(from_epoch_seconds(second), seq) for second, seq in found), None)
+        marker = first_marker(_with_arrival(messages), "arrived")
+        found = marker.selectExpr("unix_seconds(run_start)", "marker_seq", "arrived").collect()
+        return next((cls(from_epoch_seconds(second), *place) for second, *place in found), None)
 
     def admits(self) -> Column:
         """Whether a decoded message is part of the run: it follows the marker and is not dated before it."""
         in_time = F.col("time") >= instant(self.time)
-        return in_time if self.marker_seq is None else in_time & (F.col("seq") > self.marker_seq)
+        if self.marker_seq is None:
+            return in_time
+        marker = F.array(F.lit(self.arrived), F.lit(self.marker_seq)).cast("array<bigint>")
+        return in_time & (F.array("arrived", "seq") > marker)
+
+
+def _with_arrival(messages: DataFrame) -> DataFrame:
+    arrived = "arrived" if "arrived" in messages.columns else "bigint(null) AS arrived"
+    return messages.selectExpr("seq", "value", arrived)
 
 
 def triage(messages: DataFrame, start: RunStart | None) -> DataFrame:
@@ -45,7 +58,7 @@ def triage(messages: DataFrame, start: RunStart | None) -> DataFrame:
     """
     admitted = start.admits() if start else F.lit(False)
     reason = F.coalesce("fault", F.when(~admitted, "before_start"))
-    judged = decode(messages.select("seq", "value")).where("kind <> 'marker'").withColumn("reason", reason)
+    judged = decode(_with_arrival(messages)).where("kind <> 'marker'").withColumn("reason", reason)
     return judged.selectExpr("seq", *FIELDS, "reason", "if(reason IS NULL, null, value) AS value")
 
 
@@ -91,7 +104,9 @@ class Ingest:
         """Start the ingest on a stream of messages, or resume it from its checkpoint."""
         spark = messages.sparkSession
         self._start = RunStart(self.run_start) if self.run_start else saved_start(spark, self.checkpoint)
-        writer = messages.select("seq", "value").writeStream.foreachBatch(self._process)
+        for store in filter(None, (self.raw, self.stats, self.rejects)):
+            store.create()
+        writer = _with_arrival(messages).writeStream.foreachBatch(self._process)
         return start_query(spark, writer, self.checkpoint, interval)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
@@ -117,9 +132,10 @@ class Ingest:
     def _latch(self, batch: DataFrame) -> RunStart | None:
         start = RunStart.from_messages(batch)
         if start is not None:
-            spark = batch.sparkSession
-            row = spark.sql(f"SELECT {epoch_seconds(start.time)}L AS second, {start.marker_seq}L AS marker_seq")
-            Folder(spark, self.checkpoint).commit(_SAVED_START, row, "json")
+            saved = {"second": epoch_seconds(start.time), "marker_seq": start.marker_seq, "arrived": start.arrived}
+            row = batch.sparkSession.range(1, numPartitions=1)
+            row = row.select([F.lit(value).cast("bigint").alias(name) for name, value in saved.items()])
+            Folder(batch.sparkSession, self.checkpoint).commit(_SAVED_START, row, "json")
         return start
 
 
@@ -128,5 +144,5 @@ def saved_start(spark: SparkSession, checkpoint: str) -> RunStart | None:
     folder = Folder(spark, checkpoint)
     if not folder.exists(_SAVED_START):
         return None
-    saved = spark.read.json(folder.child(_SAVED_START), "second bigint, marker_seq bigint").first()
-    return RunStart(from_epoch_seconds(saved.second), saved.marker_seq)
+    saved = spark.read.json(folder.child(_SAVED_START), "second bigint, marker_seq bigint, arrived bigint").first()
+    return RunStart(from_epoch_seconds(saved.second), saved.marker_seq, saved.arrived)

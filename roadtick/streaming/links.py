@@ -9,24 +9,23 @@ from roadtick.operators import link_stats
 from roadtick.operators.messages import reported_positions
 from roadtick.operators.ranking import flag_leaders
 from roadtick.sources.stores import Store
-from roadtick.sources.versioned import KeyedTable
-from roadtick.streaming.live import LiveTable, earliest, first_occurrences, with_sightings
+from roadtick.sources.versioned import BUCKET_SECONDS, KeyedTable
+from roadtick.streaming.live import DistinctCountTable, LiveTable, aggregate_noting_new
 from roadtick.streaming.runner import cached
 
 
-class LinkWindows(LiveTable):
+class LinkWindows(DistinctCountTable):
     """Positions, distinct vehicles and mean speed per link and minute, revised as late positions arrive."""
 
     schema = "link string, window_start timestamp, n_positions bigint, n_vehicles bigint, avg_speed double"
     keys = ("link", "window_start")
+    second = "unix_seconds(window_start)"
+    count = "n_vehicles"
 
     def updates(self, messages: DataFrame) -> DataFrame:
         positions = reported_positions(messages).withColumn("window_start", floor_time("time", 60))
-        return with_sightings(positions, [*self.keys, "name"]).groupBy(*self.keys).agg(
-            F.count("seq").alias("n_positions"),
-            F.count("sighting").alias("n_vehicles"),
-            F.avg("speed").alias("avg_speed"),
-        )
+        aggregates = F.count("*").alias("n_positions"), F.avg("speed").alias("avg_speed")
+        return self.with_new_values(positions, "name", *aggregates)
 
 
 class SlidingSpeeds(LiveTable):
@@ -41,6 +40,7 @@ class SlidingSpeeds(LiveTable):
         "link string, window_start timestamp, n_positions bigint, speed_sum double, speed_n bigint, max_speed double"
     )
     keys = ("link", "window_start")
+    second = "unix_seconds(window_start)"
 
     def __init__(self, spark: SparkSession, folder: str, max_lag: int = 60):
         super().__init__(spark, folder)
@@ -66,7 +66,7 @@ class SlidingSpeeds(LiveTable):
                     "true AS touched",
                 )
             )
-            recent = self.table.read(where=F.col("window_start") >= earliest(added, "window_start"))
+            recent = self.table.read(self.table.buckets_of(added))
             windows = added.unionByName(recent, allowMissingColumns=True).groupBy(*self.keys).agg(
                 *[F.sum(name).alias(name) for name in ("n_positions", "speed_sum", "speed_n")],
                 *[F.max(name).alias(name) for name in ("max_speed", "touched")],
@@ -83,31 +83,36 @@ class SlidingSpeeds(LiveTable):
 class LinkTotals(LiveTable):
     """Running totals per link over a growing statistics store, to which retried batches add nothing."""
 
-    schema = "link string, sum_count bigint, avg_speed double, last_time bigint"
+    schema = "link string, vcount bigint, speed_sum double, speed_n bigint, time bigint"
     keys = ("link",)
 
     def updates(self, stats: DataFrame) -> DataFrame:
-        return (
-            first_occurrences(link_stats.of_run(stats))
-            .groupBy("link")
-            .agg(*link_stats.merged_columns(), F.max("time").alias("last_time"))
-            .selectExpr("link", "vcount AS sum_count", "vspeed AS avg_speed", "last_time")
-        )
+        return aggregate_noting_new(link_stats.of_run(stats), stats.columns)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        both = batch.where("is_new").unionByName(self.table.read(), allowMissingColumns=True)
+        latest = [F.max(name).alias(name) for name in ("time", "is_new")]
+        self.table.upsert(both.groupBy("link").agg(*link_stats.merged_columns(), *latest).where("is_new"), batch_id)
 
     def read(self) -> DataFrame:
         """The totals with ``is_least_busy``, which is set on reading so that a new leader rewrites no rows."""
-        return flag_leaders(self.table.read(), "sum_count", "is_least_busy", lowest=True)
+        totals = self.table.read().selectExpr(
+            "link", "vcount AS sum_count", "try_divide(speed_sum, speed_n) AS avg_speed", "time AS last_time"
+        )
+        return flag_leaders(totals, "sum_count", "is_least_busy", lowest=True)
 
 
 class CongestionAlerts(LiveTable):
     """Alerts that are raised below a quarter of free-flow speed and cleared from half of it.
 
-    A late position can change a minute's mean and with it every later event of the link. So the means are
-    kept in a table of their own, and a batch goes over its links again from the first minute that it changed.
+    A late position can change a minute's mean and with it the link's events. So the means are kept in a table of
+    their own, and a batch goes over its links again in the buckets of time that it changed. Each bucket stores
+    the link's first state and every change, and so doesn't depend on any other.
     """
 
     schema = "link string, minute timestamp, event string, avg_speed double"
     keys = ("link", "minute")
+    second = "unix_seconds(minute)"
 
     # The state that a minute puts its link in. Between the two thresholds the link stays as it was.
     _STATE = """
@@ -118,7 +123,8 @@ class CongestionAlerts(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame):
         super().__init__(spark, folder)
         self._free_flow = links.select("link", "free_flow_speed")
-        self._means = KeyedTable(spark, f"{folder}/means", "link string, minute timestamp, avg_speed double", self.keys)
+        schema = "link string, minute timestamp, avg_speed double"
+        self._means = KeyedTable(spark, f"{folder}/means", schema, self.keys, second=self.second)
 
     def updates(self, messages: DataFrame) -> DataFrame:
         speeds = reported_positions(messages).where("speed IS NOT NULL")
@@ -126,14 +132,15 @@ class CongestionAlerts(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as revised:
-            is_affected = F.col("minute") >= earliest(revised, "minute")
+            buckets = self.table.buckets_of(revised)
             self._means.upsert(revised, batch_id)
-            touched = self._free_flow.join(revised, "link", "left_semi")
-            alerts = self.table.read().join(revised, "link", "left_semi")
-            minutes = self._means.read(where=is_affected).join(touched, "link")
+            minutes = self._means.read(buckets).join(self._free_flow.join(revised, "link", "left_semi"), "link")
             states = minutes.selectExpr("link", "minute", f"{self._STATE} AS event", "avg_speed").dropna(subset="event")
+            in_bucket = Window.partitionBy("link", floor_time("minute", BUCKET_SECONDS)).orderBy("minute")
+            changes = states.withColumn("before", F.lag("event").over(in_bucket)).where("event IS DISTINCT FROM before")
+            self.table.upsert(changes, batch_id, removed=self.table.read(buckets).join(revised, "link", "left_semi"))
 
-            # The window sees one row per minute at most, however busy the link is.
-            before = F.lag("event", default="cleared").over(Window.partitionBy("link").orderBy("minute"))
-            changes = states.union(alerts.where(~is_affected)).withColumn("before", before).where("event <> before")
-            self.table.upsert(changes.where(is_affected), batch_id, removed=alerts.where(is_affected))
+    def read(self) -> DataFrame:
+        """The alerts, without the first state of a bucket where that is no change."""
+        before = F.lag("event", default="cleared").over(Window.partitionBy("link").orderBy("minute"))
+        return self.table.read().withColumn("before", before).where("event <> before").drop("before")

@@ -1,18 +1,15 @@
 """The common shape of jobs that keep a keyed table current from a stream."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtick.functions.clock import epoch_seconds
 from roadtick.sources.versioned import KeyedTable
 from roadtick.sources.workspace import short_lived_scratch
-from roadtick.streaming.runner import DEFAULT_INTERVAL, discard, start_query
+from roadtick.streaming.runner import DEFAULT_INTERVAL, cached, discard, start_query
 
 
 class LiveTable(ABC):
@@ -20,15 +17,17 @@ class LiveTable(ABC):
 
     Each micro-batch upserts only the keys that it changed, as the table version with the batch's number. A
     batch that is retried after a failure finds its version there already, so nothing is counted twice.
+    A table whose batches read it back names the ``second`` of a row, and they read only the buckets they touch.
     """
 
     schema: str
     keys: Sequence[str]
+    second: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys, second=self.second)
 
     def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
@@ -55,32 +54,37 @@ class LiveTable(ABC):
             self.apply(batch, batch_id)
 
 
-def earliest(batch: DataFrame, time: str, seconds_before: int = 0) -> Column:
-    """A batch's first ``time``, less a margin, as a literal that lets a table scan skip older files."""
-    second = batch.selectExpr(f"coalesce(min(unix_seconds({time})), {epoch_seconds(datetime.max)})").first()[0]
-    return F.timestamp_seconds(F.lit(second - seconds_before))
+class DistinctCountTable(LiveTable):
+    """A live table of running aggregates and of one exact distinct count, named ``count``.
 
-
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however late its copies come.
-
-    Streaming deduplication has no partial step of its own. Copies within an Arrow batch are dropped first,
-    so that a row with a great many of them doesn't flood the task that holds its state.
+    The state has one small entry per key and value, where a set per key would grow without bound. A batch adds
+    the values that are new to the count that the table holds.
     """
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+    count: str
 
+    def with_new_values(self, stream: DataFrame, value: str, *aggregates: Column) -> DataFrame:
+        """In one pass, a row with the ``aggregates`` for each key, and one with ``is_new`` for each of its values."""
+        levels = stream.withColumn("counted", F.explode(F.array(F.lit(None), value)))
+        return aggregate_noting_new(levels, [*self.keys, "counted"], *aggregates)
 
-def with_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The stream plus one extra row, flagged ``sighting``, for each new combination of ``columns``.
-
-    Counting the sightings gives an exact distinct count whose state is one small entry per combination,
-    where a set per group would grow without bound.
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        others = [name for name in self.table.columns if name not in (*self.keys, self.count)]
+        revised = batch.groupBy(*self.keys).agg(
+            F.expr(f"count_if(is_new AND counted IS NOT NULL) AS {self.count}"),
+            *[F.expr(f"max({name}) FILTER (WHERE counted IS NULL) AS {name}") for name in others],
+        )
+        with cached(revised):
+            before = self.table.read(self.table.buckets_of(revised)).selectExpr(*self.keys, f"{self.count} AS before")
+            joined = revised.join(before, list(self.keys), "left")
+            self.table.upsert(joined.withColumn(self.count, F.expr(f"{self.count} + coalesce(before, 0)")), batch_id)
+
+
+def aggregate_noting_new(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream, with ``is_new`` for a group whose rows so far all came in the current batch.
+
+    This serves where ``dropDuplicates`` would, but merges copies before the shuffle, so that a row with a great
+    many of them doesn't flood the task that holds its state.
     """
-    sightings = first_occurrences(stream.select(*columns)).withColumn("sighting", F.lit(True))
-    return stream.unionByName(sightings, allowMissingColumns=True)
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *aggregates)

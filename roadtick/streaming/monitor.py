@@ -6,28 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtick.operators.messages import decode_schemaless
+from roadtick.operators.messages import as_lines, decode_schemaless, from_lines
 from roadtick.sources.stores import Store
 from roadtick.streaming.runner import DEFAULT_INTERVAL, start_file_sink, start_query
 
 PREVIEW_SCHEMA = "batch_id bigint, section string, link string, content string"
 
 
-class Tap:
-    """Delivers every JSON object on the topic, with whatever keys it has, to a table or to the console."""
+class Printer:
+    """Prints every message that is a JSON value in full, one line each, to text files in ``folder`` or the console.
+
+    The console gets all lines of a batch, a partition at a time, unless ``max_lines`` asks for fewer.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, to_console: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, to_console: bool = False, max_lines: int | None = None):
         self.spark = spark
         self.folder = folder
         self.to_console = to_console
+        self.max_lines = max_lines
 
     def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Start or resume the tap."""
-        decoded, checkpoint = decode_schemaless(messages), f"{self.folder}/checkpoint"
+        """Start or resume printing."""
+        writer = as_lines(messages).writeStream
         if self.to_console:
-            console = decoded.writeStream.format("console").option("truncate", False)
-            return start_query(self.spark, console, checkpoint, interval)
-        return start_file_sink(decoded, f"{self.folder}/messages", checkpoint, interval)
+            writer = writer.foreachBatch(self._print)
+        else:
+            writer = writer.format("text").option("path", f"{self.folder}/lines")
+        return start_query(self.spark, writer, f"{self.folder}/checkpoint", interval)
+
+    def read(self) -> DataFrame:
+        """The lines printed to the folder so far."""
+        return from_lines(self.spark.read.text(f"{self.folder}/lines").toDF("line"))
+
+    def _print(self, lines: DataFrame, batch_id: int) -> None:
+        for (line,) in (lines if self.max_lines is None else lines.limit(self.max_lines)).toLocalIterator():
+            print(line)
+
+
+class Tap:
+    """Delivers every JSON object on the topic, with whatever keys it has, to a table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Start or resume the tap."""
+        decoded = decode_schemaless(messages)
+        return start_file_sink(decoded, f"{self.folder}/messages", f"{self.folder}/checkpoint", interval)
 
     def read(self) -> DataFrame:
         """The messages delivered to the table so far."""

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadtick.model import TICK_SECONDS
+from roadtick.model import FIELDS, MARKER, MARKER_SEQ, TICK_SECONDS
 from roadtick.operators import messages, trajectories
 from roadtick.operators.joins import lookup
 from roadtick.operators.ordering import total_before
 from roadtick.sources.topics import FolderTopic, Topic, in_send_order
+from roadtick.sources.workspace import materialize
 from roadtick.streaming.runner import await_end, start_file_sink
 
 BURST_SCHEMA = "seq bigint, tick bigint, name string, link string, value binary"
@@ -21,10 +23,31 @@ def position_messages(export: DataFrame, run_start: datetime, tick_seconds: int
 
 
 def publish(export: DataFrame, topic: Topic, run_start: datetime, tick_seconds: int = TICK_SECONDS) -> None:
-    """Publish the start marker and then one message per on-road tick, by tick and then in input order."""
+    """Publish the start marker and then one message per on-road tick, by tick and then in input order.
+
+    On an empty topic, messages keep the export's ``seq``. A later run is numbered on from the topic's last message.
+    """
+    last_seq = topic.read().agg(F.max("seq")).first()[0]
+    shift = 0 if last_seq is None else last_seq + 1 - MARKER_SEQ
     positions = position_messages(export, run_start, tick_seconds)
-    topic.publish(messages.start_marker(export.sparkSession, run_start))
-    topic.publish(positions)
+    topic.publish(messages.start_marker(export.sparkSession, run_start, MARKER_SEQ + shift))
+    topic.publish(positions.withColumn("seq", F.col("seq") + shift))
+
+
+def published_runs(topic: FolderTopic) -> DataFrame:
+    """What ``publish`` has put on a topic: each message's ``message_no`` and ``run_no``, from 1, and its fields.
+
+    Both numbers come from where the messages really lie. Only the place of each run's marker is collected.
+    """
+    placed = topic.read().selectExpr("value", "_metadata.file_name AS segment", "_metadata.row_index AS place")
+    segments = total_before(placed.groupBy("segment").count(), ["segment"], "count", "sent_before")
+    numbered = lookup(placed, materialize(segments), ["segment"])
+    numbered = numbered.withColumn("message_no", F.expr("sent_before + place + 1"))
+    # A marker is published by itself and so opens a segment. No position has text for its speed.
+    markers = numbered.where(f"""place = 0 AND endswith(string(value), '"speed":"{MARKER}"}}')""")
+    starts = F.lit([row.message_no for row in markers.select("message_no").collect()]).cast("array<bigint>")
+    run_no = F.size(F.filter(starts, lambda start: start <= F.col("message_no"))).cast("bigint")
+    return messages.parse(numbered).select("message_no", run_no.alias("run_no"), *FIELDS)
 
 
 def replay_bursts(export: DataFrame, folder: str, run_start: datetime, tick_seconds: int = TICK_SECONDS) -> DataFrame:

@@ -5,17 +5,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadtick.analytics.questions import route_distance
 from roadtick.functions.clock import elapsed, floor_time
-from roadtick.model import POSITION_SCHEMA, REPORT_KEY, REPORT_VALUES
+from roadtick.model import LINK_STATS_SCHEMA, POSITION_SCHEMA, REPORT_KEY, REPORT_VALUES
 from roadtick.operators import link_stats
 from roadtick.operators.joins import lookup
 from roadtick.operators.messages import reported_positions
 from roadtick.operators.ranking import flag_leaders
-from roadtick.sources.stores import RawStore, StatsStore, Store
+from roadtick.sources.stores import RawStore
+from roadtick.sources.versioned import BUCKET_SECONDS, KeyedTable
 from roadtick.sources.workspace import materialize
-from roadtick.streaming.live import LiveTable, earliest, with_sightings
+from roadtick.streaming.live import DistinctCountTable, LiveTable, aggregate_noting_new
 from roadtick.streaming.runner import DEFAULT_INTERVAL, cached, discard, start_query
 
 
@@ -30,19 +32,10 @@ class FirstReports:
     def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint.
 
-        ``dropDuplicates`` would keep any one of the copies within a batch, so the first is found by an
-        aggregation. That also emits a report again when a copy of it comes; the batch clock tells such a
-        report from one whose copies so far all came in the current batch.
+        ``dropDuplicates`` would keep any one of the copies within a batch, so the first is found by an aggregation.
         """
-        reports = (
-            reported_positions(messages)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*REPORT_KEY)
-            .agg(
-                F.min(F.struct("seq", *REPORT_VALUES)).alias("first"),
-                F.expr("min(batch_time) = max(batch_time) AS is_new"),
-            )
-        )
+        first = F.min(F.struct("seq", *REPORT_VALUES)).alias("first")
+        reports = aggregate_noting_new(reported_positions(messages), REPORT_KEY, first)
         writer = reports.select("*", "first.*").writeStream.outputMode("update").foreachBatch(self._append)
         return start_query(self.spark, writer, f"{self.folder}/checkpoint", interval)
 
@@ -68,24 +61,31 @@ class VehicleStates(LiveTable):
         return states.select("name", "latest.*", "n_positions")
 
 
-class RouteDistances(LiveTable):
-    """Every vehicle's route distance so far."""
+class RouteDistances(DistinctCountTable):
+    """Every vehicle's route distance so far. Vehicles are kept by when their first report was processed."""
 
-    schema = "name string, n_links bigint, n_positions bigint, route_distance double"
+    schema = (
+        "name string, n_links bigint, n_positions bigint, first_position double, last_position double, "
+        "first_seen timestamp"
+    )
     keys = ("name",)
+    second = "unix_seconds(first_seen)"
+    count = "n_links"
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        ends = with_sightings(reported_positions(messages), ["name", "link"]).groupBy("name").agg(
-            F.count("sighting").alias("n_links"),
-            F.count("seq").alias("n_positions"),
-            F.expr("min_by(position, if(sighting, null, struct(time, seq))) AS first_position"),
-            F.expr("max_by(position, if(sighting, null, struct(time, seq))) AS last_position"),
+        return self.with_new_values(
+            reported_positions(messages),
+            "link",
+            F.count("*").alias("n_positions"),
+            F.expr("min_by(position, struct(time, seq)) AS first_position"),
+            F.expr("max_by(position, struct(time, seq)) AS last_position"),
+            F.min("batch_time").alias("first_seen"),
         )
-        return ends.withColumn("route_distance", route_distance())
 
     def read(self) -> DataFrame:
         """The distances with ``is_longest``, which is set on reading so that a new leader rewrites no rows."""
-        return flag_leaders(self.table.read(), "route_distance", "is_longest", decimals=6)
+        distances = self.table.read().select("name", "n_links", "n_positions", route_distance().alias("route_distance"))
+        return flag_leaders(distances, "route_distance", "is_longest", decimals=6)
 
 
 class TripSessions(LiveTable):
@@ -93,6 +93,7 @@ class TripSessions(LiveTable):
 
     A streaming session window needs a watermark, which would drop late reports. Here the table is the
     state: a batch merges its reports with the stored sessions that they could extend or join together.
+    Sessions are stored in one part per bucket of time, so a batch reads only the buckets of its own reports.
     """
 
     schema = (
@@ -101,6 +102,7 @@ class TripSessions(LiveTable):
         "last struct<time: timestamp, seq: bigint, link: string>"
     )
     keys = ("name", "start_time")
+    second = "unix_seconds(start_time)"
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = 60):
         super().__init__(spark, folder)
@@ -117,26 +119,19 @@ class TripSessions(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merged = [
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min("first.time").alias("start_time"),
-            F.max("last.time").alias("end_time"),
-            *[F.sum(name).alias(name) for name in ("n_positions", "speed_sum", "speed_n")],
-        ]
         # No gap fits inside a slot as long as the gap, so each slot is one piece before a vehicle's rows meet.
-        slot = floor_time("first.time", self.max_gap).alias("slot")
-        with cached(batch.groupBy("name", slot).agg(*merged).drop("slot")) as pieces:
-            recent = self.table.read(where=F.col("end_time") >= earliest(pieces, "start_time", self.max_gap))
-            reopened = recent.join(pieces, "name", "left_semi")
-            duration = F.unix_seconds("end_time") - F.unix_seconds("start_time")
-            reach = F.make_interval(secs=duration + self.max_gap)
-            sessions = pieces.unionByName(reopened).groupBy("name", F.session_window("start_time", reach)).agg(*merged)
+        slot, bucket = floor_time("first.time", self.max_gap), floor_time("first.time", BUCKET_SECONDS)
+        with cached(self._merged(batch, slot, bucket)) as pieces:
+            reopened = self.table.read(self.table.buckets_of(pieces)).join(pieces, "name", "left_semi")
+            sessions = self._merged(pieces.unionByName(reopened), bucket, self._session())
             self.table.upsert(sessions, batch_id, removed=reopened)
 
     def read(self) -> DataFrame:
-        """Every session so far, the open ones included."""
-        return self.table.read().selectExpr(
+        """Every session so far, the open ones included. Parts near the edge of a bucket are joined up."""
+        parts = self.table.read()
+        first, last = F.unix_seconds("start_time") - self.max_gap, F.unix_seconds("end_time") + self.max_gap
+        is_inside = F.floor(first / BUCKET_SECONDS) == F.floor(last / BUCKET_SECONDS)
+        return parts.where(is_inside).unionByName(self._merged(parts.where(~is_inside), self._session())).selectExpr(
             "name",
             "start_time",
             "end_time",
@@ -146,6 +141,20 @@ class TripSessions(LiveTable):
             "try_divide(speed_sum, speed_n) AS avg_speed",
         )
 
+    def _session(self) -> Column:
+        duration = F.unix_seconds("end_time") - F.unix_seconds("start_time")
+        return F.session_window("start_time", F.make_interval(secs=duration + self.max_gap))
+
+    def _merged(self, pieces: DataFrame, *groups: Column) -> DataFrame:
+        merged = pieces.groupBy("name", *groups).agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.min("first.time").alias("start_time"),
+            F.max("last.time").alias("end_time"),
+            *[F.sum(name).alias(name) for name in ("n_positions", "speed_sum", "speed_n")],
+        )
+        return merged.select(self.table.columns)
+
 
 class SlowVehicles(LiveTable):
     """The positions at less than half the mean speed that their link had over the ``lookback`` seconds before.
@@ -157,14 +166,17 @@ class SlowVehicles(LiveTable):
 
     schema = "seq bigint, name string, link string, elapsed bigint, speed double, link_speed double"
     keys = ("link", "elapsed", "seq")
+    second = "elapsed"
 
     def __init__(self, spark: SparkSession, folder: str, run_start: datetime, lookback: int = 30):
         super().__init__(spark, folder)
         self.run_start = run_start
         self.lookback = lookback
         position_schema = "seq bigint, name string, link string, time bigint, speed double"
-        self._positions = Store(spark, f"{folder}/positions", position_schema)
-        self._stats = StatsStore(spark, f"{folder}/stats")
+        self._positions = KeyedTable(spark, f"{folder}/positions", position_schema, ["seq"], second="time")
+        # With every column in the key, the copies that a retried batch left are one row.
+        every_column = StructType.fromDDL(LINK_STATS_SCHEMA).names
+        self._stats = KeyedTable(spark, f"{folder}/stats", LINK_STATS_SCHEMA, every_column, second="time")
 
     def updates(self, messages: DataFrame, stats: DataFrame) -> DataFrame:
         positions = reported_positions(messages).where("speed >= 0").withColumn("time", elapsed("time", self.run_start))
@@ -173,23 +185,21 @@ class SlowVehicles(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
-            self._positions.append(arrived.where("seq IS NOT NULL"), f"{batch_id:012d}")
-            self._stats.append(arrived.where("seq IS NULL"), f"{batch_id:012d}")
+            self._positions.upsert(arrived.where("seq IS NOT NULL"), batch_id)
+            self._stats.upsert(arrived.where("seq IS NULL"), batch_id)
             touched = materialize(arrived.select("link", self._minutes_in_reach()).distinct())
 
-        # The range lets the scans skip old files; the semi joins then narrow it to the touched links.
-        first, last = touched.selectExpr("60 * coalesce(min(minute), 0)", "60 * coalesce(max(minute), 0) + 59").first()
-        in_range = F.col("elapsed").between(first, last)
+        buckets = self.table.buckets_of(touched.selectExpr("60 * minute AS elapsed"))
+        looked_back_on = {bucket + back for bucket in buckets for back in range(-self.lookback // BUCKET_SECONDS, 1)}
 
         def if_touched(rows: DataFrame) -> DataFrame:
             timed = rows.selectExpr("*", "floor(elapsed / 60) AS minute")
             return lookup(timed, touched, ["link", "minute"], "left_semi")
 
-        positions = self._positions.read().withColumnRenamed("time", "elapsed").where(in_range)
-        positions = materialize(if_touched(positions))
-        stats = self._stats.between(first - self.lookback, last)
+        positions = materialize(if_touched(self._positions.read(buckets).withColumnRenamed("time", "elapsed")))
+        stats = self._stats.read(looked_back_on)
         compared = lookup(positions, self._link_speeds(positions, stats), ["link", "elapsed"])
-        flagged_before = if_touched(self.table.read(where=in_range))
+        flagged_before = if_touched(self.table.read(buckets))
         self.table.upsert(compared.where("speed < link_speed / 2"), batch_id, removed=flagged_before)
 
     def _minutes_in_reach(self) -> Column:
@@ -199,7 +209,7 @@ class SlowVehicles(LiveTable):
     def _link_speeds(self, positions: DataFrame, stats: DataFrame) -> DataFrame:
         """The trailing mean speed at each link and second that has a position."""
         sums = ("speed_sum", "speed_n")
-        speeds = stats.distinct().select("link", self._minutes_in_reach(), F.col("time").alias("elapsed"), *sums)
+        speeds = stats.select("link", self._minutes_in_reach(), F.col("time").alias("elapsed"), *sums)
         asked = positions.selectExpr("link", "minute", "elapsed", "true AS asked")
         seconds = (
             speeds.unionByName(asked, allowMissingColumns=True)

@@ -5,9 +5,9 @@ import shlex
 import pytest
 
 from roadtick.cli import main
-from roadtick.sources.versioned import SnapshotTable
-from tests.builders import SMALL_EXPORT, road_links, small_export
-from tests.compare import assert_rows
+from roadtick.sources.stores import RawStore, StatsStore
+from tests.builders import SMALL_EXPORT, positions, road_links, small_export
+from tests.compare import assert_rows, rows_of
 
 START = "--run-start 2024-06-21T19:20:00+03:00"
 RANGES = "--seconds 10 20 --period 2024-06-21T16:20:10 2024-06-21T16:20:20"
@@ -41,7 +41,7 @@ def test_from_csv_files_to_the_report(spark, tmp_path, run, capsys):
     assert "Imported 13 lines and quarantined 1." in printed and "Batch 0, aggregated:" in printed
 
 
-def test_a_whole_run_and_the_jobs_that_follow_it(spark, tmp_path, run):
+def test_a_whole_run_and_the_jobs_that_follow_it(spark, tmp_path, run, capsys):
     small_export(spark).write.parquet(str(tmp_path / "export"))
     road_links(spark, [("E1I4", "E1", "I4")]).write.parquet(str(tmp_path / "links"))
 
@@ -58,7 +58,9 @@ def test_a_whole_run_and_the_jobs_that_follow_it(spark, tmp_path, run):
     assert result_of("totals --stats @run/stats --once").where("is_least_busy").count() == 4
     assert result_of("alerts --topic @run/topic --links @links --once").isEmpty()
     assert result_of(f"slow-vehicles --topic @run/topic --stats @run/stats {START} --once").isEmpty()
-    run("tap --topic @run/topic --once")
+    for option, n_printed in {"": 11, "--rows 2": 2}.items():
+        run(f"tap --topic @run/topic --once {option}")
+        assert capsys.readouterr().out.count('{"name":') == n_printed
 
 
 def test_jobs_run_on_an_ingests_own_stores_with_their_own_parameters(spark, tmp_path, run):
@@ -72,5 +74,36 @@ def test_jobs_run_on_an_ingests_own_stores_with_their_own_parameters(spark, tmp_
 
     for second in ("00", "21"):
         run(f"job link_stats_rebuild --data @ --run-start 2024-06-21T16:20:{second} --path @rebuilt")
-    rebuilt = SnapshotTable(spark, str(tmp_path / "rebuilt")).read()
+    rebuilt = StatsStore(spark, str(tmp_path / "rebuilt")).read()
     assert_rows(rebuilt.select("link", "time"), [("I3I2", 4), ("S2I2", 4)])
+
+
+def test_stores_stay_readable_through_every_kind_of_upkeep(spark, tmp_path, run):
+    small_export(spark).write.parquet(str(tmp_path / "export"))
+    # A revised speed and a new vehicle, of whose two reports the later counts.
+    backfill = [("a", 15, "I4I3", 100.0, 10.0), ("e", 20, "I1S1", 0.0, 1.0), ("e", 20, "I1S1", 0.0, 70.0)]
+    positions(spark, backfill).write.parquet(str(tmp_path / "backfill"))
+    raw, stats = "--raw @raw_positions.parquet", "--stats @stored_link_stats.parquet"
+    for _ in range(2):
+        run(f"publish --input @export --topic @topic {START}")
+        run(f"ingest --topic @topic {raw} {stats} --rejects @rejects --checkpoint @checkpoint --once")
+
+    stores = [RawStore(spark, f"{tmp_path}/raw_positions.parquet")]
+    stores += [StatsStore(spark, f"{tmp_path}/stored_link_stats.parquet")]
+    steps = [f"compact {raw} {stats}", f"dedup {raw}", f"merge {raw} --input @backfill"]
+    steps += [f"rebuild {raw} {stats} {START}"]
+    for step, sizes in zip(steps, [[20, 9], [10, 9], [11, 9], [11, 10]]):
+        run(step)
+        once = [rows_of(store.read()) for store in stores]
+        assert list(map(len, once)) == sizes
+        run(step)
+        for store, rows in zip(stores, once):
+            assert_rows(store.read(), rows)
+
+    report = [("least_busy", "tie", 2, 2.0, ["I1S1", "I4I3"]), ("fastest", "single", 1, 50.0, ["I1S1"]), REPORT[2]]
+    for name, line in {"report": f"report {raw} {stats}", "job": "job traffic_report --data @"}.items():
+        run(f"{line} {RANGES} --output @{name}")
+        assert_rows(spark.read.parquet(str(tmp_path / name)), report)
+    for wrong in ("@misspelt", "@export"):
+        with pytest.raises(FileNotFoundError):
+            run(f"report --raw {wrong} {stats} {RANGES}")

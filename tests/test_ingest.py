@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from roadtick.analytics.upkeep import reconcile, store_totals
 from roadtick.operators import link_stats
 from roadtick.plans import streams
-from roadtick.sources.topics import FolderTopic
+from roadtick.sources.topics import FolderTopic, KafkaTopic, with_partition_and_offset
 from roadtick.streaming.ingest import Ingest, RunStart, saved_start
 from roadtick.streaming.runner import await_end
 from tests.builders import at, marker, messages, report
@@ -46,6 +46,23 @@ def test_the_run_begins_at_its_first_marker_and_outlives_restarts(spark, ingest)
     assert_rows(job.rejects.read().drop("seq"), rejects)
 
 
+def test_plain_records_on_three_partitions_are_gated_by_arrival_not_by_offset(spark, tmp_path):
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    early = [(2, 900, at(1), report("earlier", 9)), (0, 7, at(2), report("tied, lower partition", 9))]
+    opening = [(1, 5, at(2), marker(3)), (2, 901, at(2), report("a", 9)), (0, 8, at(3), marker(0))]
+    later = [(0, 9, at(4), report("b", 9)), (1, 9, at(4), report("c", 9)), (3, 0, at(4), report("d", 9))]
+    records = FolderTopic(spark, str(tmp_path / "records"), schema)
+    for delivery in (early + opening, later):
+        records.publish(spark.createDataFrame(delivery, schema))
+        job = Ingest.in_folder(spark, str(tmp_path))
+        await_end(job.start(KafkaTopic.from_records(records.stream()), interval=None))
+
+    stored = with_partition_and_offset(job.raw.read()).select("topic_partition", "topic_offset", "name")
+    assert_rows(stored, [(2, 901, "a"), (0, 9, "b"), (1, 9, "c"), (3, 0, "d")])
+    assert_rows(link_stats.merge(job.stats.read()).select("time", "vcount"), [(6, 4)])
+    assert_rows(job.rejects.read().select("reason"), [("before_start",)] * 2)
+
+
 def test_a_given_run_start_needs_no_marker(ingest):
     job = ingest(report("a", 10), marker(60), report("b", 10), prepare=lambda job: setattr(job, "run_start", at(4)))
     assert_rows(job.stats.read().select("time", "vcount"), [(6, 2)])

@@ -74,6 +74,36 @@ def test_a_late_position_joins_two_sessions(spark, tmp_path, feed):
     )
 
 
+def test_a_session_across_buckets_is_read_as_one(spark, tmp_path, feed):
+    job = vehicles.TripSessions(spark, str(tmp_path / "job"))
+    feed(job, *[report("a", second) for second in range(540, 1300, 60) if second != 900])
+    assert_rows(feed(job, report("a", 900)).select("start_time", "end_time", "n_positions"), [(at(540), at(1260), 13)])
+
+
+@pytest.mark.parametrize(
+    "make", [vehicles.TripSessions, vehicles.SlowVehicles, links.CongestionAlerts, links.LinkWindows]
+)
+def test_a_day_old_position_reads_only_its_own_bucket(spark, tmp_path, feed, make):
+    extra = {links.CongestionAlerts: [road_links(spark, [("AB", "A", "B")])], vehicles.SlowVehicles: [RUN_START]}
+    others = [StatsStore(spark, str(tmp_path / "stats")).stream()] if make is vehicles.SlowVehicles else []
+    job = make(spark, str(tmp_path / "job"), *extra.get(make, []))
+    feed(job, report("a", 0, speed=1), others=others)
+
+    # Files that the test damages on purpose show that the time in between is never opened.
+    assert (between := list(tmp_path.glob("job/*/*/bucket=*/*.parquet")))
+    for file in between:
+        file.write_bytes(b"not parquet")
+    feed(job, report("a", -86_400, speed=1), report("a", 7200, speed=1), others=others)
+    assert job.table.version() == 1
+
+
+@pytest.mark.parametrize("make", [links.LinkWindows, vehicles.RouteDistances])
+def test_distinct_counts_read_the_topic_once_and_stay_in_the_jvm(spark, tmp_path, make, capsys):
+    make(spark, str(tmp_path / "job")).updates(FolderTopic(spark, str(tmp_path / "topic")).stream()).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("StreamingRelation") == 1 and "Arrow" not in plan
+
+
 def test_a_late_position_moves_an_alert(spark, tmp_path, feed):
     job = links.CongestionAlerts(spark, str(tmp_path / "job"), road_links(spark, [("AB", "A", "B")]))
     alerts = feed(job, *[report("a", 60 * minute, speed=speed) for minute, speed in enumerate([5, 4, 9, 1, 10])])

@@ -11,6 +11,8 @@ from tests.compare import assert_matches_sql
 JOBS = jobs()
 # Without input, these still give a row per question, per rule, or for the start marker.
 FIXED_ROWS = {"traffic_report": 3, "end_to_end_run": 3, "raw_store_quality": 9, "publish_trajectories": 1}
+FIXED_ROWS |= {"topic_republish": 2}
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
 def plan_of(result, capsys):
@@ -18,8 +20,9 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_takes_empty_tables_and_plans_no_cross_join_or_row_udf(spark, empty_dir, name, capsys, monkeypatch):
+@pytest.fixture
+def plans(capsys, monkeypatch):
+    """The plans of all tables that are written during a test."""
     plans = []
     for method in ("parquet", "save"):
 
@@ -28,11 +31,15 @@ def test_a_job_takes_empty_tables_and_plans_no_cross_join_or_row_udf(spark, empt
             write(writer, *args, **options)
 
         monkeypatch.setattr(DataFrameWriter, method, write_and_note)
+    return plans
+
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_takes_empty_tables_and_plans_no_cross_join_or_row_udf(spark, empty_dir, name, capsys, plans):
     result = JOBS[name](spark, empty_dir)
     plans.append(plan_of(result, capsys))
     assert len(result.collect()) == FIXED_ROWS.get(name, 0)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
+    assert not re.search(UNSCALABLE, "".join(plans))
 
 
 @pytest.mark.parametrize(
@@ -52,7 +59,10 @@ def test_a_question_pushes_its_range_down_and_reads_only_its_columns(spark, samp
 
 
 @pytest.mark.parametrize(
-    "name", ["link_avg_speed", "raw_store_quality", "driven_distance", "turn_counts", "stream_slow_vehicles"]
+    "name",
+    ["link_avg_speed", "raw_store_quality", "driven_distance", "turn_counts", "busiest_links", "stream_slow_vehicles"],
 )
-def test_results_hold_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcast, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_definitions()[name])
+def test_results_and_plans_hold_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcast, name, capsys, plans):
+    result = JOBS[name](spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, sql_definitions()[name])
+    assert not re.search(UNSCALABLE, "".join([*plans, plan_of(result, capsys)]))

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from roadtick.analytics.topic_health import producer_runs
 from roadtick.plans.defaults import RUN_START
 from roadtick.session import settings
 from roadtick.sources import exports, workspace
@@ -42,6 +43,9 @@ def write_csv(path, rows):
 @pytest.mark.parametrize("store_format", FILE_FORMATS)
 def test_a_store_gives_back_what_was_appended(spark, tmp_path, store_format):
     store = RawStore(spark, str(tmp_path / "new"), store_format)
+    with pytest.raises(FileNotFoundError):
+        store.read()
+    store.create()
     assert_rows(store.between(at(0), at(9)), [])
 
     names = ["", " padded ", 'van, "blue"', "two\nlines", "配送"]
@@ -101,11 +105,23 @@ def test_upserts_replace_insert_and_remove(spark, tmp_path, compact_every):
     table.upsert(pairs(spark, b=2), removed=pairs(spark, b=1, c=1, e=1))
     table.upsert(pairs(spark, a=9), version=1)
     table.upsert(pairs(spark, a=None, d=3, e=3))
-    expected = [("a", None, "updated"), ("b", 2, "kept"), ("d", 3, "inserted"), ("e", 3, "inserted")]
-    assert_rows(table.read_with_actions(), expected)
+    expected = [("a", None), ("b", 2), ("d", 3), ("e", 3)]
+    assert_rows(table.read(), expected)
 
     table.upsert(pairs(spark, a=None, d=3, e=3))
-    assert_rows(table.read(), [row[:2] for row in expected])
+    assert_rows(table.read(), expected)
+
+
+def test_merges_keep_a_keyed_table_in_few_folders(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"], 2, second="600 * key"), {}
+    for version in range(13):
+        removed = spark.sql(f"SELECT {(version + 2) % 5}L AS key, 0 AS value")
+        table.upsert(spark.sql(f"SELECT {version % 5}L AS key, {version} AS value"), removed=removed)
+        expected[version % 5] = version
+        expected.pop((version + 2) % 5, None)
+    assert_rows(table.read(), expected.items())
+    assert_rows(table.read(buckets=[1, 3]), [(1, 11)])
+    assert len(table.folder.names()) - len(table.leftovers()) == 3 and len(table.leftovers()) == 2
 
 
 def test_a_published_topic_is_read_marker_first_and_tick_by_tick(spark, tmp_path):
@@ -121,7 +137,8 @@ def test_a_published_topic_is_read_marker_first_and_tick_by_tick(spark, tmp_path
 
 def test_kafka_records_are_keyed_by_vehicle_and_carry_seq_in_a_header(spark):
     sent = position_messages(small_export(spark), RUN_START)
-    records = KafkaTopic.to_records(sent).selectExpr("*", "77L AS offset", "timestamp_seconds(0) AS timestamp")
+    stamps = "0 AS partition", "77L AS offset", "timestamp_seconds(0) AS timestamp"
+    records = KafkaTopic.to_records(sent).selectExpr("*", *stamps)
     assert_rows(records.selectExpr("string(key)"), rows_of(sent.select("name")))
     assert_rows(KafkaTopic.from_records(records).select("seq", "value"), rows_of(sent.select("seq", "value")))
 
@@ -131,6 +148,23 @@ def test_kafka_records_are_keyed_by_vehicle_and_carry_seq_in_a_header(spark):
     assert (options["subscribe"], options["startingOffsets"]) == ("positions", "latest")
 
 
+def test_one_task_sends_all_kafka_records_of_a_vehicle_in_order(spark):
+    sent = position_messages(small_export(spark).withColumn("seq", 20 - F.col("seq")), RUN_START)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        records = KafkaTopic.to_records(sent).selectExpr("key", "value", "spark_partition_id() AS task").collect()
+    own = [record for record in records if record.key == b"a"]
+    times = [json.loads(record.value)["time"] for record in own]
+    assert len(own) == 5 and len({record.task for record in own}) == 1 and times == sorted(times)
+    assert "maxOffsetsPerTrigger" in KafkaTopic(spark, "broker.example:9092", "positions").stream_options
+
+
+def test_a_second_run_on_a_topic_follows_the_first(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    publish(small_export(spark), topic, at(0))
+    publish(small_export(spark).where("name = 'b'"), topic, at(-3600))
+    assert_rows(producer_runs(topic.read()), [(-1, at(0), 10, 4, 5, 25), (14, at(-3600), 2, 1, 10, 15)])
+
+
 def test_an_export_reads_the_same_from_every_format(spark, tmp_path):
     small_export(spark).write.parquet(str(tmp_path / "parquet"))
     (tmp_path / "json").write_text("\n".join(json.dumps(dict(zip(HEADER, row))) for row in SMALL_EXPORT))
@@ -160,8 +194,17 @@ def test_short_lived_scratch_goes_with_its_block_and_takes_nothing_else(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    scratch, own = workspace.materialize(spark.range(3)), spark.read.parquet(str(tmp_path / "own"))
+    [file, *_] = scratch.inputFiles()
+    workspace.release(scratch, own)
+    assert not Path(urlparse(file).path).exists() and own.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
