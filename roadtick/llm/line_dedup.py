@@ -14,6 +14,7 @@ Everything here is a built-in Spark function.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtick.llm.sieve import with_keys
 from roadtick.llm.tasks import checkpoint
 from roadtick.operators.joins import lookup
 from roadtick.sources.workspace import release
@@ -136,7 +137,7 @@ def _segment_keys(max_edits: int) -> Column:
 def _near_copies(lines: DataFrame, originals: DataFrame, max_edits: int) -> DataFrame:
     """The places of the first occurrences that are within the edit bound of an earlier line."""
     sharing = _sharing(originals.select("place", F.explode("segments").alias("key")))
-    suspects = checkpoint(lines.join(sharing.select("place").distinct(), "place", "left_semi").distinct())
+    suspects = checkpoint(with_keys(lines, sharing.select("place")).distinct())
     variants = _sharing(_variant_keys(suspects, max_edits))
 
     # Lines with the same key and deletions differ only in the deleted characters, so one speaks for all.
