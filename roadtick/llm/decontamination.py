@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadtick.llm.sieve import without_keys
 from roadtick.llm.tasks import checkpoint, map_batches
 from roadtick.llm.walk_index import WalkIndex
 
@@ -70,7 +71,7 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
     leaked = checkpoint(_leaks(documents, benchmark, search).select("document").distinct())
-    return _keyed(documents).join(leaked, "document", "left_anti").select("row.*")
+    return without_keys(_keyed(documents), leaked).select("row.*")
 
 
 def _keyed(documents: DataFrame) -> DataFrame:

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from roadtick.llm.arrays import Words, as_objects, bounds_of, list_bounds, owners, places, segment_sums
 from roadtick.llm.piece_codec import PieceCodec
+from roadtick.llm.sieve import without_keys
 from roadtick.llm.tasks import checkpoint, map_rows
 from roadtick.llm.vocabularies import read_ranks
 from roadtick.operators.joins import lookup
+from roadtick.sources.workspace import release
 
 SYMBOLS = r"[#*$%&|<>]"
 WHITE_SPACE = " \t\n\v\f\r"
@@ -115,7 +117,8 @@ def keep_good(documents: DataFrame, meter: FertilityMeter, rules: QualityRules =
     measures = _measures(documents, meter, rules)
     rejected = checkpoint(_verdicts(measures, rules).where("NOT kept").select("identity").distinct())
     rows = documents.select(F.struct("*").alias("row"), _identity(documents))
-    return lookup(rows, rejected, ["identity"], "left_anti", skewed_like=measures).select("row.*")
+    release(measures)
+    return without_keys(rows, rejected).select("row.*")
 
 
 def _language(documents: DataFrame) -> Column:
