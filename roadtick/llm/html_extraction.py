@@ -5,9 +5,10 @@ concatenated as tokens, a suffix array finds the long substrings that distinct p
 cover are removed, and the run of unique text is kept. Markup then removes what repetition can't reveal, such as
 reader comments and the menus of a host with a single page.
 
-A large host is dealt into shards. A substring on some share of the host's pages is on that share of at least one
-shard's, so the shards propose substrings, and a second pass counts them over the whole host. The result therefore
-doesn't depend on the sharding.
+A large host is dealt into shards. Each proposes the substrings that come near the required share of its own pages.
+What shards keep quiet about is too little to reach that share of the host's, so a substring stands a chance only if
+the proposals for it make up the difference. Those are few however large the host, and a second pass counts them
+exactly. The result therefore doesn't depend on the sharding.
 """
 
 from bisect import bisect_left
@@ -19,7 +20,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,9 @@ from roadtick.operators.joins import lookup
 _BLOCK = "struct<text: string, zone: byte, is_title: boolean, link_chars: int, container: int, layout: long>"
 _EXTRACTED = "text string, n_chars long, repeated_chars long, marked_chars long"
 _SHARD = ("host", "shard")
+_SUPPORT = "host string, repeat long, support long"
+# A shard proposes a substring that has this part of the required share of its pages.
+_NEAR = 0.75
 # A title with no more text than this is a site's name and slogan.
 _CAPTION_CHARS = 120
 
@@ -68,7 +72,7 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     host_shards = F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 100) / rules.shard_bytes)
     hosts = checkpoint(hosted.groupBy("host").agg(F.count("*").alias("n_pages"), host_shards.alias("host_shards")))
     dealt = lookup(hosted, checkpoint(hosts.where("host_shards > 1").drop("n_pages")), ["host"], "left")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("host_shards", F.lit(1))))
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(*hosted.columns), F.coalesce("host_shards", F.lit(1))))
 
     def parse(html: pa.Array) -> list:
         return [list(map(read_blocks, as_objects(html)))]
@@ -77,8 +81,9 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         stream = _TokenStream(shard, rules.min_tokens)
         starts, n_pages = shared_substrings(stream.tokens, stream.page_bounds, rules.min_tokens)
         is_whole_host = not shard["host_shards"][0].is_valid
-        starts = starts[(100 * n_pages >= rules.min_page_percent * len(shard)) & (n_pages > is_whole_host)]
-        return pa.table({"host": pa.repeat(shard["host"][0], len(starts)), "repeat": stream.windows[starts]})
+        chosen = (100 * n_pages >= _NEAR * rules.min_page_percent * len(shard)) & (n_pages > is_whole_host)
+        host_name = pa.repeat(shard["host"][0], chosen.sum())
+        return pa.table({"host": host_name, "repeat": stream.windows[starts[chosen]], "support": n_pages[chosen]})
 
     def count(shard: pa.Table, proposed: pa.Table) -> pa.Table:
         stream = _TokenStream(shard, rules.min_tokens)
@@ -94,17 +99,18 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         columns = [shard[name].combine_chunks() for name in ("page_id", "url")]
         return pa.Table.from_batches([record_batch([*columns, *_extract_shard(shard, repeats, rules)], layout)])
 
-    def for_each_shard(repeats: DataFrame) -> DataFrame:
-        return repeats.withColumn("shard", F.expr("explode(sequence(0, host_shards - 1))")).groupBy(*_SHARD)
+    def frequent_for_each_shard(counts: DataFrame, percent: float) -> GroupedData:
+        totals = counts.groupBy("host", "repeat").agg(F.sum("support").alias("support")).where("support > 1")
+        frequent = lookup(totals, hosts, ["host"], skewed_like=hosted)
+        frequent = frequent.where(100 * F.col("support") >= percent * F.col("n_pages"))
+        return frequent.withColumn("shard", F.expr("explode(sequence(0, host_shards - 1))")).groupBy(*_SHARD)
 
     # The three passes read the same shuffle, so pages are parsed and sent once.
     keep = ["page_id", "url", "host_shards", *_SHARD]
     shards = map_rows(dealt, keep, [F.col("html")], parse, f"blocks array<{_BLOCK}>").groupBy(*_SHARD)
-    proposed = shards.applyInArrow(propose, "host string, repeat long").distinct().join(hosts, "host")
-    counted = shards.cogroup(for_each_shard(proposed)).applyInArrow(count, "host string, repeat long, support long")
-    supported = counted.groupBy("host", "repeat").agg(F.sum("support").alias("support")).join(hosts, "host")
-    frequent = supported.where(f"support > 1 AND 100 * support >= {rules.min_page_percent} * n_pages")
-    return shards.cogroup(for_each_shard(frequent)).applyInArrow(extract, schema)
+    proposed = frequent_for_each_shard(shards.applyInArrow(propose, _SUPPORT), (1 - _NEAR) * rules.min_page_percent)
+    repeats = frequent_for_each_shard(shards.cogroup(proposed).applyInArrow(count, _SUPPORT), rules.min_page_percent)
+    return shards.cogroup(repeats).applyInArrow(extract, schema)
 
 
 class _TokenStream:
