@@ -11,8 +11,9 @@ from roadtick.operators.joins import lookup
 from roadtick.operators.roads import road_attributes, signal_approaches
 from roadtick.sources.workspace import materialize
 
-# What is normal for links of the same kind weighs as much as this many minutes of a link's own.
-PRIOR_MINUTES = 3
+# With this many known minutes, a link's own median weighs as much as that of its kind. With fewer, one incident can
+# make the median, so its weight falls with the square of their number.
+PRIOR_MINUTES = 6
 # The median absolute deviation of normal noise, times this, is its standard deviation.
 _MAD_TO_SIGMA = 1.4826
 _MIN_SIGMA = 0.02
@@ -86,7 +87,7 @@ def _departures_from_normal(stats: DataFrame, links: DataFrame, nodes: DataFrame
     usual = measured.groupBy(kind).agg(F.median(F.round("share", 2)).alias("kind_share"))
     # The windows see one row per minute, however busy the link is.
     per_link = "OVER (PARTITION BY link)"
-    own_weight = f"count(*) {per_link} / (count(*) {per_link} + {PRIOR_MINUTES})"
+    own_weight = f"(1 / (1 + pow({PRIOR_MINUTES} / count(*) {per_link}, 2)))"
     return lookup(measured, usual, kind).selectExpr(
         "*",
         f"kind_share + (median(share) {per_link} - kind_share) * {own_weight} AS normal_share",

@@ -142,17 +142,20 @@ class PathSearch:
     def _possible_pairs(self) -> DataFrame:
         """The pairs without those that are shown to have no path, which would keep a search going for ever.
 
-        Whatever reaches an origin reaches its destination, and whatever that reaches, the origin does. Comparing
-        the least lot among such nodes exposes separate regions for certain and one-way traps nearly always.
+        Each node learns the least lot among the nodes that reach it, that it reaches, and that it is joined to in
+        any direction. Along a path the first can only fall, the second only rise, and the third stays. That exposes
+        separate regions for certain and one-way traps nearly always.
         """
-        graph = Graph(self._edges.selectExpr(_BOTH_WAYS), layer=["forward"])
+        layers = "0, node, next_node, 1, next_node, node, 2, node, next_node, 2, next_node, node"
+        graph = Graph(self._edges.selectExpr(f"stack(4, {layers}) AS (way, node, next_node)"), layer=["way"])
         nodes = graph.edges.select("node").distinct()
-        seeds = nodes.selectExpr("explode(array(true, false)) AS forward", "node", "xxhash64(node) AS lot")
-        least = [F.expr(f"min(lot) FILTER (WHERE {side}forward)") for side in ("", "NOT ")]
+        seeds = nodes.selectExpr("explode(array(0, 1, 2)) AS way", "node", "xxhash64(node) AS lot")
+        least = [F.expr(f"min(lot) FILTER (WHERE way = {way})") for way in range(3)]
         lots = minimize(graph, seeds, {"lot": "lot"}).groupBy("node").agg(F.array(*least))
         pairs = lookup(self._pairs, lots.toDF("orig", "at_orig"), ["orig"])
         pairs = lookup(pairs, lots.toDF("dest", "at_dest"), ["dest"])
-        return materialize(pairs.where("at_dest[0] <= at_orig[0] AND at_orig[1] <= at_dest[1]").select(PAIR))
+        consistent = "at_dest[0] <= at_orig[0] AND at_dest[1] >= at_orig[1] AND at_dest[2] = at_orig[2]"
+        return materialize(pairs.where(consistent).select(PAIR))
 
     def _count_paths(self, ways: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """Each pair's ``n_paths``, and its ``share`` of each link. ``ways`` says how many paths a link stands for."""

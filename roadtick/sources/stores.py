@@ -101,7 +101,7 @@ class Store:
         return self._scan(pieces).select(self.columns)
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """Follow the store's appends. Rows that upkeep writes again are not delivered again."""
+        """Follow the store's appends. What upkeep writes is not delivered, so let a follower catch up first."""
         options = dict(self.options)
         if self.folder is None:
             return self.spark.readStream.load(self.path, format=self.format, schema=self.schema, **options)
@@ -135,7 +135,8 @@ class Store:
             self.folder.free(piece)
 
         # An emptied commit is still needed if its note hides a leftover, or to recognise a retried append.
-        written, commits = set(self._written_pieces()), self.folder.names("commit=*")
+        # Commits are listed first, so that one which arrives meanwhile is not taken for emptied.
+        commits, written = self.folder.names("commit=*"), set(self._written_pieces())
         needed = {piece.partition("/")[0] for piece in written}
         needed |= {name for name in rewrites(self.folder) if written.intersection(self.folder.note(name)["supersedes"])}
         needed |= set({name.rpartition("-")[0]: name for name in commits if not name.startswith(_REWRITE)}.values())
