@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 # Elements by their part in a page's layout.
 _CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "nav", "aside", "header", "footer", "form"}
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 _BLOCKS = _CONTAINERS | {
-    *("h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "blockquote", "address", "center", "br", "hr"),
+    *(*_HEADINGS, "p", "pre", "blockquote", "address", "center", "br", "hr"),
     *("ul", "ol", "li", "dl", "dt", "dd", "menu", "table", "caption", "tr", "th"),
     *("figure", "figcaption", "details", "summary", "dialog", "fieldset"),
 }
@@ -61,12 +62,16 @@ class Block(NamedTuple):
 
     text: str
     zone: Zone
-    is_title: bool
+    #: 1 for a title, up to 6 for lesser headings, and 0 for anything else.
+    heading: int
     link_chars: int
     #: The number of the nearest enclosing container within the page.
     container: int
     #: A hash of the tags and classes of the containers that lead to the block, which pages of a site share.
     layout: int
+    #: How many containers enclose the block, and how many of them also enclose the block before it.
+    depth: int
+    shared_depth: int
 
 
 class _Element(NamedTuple):
@@ -75,25 +80,30 @@ class _Element(NamedTuple):
     zone: Zone
     container: int
     layout: int
+    depth: int
 
 
 def read_blocks(html: str | None) -> list[Block]:
     """The visible blocks of a page in order, in time linear in its length."""
     blocks, pieces, link_chars, n_containers = [], [], 0, 0
-    stack, open_tags = [_Element("", "", Zone.UNMARKED, 0, 0)], Counter()
-    around = stack[0]
+    stack, open_tags = [_Element("", "", Zone.UNMARKED, 0, 0, 0)], Counter()
+    around, shared_depth = stack[0], 0
 
     def end_block() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, shared_depth
         if text := " ".join("".join(pieces).split()):
-            blocks.append(Block(text, around.zone, around.block == "h1", link_chars, around.container, around.layout))
+            _, block, zone, *place = around
+            blocks.append(Block(text, zone, _HEADINGS.get(block, 0), link_chars, *place, shared_depth))
+            shared_depth = around.depth
         pieces.clear()
         link_chars = 0
 
     def close(tag: str) -> None:
+        nonlocal shared_depth
         remaining = open_tags[tag] - 1
         while open_tags[tag] > remaining >= 0:
             open_tags[stack.pop().tag] -= 1
+        shared_depth = min(shared_depth, stack[-1].depth)
 
     for _, closing, tag, attributes, text in _TOKEN.findall(html or ""):
         if text and stack[-1].zone:
@@ -111,12 +121,12 @@ def read_blocks(html: str | None) -> list[Block]:
         elif tag not in _EMPTY and not (attributes.endswith("/") and tag != "a"):
             if is_block and (stack[-1].block == "p" or stack[-1].block == tag and tag in _CLOSED_BY_SIBLING):
                 close(stack[-1].block)
-            _, block, zone, container, layout = stack[-1]
+            _, block, zone, container, layout, depth = stack[-1]
             zone, names = _zone_and_names(tag, attributes, zone)
             if tag in _CONTAINERS:
                 container = n_containers = n_containers + 1
-                layout = zlib.crc32(names, layout)
-            stack.append(_Element(tag, tag if is_block else block, zone, container, layout))
+                layout, depth = zlib.crc32(names, layout), depth + 1
+            stack.append(_Element(tag, tag if is_block else block, zone, container, layout, depth))
             open_tags[tag] += 1
     end_block()
     return blocks

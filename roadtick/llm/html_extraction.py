@@ -11,11 +11,7 @@ the proposals for it make up the difference. Those are few however large the hos
 exactly. The result therefore doesn't depend on the sharding.
 """
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,19 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtick.llm.arrays import Words, as_objects, bounds_of, list_bounds, owners, scramble, window_hashes
-from roadtick.llm.html_blocks import Block, Zone, read_blocks
+from roadtick.llm.html_article import article_blocks
+from roadtick.llm.html_blocks import Block, read_blocks
 from roadtick.llm.suffix_array import shared_substrings
 from roadtick.llm.tasks import arrow_schema, checkpoint, map_rows, record_batch
 from roadtick.operators.joins import lookup
 
-_BLOCK = "struct<text: string, zone: byte, is_title: boolean, link_chars: int, container: int, layout: long>"
+_BLOCK = "text string, zone byte, heading byte, link_chars int, container int, layout long, depth int, shared_depth int"
 _EXTRACTED = "text string, n_chars long, repeated_chars long, marked_chars long"
 _SHARD = ("host", "shard")
 _SUPPORT = "host string, repeat long, support long"
 # A shard proposes a substring that has this part of the required share of its pages.
 _NEAR = 0.75
-# A title with no more text than this is a site's name and slogan.
-_CAPTION_CHARS = 120
 
 
 @dataclass(frozen=True)
@@ -45,13 +40,12 @@ class Boilerplate:
     """When repetition within a host makes text boilerplate."""
 
     #: The shortest repeat. Tokens are words and the start and end of a block.
-    min_tokens: int = 6
+    min_tokens: int = 5
     #: A repeat counts if it is on this percentage of the host's pages, and on two at least.
     min_page_percent: int = 1
     #: A block is repeated if repeats cover this share of its words.
     min_cover: float = 0.8
-    #: Among an article's own paragraphs a repeat is a quotation, unless this many pages and this percentage have it.
-    template_pages: int = 4
+    #: Among an article's own paragraphs a repeat is a quotation, unless this percentage of the pages have it.
     template_percent: int = 80
     #: About this much HTML is in one suffix array.
     shard_bytes: int = 2 << 20
@@ -107,7 +101,7 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
 
     # The three passes read the same shuffle, so pages are parsed and sent once.
     keep = ["page_id", "url", "host_shards", *_SHARD]
-    shards = map_rows(dealt, keep, [F.col("html")], parse, f"blocks array<{_BLOCK}>").groupBy(*_SHARD)
+    shards = map_rows(dealt, keep, [F.col("html")], parse, f"blocks array<struct<{_BLOCK}>>").groupBy(*_SHARD)
     proposed = frequent_for_each_shard(shards.applyInArrow(propose, _SUPPORT), (1 - _NEAR) * rules.min_page_percent)
     repeats = frequent_for_each_shard(shards.cogroup(proposed).applyInArrow(count, _SUPPORT), rules.min_page_percent)
     return shards.cogroup(repeats).applyInArrow(extract, schema)
@@ -150,61 +144,14 @@ def _extract_shard(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> li
     supports = (ascending[bounds[1:] - np.ceil(np.diff(bounds) * rules.min_cover).astype(int)] % base).tolist()
 
     n_pages = repeats["n_pages"][0].as_py() if len(repeats) else 0
-    template = max(rules.template_pages, rules.template_percent * n_pages / 100)
+    template = rules.template_percent * n_pages / 100
     blocks = list(map(Block, *[as_objects(stream.blocks.field(name)) for name in Block._fields]))
     texts, repeated, marked = [], [], []
     for first, last in zip(stream.block_bounds, stream.block_bounds[1:]):
         page, support = blocks[first:last], supports[first:last]
-        kept = _main_blocks(page, support, template)
+        kept = article_blocks(page, support, template)
         removed = set(range(len(page))).difference(kept)
         texts.append("\n".join(page[i].text for i in kept))
         repeated.append(sum(len(page[i].text) for i in removed if support[i] > 1))
         marked.append(sum(len(page[i].text) for i in removed if support[i] == 1))
     return [texts, list(map(len, texts)), repeated, marked]
-
-
-def _main_blocks(page: Sequence[Block], support: Sequence[int], template: float) -> list[int]:
-    """The numbers of the blocks that are the article, given on how many of the host's pages each is found."""
-    if not page:
-        return []
-    zone = max(block.zone for block in page)
-    containers, own_text = defaultdict(list), Counter()
-    for i, block in enumerate(page):
-        if block.zone == zone:
-            containers[block.container].append(i)
-            own_text[block.container] += (len(block.text) - block.link_chars) / support[i]
-
-    def usual_support(members: list[int]) -> int:
-        """The median over the text, where text on several pages is shared out among them."""
-        ascending = sorted(members, key=support.__getitem__)
-        weights = list(accumulate(len(page[i].text) / support[i] for i in ascending))
-        return support[ascending[bisect_left(weights, weights[-1] / 2)]]
-
-    def is_titled(members: list[int]) -> bool:
-        return any(page[i].is_title for i in members) and sum(len(page[i].text) for i in members) > _CAPTION_CHARS
-
-    # Text under a title outweighs a much longer comment, and is an article even if a form wraps the whole page.
-    body = containers[max(containers, key=lambda number: own_text[number] * 10 ** is_titled(containers[number]))]
-    if zone == Zone.FURNITURE and not is_titled(body):
-        return []
-    layout, copies = page[body[0]].layout, usual_support(body)
-    unique = set()
-    for members in containers.values():
-        is_menu = 2 * sum(page[i].link_chars for i in members) > sum(len(page[i].text) for i in members)
-        is_foreign = page[members[0]].layout != layout or zone != Zone.ARTICLE and members is not body
-        is_boilerplate = is_foreign and (is_menu or usual_support(members) > copies)
-        unique.update(i for i in members if not is_boilerplate or page[i].is_title and not page[i].link_chars)
-    unique = {i for i in unique if support[i] < template or support[i] <= copies}
-    if zone == Zone.ARTICLE:
-        return sorted(unique)
-
-    # Where no element says how far the article goes, it is the run of unique blocks around its body.
-    alike = [i for i in unique if page[i].layout == layout]
-    first, last = min(alike), max(alike)
-    while first - 1 in unique:
-        first -= 1
-    while last + 1 in unique:
-        last += 1
-    run = [i for i in sorted(unique) if first <= i <= last]
-    titles = [] if any(page[i].is_title for i in run) else [i for i in sorted(unique) if i < first and page[i].is_title]
-    return titles[-1:] + run

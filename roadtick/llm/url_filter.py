@@ -163,15 +163,16 @@ def _count_grams(examples: DataFrame, training: Training) -> UrlModel:
         grams = list(longest[0] | longest[1])
         return [grams, *[[counts[gram] for gram in grams] for counts in longest]]
 
-    counts = (
+    frequent = checkpoint(
         map_batches(examples.select("address", "blocked"), count, "gram string, allowed long, blocked long")
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(training.order + 1))))
         .groupBy(F.expr("substr(gram, start) AS gram"))
         .agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
         .orderBy(-(F.col("allowed") + F.col("blocked")), F.length("gram"), "gram")
         .limit(training.max_grams)
-        .collect()
     )
+    counts = frequent.collect()
+    release(frequent)
     models = [MarkovModel({row[0]: row[side] for row in counts if row[side]}) for side in (1, 2)]
     return UrlModel(*models, training.order)
 

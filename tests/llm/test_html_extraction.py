@@ -17,12 +17,15 @@ from roadtick.llm.tables import SCHEMAS, read_corpus_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import LONG_TEXT, prose, table
 
-# Only repetition gives the boilerplate of the first three layouts away.
+# Only repetition gives the boilerplate of the first six layouts away.
 LAYOUTS = {
     "flat": "<p>{menu}<p>{notice}{article}<p>{footer}",
     "boxes": "<div class=a>{menu}</div><div class=b>{advert}</div><div class=c>{article}</div>"
     "<div class=d>{notice}</div><div class=e><p>{comment}</p></div><div class=f>{footer}</div>",
     "table": "<table><tr><td>{menu}<tr><td>{advert}<td>{article}<p>{notice}<tr><td>{footer}</table>",
+    "bare": "<div>{menu}</div><div>{article}</div><div><p>{comment}</div><div>{footer}</div>",
+    "nested": "<div>{menu}</div><div>{article}<div><h3>Comments</h3><div><p>{comment}</div></div></div>{footer}",
+    "sections": "<div>{menu}</div><div>{sections}</div><div><h2>Comments</h2><p>{comment}</div>",
     "named": '<body class="has-sidebar"><div id="top-menu">{menu}</div><div class="post">{article}'
     '<div class="ad-slot">{advert}</div></div><div class="comments"><p>{comment}</div><form>{notice}</form>',
     "semantic": "<header><h1>{menu}</h1></header><main><article>{article}<aside>{advert}</aside>"
@@ -39,14 +42,15 @@ def site(name, n_pages):
         parts = {part: prose(60, (name, part)) for part in ("menu", "notice", "footer")}
         parts |= {"advert": prose(12, page % 3), "comment": prose(150, ("comment", page))}
         article = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+        parts["sections"] = article.replace(f"<p>{lines[2]}</p>", f"</div><div><h2>{lines[2]}</h2>")
         markup = LAYOUTS[name].format(article=article, **parts)
         yield f"https://{name}{n_pages}.example/{page}", markup, "\n".join(lines)
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 6000], ids=["whole hosts", "sharded hosts"])
 def test_articles_are_told_from_their_surroundings(spark, shard_bytes):
-    pages = [page for name in LAYOUTS for page in site(name, 24)]
-    pages += [page for name in ("named", "semantic", "wrapped") for page in site(name, 1)]
+    pages = [page for name in LAYOUTS for n_pages in (3, 24) for page in site(name, n_pages)]
+    pages += [page for name in ("boxes", "bare", "named", "semantic", "wrapped") for page in site(name, 1)]
     rows = table(spark, [(i, url, markup) for i, (url, markup, _) in enumerate(pages)], SCHEMAS["pages"])
     found = extract_main_text(rows, Boilerplate(shard_bytes=shard_bytes)).select("url", "text", "n_chars")
     assert_rows(found, [(url, text, len(text)) for url, _, text in pages])
