@@ -48,7 +48,7 @@ def parse(messages: DataFrame) -> DataFrame:
     return _with_computed_once(parsed, object_in("envelope", "value"), "body").select(
         *messages.columns,
         F.expr("body IS NOT NULL AS is_object"),
-        *[text_in("body", name, "value").alias(name) for name in TEXT_FIELDS],
+        *["body.time" if name == "time" else text_in("body", name, "value").alias(name) for name in TEXT_FIELDS],
         *[number_in("envelope", name).alias(name) for name in MEASURES],
     )
 
