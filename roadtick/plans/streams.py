@@ -40,6 +40,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few raw and aggregated rows of each micro-batch of an ingest."""
     shown = Store(spark, scratch_path(spark, "preview"), PREVIEW_SCHEMA)
+    shown.create()
     ingest = replace(Ingest.in_folder(spark, scratch_path(spark, "ingest")), watch=Preview(store=shown))
     replay_into(ingest, _sorted_topic(spark, data_dir))
     return shown.read()

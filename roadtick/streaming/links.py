@@ -46,6 +46,7 @@ class SlidingSpeeds(LiveTable):
         super().__init__(spark, folder)
         self.max_lag = max_lag
         self.too_late = Store(spark, f"{folder}/too_late", f"{POSITION_SCHEMA}, broker_time timestamp")
+        self.too_late.create()
 
     def updates(self, messages: DataFrame) -> DataFrame:
         return reported_positions(messages)

@@ -28,6 +28,7 @@ class FirstReports:
         self.spark = spark
         self.folder = folder
         self.store = RawStore(spark, f"{folder}/table")
+        self.store.create()
 
     def start(self, messages: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint.

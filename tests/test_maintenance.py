@@ -6,7 +6,8 @@ import pytest
 
 from roadtick import maintenance
 from roadtick.analytics.upkeep import expired_and_kept
-from roadtick.sources.stores import RawStore, Store
+from roadtick.plans import stores
+from roadtick.sources.stores import RawStore, StatsStore, Store
 from roadtick.streaming.runner import await_end, start_file_sink
 from tests.builders import at, positions
 from tests.compare import assert_rows, rows_of
@@ -23,6 +24,22 @@ def raw(spark, tmp_path):
     return store
 
 
+@pytest.mark.parametrize(
+    ("job", "kind"),
+    [
+        (stores.link_stats_compaction, StatsStore),
+        (stores.raw_store_dedup, RawStore),
+        (stores.raw_store_merge, RawStore),
+    ],
+)
+def test_a_job_leaves_an_ordinary_store_and_the_same_one_when_run_again(spark, tmp_path, awkward_dir, job, kind):
+    n_returned = job(spark, awkward_dir, path=str(tmp_path)).count()
+    stored = rows_of(kind(spark, str(tmp_path)).read())
+    assert len(stored) == n_returned > 0
+    job(spark, awkward_dir, path=str(tmp_path))
+    assert_rows(kind(spark, str(tmp_path)).read(), stored)
+
+
 def test_an_upsert_rewrites_only_its_own_days(spark, tmp_path, raw):
     tomorrow = sorted(tmp_path.glob("raw/*/day=2024-06-22/*.parquet"))
     maintenance.upsert(raw, positions(spark, [("a", 10, "BC", None, None)]))
