@@ -26,6 +26,8 @@ class LeakSearch:
     max_edit_share: float = 0.15
     #: The chance to find a passage with that many edits. Fewer edits are found more surely, and none always.
     recall: float = 0.95
+    #: A line of an item is a leak by itself if it has this many words, as other steps may have removed the rest.
+    min_line_words: int = 10
     seed: int = 0
     #: The benchmark is indexed and broadcast in blocks of about this many bytes, with one pass for each.
     block_bytes: int = 4 << 20
@@ -40,7 +42,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 
     Words are runs of letters and digits, compared in lower case. A window of each item size starts at every word
     of every text; hashing proposes windows (see ``walk_index``) and the exact edit distance decides, so nothing
-    is reported falsely. Documents are not shuffled.
+    is reported falsely. If only single lines of an item are found, the counts are those of the longest. Documents
+    are not shuffled.
 
     Null texts and texts without words match nothing, on either side. Ids may be null, repeated rows count once,
     and other columns are ignored.
@@ -82,11 +85,16 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     texts = _keyed(documents).select("document", "row.text")
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
+    n_words = r"regexp_count(line, r'[\p{L}\p{M}\p{N}]+')"
+    long_lines = rf"filter(split(text, '\n'), line -> {n_words} >= {search.min_line_words})"
+    patterns = f"explode(array_union(array(text), {long_lines})) AS text"
+    items = benchmark.where("text IS NOT NULL").selectExpr("item_id", patterns)
     n_blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / search.block_bytes), 1)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     found = [_search_block(texts, items.where(block == number).distinct(), search) for number in range(n_blocks)]
-    return reduce(DataFrame.union, found).distinct()
+    longest = F.max_by(F.struct("n_edits", "n_item_words"), F.struct("n_item_words", -F.col("n_edits")))
+    best = reduce(DataFrame.union, found).groupBy("document", "item_id").agg(longest.alias("best"))
+    return best.select("document", "item_id", "best.*")
 
 
 def _search_block(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:

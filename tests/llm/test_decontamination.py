@@ -79,6 +79,13 @@ def test_odd_rows_on_both_sides_in_several_blocks(spark, odd_documents):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_long_line_of_an_item_is_a_leak_and_a_short_one_is_not(spark):
+    lines = [prose(20, "question"), prose(9, "choices"), prose(12, "answer")]
+    benchmark = table(spark, [(1, "\n".join(lines))], SCHEMAS["benchmark"])
+    found = find_leaks(documents(spark, enumerate([*lines, " ".join(lines)])), benchmark)
+    assert_rows(found, [(0, 1, 0, 20), (2, 1, 0, 12), (3, 1, 0, 41)])
+
+
 def test_empty_tables(spark, odd_documents):
     assert drop_leaks(odd_documents, table(spark, [], SCHEMAS["benchmark"])).count() == len(ODD_ROWS)
     assert_rows(flag_leaks(documents(spark, []), table(spark, [(1, "a b c")], SCHEMAS["benchmark"])), [])
