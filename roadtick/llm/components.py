@@ -13,7 +13,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two id columns. Large-star and small-star steps (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014) alternate until every component is a star, so a chain takes a logarithmic number
-    of rounds. Neighbours are only ever reduced to their minimum, never gathered.
+    of steps. Neighbours are only ever reduced to their minimum, never gathered.
     """
     ends = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     edges = checkpoint(ends.where("node > root").distinct())

@@ -112,6 +112,9 @@ def drop_near_duplicates(
 def _first_regions(points: DataFrame, percent: int, core_radius: float) -> DataFrame:
     """Put each point in the region of each of its pivots, and in the ``core`` of the first that is near enough.
 
+    A *twin* differs from the pivot only in shingles of its own. It is as far from every other point as the pivot is,
+    so any link to the pivot admits it to the core.
+
     ``crowd`` is the mark that a point may share with very many others: that of its core, or else one for points
     with so much of their own that any partner must be smaller, of which no two can be linked.
     """
@@ -119,15 +122,16 @@ def _first_regions(points: DataFrame, percent: int, core_radius: float) -> DataF
         "point_id", "copies", "point", "pivots AS regions", "posexplode(pivots) AS (n_earlier, pivot)"
     ).selectExpr("* EXCEPT (regions, n_earlier)", "string(pivot) AS region", "slice(regions, 1, n_earlier) AS met")
     pivots = points.selectExpr("point_id AS pivot", "array(point) AS pivots")
-    measured = _locate(lookup(visits, pivots, ["pivot"]), percent)
-    near = F.when(F.col("distance") < core_radius - 1e-9, F.col("pivot"))
+    measured = _locate(lookup(visits, pivots, ["pivot"]).withColumn("is_twin", F.expr("point = pivots[0]")), percent)
+    radius = F.when(F.col("is_twin"), 1 - percent / 100).otherwise(core_radius)
+    near = F.when(F.col("distance") < radius - metric_space.ROUNDING, F.col("pivot"))
     shared = "aggregate(point.weights, 0L, (sum, weight) -> sum + weight)"
     loose = f"{shared} * {100 + percent} < {2 * percent} * point.size"
     crowds = f"array(if(core IS NULL, NULL, xxhash64('core', core)), if({loose}, xxhash64('loose'), NULL))"
     return checkpoint(
         measured.withColumn("core", F.min(near).over(Window.partitionBy("point_id")))
         .withColumn("crowds", F.array_compact(F.expr(crowds)))
-        .withColumns({"marks": F.concat("crowds", F.expr("transform(met, pivot -> xxhash64('met', pivot))"))})
+        .withColumn("marks", F.concat("crowds", F.expr("transform(met, pivot -> xxhash64('met', pivot))")))
         .select(*_MEMBER[:-1], F.get("crowds", 0).alias("crowd"), "core")
     )
 
@@ -161,10 +165,10 @@ def _join_regions(members: DataFrame, percent: int, task_points: int) -> DataFra
         tasks.append(small.selectExpr(*_MEMBER, "array(0L, 0L) AS tile"))
         if small is members:
             break
-        crowded = lookup(members, large, ["region"], "left_semi")
-        located = checkpoint(_locate(lookup(members, _draw_pivots(crowded), ["region"]), percent))
+        pivots = _draw_pivots(lookup(members, large, ["region"], "left_semi"))
+        located = checkpoint(_locate(lookup(members, pivots, ["region"]), percent))
         verdicts = checkpoint(_pairs_in_cells(located).join(large, "region"))
-        scratch += [located, verdicts]
+        scratch += [pivots, located, verdicts]
         is_divided = F.col("n_pairs") <= F.pow("n_points", 2) * metric_space.WORTHWHILE
         judged = lookup(located, verdicts, ["region"])
         tasks.append(_tiles(judged.where(~is_divided), task_points))

@@ -13,10 +13,11 @@ from roadtick.llm.arrays import list_bounds, owners
 PIVOTS = 16
 #: A split is kept if its cells hold at most this share of the pairs of the whole.
 WORTHWHILE = 0.75
+#: Distances are compared with this much to spare, on the side that can't lose a link.
+ROUNDING = 1e-9
 
 _LEAF_POINTS = 32
 _MATRIX_CELLS = 1 << 22
-_ROUNDING = 1e-9
 
 
 def overlaps(left: pa.ListArray, right: pa.ListArray, right_weights: pa.ListArray | None = None) -> np.ndarray:
@@ -56,7 +57,7 @@ def voronoi_cells(to_pivots: np.ndarray, radius: float) -> np.ndarray:
     If a point of cell ``i`` lies within ``radius`` of ``x``, the triangle inequality says that pivot ``i`` is at
     most ``2 * radius`` farther from ``x`` than its own pivot is. A pair meets in the earlier of its two cells.
     """
-    in_window = to_pivots <= to_pivots.min(axis=1, keepdims=True) + 2 * radius + _ROUNDING
+    in_window = to_pivots <= to_pivots.min(axis=1, keepdims=True) + 2 * radius + ROUNDING
     return in_window & (np.arange(to_pivots.shape[1]) <= to_pivots.argmin(axis=1, keepdims=True))
 
 

@@ -129,7 +129,7 @@ class _Merger:
         return scramble(self.salts[right] + piece.astype(np.uint64)) >> 11 >= self.threshold
 
     def _merge_in_step(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> None:
-        """Column ``i`` of the agenda is word ``i``. Each round takes the top candidate off every column."""
+        """Column ``i`` of the agenda is word ``i``. Each step takes the top candidate off every column."""
         symbols, after, before, candidates = self.symbols, self.after, self.before, self.candidates
         slots = np.arange(width, dtype=np.int32)[:, None]
         agenda = self.codec.ranks[candidates[starts + np.minimum(slots, lengths - 1)]] << _SLOT_BITS | slots

@@ -36,7 +36,7 @@ def brute_force(rows):
 
 
 def hard_rows():
-    """Borderline pairs, a chain, a crowd of near copies, a template, and families that all have one pivot."""
+    """Borderline pairs, a chain, a crowd of near copies, templates, and families that all have one pivot."""
     numbers = [f"w{i}" for i in range(400)]
     families = [prose(60, ("family", i)) for i in range(6)]
     texts = [" ".join(numbers[300:end]) for end in (344, 336, 329)] + ["A b", "a\nB", "É", "é", "a b c d", "a b c d e"]
@@ -44,6 +44,7 @@ def hard_rows():
     texts += [reworded(prose(150, "crowd"), i % 5, i) for i in range(90)]
     texts += [f"{prose(100, 'template')} {prose(5 + i, i)}" for i in range(40)]
     texts += [reworded(family, i % 3, i) for family in families for i in range(15)]
+    texts += [f"{prose(30, 'form')} id{i}{' late' * (i % 9 == 0)} {prose(30, 'letter')}" for i in range(30)]
     texts += [reworded(LONG_TEXT, 200, 0)]
     random.Random(0).shuffle(texts)
     return [*ODD_ROWS, (-100, " ".join(families)), *enumerate(texts, 100)]
@@ -68,6 +69,15 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark, no_broadcast):
     assert_rows(kept.select("doc_id"), [*roots, (None,)])
 
 
+def test_a_huge_group_of_form_letters_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiled, tiles = [], join._tiles
+    monkeypatch.setattr(join, "_tiles", lambda *args: tiled.append(tiles(*args).count()) or tiles(*args))
+    opening, closing = prose(30, "form"), prose(30, "letter")
+    letters = documents(spark, [(i, f"{opening} id{i} {closing}") for i in range(5000)])
+    assert_rows(join.jaccard_join(letters), [(i, 57, 0, 4999) for i in range(5000)])
+    assert tiled == [0]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert_rows(join.jaccard_join(documents(spark, [])), [])
 
