@@ -10,7 +10,7 @@ from roadtick.analytics import upkeep
 from roadtick.functions.clock import as_utc, instant
 from roadtick.model import MARKER, REPORT_KEY
 from roadtick.operators import link_stats
-from roadtick.sources.stores import RawStore, StatsStore, Store, partition_of
+from roadtick.sources.stores import RawStore, StatsStore, Store, in_full_files, partition_of
 
 HISTORY_SCHEMA = "link string, minute timestamp, n_obs bigint, speed_sum double, speed_n bigint"
 
@@ -59,7 +59,7 @@ def expire(raw: RawStore, history: Store, cutoff: datetime) -> None:
     def remove(pieces: list[str], before: str) -> None:
         if live := sorted(set(pieces).intersection(raw.pieces())):
             is_old = F.col("time") < instant(datetime.fromisoformat(before))
-            raw.rewrite(lambda positions: positions.where(~is_old | F.col("time").isNull()), live)
+            raw.rewrite(lambda positions: in_full_files(positions).where(~is_old | F.col("time").isNull()), live)
 
     history.create()
     if expiries := history.folder.names("commit=expiry-*"):

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from roadtick import model
 from roadtick.functions.clock import DAY_SECONDS, as_utc, instant
-from roadtick.session import empty_table
+from roadtick.session import empty_table, estimated_bytes
 from roadtick.sources.folders import Folder
 
 # File formats, with the options under which each gives back exactly what was written.
@@ -30,6 +30,7 @@ FILE_FORMATS = {
 }
 
 _REWRITE = "commit=rewrite-"
+_FILE_BYTES = 128 << 20
 
 
 class Partitioning(NamedTuple):
@@ -50,6 +51,11 @@ def partition_of(piece: str) -> str:
     return piece.partition("/")[2].partition("=")[2]
 
 
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """Rows read from small files, arranged without a shuffle to be written as few large ones."""
+    return rows.coalesce(1 + estimated_bytes(rows) // _FILE_BYTES)
+
+
 class Store:
     """A table that grows by appends and is created by the first.
 
@@ -149,10 +155,11 @@ class Store:
         self.replace(change(self.read(pieces)), pieces)
 
     def compact(self) -> None:
-        """Merge the pieces of each partition that has several. No row changes."""
-        counts = Counter(map(partition_of, pieces := self.pieces()))
-        if scattered := [piece for piece in pieces if counts[partition_of(piece)] > 1]:
-            self.rewrite(lambda rows: rows, scattered)
+        """Merge the appends of each partition that has several. No row changes, and none is merged twice."""
+        appended = [piece for piece in self.pieces() if not piece.startswith(_REWRITE)]
+        counts = Counter(map(partition_of, appended))
+        if scattered := [piece for piece in appended if counts[partition_of(piece)] > 1]:
+            self.rewrite(in_full_files, scattered)
 
     def leftovers(self) -> list[str]:
         """Superseded pieces that are still on disk. No job reads them, and their owner may remove them."""

@@ -50,7 +50,7 @@ def test_an_upsert_rewrites_only_its_own_days(spark, tmp_path, raw):
 def test_compaction_frees_its_own_files_and_still_knows_a_retried_append(spark, tmp_path, raw):
     rows = rows_of(raw.read())
     raw.compact()
-    assert len(list(tmp_path.glob("raw/*/day=*"))) == 2 and not raw.leftovers()
+    assert len(list(tmp_path.glob("raw/*/day=*/*.parquet"))) == 2 and not raw.leftovers()
     assert not raw.append(positions(spark, [("b", 30, "AB", 0.0, 20.0)]), "writer-2")
     assert_rows(raw.read(), rows)
 
