@@ -11,6 +11,7 @@ the proposals for it make up the difference. Those are few however large the hos
 exactly. The result therefore doesn't depend on the sharding.
 """
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,8 @@ from roadtick.llm.suffix_array import shared_substrings
 from roadtick.llm.tasks import arrow_schema, checkpoint, map_rows, record_batch
 from roadtick.operators.joins import lookup
 
-_BLOCK = "text string, zone byte, heading byte, link_chars int, container int, layout long, depth int, shared_depth int"
+_BLOCK = "zone byte, heading byte, link_chars int, container int, layout long, depth int, shared_depth int"
+_PARSED = f"texts binary, blocks array<struct<{_BLOCK}>>"
 _EXTRACTED = "text string, n_chars long, repeated_chars long, marked_chars long"
 _SHARD = ("host", "shard")
 _SUPPORT = "host string, repeat long, support long"
@@ -68,9 +70,6 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     dealt = lookup(hosted, checkpoint(hosts.where("host_shards > 1").drop("n_pages")), ["host"], "left")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(*hosted.columns), F.coalesce("host_shards", F.lit(1))))
 
-    def parse(html: pa.Array) -> list:
-        return [list(map(read_blocks, as_objects(html)))]
-
     def propose(shard: pa.Table) -> pa.Table:
         stream = _TokenStream(shard, rules.min_tokens)
         starts, n_pages = shared_substrings(stream.tokens, stream.page_bounds, rules.min_tokens)
@@ -101,19 +100,27 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
 
     # The three passes read the same shuffle, so pages are parsed and sent once.
     keep = ["page_id", "url", "host_shards", *_SHARD]
-    shards = map_rows(dealt, keep, [F.col("html")], parse, f"blocks array<struct<{_BLOCK}>>").groupBy(*_SHARD)
+    shards = map_rows(dealt, keep, [F.col("html")], _parse, _PARSED).groupBy(*_SHARD)
     proposed = frequent_for_each_shard(shards.applyInArrow(propose, _SUPPORT), (1 - _NEAR) * rules.min_page_percent)
     repeats = frequent_for_each_shard(shards.cogroup(proposed).applyInArrow(count, _SUPPORT), rules.min_page_percent)
     return shards.cogroup(repeats).applyInArrow(extract, schema)
 
 
+def _parse(html: pa.Array) -> list:
+    """Each page's texts, deflated because the shuffle's codec barely shrinks prose, and the rest of its blocks."""
+    pages = list(map(read_blocks, as_objects(html)))
+    texts = [zlib.compress("".join(f"{block.text}\n" for block in page).encode()) for page in pages]
+    return [texts, [[block[1:] for block in page] for page in pages]]
+
+
 class _TokenStream:
     """A shard's pages end to end. Each block is its words between two tokens that stand for its layout."""
 
     def __init__(self, shard: pa.Table, width: int):
         lists = shard["blocks"].combine_chunks()
         self.blocks, self.block_bounds = lists.flatten(), list_bounds(lists)
-        words = Words.of(self.blocks.field("text"))
+        self.texts = b"".join(map(zlib.decompress, shard["texts"].to_pylist())).decode().split("\n")[:-1]
+        words = Words.of(pa.array(self.texts, pa.string()))
         self.word_bounds = words.bounds
         self.word_places = np.arange(words.bounds[-1]) + 2 * owners(words.bounds) + 1
         starts = bounds_of(np.diff(words.bounds) + 2)
@@ -145,7 +152,7 @@ def _extract_shard(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> li
 
     n_pages = repeats["n_pages"][0].as_py() if len(repeats) else 0
     template = rules.template_percent * n_pages / 100
-    blocks = list(map(Block, *[as_objects(stream.blocks.field(name)) for name in Block._fields]))
+    blocks = list(map(Block, stream.texts, *[as_objects(stream.blocks.field(name)) for name in Block._fields[1:]]))
     texts, repeated, marked = [], [], []
     for first, last in zip(stream.block_bounds, stream.block_bounds[1:]):
         page, support = blocks[first:last], supports[first:last]
