@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from roadtick.llm import metric_space
 from roadtick.llm.components import smallest_reachable
-from roadtick.llm.shingles import distinct_points, shingle_sets
+from roadtick.llm.shingles import distinct_points, screen, shingle_sets
+from roadtick.llm.sieve import sift, with_keys
 from roadtick.llm.tasks import checkpoint, map_rows
 from roadtick.operators.joins import lookup
 from roadtick.sources.workspace import release
@@ -59,8 +60,9 @@ def jaccard_join(
     """
     if not 0 < min_percent <= 100:
         raise ValueError(f"min_percent must lie between 1 and 100, not {min_percent}.")
-    named = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    sets = shingle_sets(named.groupBy("doc_id").agg(F.max("text").alias("text")), shingle_words, min_percent)
+    texts = _one_text_per_id(documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL"))
+    screened = screen(texts, shingle_words, min_percent)
+    sets = shingle_sets(with_keys(texts, screened.where("NOT alone").select("doc_id")), shingle_words)
     points, sizes = distinct_points(sets, min_percent), checkpoint(sets.drop("shingles"))
     release(sets)
 
@@ -83,8 +85,8 @@ def jaccard_join(
     )
     release(points, members, cores, joined)
 
-    alone = sizes.where("fingerprint IS NULL").selectExpr("doc_id", "size", "doc_id AS root", "0L AS n_links")
-    others = lookup(sizes.where("fingerprint IS NOT NULL"), classes, ["fingerprint"]).select(*alone.columns)
+    alone = screened.where("alone").selectExpr("doc_id", "size", "doc_id AS root", "0L AS n_links")
+    others = lookup(sizes, classes, ["fingerprint"]).select(*alone.columns)
     result = alone.union(others).toDF("doc_id", "n_shingles", "component_id", "n_links")
     return result if count_links else result.drop("n_links")
 
@@ -109,6 +111,16 @@ def drop_near_duplicates(
     return firsts.select("row").union(rows.where("doc_id IS NULL").select("row")).select("row.*")
 
 
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return checkpoint(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+
+
+def _one_text_per_id(texts: DataFrame) -> DataFrame:
+    """The greatest text of each id. Only the rows whose id may repeat are shuffled."""
+    doubtful, single = sift(texts, _repeated_ids(texts))
+    return single.union(doubtful.groupBy("doc_id").agg(F.max("text")))
+
+
 def _first_regions(points: DataFrame, percent: int, core_radius: float) -> DataFrame:
     """Put each point in the region of each of its pivots, and in the ``core`` of the first that is near enough.
 

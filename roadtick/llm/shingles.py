@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtick.llm.arrays import Words, as_lists, bounds_of, run_starts, window_hashes
-from roadtick.llm.tasks import checkpoint, map_batches, map_rows
+from roadtick.llm.tasks import checkpoint, map_rows
 from roadtick.operators.joins import lookup
 from roadtick.sources.workspace import release
 
@@ -30,33 +30,38 @@ def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each ``doc_id`` with the ``size`` of its set, its ``shingles`` and their ``fingerprint``.
+def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each ``doc_id`` with the ``size`` of its set and whether it is ``alone``. No text is shuffled.
 
-    The last two are null for a document that is proven to be less than ``percent`` similar to all others, because
-    too many of its shingles occur nowhere else. That is most of a corpus. A slice of the hash range is enough for
-    the proof; where it falls short, the document is merely carried on.
+    A document is alone if it is proven to be less than ``percent`` similar to all others, because too many of its
+    shingles occur nowhere else. That is most of a corpus. A slice of the hash range is enough for the proof; where
+    it falls short, the document is merely carried on.
     """
     evidence = np.uint64(min(2**64 * (100 - percent + 12) // 100, 2**64 - 1))
 
-    def witnesses(batch: pa.RecordBatch) -> list:
-        sets = [hashes[: hashes.searchsorted(evidence)] for hashes in shingle_hashes(batch["text"], width)]
-        return [np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets))), np.concatenate(sets).view(np.int64)]
-
-    def describe(batch_texts: pa.Array, n_unique: pa.Array) -> list:
+    def witness(batch_texts: pa.Array) -> list:
         sets = shingle_hashes(batch_texts, width)
-        sizes = np.array(list(map(len, sets)))
-        alone = (sizes == 0) | (100 * (sizes - n_unique.to_numpy()) < percent * sizes)
-        kept = np.concatenate(sets)[np.repeat(~alone, sizes)].view(np.int64)
-        fingerprints = [None if skip else xxhash.xxh3_128_digest(hashes) for hashes, skip in zip(sets, alone)]
-        return [sizes, fingerprints, as_lists(kept, bounds_of(sizes * ~alone))]
+        return [list(map(len, sets)), _as_longs([hashes[: hashes.searchsorted(evidence)] for hashes in sets])]
 
-    holders = map_batches(texts, witnesses, "doc_id long, shingle long").groupBy("shingle")
+    witnessed = checkpoint(map_rows(texts, ["doc_id"], [F.col("text")], witness, "size long, witnesses array<long>"))
+    holders = witnessed.select("doc_id", F.explode("witnesses").alias("shingle")).groupBy("shingle")
     unique = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
-    informed = texts.join(unique.groupBy("doc_id").count(), "doc_id", "left")
-    inputs = [F.col("text"), F.coalesce("count", F.lit(0))]
+    informed = witnessed.join(unique.groupBy("doc_id").agg(F.count("*").alias("n_unique")), "doc_id", "left")
+    alone = f"size = 0 OR 100 * (size - coalesce(n_unique, 0)) < {percent} * size AS alone"
+    screened = checkpoint(informed.selectExpr("doc_id", "size", alone))
+    release(witnessed)
+    return screened
+
+
+def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Each ``doc_id`` with the ``size`` of its set, its ``shingles`` and their ``fingerprint``."""
+
+    def describe(batch_texts: pa.Array) -> list:
+        sets = shingle_hashes(batch_texts, width)
+        return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), _as_longs(sets)]
+
     schema = "size long, fingerprint binary, shingles array<long>"
-    return checkpoint(map_rows(informed, ["doc_id"], inputs, describe, schema))
+    return checkpoint(map_rows(texts, ["doc_id"], [F.col("text")], describe, schema))
 
 
 def distinct_points(sets: DataFrame, percent: int) -> DataFrame:
@@ -69,11 +74,9 @@ def distinct_points(sets: DataFrame, percent: int) -> DataFrame:
     share one before either has less than ``percent`` of its size left. So they share one of their ``pivots``.
     """
     copies = checkpoint(
-        sets.where("fingerprint IS NOT NULL")
-        .groupBy("fingerprint", "size")
-        .agg(F.min("doc_id").alias("point_id"), F.count("*").alias("copies"))
+        sets.groupBy("fingerprint", "size").agg(F.min("doc_id").alias("point_id"), F.count("*").alias("copies"))
     )
-    named = sets.where("fingerprint IS NOT NULL").selectExpr("doc_id AS point_id", "shingles")
+    named = sets.selectExpr("doc_id AS point_id", "shingles")
     postings = named.join(copies, "point_id", "left_semi").select("point_id", F.explode("shingles").alias("bundle"))
     bundles = checkpoint(
         postings.groupBy("bundle")
@@ -91,7 +94,7 @@ def distinct_points(sets: DataFrame, percent: int) -> DataFrame:
         copies.join(held, "point_id", "left")
         .groupBy("point_id", "fingerprint", "size", "copies")
         .agg(
-            F.expr("collect_list(struct(bundle, weight)) FILTER (WHERE bundle IS NOT NULL) AS held"),
+            F.expr("sort_array(collect_list(struct(bundle, weight)) FILTER (WHERE bundle IS NOT NULL)) AS held"),
             F.expr(f"collect_set(pivot) FILTER (WHERE 100 * left_over >= {percent} * size) AS pivots"),
         )
         .selectExpr(
@@ -104,3 +107,7 @@ def distinct_points(sets: DataFrame, percent: int) -> DataFrame:
     )
     release(copies, bundles)
     return points
+
+
+def _as_longs(sets: list[np.ndarray]) -> pa.ListArray:
+    return as_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))

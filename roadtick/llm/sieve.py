@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 _WORDS = 1 << 20
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of ``keys`` in all its columns, and the rest, which certainly don't.
+
+    Rows with equal keys fall on the same side. Each side reads ``rows``, which costs less than shuffling them.
+    The more keys there are, the more rows are in doubt: about one in seven for ten million keys.
+    """
+    return _sift(rows, keys, "left_semi"), _sift(rows, keys, "left_anti")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys`` in all its columns."""
     return _sift(rows, keys, "left_semi").join(keys, keys.columns, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The other rows. They are read twice, which costs less than shuffling them."""
-    doubtful = _sift(rows, keys, "left_semi").join(keys, keys.columns, "left_anti")
-    return _sift(rows, keys, "left_anti").unionByName(doubtful)
+    """The other rows."""
+    doubtful, clear = sift(rows, keys)
+    return clear.unionByName(doubtful.join(keys, keys.columns, "left_anti"))
 
 
 def _sift(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
