@@ -99,16 +99,13 @@ def drop_near_duplicates(
     Of several rows with that id, one with the greatest text stays. Rows without an id all stay.
     """
     classes = jaccard_join(documents, min_percent, shingle_words, count_links=False)
-    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    surplus = checkpoint(classes.where("doc_id <> component_id").select("doc_id"))
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    doubtful, clear = sift(rows.where("doc_id IS NOT NULL"), surplus.union(_repeated_ids(rows)))
     preference = Window.partitionBy("doc_id").orderBy(F.desc("row.text"), F.xxhash64(F.to_json("row")))
-    firsts = (
-        rows.drop("text")
-        .where("doc_id IS NOT NULL")
-        .withColumn("place", F.row_number().over(preference))
-        .where("place = 1")
-        .join(classes.where("doc_id <> component_id"), "doc_id", "left_anti")
-    )
-    return firsts.select("row").union(rows.where("doc_id IS NULL").select("row")).select("row.*")
+    firsts = doubtful.withColumn("place", F.row_number().over(preference)).where("place = 1").drop("place")
+    kept = clear.union(firsts.join(surplus, "doc_id", "left_anti")).union(rows.where("doc_id IS NULL"))
+    return kept.select("row.*")
 
 
 def _repeated_ids(rows: DataFrame) -> DataFrame:
