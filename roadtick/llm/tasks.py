@@ -43,6 +43,7 @@ def map_batches(
         for batch in batches:
             for part in _slices(batch, slice_bytes):
                 yield record_batch(kernel(part), layout)
+            _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -98,6 +99,13 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context)
 
 
+def _return_free_memory() -> None:
+    """Workers are reused from job to job, and their allocators would keep what the hungriest kernel needed."""
+    pa.default_memory_pool().release_unused()
+    # This one trims the C heap, which numpy allocates from.
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > limit:
         half = batch.num_rows // 2
