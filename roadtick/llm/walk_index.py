@@ -9,6 +9,7 @@ small Hamming distance. A hash table is keyed by the symbols at a few sampled st
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ _TABLES_PER_WALK = 8
 _SAMPLED_STEPS = 4
 _MAX_WALKS = 500
 _TRIALS = 1000
+# Every step of every window is remembered until the walk ends, so only this many windows are walked at a time.
+_WINDOWS_AT_ONCE = 1 << 16
 
 _PUNCTUATION = r"[^\p{L}\p{M}\p{N}\s]+"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -131,8 +134,8 @@ class _SizeClass:
     def candidates(self, stream: _Stream) -> Iterator[tuple[np.ndarray, list[int], list[int]]]:
         """For each collision a place in the stream, the place where the item would start, and the item."""
         starts = self._starts(stream)
-        for walk in self._walks if len(starts) else []:
-            hits, window_starts, matched = walk.collisions(stream, starts)
+        for first, walk in product(range(0, len(starts), _WINDOWS_AT_ONCE), self._walks):
+            hits, window_starts, matched = walk.collisions(stream, starts[first : first + _WINDOWS_AT_ONCE])
             yield hits, (window_starts - self._offsets[matched]).tolist(), self._items[matched].tolist()
 
     def _starts(self, stream: _Stream) -> np.ndarray:

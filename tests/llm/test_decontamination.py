@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
-from roadtick.llm import queries
+from roadtick.llm import queries, walk_index
 from roadtick.llm.decontamination import LeakSearch, drop_leaks, find_leaks, flag_leaks
 from roadtick.llm.tables import SCHEMAS, read_corpus_table
 from roadtick.llm.walk_index import WalkIndex, closest_passage
@@ -54,6 +54,14 @@ def test_verbatim_items_are_always_found_and_parts_of_items_never():
     assert not search(items[9:25], halves)
 
 
+def test_walking_a_few_windows_at_a_time_finds_the_same(monkeypatch):
+    items = [prose(20, ("item", i)) for i in range(30)]
+    texts = [" ".join(reworded(item, 3, (i, item)) for item in items[i::3]) for i in range(3)]
+    at_once = search(items, texts)
+    monkeypatch.setattr(walk_index, "_WINDOWS_AT_ONCE", 7)
+    assert at_once and search(items, texts) == at_once
+
+
 def test_every_verbatim_leak_of_the_sample_is_flagged_and_little_else(spark, sample_dir):
     items = [text for _, text in rows_of(read_corpus_table(spark, sample_dir, "benchmark"))]
     texts = rows_of(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text"))
