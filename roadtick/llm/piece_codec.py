@@ -7,6 +7,7 @@ instead if a hash of the text's key, its place and its piece is small, so no ran
 """
 
 import heapq
+import re
 from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -16,9 +17,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from roadtick.llm.arrays import GOLDEN, as_lists, as_objects, bounds_of, list_bounds, places, scramble
+from roadtick.llm.arrays import GOLDEN, as_lists, as_objects, bounds_of, list_bounds, scramble
 from roadtick.llm.vocabularies import read_piece_model, text_pieces
 
+# Merging touches a dozen arrays per character, so it goes by blocks of this many and the rest of the last word.
+_BLOCK_CHARS = 1 << 19
 # Words are merged in step with others of about their length. Longer ones than these get a heap each.
 _WORD_LENGTHS = (1, 4, 8, 12, 20, 64)
 _SLOT_BITS = 6
@@ -73,7 +76,27 @@ class PieceCodec:
         """The ids of each text; none for a null or empty one. Dropout needs a 64-bit key per text."""
         spaced = [f" {text}" if text else "" for text in texts]
         bounds = bounds_of([len(text) for text in spaced])
-        characters = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
+        ids, id_bounds = [np.empty(0, np.int32)], np.zeros_like(bounds)
+        for block in re.finditer(rf"(?s).{{1,{_BLOCK_CHARS}}}.*?(?:(?<! )(?= )|\Z)", "".join(spaced)):
+            salts = _salts(keys, bounds, *block.span()) if dropout else None
+            within = bounds.clip(*block.span()) - block.start()
+            block_ids, block_bounds = self._encode_block(block[0], within, dropout, salts)
+            ids.append(block_ids)
+            id_bounds += block_bounds
+        return as_lists(np.concatenate(ids), id_bounds)
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list. Control ids spell nothing; foreign or null ids and broken bytes spell U+FFFD."""
+        flat = ids.flatten().fill_null(self.unknown).to_numpy()
+        spelled = self._spellings.take(np.where((flat >= 0) & (flat < self.size), flat, self.unknown))
+        joined = pc.binary_join(as_lists(spelled, list_bounds(ids)), b"")
+        return [text.decode(errors="replace").removeprefix(" ") for text in as_objects(joined)]
+
+    def _encode_block(
+        self, block: str, bounds: np.ndarray, dropout: float, salts: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a block of whole words, and how many of them come before each of the texts' ``bounds``."""
+        characters = np.frombuffer(block.encode("utf-32-le"), np.uint32)
         symbols = self._character_ids.take(characters, mode="clip")
 
         # No piece reaches across these cuts, so the stretches between them have independent agendas.
@@ -81,10 +104,6 @@ class PieceCodec:
         cuts = np.zeros(len(symbols) + 1, bool)
         cuts[1:-1] = is_space[1:] & ~is_space[:-1] | is_loner[1:] | is_loner[:-1]
         cuts[bounds] = True
-
-        salts = None
-        if dropout:
-            salts = np.repeat(keys.astype(np.uint64), np.diff(bounds)) + places(bounds).astype(np.uint64) * GOLDEN
         _Merger(self, symbols, np.flatnonzero(cuts), dropout, salts).run()
 
         unknown = symbols == self.unknown
@@ -93,14 +112,13 @@ class PieceCodec:
         ids = np.repeat(symbols, widths)
         spelled = characters[unknown].tobytes().decode("utf-32-le").encode()
         ids[ids == self.unknown] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
-        return as_lists(ids, bounds_of(widths)[bounds])
+        return ids, bounds_of(widths)[bounds]
 
-    def decode(self, ids: pa.ListArray) -> list[str]:
-        """The text of each list. Control ids spell nothing; foreign or null ids and broken bytes spell U+FFFD."""
-        flat = ids.flatten().fill_null(self.unknown).to_numpy()
-        spelled = self._spellings.take(np.where((flat >= 0) & (flat < self.size), flat, self.unknown))
-        joined = pc.binary_join(as_lists(spelled, list_bounds(ids)), b"")
-        return [text.decode(errors="replace").removeprefix(" ") for text in as_objects(joined)]
+
+def _salts(keys: np.ndarray, bounds: np.ndarray, start: int, end: int) -> np.ndarray:
+    """For each character from ``start`` to ``end``, a number made of its text's key and its place in that text."""
+    origins = keys.astype(np.uint64) - bounds[:-1].astype(np.uint64) * GOLDEN
+    return np.repeat(origins, np.diff(bounds.clip(start, end))) + np.arange(start, end, dtype=np.uint64) * GOLDEN
 
 
 class _Merger:

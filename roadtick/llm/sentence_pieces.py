@@ -13,9 +13,6 @@ from roadtick.llm.tasks import map_rows
 
 DROPOUT = 0.1
 
-# Merging touches a dozen arrays per character, and is fastest while they fit the processor's cache.
-_SLICE_BYTES = 1 << 19
-
 
 def encode(
     documents: DataFrame,
@@ -46,7 +43,7 @@ def encode(
 
     inputs = [F.col("text"), F.xxhash64(F.lit(seed), "doc_id")]
     schema = "token_ids array<int>, n_tokens long, lossless boolean"
-    return map_rows(documents, keep, inputs, encode_batch, schema, _SLICE_BYTES)
+    return map_rows(documents, keep, inputs, encode_batch, schema)
 
 
 def decode(encoded: DataFrame, codec: PieceCodec, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -33,6 +33,14 @@ def test_merging_in_step_skips_the_same_merges_as_a_heap(codec, monkeypatch):
     assert codec.encode(texts, 0.3, keys) == in_step
 
 
+@pytest.mark.parametrize("block_chars", [1, 7, 100])
+def test_ids_do_not_depend_on_where_blocks_end(codec, monkeypatch, block_chars):
+    texts = [prose(60, 0), None, "ends in spaces   ", "   starts with them", "", "東京🚚\n" * 9, f"a{' ' * 30}b"]
+    at_once = codec.encode(texts, 0.3, np.arange(len(texts)))
+    monkeypatch.setattr(piece_codec, "_BLOCK_CHARS", block_chars)
+    assert codec.encode(texts, 0.3, np.arange(len(texts))) == at_once
+
+
 @pytest.mark.parametrize("dropout", [0.1, 0.5, 1.0])
 def test_dropout_lengthens_texts_as_much_as_the_librarys_does(codec, piece_model, dropout):
     text = prose(20_000, "dropout")
