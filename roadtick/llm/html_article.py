@@ -1,80 +1,254 @@
-"""Choosing the blocks of a page that are its article, given how much of each its host repeats."""
+"""Choosing the blocks of a page that are its article, given how much of each its host repeats.
 
+A page is cut into *runs*: a title, if there is one, and the text that it leads. The article is the run with most
+unique text, where a title and telling markup count for more than length. What the host repeats is taken out of it.
+"""
+
+import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Collection, Sequence
+from enum import Enum, auto
+from itertools import accumulate, pairwise
 
 from roadtick.llm.html_blocks import Block, Zone
 
-# A title with no more text than this is a site's name and slogan.
+# A title with no more text than this may be a site's name and slogan.
 _CAPTION_CHARS = 120
+# This much text after a title may be a byline and a summary, with the body still to come.
+_PREAMBLE_CHARS = 300
 # The fewest pages that show a paragraph to be template, not quotation: unmarked, and inside an article element.
 _TEMPLATE_PAGES, _MARKED_TEMPLATE_PAGES = 3, 5
+# How many times a run's text counts, by its zone and by the rank of its title.
+_ZONE_WEIGHTS = {Zone.FURNITURE: 1 / 256, Zone.WRAPPED: 1 / 64, Zone.UNMARKED: 1, Zone.MAIN: 8, Zone.ARTICLE: 16}
+_TITLE_WEIGHTS = {1: 256, 2: 16}
+# The same within a run, for the container that holds the title.
+_HOME_WEIGHT = 4
+# Headings over reader comments, in English, German, French and Spanish.
+_COMMENT_HEADING = re.compile(
+    r"[0-9 ]*(reader |user |leave a )?(comments?|reply|replies|kommentare?|commentaires?|comentarios?)[\W0-9]*",
+    re.IGNORECASE,
+)
+
+
+def article_blocks(page: Sequence[Block], template_support: float) -> list[Block]:
+    """The article's blocks. A block on ``template_support`` pages is template; that is 0 if the host repeats nothing.
+
+    Furniture is considered only if it has a title, since a form or a misleading class may wrap the whole page.
+    """
+    host = _Host(template_support)
+    runs = _runs(page, {Zone.UNMARKED, Zone.MAIN, Zone.ARTICLE}, host) + _runs(page, {Zone.WRAPPED}, host)
+    if any(block.heading == 1 and block.zone == Zone.FURNITURE for block in page):
+        runs += [run for run in _runs(page, {Zone.FURNITURE}, host) if host.title_rank(run) == 1]
+
+    def weight(run: list[Block]) -> float:
+        zone = Zone.FURNITURE if _heads_comments(run[0]) else max(block.zone for block in run)
+        rank = host.title_rank(run)
+        # An article stays one however often the host has it.
+        chars = _prose_chars(run) if rank == 1 else _unique_chars(run)
+        return chars * _ZONE_WEIGHTS[zone] * _TITLE_WEIGHTS.get(rank, 1)
+
+    return _without_boilerplate(max(runs, key=weight), host) if runs else []
+
+
+class _Host:
+    """What a host's repeats say about the blocks of one of its pages."""
+
+    def __init__(self, template_support: float):
+        self._support = template_support
+
+    def is_template(self, block: Block) -> bool:
+        return block.support >= max(self._support, _MARKED_TEMPLATE_PAGES if block.article else _TEMPLATE_PAGES)
+
+    def is_unique(self, block: Block) -> bool:
+        """Whether the host's other pages show that the block is this page's own."""
+        return block.support == 1 and self._support > 0
+
+    def announces_furniture(self, heading: Block, title: Block) -> bool:
+        """Articles may share a heading, but one on a good part of the pages announces comments or the like."""
+        return heading.support > max(title.support, self._support / 4) or _heads_comments(heading)
+
+    def title_rank(self, run: Sequence[Block]) -> int:
+        """The rank of the run's title, or 0 if it has none or that may be the name of the site."""
+        title = _title(run)
+        least_chars = 0 if title.article or self.is_unique(title) else _CAPTION_CHARS
+        return title.heading if not self.is_template(title) and _prose_chars(run) > least_chars else 0
+
+
+class _Step(Enum):
+    """What a block is to the run before it."""
+
+    #: It doesn't belong to it.
+    APART = auto()
+    #: It lies in the container that the text is in, or between two of its kind.
+    WITHIN = auto()
+    #: The text moves on to its container.
+    ONWARD = auto()
+
+
+class _Run:
+    """A run that is being read. Its ``lead`` is the first block of the container that the text has reached."""
+
+    def __init__(self, first: Block, host: _Host):
+        self.blocks, self.lead, self._host = [first], first, host
+        self._chars = _prose_chars([first])
+        # The depths of the innermost elements around the title and the lead, and around the lead and the last block.
+        self._scope, self._reach = first.depth if first.heading else 0, first.depth
+
+    def extend(self, block: Block, kind_recurs: bool, body_chars: int) -> bool:
+        """Add the next block if it belongs to the run.
+
+        ``kind_recurs`` says that a container like the lead's is still to come, or is the block's own. ``body_chars``
+        is the text in the block's container, if that has several paragraphs.
+        """
+        self._reach = min(self._reach, block.shared_depth)
+        step = self._step_nearby(block) or self._step_away(block, kind_recurs, body_chars)
+        if step is _Step.APART:
+            return False
+        if step is _Step.ONWARD:
+            self.lead, self._scope, self._reach = block, min(self._scope, self._reach), block.depth
+        self.blocks.append(block)
+        self._chars += _prose_chars([block])
+        return True
+
+    def _step_nearby(self, block: Block) -> _Step | None:
+        """The step where an article element, a title or the lead's container decides it."""
+        first, lead, host = self.blocks[0], self.lead, self._host
+        is_inside = self._reach >= lead.depth
+        if block.article and block.article == lead.article:
+            return _Step.WITHIN
+        if first.article or block.article and block.heading:
+            return _Step.APART
+        if block.heading == 1:
+            is_chapter = first.heading == 1 and block.container == first.container and self._chars > _CAPTION_CHARS
+            return _Step.WITHIN if is_chapter and not host.is_template(first) else _Step.APART
+        if lead.heading and not self._chars:
+            names_site = first.heading == 1 and host.is_template(first) and not host.is_template(block)
+            is_next_title = block.heading <= first.heading or not (is_inside or host.is_unique(first))
+            return _Step.APART if names_site or block.heading and is_next_title else _Step.ONWARD
+        if is_inside and not block.article:
+            is_own = block.container == lead.container or first.heading or self._chars > _CAPTION_CHARS
+            return _Step.WITHIN if is_own else _Step.APART
+        return None
+
+    def _step_away(self, block: Block, kind_recurs: bool, body_chars: int) -> _Step:
+        """The step into another container. It is *in scope* if it lies in the element around the title and the lead."""
+        first, is_like = self.blocks[0], block.layout == self.lead.layout
+        if first.heading:
+            # Where the title's container looks like the lead's, looks say nothing.
+            may_resume = first.layout != self.lead.layout
+        else:
+            may_resume = not block.heading and (is_like or self._chars > max(body_chars, _CAPTION_CHARS))
+        if may_resume and kind_recurs and self._reach >= self._scope:
+            return _Step.ONWARD if is_like else _Step.WITHIN
+        return _Step.ONWARD if first.heading and self._title_covers(block, body_chars) else _Step.APART
+
+    def _title_covers(self, block: Block, body_chars: int) -> bool:
+        """Whether the block opens a further section, a further part of the title's element, or the body proper."""
+        title, in_scope = self.blocks[0], self._reach >= self._scope
+        if block.heading:
+            is_subheading = block.heading >= title.heading and not self._host.announces_furniture(block, title)
+            is_established = self._chars > _CAPTION_CHARS or self._host.is_unique(title)
+            return is_subheading and (in_scope or is_established and block.layout == self.lead.layout)
+        is_body = body_chars > 2 * self._chars
+        if not in_scope:
+            return is_body and self._chars <= _PREAMBLE_CHARS
+        is_part = title.shared_depth < self._scope and block.depth <= self.lead.depth and not self.lead.article
+        return is_body or is_part or self._chars <= _CAPTION_CHARS and not self.lead.article
+
+
+def _runs(page: Sequence[Block], zones: Collection[Zone], host: _Host) -> list[list[Block]]:
+    """Cut the blocks of some zones into runs, in one pass. The blocks of other zones interrupt nothing."""
+    places = [place for place, block in enumerate(page) if block.zone in zones]
+    last_of_kind = {page[place].layout: place for place in places}
+    paragraphs = _by_container([page[place] for place in places if _prose_chars([page[place]])])
+    body_chars = {container: _prose_chars(own) for container, own in paragraphs.items() if len(own) > 1}
+
+    runs = [_Run(page[place], host) for place in places[:1]]
+    for before, place in pairwise(places):
+        block, run = page[place], runs[-1]
+        if place > before + 1:
+            block = block._replace(shared_depth=min(passed.shared_depth for passed in page[before + 1 : place + 1]))
+        if not run.extend(block, last_of_kind[run.lead.layout] >= place, body_chars.get(block.container, 0)):
+            runs.append(_Run(block, host))
+    return [run.blocks for run in runs]
+
+
+def _without_boilerplate(run: list[Block], host: _Host) -> list[Block]:
+    """Take out the containers that are on more pages than the run's *body*, or are mostly links.
+
+    Within the body a repeated block may be a quotation, and goes only if it is template.
+    """
+    run = _without_announced(run, host)
+    title, is_titled, containers = _title(run), host.title_rank(run) > 0, _by_container(run)
+    body = max(containers.values(), key=lambda held: _unique_chars(held) * (_HOME_WEIGHT if title in held else 1))
+    copies = max(_usual_support(body), title.support if is_titled else 1)
 
+    own, sections, others = set(), set(), set()
+    for container, blocks in containers.items():
+        if blocks is body or blocks[0].layout == body[0].layout and (is_titled or title.article):
+            own.add(container)
+        elif not _is_links(blocks) and _usual_support(blocks) <= copies:
+            (sections if blocks[0].heading else others).add(container)
+    wanted = own | sections | others
+    kept = [block for block in run if block.container in wanted or block.heading == 1]
+    kept = [block for block in kept if block.support <= copies or not host.is_template(block)]
 
-def article_blocks(page: Sequence[Block], support: Sequence[int], template_support: float) -> list[int]:
-    """The numbers of the article's blocks. ``support`` tells on how many of the host's pages each block is found.
+    # A container that began before the title may well go on after the article.
+    if is_titled and not title.article and title.shared_depth >= body[0].depth:
+        while len(kept) > 1 and (kept[-1].container in others or _is_links(kept[-1:])):
+            kept.pop()
+    return kept
 
-    The *body* is the container with a title, or else with most text of its own, among those that the markup makes
-    most like an article. Another container is boilerplate if it is on more pages than the body, or is mostly links.
-    Within the body a repeated block may be a quotation, and goes only if it reaches ``template_support``.
-    """
-    zone, containers = max((block.zone for block in page), default=Zone.FURNITURE), defaultdict(list)
-    for i, block in enumerate(page):
-        if block.zone == zone:
-            containers[block.container].append(i)
 
-    template_support = max(template_support, _MARKED_TEMPLATE_PAGES if zone == Zone.ARTICLE else _TEMPLATE_PAGES)
+def _without_announced(run: list[Block], host: _Host) -> list[Block]:
+    """Take out what follows a heading of furniture, up to the end of its container or the next heading of its rank."""
+    title, kept, announcement, has_text = _title(run), [], None, False
+    for block in run:
+        if announcement and block.shared_depth >= announcement.depth:
+            if not (0 < block.heading <= announcement.heading and block.container == announcement.container):
+                continue
+        # A host's articles may all have the same sections, so repetition counts only for unmarked boxes.
+        opens_box = block.heading > 1 and block.shared_depth < block.depth and not block.article
+        announces = host.announces_furniture(block, title) if opens_box else _heads_comments(block)
+        announcement = block if announces and has_text else None
+        if announcement is None:
+            kept.append(block)
+            has_text = has_text or not block.heading
+    return kept
 
-    def standing(members: list[int]) -> tuple[bool, float]:
-        own_text = sum((len(page[i].text) - page[i].link_chars) / support[i] for i in members)
-        return _is_titled(page, [i for i in members if support[i] < template_support]), own_text
 
-    body = max(containers.values(), key=standing, default=[])
-    # A form or a misleading class may wrap the whole page.
-    if zone == Zone.FURNITURE and not _is_titled(page, body):
-        return []
+def _by_container(blocks: Sequence[Block]) -> dict[int, list[Block]]:
+    containers = defaultdict(list)
+    for block in blocks:
+        containers[block.container].append(block)
+    return containers
 
-    copies, unique = _usual_support(page, support, body), set()
-    for members in containers.values():
-        is_own = members is body or zone == Zone.ARTICLE and page[members[0]].layout == page[body[0]].layout
-        is_menu = 2 * sum(page[i].link_chars for i in members) > sum(len(page[i].text) for i in members)
-        is_boilerplate = not is_own and (is_menu or _usual_support(page, support, members) > copies)
-        unique.update(i for i in members if not is_boilerplate or page[i].heading == 1)
-    unique = {i for i in unique if support[i] < template_support or support[i] <= copies}
-    if zone == Zone.ARTICLE:
-        return sorted(unique)
-    # Articles may share a heading, but one on a good part of the pages announces comments or the like.
-    own_headings = {i for i in unique if page[i].heading > 1 and support[i] <= max(copies, template_support / 4)}
-    return [i for i in _extent(page, unique, body, own_headings) if i in unique]
 
+def _title(run: Sequence[Block]) -> Block:
+    """The first heading of the top rank, or else the first block."""
+    return next((block for block in run if block.heading == 1), run[0])
 
-def _is_titled(page: Sequence[Block], members: list[int]) -> bool:
-    unlinked_chars = sum(len(page[i].text) - page[i].link_chars for i in members)
-    return unlinked_chars > _CAPTION_CHARS and any(page[i].heading == 1 for i in members)
 
+def _heads_comments(block: Block) -> bool:
+    return block.heading > 1 and _COMMENT_HEADING.fullmatch(block.text) is not None
 
-def _usual_support(page: Sequence[Block], support: Sequence[int], members: list[int]) -> int:
-    """The median over the text, where text on several pages is shared out among them."""
-    ascending = sorted(members, key=support.__getitem__)
-    weights = list(accumulate(len(page[i].text) / support[i] for i in ascending))
-    return support[ascending[bisect_left(weights, weights[-1] / 2)]]
 
+def _is_links(blocks: Sequence[Block]) -> bool:
+    return sum(2 * block.link_chars - len(block.text) for block in blocks) > 0
 
-def _extent(page: Sequence[Block], unique: set[int], body: list[int], own_headings: set[int]) -> range:
-    """Where no element says how far the article goes: from its title to the end of the unique run around its body.
 
-    A body without the title may be one of many like containers. One with it goes on only in those with a heading.
-    """
-    layout, depth = page[body[0]].layout, page[body[0]].depth
-    has_title = any(page[i].heading == 1 for i in body)
-    core = unique.intersection(body) if has_title else [i for i in unique if page[i].layout == layout]
-    sections = {i for i in own_headings if page[i].layout == layout}
-    first, end = min(core), max(core) + 1
-    while first - 1 in unique and page[first].shared_depth >= depth:
-        first -= 1
-    while end in sections or end in unique and page[end].shared_depth >= depth:
-        end += 1
-    titles = [i for i in unique if page[i].heading == 1 and i <= min(core)]
-    return range(max(titles, default=first), end)
+def _prose_chars(blocks: Sequence[Block]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks if not block.heading)
+
+
+def _unique_chars(blocks: Sequence[Block]) -> float:
+    """The text outside links, where text on several pages is shared out among them."""
+    return sum((len(block.text) - block.link_chars) / block.support for block in blocks)
+
+
+def _usual_support(blocks: Sequence[Block]) -> int:
+    """The median over the text, shared out in the same way."""
+    ascending = sorted(blocks, key=lambda block: block.support)
+    weights = list(accumulate(len(block.text) / block.support for block in ascending))
+    return ascending[bisect_left(weights, weights[-1] / 2)].support

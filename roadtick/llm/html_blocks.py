@@ -43,6 +43,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses numbers of thousands of digits, and eight are enough to tell that one is no character.
+_CHARACTER_NUMBER = re.compile("(&#)0*([0-9]{1,8})[0-9]*")
 
 
 class Zone(IntEnum):
@@ -65,6 +67,8 @@ class Block(NamedTuple):
     #: 1 for a title, up to 6 for lesser headings, and 0 for anything else.
     heading: int
     link_chars: int
+    #: Tells the page's article elements apart; 0 outside them.
+    article: int
     #: The number of the nearest enclosing container within the page.
     container: int
     #: A hash of the tags and classes of the containers that lead to the block, which pages of a site share.
@@ -72,12 +76,15 @@ class Block(NamedTuple):
     #: How many containers enclose the block, and how many of them also enclose the block before it.
     depth: int
     shared_depth: int
+    #: On how many of its host's pages the block is found, once they have been compared.
+    support: int = 1
 
 
 class _Element(NamedTuple):
     tag: str
     block: str
     zone: Zone
+    article: int
     container: int
     layout: int
     depth: int
@@ -86,14 +93,14 @@ class _Element(NamedTuple):
 def read_blocks(html: str | None) -> list[Block]:
     """The visible blocks of a page in order, in time linear in its length."""
     blocks, pieces, link_chars, n_containers = [], [], 0, 0
-    stack, open_tags = [_Element("", "", Zone.UNMARKED, 0, 0, 0)], Counter()
+    stack, open_tags = [_Element("", "", Zone.UNMARKED, 0, 0, 0, 0)], Counter()
     around, shared_depth = stack[0], 0
 
     def end_block() -> None:
         nonlocal link_chars, shared_depth
         if text := " ".join("".join(pieces).split()):
             _, block, zone, *place = around
-            blocks.append(Block(text, zone, _HEADINGS.get(block, 0), link_chars, *place, shared_depth))
+            blocks.append(Block(text, zone, _HEADINGS.get(block, 0), min(link_chars, len(text)), *place, shared_depth))
             shared_depth = around.depth
         pieces.clear()
         link_chars = 0
@@ -108,7 +115,7 @@ def read_blocks(html: str | None) -> list[Block]:
     for _, closing, tag, attributes, text in _TOKEN.findall(html or ""):
         if text and stack[-1].zone:
             around = stack[-1]
-            pieces.append(unescape(text))
+            pieces.append(unescape(_CHARACTER_NUMBER.sub(r"\1\2", text)) if "&" in text else text)
             link_chars += len(text.strip()) if open_tags["a"] else 0
         if not tag:
             continue
@@ -121,12 +128,14 @@ def read_blocks(html: str | None) -> list[Block]:
         elif tag not in _EMPTY and not (attributes.endswith("/") and tag != "a"):
             if is_block and (stack[-1].block == "p" or stack[-1].block == tag and tag in _CLOSED_BY_SIBLING):
                 close(stack[-1].block)
-            _, block, zone, container, layout, depth = stack[-1]
-            zone, names = _zone_and_names(tag, attributes, zone)
+            _, block, outer, article, container, layout, depth = stack[-1]
+            zone, names = _zone_and_names(tag, attributes, outer)
             if tag in _CONTAINERS:
                 container = n_containers = n_containers + 1
                 layout, depth = zlib.crc32(names, layout), depth + 1
-            stack.append(_Element(tag, tag if is_block else block, zone, container, layout, depth))
+            if zone != outer:
+                article = container + 1 if zone in (Zone.WRAPPED, Zone.ARTICLE) else 0
+            stack.append(_Element(tag, tag if is_block else block, zone, article, container, layout, depth))
             open_tags[tag] += 1
     end_block()
     return blocks
@@ -134,11 +143,11 @@ def read_blocks(html: str | None) -> list[Block]:
 
 @lru_cache(maxsize=4096)
 def _zone_and_names(tag: str, attributes: str, outer: Zone) -> tuple[Zone, bytes]:
-    """The zone inside an element, and its tag and classes without digits."""
+    """The zone inside an element, and its tag and classes without serial numbers."""
     values = {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(attributes)}
     if tag in ("html", "body"):
         return outer, tag.encode()
-    names = re.sub("[0-9]+", "", f"{tag} {values.get('class', '')}").encode()
+    names = re.sub("[-_][0-9]+|[0-9]{3,}", "", f"{tag} {values.get('class', '')}").encode()
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     parts = [words for label in labels if (words := re.findall("[a-z]+", label)) and words[0] not in _STATE_WORDS]
     cues = _FURNITURE_WORDS.intersection(word for words in parts for word in (words[0], words[-1])) | {tag} & _FURNITURE

@@ -28,7 +28,7 @@ from roadtick.llm.suffix_array import shared_substrings
 from roadtick.llm.tasks import arrow_schema, checkpoint, map_rows, record_batch
 from roadtick.operators.joins import lookup
 
-_BLOCK = "zone byte, heading byte, link_chars int, container int, layout long, depth int, shared_depth int"
+_BLOCK = "zone byte, heading byte, link_chars int, article int, container int, layout long, depth int, shared_depth int"
 _PARSED = f"texts binary, blocks array<struct<{_BLOCK}>>"
 _EXTRACTED = "text string, n_chars long, repeated_chars long, marked_chars long"
 _SHARD = ("host", "shard")
@@ -110,7 +110,7 @@ def _parse(html: pa.Array) -> list:
     """Each page's texts, deflated because the shuffle's codec barely shrinks prose, and the rest of its blocks."""
     pages = list(map(read_blocks, as_objects(html)))
     texts = [zlib.compress("".join(f"{block.text}\n" for block in page).encode()) for page in pages]
-    return [texts, [[block[1:] for block in page] for page in pages]]
+    return [texts, [[block[1:-1] for block in page] for page in pages]]
 
 
 class _TokenStream:
@@ -152,13 +152,16 @@ def _extract_shard(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> li
 
     n_pages = repeats["n_pages"][0].as_py() if len(repeats) else 0
     template = rules.template_percent * n_pages / 100
-    blocks = list(map(Block, stream.texts, *[as_objects(stream.blocks.field(name)) for name in Block._fields[1:]]))
+    blocks = list(map(Block, stream.texts, *map(as_objects, stream.blocks.flatten()), supports))
     texts, repeated, marked = [], [], []
     for first, last in zip(stream.block_bounds, stream.block_bounds[1:]):
-        page, support = blocks[first:last], supports[first:last]
-        kept = article_blocks(page, support, template)
-        removed = set(range(len(page))).difference(kept)
-        texts.append("\n".join(page[i].text for i in kept))
-        repeated.append(sum(len(page[i].text) for i in removed if support[i] > 1))
-        marked.append(sum(len(page[i].text) for i in removed if support[i] == 1))
+        page = blocks[first:last]
+        kept = article_blocks(page, template)
+        texts.append("\n".join(block.text for block in kept))
+        repeated.append(_chars(page, repeated=True) - _chars(kept, repeated=True))
+        marked.append(_chars(page, repeated=False) - _chars(kept, repeated=False))
     return [texts, list(map(len, texts)), repeated, marked]
+
+
+def _chars(blocks: list[Block], repeated: bool) -> int:
+    return sum(len(block.text) for block in blocks if (block.support > 1) == repeated)

@@ -10,6 +10,7 @@ from hypothesis import given, settings, strategies
 
 from roadtick.llm import queries
 from roadtick.llm.arrays import bounds_of
+from roadtick.llm.html_article import article_blocks
 from roadtick.llm.html_blocks import read_blocks
 from roadtick.llm.html_extraction import Boilerplate, extract_main_text
 from roadtick.llm.suffix_array import shared_substrings
@@ -17,7 +18,7 @@ from roadtick.llm.tables import SCHEMAS, read_corpus_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import LONG_TEXT, prose, table
 
-# Only repetition gives the boilerplate of the first six layouts away.
+# Only repetition gives the boilerplate of the first ten layouts away.
 LAYOUTS = {
     "flat": "<p>{menu}<p>{notice}{article}<p>{footer}",
     "boxes": "<div class=a>{menu}</div><div class=b>{advert}</div><div class=c>{article}</div>"
@@ -26,12 +27,24 @@ LAYOUTS = {
     "bare": "<div>{menu}</div><div>{article}</div><div><p>{comment}</div><div>{footer}</div>",
     "nested": "<div>{menu}</div><div>{article}<div><h3>Comments</h3><div><p>{comment}</div></div></div>{footer}",
     "sections": "<div>{menu}</div><div>{sections}</div><div><h2>Comments</h2><p>{comment}</div>",
+    "sitename": "<div><h1>Made-up site</h1></div><div class=c>{subtitled}</div><div class=e><p>{comment}</div>",
+    "boxed": "<div>{menu}</div><div>{boxed}</div><div><div>{comment}</div></div><div>{footer}</div>",
+    "apart": "<div>{menu}</div><div><div class=c1>{title}</div><div class=c2>{body}</div></div><div>{comment}</div>",
+    "spread": "<p>{menu}{title}<div class=c1>{body}</div><div class=c2>{comment}</div><p>{footer}",
     "named": '<body class="has-sidebar"><div id="top-menu">{menu}</div><div class="post">{article}'
     '<div class="ad-slot">{advert}</div></div><div class="comments"><p>{comment}</div><form>{notice}</form>',
     "semantic": "<header><h1>{menu}</h1></header><main><article>{article}<aside>{advert}</aside>"
     "<article>{comment}</article></article><p>{comment}</main><footer>{footer}</footer>",
     "wrapped": "<form><nav>{menu}</nav><article>{article}</article><p>{comment}</form>",
+    "misnamed": "<div>{advert}</div><div class=right-sidebar><div>{article}</div><aside>{comment}</aside></div>",
+    "teased": "<nav>{menu}</nav><div>{article}</div><article><h2><a href=/>Next</a></h2><p>{advert}</article>",
+    "headed": "<nav>{menu}</nav><main>{title}<article>{body}</article><p>{comment}</main>",
+    "discussed": "<article>{article}<section><h2>3 comments</h2><p>{comment}</section></article><article>{comment}",
 }
+# These have boilerplate among the article's own paragraphs, which a single page can't reveal.
+NEED_COMPANY = {"flat", "table"}
+SOUP = [f"<{end}{tag}>" for tag in "div article main nav h1 h2 a p".split() for end in ("", "/")]
+SOUP += ["<div class=other>", "<h2>Comments</h2>", "word", prose(40, "soup")]
 
 
 def site(name, n_pages):
@@ -41,7 +54,9 @@ def site(name, n_pages):
         lines = [prose(size, (story, size)) for size in (6, 40, 1, 55)] + [prose(15, "quote")] * (page % 8 == 1)
         parts = {part: prose(60, (name, part)) for part in ("menu", "notice", "footer")}
         parts |= {"advert": prose(12, page % 3), "comment": prose(150, ("comment", page))}
-        article = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+        parts |= {"title": f"<h1>{lines[0]}</h1>", "body": "".join(f"<p>{line}</p>" for line in lines[1:])}
+        article = parts["title"] + parts["body"]
+        parts |= {"subtitled": article.replace("h1>", "h2>"), "boxed": article.replace("p>", "div>")}
         parts["sections"] = article.replace(f"<p>{lines[2]}</p>", f"</div><div><h2>{lines[2]}</h2>")
         markup = LAYOUTS[name].format(article=article, **parts)
         yield f"https://{name}{n_pages}.example/{page}", markup, "\n".join(lines)
@@ -50,7 +65,7 @@ def site(name, n_pages):
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 6000], ids=["whole hosts", "sharded hosts"])
 def test_articles_are_told_from_their_surroundings(spark, shard_bytes):
     pages = [page for name in LAYOUTS for n_pages in (3, 24) for page in site(name, n_pages)]
-    pages += [page for name in ("boxes", "bare", "named", "semantic", "wrapped") for page in site(name, 1)]
+    pages += [page for name in LAYOUTS if name not in NEED_COMPANY for page in site(name, 1)]
     rows = table(spark, [(i, url, markup) for i, (url, markup, _) in enumerate(pages)], SCHEMAS["pages"])
     found = extract_main_text(rows, Boilerplate(shard_bytes=shard_bytes)).select("url", "text", "n_chars")
     assert_rows(found, [(url, text, len(text)) for url, _, text in pages])
@@ -83,13 +98,29 @@ def test_the_suffix_array_counts_the_pages_of_every_substring(pages, length):
         ('<p title="a > b">x</p><p hidden>y<p>z<button>no</button><svg><text>no</text></svg>', ["x", "z"]),
         ("</div></p>stray<ul><li>one<li>two</ul><p class='cut", ["stray", "one", "two"]),
         ("<div>" * 20_000 + "deep" + "<!--" * 20_000, ["deep"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65; &#0;", ["� A �"]),
     ],
-    ids=["entities", "unseen", "attributes", "broken", "deep"],
+    ids=["entities", "unseen", "attributes", "broken", "deep", "huge numbers"],
 )
 def test_broken_markup_is_read_as_blocks(markup, texts):
     assert [block.text for block in read_blocks(markup)] == texts
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(strategies.lists(strategies.sampled_from(SOUP), min_size=10, max_size=60), strategies.randoms())
+def test_any_tag_soup_gives_some_of_its_blocks_in_order(soup, dice):
+    blocks = enumerate(read_blocks("".join(soup)))
+    page = [block._replace(text=f"{block.text} {place}", support=dice.choice([1, 1, 2, 9])) for place, block in blocks]
+    kept = [block.text for block in article_blocks(page, dice.choice([0, 8]))]
+    assert kept == [block.text for block in page if block.text in kept]
+
+
+@pytest.mark.parametrize("unit", ["<p>text", "<div>text</div>", "<div>text", "<div><h2>Part</h2>text</div>"])
+def test_an_article_of_very_many_blocks_stays_whole(unit):
+    page = read_blocks(f"<nav>menu</nav><div><h1>Title</h1><p>{prose(40, 0)}{unit * 20_000}")
+    assert article_blocks(page, 0) == page[1:]
+
+
 def test_odd_rows_and_empty_tables(spark, no_broadcast):
     twice = (4, "http://twice.example", f"<nav>menu</nav><p>{prose(30, 4)}", prose(30, 4))
     pages = [(1, None, None, ""), (2, "no host", "", ""), (None, None, "<p>only", "only"), twice, twice]
