@@ -43,3 +43,4 @@ ROAD_LINK_SCHEMA = (
 )
 ROAD_NODE_SCHEMA = "node string, x double, y double, signal array<int>"
 DEMAND_SCHEMA = "orig string, dest string, times struct<t_start: bigint, t_end: bigint>, demand double"
+LINK_COUNT_SCHEMA = "count_id bigint, link string, times struct<t_start: bigint, t_end: bigint>, vehicles bigint"

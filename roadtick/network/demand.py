@@ -16,6 +16,8 @@ from roadtick.sources.workspace import materialize, release
 
 # With this share of the first misfit left, the counts are explained.
 _EXPLAINED = 1e-5
+# A counter that saw nothing is taken to have seen this much, so that no demand is scaled to zero for good.
+_FEWEST_VEHICLES = 0.5
 
 
 def assign(demands: DataFrame, links: DataFrame) -> DataFrame:
@@ -50,15 +52,28 @@ def counted_vehicles(stats: DataFrame, links: DataFrame, platoon: float = DEFAUL
     return passed.where("counted > 0")
 
 
+def counter_totals(readings: DataFrame) -> DataFrame:
+    """The vehicles that entered each link, as ``counted``, from the readings of roadside counters.
+
+    The counters of one link add up; their number is the link's median number of readings per period. Readings that
+    are missing, null or negative are made up for by their period's share of the whole network's traffic, so an
+    outage at the peak weighs more than one after it. A link without a usable reading has no row.
+    """
+    valid = readings.select("link", "times.t_start", "vehicles").dropna().where("vehicles >= 0")
+    periods = materialize(
+        valid.groupBy("link", "t_start").agg(F.sum("vehicles").alias("vehicles"), F.count("*").alias("n_readings"))
+    )
+    profile = materialize(periods.groupBy("t_start").agg(F.expr("sum(vehicles) / sum(n_readings) AS usual")))
+    shares = profile.select("t_start", F.try_divide("usual", profile.select(F.sum("usual")).scalar()).alias("share"))
+    counted = F.expr("try_divide(sum(vehicles) * ceil(median(n_readings)), sum(n_readings * share)) AS counted")
+    totals = lookup(periods, shares, ["t_start"]).groupBy("link").agg(counted).dropna()
+    return totals.withColumn("counted", F.greatest("counted", F.lit(_FEWEST_VEHICLES)))
+
+
 def fit_to_counts(
-    demands: DataFrame,
-    stats: DataFrame,
-    links: DataFrame,
-    platoon: float = DEFAULT_PLATOON,
-    max_passes: int | None = None,
-    min_gain: float = 0.02,
+    demands: DataFrame, counts: DataFrame, links: DataFrame, max_passes: int | None = None, min_gain: float = 0.02
 ) -> DataFrame:
-    """Adjust each pair's planned vehicles until the link loads that they imply fit the counted ones.
+    """Adjust each pair's planned vehicles until the link loads that they imply fit the ``counted`` ones of ``counts``.
 
     Each pass scales a pair by the mean ratio of count to load over its links. This is the expectation-
     maximization step for Poisson counts (Vardi, 1996): demand stays positive and the misfit never grows.
@@ -68,8 +83,7 @@ def fit_to_counts(
 
     ``geh_before`` and ``geh_after`` are the mean GEH statistic of load against count on the pair's links.
     """
-    counts = materialize(counted_vehicles(stats, links, platoon))
-    uses = materialize(lookup(assign(demands, links), counts, ["link"], "left"))
+    uses = materialize(lookup(assign(demands, links), materialize(counts), ["link"], "left"))
     counted_uses = uses.where("counted IS NOT NULL")
     volumes = counted_uses.groupBy(PAIR).agg(F.max("planned").alias("adjusted"))
     first_loads, misfit = _loads(counted_uses, volumes)

@@ -43,4 +43,11 @@ def demand_link_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned demand, adjusted until the traffic it implies fits the stored link counts."""
-    return demand.fit_to_counts(*read_tables(spark, data_dir, "demands", "stored_link_stats", "road_links"))
+    demands, stats, links = read_tables(spark, data_dir, "demands", "stored_link_stats", "road_links")
+    return demand.fit_to_counts(demands, demand.counted_vehicles(stats, links), links)
+
+
+def demand_from_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned demand, adjusted to what roadside counters saw, with their outages made up for."""
+    demands, readings, links = read_tables(spark, data_dir, "demands", "link_counts", "road_links")
+    return demand.fit_to_counts(demands, demand.counter_totals(readings), links)

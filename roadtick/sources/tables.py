@@ -17,6 +17,7 @@ SCHEMAS = {
     "road_links": model.ROAD_LINK_SCHEMA,
     "road_nodes": model.ROAD_NODE_SCHEMA,
     "demands": model.DEMAND_SCHEMA,
+    "link_counts": model.LINK_COUNT_SCHEMA,
 }
 
 _STORES = {"raw_positions": RawStore, "stored_link_stats": StatsStore}

@@ -20,6 +20,7 @@ from roadtick.plans.defaults import RUN_START
 
 _INSTANT = pa.timestamp("us", "UTC")
 _TEXT, _LONG, _INT, _DOUBLE = pa.string(), pa.int64(), pa.int32(), pa.float64()
+_PERIOD = pa.struct(dict(t_start=_LONG, t_end=_LONG))
 COLUMNS = {
     "raw_positions": dict(zip(("seq", *FIELDS), [_LONG, _TEXT, _TEXT, _TEXT, _INSTANT, _TEXT, *[_DOUBLE] * 3])),
     "topic_messages": dict(seq=_LONG, broker_time=_INSTANT, value=pa.binary()),
@@ -41,7 +42,8 @@ COLUMNS = {
         signal_group=_INT,
     ),
     "road_nodes": dict(node=_TEXT, x=_DOUBLE, y=_DOUBLE, signal=pa.list_(_INT)),
-    "demands": dict(orig=_TEXT, dest=_TEXT, times=pa.struct(dict(t_start=_LONG, t_end=_LONG)), demand=_DOUBLE),
+    "demands": dict(orig=_TEXT, dest=_TEXT, times=_PERIOD, demand=_DOUBLE),
+    "link_counts": dict(count_id=_LONG, link=_TEXT, times=_PERIOD, vehicles=_LONG),
 }
 
 NAMES = ["", " 7", "7", "NULL", "null", 'van, "blue"', "φορτηγό", "\uffee", "🚚", *map(str, range(100, 140))]
@@ -154,6 +156,13 @@ class _Maker:
             rows += [self._spoiled((*ends, times, self.pick([0.25, 0.5, 2.0, 0.0, -1.0])))] * self.pick([1, 1, 2])
         return rows
 
+    def link_counts(self) -> list[tuple]:
+        rows = []
+        for link in [*list(self.ends)[3:], "L5", "l1"]:
+            for start in self.dice.sample(range(0, 600, 60), self.pick([1, 9, 10])):
+                rows.append(self._spoiled((link, self._spoiled((start, start + 60)), self.pick([-1, 0, 0, 4, 30]))))
+        return self._numbered(rows)
+
     def _drive(self) -> list[tuple]:
         """One vehicle's seconds, links, positions, spacings and speeds."""
         second = self.pick([-40, 100, 115, 190, 230, 850, 1150, 2300, 2370])

@@ -8,7 +8,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pytest
 
-from roadtick.model import DEMAND_SCHEMA, LINK_STATS_SCHEMA
+from roadtick.model import DEMAND_SCHEMA, LINK_COUNT_SCHEMA, LINK_STATS_SCHEMA
 from roadtick.network import demand, structure
 from roadtick.network.paths import PathSearch
 from roadtick.plans import network
@@ -244,13 +244,25 @@ def test_demand_is_recovered_from_the_counts_that_it_caused(spark):
     stats = spark.createDataFrame(
         [(0, link, 0, n * 10, 10.0, n * 100.0, n * 10) for link, n in reporting.items()], LINK_STATS_SCHEMA
     )
+    counts = demand.counted_vehicles(stats, links)
     with pytest.raises(RuntimeError, match="not settled"):
-        demand.fit_to_counts(demands, stats, links, max_passes=1)
-    fitted = demand.fit_to_counts(demands, stats, links).select("orig", "planned", "adjusted")
+        demand.fit_to_counts(demands, counts, links, max_passes=1)
+    fitted = demand.fit_to_counts(demands, counts, links).select("orig", "planned", "adjusted")
     assert_rows(fitted, [("A", 100.0, 300.0), ("B", 100.0, 50.0), ("E", 100.0, 100.0)], tolerance=0.01)
 
 
-def test_fitted_demand_explains_the_counts_better_than_the_plan(spark, data_dir):
-    fitted = network.demand_from_counts(spark, data_dir).toPandas()
+def test_counters_add_up_and_outages_are_filled_by_the_share_of_their_period(spark):
+    # Each list is one counter's three minutes. The working ones average 10, 30 and 0 vehicles.
+    counters = [("whole", [20, 60, 0]), ("twice", [10, 30, 0]), ("twice", [10, 30, 0]), ("idle", [0, 0, 0])]
+    counters += [("failed", [10, -1, 0]), ("late", [None, 30]), ("dead", [-1, None, -1]), (None, [99, 99, 99])]
+    rows = [(0, link, (60 * i, 60 * i + 60), n) for link, minutes in counters for i, n in enumerate(minutes)]
+    readings = spark.createDataFrame([*rows, (0, "whole", None, 99)], LINK_COUNT_SCHEMA)
+    expected = [("whole", 80.0), ("twice", 80.0), ("idle", 0.5), ("failed", 40.0), ("late", 40.0)]
+    assert_rows(demand.counter_totals(readings), expected)
+
+
+@pytest.mark.parametrize("job", [network.demand_from_counts, network.demand_from_counters])
+def test_fitted_demand_explains_the_counts_better_than_the_plan(spark, data_dir, job):
+    fitted = job(spark, data_dir).toPandas()
     assert (fitted.adjusted > 0).all() and np.isfinite(fitted.adjusted).all()
     assert fitted.geh_after.mean() < 0.8 * fitted.geh_before.mean()
