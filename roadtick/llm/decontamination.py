@@ -14,9 +14,6 @@ from roadtick.llm.sieve import without_keys
 from roadtick.llm.tasks import checkpoint, map_batches
 from roadtick.llm.walk_index import WalkIndex
 
-# A walk has a fixed cost per slice, and needs little memory per word.
-_SLICE_BYTES = 10 << 20
-
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -109,6 +106,6 @@ def _search_block(texts: DataFrame, items: DataFrame, search: LeakSearch) -> Dat
 
     counts = StructType.fromDDL("n_edits long, n_item_words long")
     schema = StructType([texts.schema["document"], items.schema["item_id"], *counts])
-    found = checkpoint(map_batches(texts, search_batch, schema, _SLICE_BYTES))
+    found = checkpoint(map_batches(texts, search_batch, schema))
     shared.destroy()
     return found

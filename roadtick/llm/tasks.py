@@ -18,7 +18,8 @@ from roadtick.sources.folders import Folder
 from roadtick.sources.workspace import materialize, scratch_path
 
 # Kernels need some tens of bytes of working memory per byte of input.
-SLICE_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -29,32 +30,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def map_batches(
-    rows: DataFrame,
-    kernel: Callable[[pa.RecordBatch], Sequence],
-    schema: StructType | str,
-    slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """Apply ``kernel``, which returns the columns of ``schema``, to slices of whole rows."""
-    ship_library(rows.sparkSession)
+def map_batches(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], schema: StructType | str) -> DataFrame:
+    """Apply ``kernel``, which returns the columns of ``schema``, to about ``BATCH_BYTES`` of whole rows at a time.
+
+    A batch is held several times over on its way to Python, all outside the JVM's heap. So a session without a limit
+    of its own on the bytes of a batch gets this one, and keeps it, because the result is computed later.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     layout = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, slice_bytes):
+            for part in _slices(batch, 2 * BATCH_BYTES):
                 yield record_batch(kernel(part), layout)
-            _return_free_memory()
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
 
 def map_rows(
-    rows: DataFrame,
-    keep: Sequence[str],
-    inputs: Sequence[Column],
-    kernel: Callable[..., Sequence],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, keep: Sequence[str], inputs: Sequence[Column], kernel: Callable[..., Sequence], schema: str
 ) -> DataFrame:
     """One row per row: the ``keep`` columns, then the columns of ``schema`` that ``kernel(*inputs)`` returns.
 
@@ -68,7 +66,7 @@ def map_rows(
     def extend(batch: pa.RecordBatch) -> list:
         return [*batch.columns[:n_kept], *kernel(*batch.columns[n_kept:])]
 
-    return map_batches(selected, extend, StructType([*selected.schema.fields[:n_kept], *added]), slice_bytes)
+    return map_batches(selected, extend, StructType([*selected.schema.fields[:n_kept], *added]))
 
 
 def arrow_schema(schema: StructType | str) -> pa.Schema:
