@@ -13,6 +13,12 @@ JOBS = jobs()
 FIXED_ROWS = {"traffic_report": 3, "end_to_end_run": 3, "raw_store_quality": 9, "publish_trajectories": 1}
 FIXED_ROWS |= {"topic_republish": 2}
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+# Jobs whose joins shuffle, most of them in shards, once the smaller side is too large to broadcast.
+JOINING = """
+    link_avg_speed raw_store_quality driven_distance turn_counts busiest_links stream_slow_vehicles congestion_episodes
+    driving_events link_flow_density link_travel_times network_snapshots next_link_prediction od_matrix queue_lengths
+    replay_batches route_choice signal_performance time_space_grid topic_republish
+""".split()
 
 
 def plan_of(result, capsys):
@@ -58,10 +64,7 @@ def test_a_question_pushes_its_range_down_and_reads_only_its_columns(spark, samp
     assert "ReusedExchange" in plan, "the best score and the rows that have it should share one scan"
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["link_avg_speed", "raw_store_quality", "driven_distance", "turn_counts", "busiest_links", "stream_slow_vehicles"],
-)
+@pytest.mark.parametrize("name", JOINING)
 def test_results_and_plans_hold_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcast, name, capsys, plans):
     result = JOBS[name](spark, awkward_dir)
     assert_matches_sql(result, awkward_dir, sql_definitions()[name])
