@@ -37,6 +37,7 @@ def article_blocks(page: Sequence[Block], template_support: float) -> list[Block
     Furniture is considered only if it has a title, since a form or a misleading class may wrap the whole page.
     """
     host = _Host(template_support)
+    page = _with_titles_unmarked(page, host)
     runs = _runs(page, {Zone.UNMARKED, Zone.MAIN, Zone.ARTICLE}, host) + _runs(page, {Zone.WRAPPED}, host)
     if any(block.heading == 1 and block.zone == Zone.FURNITURE for block in page):
         runs += [run for run in _runs(page, {Zone.FURNITURE}, host) if host.title_rank(run) == 1]
@@ -157,6 +158,16 @@ class _Run:
         return is_body or is_part or self._chars <= _CAPTION_CHARS and not self.lead.article
 
 
+def _with_titles_unmarked(page: Sequence[Block], host: _Host) -> list[Block]:
+    """A header that opens an element midway through the page, right before its text, holds that text's title."""
+    blocks = list(page)
+    for place, (block, after) in enumerate(pairwise(page[1:]), 1):
+        in_header = block.heading == 1 and (block.zone, after.zone) == (Zone.FURNITURE, Zone.UNMARKED)
+        if in_header and after.shared_depth > block.shared_depth and not host.is_template(block):
+            blocks[place] = block._replace(zone=Zone.UNMARKED)
+    return blocks
+
+
 def _runs(page: Sequence[Block], zones: Collection[Zone], host: _Host) -> list[list[Block]]:
     """Cut the blocks of some zones into runs, in one pass. The blocks of other zones interrupt nothing."""
     places = [place for place, block in enumerate(page) if block.zone in zones]

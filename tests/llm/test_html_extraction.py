@@ -39,6 +39,7 @@ LAYOUTS = {
     "misnamed": "<div>{advert}</div><div class=right-sidebar><div>{article}</div><aside>{comment}</aside></div>",
     "teased": "<nav>{menu}</nav><div>{article}</div><article><h2><a href=/>Next</a></h2><p>{advert}</article>",
     "headed": "<nav>{menu}</nav><main>{title}<article>{body}</article><p>{comment}</main>",
+    "bannered": "<nav>{menu}</nav><div class=c><header>{title}</header>{body}</div><div class=e>{comment}</div>",
     "discussed": "<article>{article}<section><h2>3 comments</h2><p>{comment}</section></article><article>{comment}",
 }
 # These have boilerplate among the article's own paragraphs, which a single page can't reveal.
