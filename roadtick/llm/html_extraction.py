@@ -5,10 +5,10 @@ concatenated as tokens, a suffix array finds the long substrings that distinct p
 cover are removed, and the run of unique text is kept. Markup then removes what repetition can't reveal, such as
 reader comments and the menus of a host with a single page.
 
-A large host is dealt into shards. Each proposes the substrings that come near the required share of its own pages.
-What shards keep quiet about is too little to reach that share of the host's, so a substring stands a chance only if
-the proposals for it make up the difference. Those are few however large the host, and a second pass counts them
-exactly. The result therefore doesn't depend on the sharding.
+A large host is dealt into shards, whose counts are added up twice. First every substring is counted under a short
+fingerprint. Substrings that share one can only raise its total, so a total of one proves a substring unique. The
+others are then counted under their full hashes. Whatever is on two pages is thus a repeat, however large the host
+and however it is sharded.
 """
 
 import zlib
@@ -17,13 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtick.llm.arrays import Words, as_objects, bounds_of, list_bounds, owners, scramble, window_hashes
 from roadtick.llm.html_article import article_blocks
 from roadtick.llm.html_blocks import Block, read_blocks
+from roadtick.llm.shard_counts import COUNTS, pack_counts, repeats_by_shard, unpack_counts
 from roadtick.llm.suffix_array import shared_substrings
 from roadtick.llm.tasks import arrow_schema, checkpoint, map_rows, record_batch
 from roadtick.operators.joins import lookup
@@ -32,9 +33,8 @@ _BLOCK = "zone byte, heading byte, link_chars int, article int, container int, l
 _PARSED = f"texts binary, blocks array<struct<{_BLOCK}>>"
 _EXTRACTED = "text string, n_chars long, repeated_chars long, marked_chars long"
 _SHARD = ("host", "shard")
-_SUPPORT = "host string, repeat long, support long"
-# A shard proposes a substring that has this part of the required share of its pages.
-_NEAR = 0.75
+# A host has at least this many fingerprints per byte of HTML, so few unique substrings need the second count.
+_FINGERPRINTS_PER_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,6 @@ class Boilerplate:
 
     #: The shortest repeat. Tokens are words and the start and end of a block.
     min_tokens: int = 5
-    #: A repeat counts if it is on this percentage of the host's pages, and on two at least.
-    min_page_percent: int = 1
     #: A block is repeated if repeats cover this share of its words.
     min_cover: float = 0.8
     #: Among an article's own paragraphs a repeat is a quotation, unless this percentage of the pages have it.
@@ -66,24 +64,20 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     host = F.lower(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     host_shards = F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 100) / rules.shard_bytes)
-    hosts = checkpoint(hosted.groupBy("host").agg(F.count("*").alias("n_pages"), host_shards.alias("host_shards")))
-    dealt = lookup(hosted, checkpoint(hosts.where("host_shards > 1").drop("n_pages")), ["host"], "left")
+    hosts = hosted.groupBy("host").agg(F.count("*").alias("n_pages"), host_shards.alias("host_shards"))
+    dealt = lookup(hosted, checkpoint(hosts.where("host_shards > 1")), ["host"], "left")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(*hosted.columns), F.coalesce("host_shards", F.lit(1))))
 
-    def propose(shard: pa.Table) -> pa.Table:
-        stream = _TokenStream(shard, rules.min_tokens)
+    def screen(shard: pa.Table) -> pa.Table:
+        stream, bits = _TokenStream(shard, rules.min_tokens), _fingerprint_bits(shard, rules)
         starts, n_pages = shared_substrings(stream.tokens, stream.page_bounds, rules.min_tokens)
-        is_whole_host = not shard["host_shards"][0].is_valid
-        chosen = (100 * n_pages >= _NEAR * rules.min_page_percent * len(shard)) & (n_pages > is_whole_host)
-        host_name = pa.repeat(shard["host"][0], chosen.sum())
-        return pa.table({"host": host_name, "repeat": stream.windows[starts[chosen]], "support": n_pages[chosen]})
+        may_repeat = (n_pages > 1) | shard["host_shards"][0].is_valid
+        return _packed(shard, stream.windows[starts[may_repeat]] >> 64 - bits, n_pages[may_repeat], bits)
 
-    def count(shard: pa.Table, proposed: pa.Table) -> pa.Table:
+    def count(shard: pa.Table, screened: pa.Table) -> pa.Table:
         stream = _TokenStream(shard, rules.min_tokens)
-        starts, repeats = stream.find(proposed["repeat"])
-        on_page = np.unique(stream.pages[starts] * len(proposed) + repeats)
-        counts = np.bincount(on_page % max(len(proposed), 1), minlength=len(proposed))
-        return proposed.select(["host", "repeat"]).append_column("support", pa.array(counts))
+        starts, _ = stream.find(unpack_counts(screened)[0], _fingerprint_bits(shard, rules))
+        return _packed(shard, *_page_counts(stream.windows[starts], stream.pages[starts]))
 
     schema = StructType([*dealt.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])
     layout = arrow_schema(schema)
@@ -92,17 +86,11 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         columns = [shard[name].combine_chunks() for name in ("page_id", "url")]
         return pa.Table.from_batches([record_batch([*columns, *_extract_shard(shard, repeats, rules)], layout)])
 
-    def frequent_for_each_shard(counts: DataFrame, percent: float) -> GroupedData:
-        totals = counts.groupBy("host", "repeat").agg(F.sum("support").alias("support")).where("support > 1")
-        frequent = lookup(totals, hosts, ["host"], skewed_like=hosted)
-        frequent = frequent.where(100 * F.col("support") >= percent * F.col("n_pages"))
-        return frequent.withColumn("shard", F.expr("explode(sequence(0, host_shards - 1))")).groupBy(*_SHARD)
-
     # The three passes read the same shuffle, so pages are parsed and sent once.
-    keep = ["page_id", "url", "host_shards", *_SHARD]
+    keep = ["page_id", "url", "n_pages", "host_shards", *_SHARD]
     shards = map_rows(dealt, keep, [F.col("html")], _parse, _PARSED).groupBy(*_SHARD)
-    proposed = frequent_for_each_shard(shards.applyInArrow(propose, _SUPPORT), (1 - _NEAR) * rules.min_page_percent)
-    repeats = frequent_for_each_shard(shards.cogroup(proposed).applyInArrow(count, _SUPPORT), rules.min_page_percent)
+    screened = repeats_by_shard(shards.applyInArrow(screen, COUNTS))
+    repeats = repeats_by_shard(shards.cogroup(screened).applyInArrow(count, COUNTS))
     return shards.cogroup(repeats).applyInArrow(extract, schema)
 
 
@@ -113,6 +101,24 @@ def _parse(html: pa.Array) -> list:
     return [texts, [[block[1:-1] for block in page] for page in pages]]
 
 
+def _n_shards(shard: pa.Table) -> int:
+    return shard["host_shards"][0].as_py() or 1
+
+
+def _fingerprint_bits(shard: pa.Table, rules: Boilerplate) -> int:
+    return min((_n_shards(shard) * rules.shard_bytes * _FINGERPRINTS_PER_BYTE).bit_length(), 64)
+
+
+def _packed(shard: pa.Table, hashes: np.ndarray, counts: np.ndarray, bits: int = 64) -> pa.Table:
+    return pack_counts(shard["host"][0].as_py(), shard["shard"][0].as_py(), _n_shards(shard), hashes, counts, bits)
+
+
+def _page_counts(hashes: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, and on how many distinct pages each is."""
+    (numbers, distinct), n_pages = pd.factorize(hashes), pages.max(initial=0) + 1
+    return distinct, np.bincount(pd.unique(numbers * n_pages + pages) // n_pages)
+
+
 class _TokenStream:
     """A shard's pages end to end. Each block is its words between two tokens that stand for its layout."""
 
@@ -128,11 +134,11 @@ class _TokenStream:
         self.tokens[self.word_places] = words.hashes()
         self.page_bounds, self._width = starts[self.block_bounds], width
         self.pages = owners(self.page_bounds)
-        self.windows = window_hashes(self.tokens, width).view(np.int64)
+        self.windows = window_hashes(self.tokens, width)
 
-    def find(self, repeats: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The places where one of ``repeats`` starts, and which one."""
-        found = pd.Index(repeats.to_numpy()).get_indexer(self.windows)
+    def find(self, repeats: np.ndarray, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
+        """The places where one of ``repeats``, given by the first ``bits`` of its hash, starts, and which one."""
+        found = pd.Index(repeats).get_indexer(self.windows >> 64 - bits)
         starts = np.flatnonzero(found >= 0)
         starts = starts[self.pages[starts] == self.pages[starts + self._width - 1]]
         return starts, found[starts]
@@ -140,8 +146,9 @@ class _TokenStream:
 
 def _extract_shard(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> list[list]:
     stream = _TokenStream(shard, rules.min_tokens)
-    starts, found = stream.find(repeats["repeat"])
-    covering, found_on = np.ones(len(stream.tokens), np.int64), repeats["support"].to_numpy()[found]
+    hashes, totals = unpack_counts(repeats)
+    starts, found = stream.find(hashes)
+    covering, found_on = np.ones(len(stream.tokens), np.int64), totals[found].astype(np.int64)
     for offset in range(rules.min_tokens):
         covering[starts + offset] = np.maximum(covering[starts + offset], found_on)
 
@@ -150,7 +157,7 @@ def _extract_shard(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> li
     ascending = np.sort(owners(bounds) * base + covering[stream.word_places])
     supports = (ascending[bounds[1:] - np.ceil(np.diff(bounds) * rules.min_cover).astype(int)] % base).tolist()
 
-    n_pages = repeats["n_pages"][0].as_py() if len(repeats) else 0
+    n_pages = (shard["n_pages"][0].as_py() or len(shard)) if len(starts) else 0
     template = rules.template_percent * n_pages / 100
     blocks = list(map(Block, stream.texts, *map(as_objects, stream.blocks.flatten()), supports))
     texts, repeated, marked = [], [], []

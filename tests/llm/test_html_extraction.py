@@ -72,6 +72,25 @@ def test_articles_are_told_from_their_surroundings(spark, shard_bytes):
     assert_rows(found, [(url, text, len(text)) for url, _, text in pages])
 
 
+def assert_extracted(spark, pages, shard_bytes):
+    rows = table(spark, [(i, url, markup) for i, (url, markup, _) in enumerate(pages)], SCHEMAS["pages"])
+    found = extract_main_text(rows, Boilerplate(shard_bytes=shard_bytes)).select("url", "text")
+    assert_rows(found, [(url, text) for url, _, text in pages])
+
+
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 50_000], ids=["whole host", "sharded host"])
+def test_a_repeat_on_very_few_pages_of_a_large_host_is_removed(spark, shard_bytes):
+    pages = []
+    for page in range(3000):
+        title, first, last = (prose(size, (page, size)) for size in (6, 30, 20))
+        advert = f"<div class=box>{prose(12, ('advert', page < 2))}</div>" * (page < 20)
+        markup, lines = f"<article><h1>{title}</h1><p>{first}</p>{advert}<p>{last}</article>", [title, first, last]
+        if page >= 2990:
+            markup, lines = f"<div class=a>{prose(90, 'notice')}</div><div class=b><p>{first}<p>{last}", lines[1:]
+        pages.append((f"https://large.example/{page}", markup, "\n".join(lines)))
+    assert_extracted(spark, pages, shard_bytes)
+
+
 def test_the_sample_gives_its_articles(spark, sample_dir):
     expected = []
     for page_id, _, markup in rows_of(read_corpus_table(spark, sample_dir, "pages")):
