@@ -1,16 +1,17 @@
 """Allowing or blocking URLs by rules, and by a character model of the rules' verdicts where no rule applies."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.llm.arrays import as_objects
+from roadtick.llm.arrays import as_objects, run_starts
 from roadtick.llm.tasks import checkpoint, map_batches, map_rows
 from roadtick.sources.workspace import release
 
@@ -38,32 +39,50 @@ class Training:
     order: int = 4
     #: At most about this many distinct addresses of each verdict are learnt from. A fifth of them calibrate.
     max_examples: int = 200_000
-    #: The model keeps this many of the most frequent n-grams and backs off from the rest, which bounds its size.
-    max_grams: int = 500_000
 
 
 class MarkovModel:
     """A variable-order character model: each context that was seen refines the estimate of the next shorter one.
 
     The shorter one keeps a weight that grows with the number of different characters seen after the context
-    (Witten-Bell smoothing).
+    (Witten-Bell smoothing). Every gram is kept, however rare. There may be many millions, so grams and contexts are
+    held in sorted arrays, under 64-bit hashes.
     """
 
     def __init__(self, counts: Mapping[str, int]):
-        self._counts = dict(counts)
-        self._contexts: dict[str, tuple[int, int]] = {}
-        for gram, count in counts.items():
-            total, kinds = self._contexts.get(gram[:-1], (0, 0))
-            self._contexts[gram[:-1]] = total + count, kinds + 1
+        contexts = _hashes(gram[:-1] for gram in counts)
+        self._index(_hashes(counts), contexts, np.fromiter(counts.values(), np.int64))
+
+    @classmethod
+    def of_hashes(cls, grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> "MarkovModel":
+        """The model of distinct grams that are given by their hashes and those of their contexts."""
+        model = cls({})
+        model._index(grams, contexts, counts)
+        return model
 
     def probability(self, gram: str) -> float:
         """The probability of a gram's last character after the others."""
-        estimate = _UNSEEN_CHARACTER
-        for start in range(len(gram) - 1, -1, -1):
-            if (seen := self._contexts.get(gram[start:-1])) is None:
-                break
-            estimate = (self._counts.get(gram[start:], 0) + seen[1] * estimate) / (seen[0] + seen[1])
-        return estimate
+        return float(self.probabilities([gram])[0])
+
+    def probabilities(self, grams: Sequence[str]) -> np.ndarray:
+        """The same for many grams of one length."""
+        estimates, active = np.full(len(grams), _UNSEEN_CHARACTER), np.arange(len(grams))
+        for start in reversed(range(len(grams[0]) if grams else 0)):
+            places, seen = _find(self._contexts, _hashes(grams[i][start:-1] for i in active.tolist()))
+            active, totals, kinds = active[seen], self._totals[places], self._kinds[places].astype(float)
+            places, seen = _find(self._grams, _hashes(grams[i][start:] for i in active.tolist()))
+            counts = np.zeros(len(active))
+            counts[seen] = self._counts[places]
+            estimates[active] = (counts + kinds * estimates[active]) / (totals + kinds)
+        return estimates
+
+    def _index(self, grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(contexts)
+        firsts = np.flatnonzero(run_starts(contexts[order]))
+        self._contexts, self._kinds = contexts[order[firsts]], _narrowed(np.diff(firsts, append=len(order)))
+        self._totals = _narrowed(np.add.reduceat(counts[order], firsts, dtype=np.int64))
+        order = np.argsort(grams)
+        self._grams, self._counts = grams[order], _narrowed(counts[order])
 
 
 @dataclass(frozen=True)
@@ -79,9 +98,9 @@ class UrlModel:
     def scores(self, addresses: Sequence[str]) -> np.ndarray:
         """How much likelier each address is among the blocked, in nats per character."""
         grams = [_grams(address, self.order) for address in addresses]
-        ratios = {
-            gram: log(self.blocked.probability(gram) / self.allowed.probability(gram)) for gram in set().union(*grams)
-        }
+        distinct = list(set().union(*grams))
+        odds = self.blocked.probabilities(distinct) / self.allowed.probabilities(distinct)
+        ratios = dict(zip(distinct, map(log, odds.tolist())))
         return np.array([sum(map(ratios.get, own)) / len(own) for own in grams])
 
     def block_chances(self, scores: np.ndarray) -> np.ndarray:
@@ -155,6 +174,22 @@ def _grams(address: str, order: int) -> list[str]:
     return [padded[start : start + order + 1] for start in range(len(address) + 1)]
 
 
+def _hashes(texts: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, texts)), np.uint64)
+
+
+def _find(ascending: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of those ``hashes`` that are in ``ascending``, and which they are."""
+    places = ascending.searchsorted(hashes)
+    seen = np.flatnonzero(places < len(ascending))
+    seen = seen[ascending[places[seen]] == hashes[seen]]
+    return places[seen], seen
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def _count_grams(examples: DataFrame, training: Training) -> UrlModel:
     def count(batch: pa.RecordBatch) -> list:
         longest = Counter(), Counter()
@@ -163,17 +198,26 @@ def _count_grams(examples: DataFrame, training: Training) -> UrlModel:
         grams = list(longest[0] | longest[1])
         return [grams, *[[counts[gram] for gram in grams] for counts in longest]]
 
-    frequent = checkpoint(
+    def pack(batch: pa.RecordBatch) -> list:
+        grams = as_objects(batch["gram"])
+        hashes, sides = [_hashes(grams), _hashes(gram[:-1] for gram in grams)], []
+        for name in ("allowed", "blocked"):
+            counts = batch[name].to_numpy().astype(np.uint64)
+            sides.append([np.column_stack([*hashes, counts])[counts > 0].tobytes()])
+        return sides
+
+    totals = (
         map_batches(examples.select("address", "blocked"), count, "gram string, allowed long, blocked long")
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(training.order + 1))))
         .groupBy(F.expr("substr(gram, start) AS gram"))
         .agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
-        .orderBy(-(F.col("allowed") + F.col("blocked")), F.length("gram"), "gram")
-        .limit(training.max_grams)
     )
-    counts = frequent.collect()
-    release(frequent)
-    models = [MarkovModel({row[0]: row[side] for row in counts if row[side]}) for side in (1, 2)]
+    packed, sides = checkpoint(map_batches(totals, pack, "allowed binary, blocked binary")), [bytearray(), bytearray()]
+    for row in packed.toLocalIterator():
+        for side, part in zip(sides, row):
+            side.extend(part)
+    release(packed)
+    models = [MarkovModel.of_hashes(*np.frombuffer(sides.pop(0), np.uint64).reshape(-1, 3).T) for _ in (ALLOW, BLOCK)]
     return UrlModel(*models, training.order)
 
 

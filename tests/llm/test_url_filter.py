@@ -1,6 +1,7 @@
 """URL rules by hand and the character model on hosts that it never saw. All addresses are made up."""
 
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -56,12 +57,34 @@ def test_unruled_hosts_are_judged_by_their_likeness_to_ruled_ones(spark):
     urls = [url(verdict, "org") for verdict in truth] + [url(ALLOW, "a") for _ in range(900)]
     given = pages(spark, urls + [url(BLOCK, "b") for _ in range(200)])
     rules = [Rule(ALLOW, "a", "/"), Rule(BLOCK, "b", "/")]
-    model = fit_url_model(apply_rules(given, rules), Training(max_examples=400, max_grams=2000))
+    model = fit_url_model(apply_rules(given, rules), Training(max_examples=400))
     judged = filter_urls(given, rules, model).where("rule IS NULL").orderBy("page_id").toPandas()
     assert (judged.verdict == truth).mean() >= 0.98
     assert judged.block_chance.mean() == pytest.approx(truth.count(BLOCK) / len(truth), abs=0.05)
 
 
+def test_the_rarest_grams_of_very_varied_addresses_still_count(spark):
+    dice, letters = random.Random(0), [chr(0x4E00 + i) for i in range(500)]
+    rows = [("", "".join(dice.choices(letters, k=100)), verdict) for verdict in (ALLOW, BLOCK) * 1200]
+    labelled = spark.createDataFrame(rows, "host string, path string, verdict string")
+    model = fit_url_model(labelled)
+
+    learnt, n_grams = labelled.where(f"pmod(xxhash64(path), {1 << 40}) % 5 != 0").collect(), 0
+    for verdict, fitted in ((ALLOW, model.allowed), (BLOCK, model.blocked)):
+        padded = ["\x02" * 4 + row.path + "\x03" for row in learnt if row.verdict == verdict]
+        grams, followers = [text[i : i + 5] for text in padded for i in range(101)], defaultdict(Counter)
+        for gram in grams:
+            for start in range(5):
+                followers[gram[start:-1]][gram[-1]] += 1
+        n_grams += sum(map(len, followers.values()))
+        for gram in dice.sample(grams, 200):
+            expected = 1 / 256
+            for seen in (followers[gram[start:-1]] for start in range(4, -1, -1)):
+                expected = (seen[gram[-1]] + len(seen) * expected) / (seen.total() + len(seen))
+            assert fitted.probability(gram) == pytest.approx(expected)
+    assert n_grams > 700_000
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(None, None), (1, ""), (2, "http://a.org/" + "x" * 200_000), *[(3, "http://a.net/es/")] * 2]
     found = filter_urls(table(spark, rows, SCHEMAS["pages"]), queries.URL_RULES).select("page_id", "verdict")
