@@ -18,7 +18,7 @@ _CAPTION_CHARS = 120
 # This much text after a title may be a byline and a summary, with the body still to come.
 _PREAMBLE_CHARS = 300
 # The fewest pages that show a paragraph to be template, not quotation: unmarked, and inside an article element.
-_TEMPLATE_PAGES, _MARKED_TEMPLATE_PAGES = 3, 5
+TEMPLATE_PAGES, _MARKED_TEMPLATE_PAGES = 3, 5
 # How many times a run's text counts, by its zone and by the rank of its title.
 _ZONE_WEIGHTS = {Zone.FURNITURE: 1 / 256, Zone.WRAPPED: 1 / 64, Zone.UNMARKED: 1, Zone.MAIN: 8, Zone.ARTICLE: 16}
 _TITLE_WEIGHTS = {1: 256, 2: 16}
@@ -59,7 +59,11 @@ class _Host:
         self._support = template_support
 
     def is_template(self, block: Block) -> bool:
-        return block.support >= max(self._support, _MARKED_TEMPLATE_PAGES if block.article else _TEMPLATE_PAGES)
+        return block.support >= max(self._support, _least_template_pages(block))
+
+    def is_any_template(self, block: Block) -> bool:
+        """Whether the block is template of the whole host, or of a family of pages that this one belongs to."""
+        return self.is_template(block) or not block.heading and block.family_support >= _least_template_pages(block)
 
     def is_unique(self, block: Block) -> bool:
         """Whether the host's other pages show that the block is this page's own."""
@@ -203,7 +207,7 @@ def _without_boilerplate(run: list[Block], host: _Host) -> list[Block]:
             (sections if blocks[0].heading else others).add(container)
     wanted = own | sections | others
     kept = [block for block in run if block.container in wanted or block.heading == 1]
-    kept = [block for block in kept if block.support <= copies or not host.is_template(block)]
+    kept = [block for block in kept if block.support <= copies or not host.is_any_template(block)]
 
     # A container that began before the title may well go on after the article.
     if is_titled and not title.article and title.shared_depth >= body[0].depth:
@@ -241,6 +245,10 @@ def _title(run: Sequence[Block]) -> Block:
     return next((block for block in run if block.heading == 1), run[0])
 
 
+def _least_template_pages(block: Block) -> int:
+    return _MARKED_TEMPLATE_PAGES if block.article else TEMPLATE_PAGES
+
+
 def _heads_comments(block: Block) -> bool:
     return block.heading > 1 and _COMMENT_HEADING.fullmatch(block.text) is not None
 

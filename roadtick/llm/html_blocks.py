@@ -78,6 +78,8 @@ class Block(NamedTuple):
     shared_depth: int
     #: On how many of its host's pages the block is found, once they have been compared.
     support: int = 1
+    #: The same within a family of similar pages, if the block is on enough of them to be their template; else 0.
+    family_support: int = 0
 
 
 class _Element(NamedTuple):

@@ -9,20 +9,25 @@ A large host is dealt into shards, whose counts are added up twice. First every
 fingerprint. Substrings that share one can only raise its total, so a total of one proves a substring unique. The
 others are then counted under their full hashes. Whatever is on two pages is thus a repeat, however large the host
 and however it is sharded.
+
+A host may have several languages or templates, so repeats are also counted within *families* of its pages: those
+under the same top folder, those that open with the same block, and those that close with the same block.
 """
 
+import re
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtick.llm.arrays import Words, as_objects, bounds_of, list_bounds, owners, scramble, window_hashes
-from roadtick.llm.html_article import article_blocks
+from roadtick.llm.html_article import TEMPLATE_PAGES, article_blocks
 from roadtick.llm.html_blocks import Block, read_blocks
 from roadtick.llm.shard_counts import COUNTS, pack_counts, repeats_by_shard, unpack_counts
 from roadtick.llm.suffix_array import shared_substrings
@@ -33,6 +38,7 @@ _BLOCK = "zone byte, heading byte, link_chars int, article int, container int, l
 _PARSED = f"texts binary, blocks array<struct<{_BLOCK}>>"
 _EXTRACTED = "text string, n_chars long, repeated_chars long, marked_chars long"
 _SHARD = ("host", "shard")
+_TOP_FOLDER = re.compile("(?:.*?://[^/?#]*(/[^/?#]*/)?)?")
 # A host has at least this many fingerprints per byte of HTML, so few unique substrings need the second count.
 _FINGERPRINTS_PER_BYTE = 8
 
@@ -45,7 +51,8 @@ class Boilerplate:
     min_tokens: int = 5
     #: A block is repeated if repeats cover this share of its words.
     min_cover: float = 0.8
-    #: Among an article's own paragraphs a repeat is a quotation, unless this percentage of the pages have it.
+    #: Among an article's own paragraphs a repeat is a quotation, unless this percentage of the pages have it:
+    #: of all the host's pages, or of those in one of the page's families.
     template_percent: int = 80
     #: About this much HTML is in one suffix array.
     shard_bytes: int = 2 << 20
@@ -72,12 +79,22 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         stream, bits = _TokenStream(shard, rules.min_tokens), _fingerprint_bits(shard, rules)
         starts, n_pages = shared_substrings(stream.tokens, stream.page_bounds, rules.min_tokens)
         may_repeat = (n_pages > 1) | shard["host_shards"][0].is_valid
-        return _packed(shard, stream.windows[starts[may_repeat]] >> 64 - bits, n_pages[may_repeat], bits)
+        substrings = _packed(shard, stream.windows[starts[may_repeat]] >> 64 - bits, n_pages[may_repeat], bits)
+        return pa.concat_tables([substrings, _packed(shard, *np.unique(_families(shard, stream), return_counts=True))])
 
     def count(shard: pa.Table, screened: pa.Table) -> pa.Table:
         stream = _TokenStream(shard, rules.min_tokens)
-        starts, _ = stream.find(unpack_counts(screened)[0], _fingerprint_bits(shard, rules))
-        return _packed(shard, *_page_counts(stream.windows[starts], stream.pages[starts]))
+        listed, totals = _totals(screened)
+        starts, found = stream.find(listed, _fingerprint_bits(shard, rules))
+        windows, on_page, at_most = stream.windows[starts], stream.pages[starts], totals[found]
+        counted = [_page_counts(windows, on_page)]
+        for family in _families(shard, stream):
+            # What the whole host has too seldom can't be a family's template.
+            size = totals[listed.get_indexer(family)][on_page]
+            may_be = (np.minimum(at_most, size) >= TEMPLATE_PAGES) & (100 * at_most >= rules.template_percent * size)
+            counted.append(_page_counts((windows + family[on_page])[may_be], on_page[may_be]))
+            counted.append(np.unique(family, return_counts=True))
+        return _packed(shard, *map(np.concatenate, zip(*counted)))
 
     schema = StructType([*dealt.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])
     layout = arrow_schema(schema)
@@ -98,7 +115,7 @@ def _parse(html: pa.Array) -> list:
     """Each page's texts, deflated because the shuffle's codec barely shrinks prose, and the rest of its blocks."""
     pages = list(map(read_blocks, as_objects(html)))
     texts = [zlib.compress("".join(f"{block.text}\n" for block in page).encode()) for page in pages]
-    return [texts, [[block[1:-1] for block in page] for page in pages]]
+    return [texts, [[block[1:-2] for block in page] for page in pages]]
 
 
 def _n_shards(shard: pa.Table) -> int:
@@ -113,6 +130,12 @@ def _packed(shard: pa.Table, hashes: np.ndarray, counts: np.ndarray, bits: int =
     return pack_counts(shard["host"][0].as_py(), shard["shard"][0].as_py(), _n_shards(shard), hashes, counts, bits)
 
 
+def _totals(rows: pa.Table) -> tuple[pd.Index, np.ndarray]:
+    """Hashes and their totals. One that isn't listed has the index -1, and a total of one."""
+    hashes, totals = unpack_counts(rows)
+    return pd.Index(hashes), np.append(totals.astype(np.int64), 1)
+
+
 def _page_counts(hashes: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes, and on how many distinct pages each is."""
     (numbers, distinct), n_pages = pd.factorize(hashes), pages.max(initial=0) + 1
@@ -136,30 +159,54 @@ class _TokenStream:
         self.pages = owners(self.page_bounds)
         self.windows = window_hashes(self.tokens, width)
 
-    def find(self, repeats: np.ndarray, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, repeats: pd.Index, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """The places where one of ``repeats``, given by the first ``bits`` of its hash, starts, and which one."""
-        found = pd.Index(repeats).get_indexer(self.windows >> 64 - bits)
+        found = repeats.get_indexer(self.windows >> 64 - bits)
         starts = np.flatnonzero(found >= 0)
         starts = starts[self.pages[starts] == self.pages[starts + self._width - 1]]
         return starts, found[starts]
 
 
-def _extract_shard(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> list[list]:
-    stream = _TokenStream(shard, rules.min_tokens)
-    hashes, totals = unpack_counts(repeats)
-    starts, found = stream.find(hashes)
-    covering, found_on = np.ones(len(stream.tokens), np.int64), totals[found].astype(np.int64)
+def _families(shard: pa.Table, stream: _TokenStream) -> np.ndarray:
+    """Three rows with a hash per page: of its top folder, its first block and its last block.
+
+    A heading or a block of an article element says nothing about the template, and the folder stands in for it.
+    """
+    is_frame = (stream.blocks.field("article").to_numpy() == 0) & (stream.blocks.field("heading").to_numpy() == 0)
+    names = []
+    for url, first, end in zip(shard["url"].to_pylist(), stream.block_bounds, stream.block_bounds[1:]):
+        folder = f"under {_TOP_FOLDER.match(url or '')[1] or '/'}"
+        names.append(folder)
+        for edge, place in (("opens", first), ("closes", end - 1)):
+            names.append(f"{edge}: {stream.texts[place]}" if first < end and is_frame[place] else f"{edge} {folder}")
+    return np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in names], np.uint64).reshape(-1, 3).T
+
+
+def _supports(stream: _TokenStream, starts: np.ndarray, found_on: np.ndarray, rules: Boilerplate) -> np.ndarray:
+    """For each block, the most pages on which the required share of its words is repeated."""
+    covering = np.ones(len(stream.tokens), np.int64)
     for offset in range(rules.min_tokens):
         covering[starts + offset] = np.maximum(covering[starts + offset], found_on)
-
-    # A block's support is the most pages on which the required share of its words is repeated.
     base, bounds = covering.max(initial=0) + 1, stream.word_bounds
     ascending = np.sort(owners(bounds) * base + covering[stream.word_places])
-    supports = (ascending[bounds[1:] - np.ceil(np.diff(bounds) * rules.min_cover).astype(int)] % base).tolist()
+    return ascending[bounds[1:] - np.ceil(np.diff(bounds) * rules.min_cover).astype(int)] % base
+
+
+def _extract_shard(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> list[list]:
+    stream = _TokenStream(shard, rules.min_tokens)
+    listed, totals = _totals(repeats)
+    starts, found = stream.find(listed)
+    on_page, as_template = stream.pages[starts], np.ones(len(starts), np.int64)
+    for family in _families(shard, stream):
+        found_on = totals[listed.get_indexer(stream.windows[starts] + family[on_page])]
+        is_template = 100 * found_on >= rules.template_percent * totals[listed.get_indexer(family)][on_page]
+        as_template = np.maximum(as_template, found_on * is_template)
+    in_host, in_family = (_supports(stream, starts, found_on, rules) for found_on in (totals[found], as_template))
+    supports = in_host.tolist(), np.where(in_family > 1, in_family, 0).tolist()
 
     n_pages = (shard["n_pages"][0].as_py() or len(shard)) if len(starts) else 0
     template = rules.template_percent * n_pages / 100
-    blocks = list(map(Block, stream.texts, *map(as_objects, stream.blocks.flatten()), supports))
+    blocks = list(map(Block, stream.texts, *map(as_objects, stream.blocks.flatten()), *supports))
     texts, repeated, marked = [], [], []
     for first, last in zip(stream.block_bounds, stream.block_bounds[1:]):
         page = blocks[first:last]

@@ -91,6 +91,23 @@ def test_a_repeat_on_very_few_pages_of_a_large_host_is_removed(spark, shard_byte
     assert_extracted(spark, pages, shard_bytes)
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 6000], ids=["whole hosts", "sharded hosts"])
+def test_the_footer_of_one_edition_of_a_host_goes_and_a_quotation_stays(spark, shard_bytes):
+    # Only the folder, only the first block or only the last block tells the four editions apart.
+    sites = {
+        "https://folder.example/{edition}/{page}": "<p>{menu}{article}<p>{footer} {page}",
+        "https://opening.example/{page}": "<p>{menu} {edition}{article}<p>{footer} {page}",
+        "https://closing.example/{page}": "<p>{menu}{article}<p>{footer}<p>Imprint of edition {edition}",
+    }
+    pages = []
+    for page in range(48):
+        lines = [prose(size, (page, size)) for size in (6, 40, 55)] + [prose(15, "quote")] * (page < 16)
+        parts = {"page": page, "edition": page % 4, "menu": prose(20, "menu"), "footer": prose(30, page % 4)}
+        parts["article"] = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+        pages += [(url.format(**parts), markup.format(**parts), "\n".join(lines)) for url, markup in sites.items()]
+    assert_extracted(spark, pages, shard_bytes)
+
+
 def test_the_sample_gives_its_articles(spark, sample_dir):
     expected = []
     for page_id, _, markup in rows_of(read_corpus_table(spark, sample_dir, "pages")):
