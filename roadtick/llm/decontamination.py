@@ -14,6 +14,9 @@ from roadtick.llm.sieve import without_keys
 from roadtick.llm.tasks import checkpoint, map_batches
 from roadtick.llm.walk_index import WalkIndex
 
+# A word as the index sees it. In scripts written without spaces, each character is one.
+_WORD = r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]]+|[\p{L}\p{M}\p{N}]"
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -28,10 +31,14 @@ class LeakSearch:
     seed: int = 0
     #: The benchmark is indexed and broadcast in blocks of about this many bytes, with one pass for each.
     block_bytes: int = 4 << 20
+    #: Any this many consecutive words of an item are a leak by themselves, wherever its lines break.
+    passage_words: int = 20
 
     def __post_init__(self):
         if not (0 <= self.max_edit_share <= 0.5 and 0 <= self.recall < 1):
             raise ValueError("max_edit_share must lie between 0 and 0.5, and recall must be less than 1.")
+        if self.passage_words < 1:
+            raise ValueError("passage_words must be at least 1.")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -39,8 +46,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 
     Words are runs of letters and digits, compared in lower case. A window of each item size starts at every word
     of every text; hashing proposes windows (see ``walk_index``) and the exact edit distance decides, so nothing
-    is reported falsely. If only single lines of an item are found, the counts are those of the longest. Documents
-    are not shuffled.
+    is reported falsely. If only single lines or passages of an item are found (see ``LeakSearch``), the counts
+    are those of the longest. Documents are not shuffled.
 
     Null texts and texts without words match nothing, on either side. Ids may be null, repeated rows count once,
     and other columns are ignored.
@@ -80,12 +87,22 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(key.alias("document"), F.struct("*").alias("row"))
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    texts = _keyed(documents).select("document", "row.text")
-    n_words = r"regexp_count(line, r'[\p{L}\p{M}\p{N}]+')"
+def _patterns(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """``item_id`` and each ``text`` that gives it away: the whole item, its long lines and all its passages."""
+    n_words, size = r"regexp_count(line, r'[\p{L}\p{M}\p{N}]+')", search.passage_words
     long_lines = rf"filter(split(text, '\n'), line -> {n_words} >= {search.min_line_words})"
-    patterns = f"explode(array_union(array(text), {long_lines})) AS text"
-    items = benchmark.where("text IS NOT NULL").selectExpr("item_id", patterns)
+    items = benchmark.where("text IS NOT NULL")
+    passages = (
+        items.select("item_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
+        .where(F.size("words") > size)
+        .selectExpr("*", f"explode(sequence(1, size(words) - {size - 1})) AS start")
+        .selectExpr("item_id", f"array_join(slice(words, start, {size}), ' ') AS text")
+    )
+    return items.selectExpr("item_id", f"explode(array_union(array(text), {long_lines})) AS text").union(passages)
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    texts, items = _keyed(documents).select("document", "row.text"), _patterns(benchmark, search)
     n_blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / search.block_bytes), 1)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     found = [_search_block(texts, items.where(block == number).distinct(), search) for number in range(n_blocks)]

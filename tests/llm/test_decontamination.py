@@ -94,6 +94,19 @@ def test_a_long_line_of_an_item_is_a_leak_and_a_short_one_is_not(spark):
     assert_rows(found, [(0, 1, 0, 20), (2, 1, 0, 12), (3, 1, 0, 41)])
 
 
+def test_a_long_partial_quotation_is_a_leak_wherever_the_lines_break(spark):
+    words, unspaced = [f"w{i}" for i in range(50)], "".join(chr(0x4E00 + i) for i in range(50))
+    short_lines = "\n".join(" ".join(words[start : start + 5]) for start in range(0, 50, 5))
+    benchmark = table(spark, [(1, " ".join(words)), (2, short_lines), (3, unspaced)], SCHEMAS["benchmark"])
+    quoted = [words[5:45], *[words[start : start + 20] for start in range(31)]]
+    texts = [(i, " ".join([prose(9, i), *quotation, prose(9, -i)])) for i, quotation in enumerate(quoted)]
+    edited, short = " ".join([*words[10:20], "other", *words[21:30]]), " ".join(words[10:26])
+    given = documents(spark, [*texts, (100, edited), (101, short), (102, unspaced[7:32])])
+    leaks = [(i, item, 0, 20) for i in range(len(quoted)) for item in (1, 2)]
+    assert_rows(find_leaks(given, benchmark), [*leaks, (100, 1, 1, 20), (100, 2, 1, 20), (102, 3, 0, 20)])
+    assert_rows(drop_leaks(given, benchmark).select("doc_id"), [(101,)])
+
+
 def test_empty_tables(spark, odd_documents):
     assert drop_leaks(odd_documents, table(spark, [], SCHEMAS["benchmark"])).count() == len(ODD_ROWS)
     assert_rows(flag_leaks(documents(spark, []), table(spark, [(1, "a b c")], SCHEMAS["benchmark"])), [])
