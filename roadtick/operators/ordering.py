@@ -11,21 +11,21 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtick.session import parallelism
+from roadtick.session import small_tasks, sort_width
 from roadtick.sources.workspace import materialize
 
 
 def in_stretches(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``stretch``, which never decreases along ``order`` and has one value per shuffle partition.
+    """Add ``stretch``, which never decreases along ``order`` and has the more values, the larger the input.
 
     The cuts come from a sample, so the result must be materialized before it is used twice.
     """
-    return rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id())
+    return rows.repartitionByRange(sort_width(rows), *order).withColumn("stretch", F.spark_partition_id())
 
 
-def _by_stretch(stretched: DataFrame) -> DataFrame:
-    """Give each stretch a task of its own; hashing would put several in one and leave others idle."""
-    return stretched.repartitionById(parallelism(stretched.sparkSession), "stretch")
+def _by_stretch(stretched: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each stretch of ``rows`` a task of its own; hashing would put several in one and leave others idle."""
+    return stretched.repartitionById(sort_width(rows), "stretch")
 
 
 def total_before(rows: DataFrame, order: Sequence[Column | str], count: str, total: str) -> DataFrame:
@@ -36,7 +36,7 @@ def total_before(rows: DataFrame, order: Sequence[Column | str], count: str, tot
     handed_on = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[stretch]")
     so_far = Window.partitionBy("stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = handed_on + F.sum(count).over(so_far) - F.col(count)
-    return _by_stretch(stretched).select(*rows.columns, before.alias(total))
+    return _by_stretch(stretched, rows).select(*rows.columns, before.alias(total))
 
 
 def largest_before(
@@ -47,7 +47,8 @@ def largest_before(
     ``order`` is unique within a key. A ``value`` that is a struct led by the order columns gives the
     previous row, or the last earlier one for which it is not null.
     """
-    stretched = materialize(in_stretches(rows, [*keys, *order]))
+    with small_tasks(rows):
+        stretched = materialize(in_stretches(rows, [*keys, *order]))
     # The constant field keeps the struct valid when there are no keys.
     group = F.struct(F.lit(True).alias("any"), *keys)
 
@@ -63,7 +64,7 @@ def largest_before(
     handed_on = events.withColumn("handed_on", F.max("value").over(along_group)).where("side = 0")
 
     informed = (
-        _by_stretch(stretched)
+        _by_stretch(stretched, rows)
         .join(F.broadcast(handed_on.select("stretch", "group", "handed_on")), "stretch")
         .withColumn("handed_on", F.when(group == F.col("group"), F.col("handed_on")))
     )
@@ -79,7 +80,7 @@ def collapsed_sequence(rows: DataFrame, key: str, order: Sequence[str], item: Co
     """
     stretched = in_stretches(rows.select(key, *order, item.alias("item")), [key, *order])
     previous = F.lag("item").over(Window.partitionBy(key, "stretch").orderBy(*order))
-    changes = _by_stretch(stretched).withColumn("previous", previous).where("previous IS DISTINCT FROM item")
+    changes = _by_stretch(stretched, rows).withColumn("previous", previous).where("previous IS DISTINCT FROM item")
     gathered = changes.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*order, "item")))["item"].alias("items"))
     return gathered.select(key, F.expr("filter(items, (item, i) -> i = 0 OR item <> items[i - 1])").alias(sequence))
 
@@ -93,7 +94,7 @@ def collapsed_sum(rows: DataFrame, key: str, order: Sequence[str], item: str, va
     previous = F.lag(item).over(Window.partitionBy(key, "stretch").orderBy(*order))
     row, changes = F.struct(*order, item, value), F.expr(f"if(previous <> {item}, {value}, 0)")
     parts = (
-        _by_stretch(stretched)
+        _by_stretch(stretched, rows)
         .withColumn("previous", previous)
         .groupBy(key, "stretch")
         .agg(F.sum(changes).alias("inner"), F.min(row).alias("head"), F.max(row).alias("tail"))

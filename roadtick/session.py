@@ -5,7 +5,7 @@ put back when the job no longer needs it.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ WRITE_SETTINGS = {
     # A task seldom holds more than a few days, and can write them side by side without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
+# Rows take some twenty times more room in a sort than in their files, so a sorting task gets only this much of those.
+SORT_TASK_BYTES = 8 << 20
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -57,6 +59,27 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def sort_width(rows: DataFrame) -> int:
+    """The tasks that it takes to sort ``rows``: the ``parallelism``, or more if the files behind them are large."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    sizes = [int(table.stats().sizeInBytes()) for table in tables]
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return max(parallelism(rows.sparkSession), sum(size for size in sizes if size < unknown) // SORT_TASK_BYTES)
+
+
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Settings for a ``with`` block that computes ``rows``, so that more input makes more tasks, not larger ones."""
+    spark = rows.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": SORT_TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4 * SORT_TASK_BYTES,
+    }
+    sizes = {key: str(min(as_bytes(spark.conf.get(key)), limit)) for key, limit in limits.items()}
+    return settings(spark, {**sizes, "spark.sql.shuffle.partitions": str(sort_width(rows))})
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

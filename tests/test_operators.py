@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadtick.operators import joins, ordering, ranking, tracks
 from roadtick.session import settings
+from roadtick.sources.workspace import materialize
 from tests.builders import at
 from tests.compare import assert_rows, rows_of
 
@@ -45,6 +46,19 @@ def test_stretches_split_a_hot_key(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 2 * 2400 / PARTITIONS
 
 
+def test_a_larger_table_is_scanned_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("roadtick.session.SORT_TASK_BYTES", 8 << 10, raising=False)
+
+    def largest_task(n_rows):
+        rows = materialize(spark.range(n_rows, numPartitions=1).selectExpr("id", "xxhash64(id) AS filler"))
+        scanned = ordering.largest_before(rows, [], ["id"], F.col("id"), "previous")
+        tasks = scanned.select("*", F.spark_partition_id().alias("task")).toPandas()
+        assert (tasks.previous.fillna(-1) == tasks.id - 1).all() and len(tasks) == n_rows
+        return tasks.task.value_counts().max()
+
+    assert largest_task(40_000) < 2 * largest_task(10_000)
+
+
 def test_total_before(spark):
     counts = [i % 5 for i in range(300)]
     rows = spark.createDataFrame(enumerate(counts), "id int, n int")
