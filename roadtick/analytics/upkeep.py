@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadtick.functions.clock import elapsed, floor_time, instant, wall_clock
 from roadtick.model import FIELDS, MARKER, REPORT_KEY, REPORT_VALUES
 from roadtick.operators import link_stats
+from roadtick.operators.bitmaps import bitmap_join
 from roadtick.operators.joins import lookup
 from roadtick.operators.tracks import observations
 from roadtick.sources.workspace import materialize
@@ -52,6 +53,15 @@ def one_per_report(positions: DataFrame, latest: bool = False) -> DataFrame:
     return observations(positions).groupBy(*REPORT_KEY).agg(chosen).select("*", "chosen.*").select("seq", *FIELDS)
 
 
+def sift_reports(positions: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The positions that may have the vehicle and time of one of ``reports``, and the rest, which certainly don't.
+
+    No position is shuffled. Times are compared by the hour, which keeps the bitmap sparse for very many reports.
+    """
+    keys = ["name", floor_time("time", 3600)]
+    return bitmap_join(positions, reports, keys, "left_semi"), bitmap_join(positions, reports, keys, "left_anti")
+
+
 def rule_violations(positions: DataFrame, links: DataFrame, run_start: datetime) -> DataFrame:
     """The stored rows that break any of the ``QUALITY_RULES``, with the names of those ``rules``."""
     keyed = positions.dropna(subset=list(REPORT_KEY))

@@ -29,7 +29,8 @@ def upsert(raw: RawStore, reports: DataFrame) -> None:
     """Insert ``reports``, one per vehicle and time, in place of any stored ones. Only their days are rewritten."""
 
     def merge(stored: DataFrame) -> DataFrame:
-        return stored.join(reports, list(REPORT_KEY), "left_anti").unionByName(reports)
+        doubtful, untouched = upkeep.sift_reports(stored, reports)
+        return untouched.unionByName(doubtful.join(reports, list(REPORT_KEY), "left_anti")).unionByName(reports)
 
     raw.rewrite(merge, raw.pieces(raw.partitions_of(reports)))
 

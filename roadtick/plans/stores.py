@@ -24,10 +24,11 @@ from roadtick.plans.defaults import (
     Period,
     Seconds,
 )
+from roadtick.session import small_tasks
 from roadtick.sources.stores import RawStore, StatsStore, Store
 from roadtick.sources.tables import read_archive, read_table, read_tables
 from roadtick.sources.versioned import SnapshotTable
-from roadtick.sources.workspace import materialize, scratch_path
+from roadtick.sources.workspace import materialize, release, scratch_path
 from roadtick.streaming.end_to_end import TIE_DECIMALS
 from roadtick.streaming.ingest import Ingest
 from roadtick.streaming.runner import Archive, replay_into
@@ -92,13 +93,21 @@ def raw_store_merge(spark: SparkSession, data_dir: str, path: str | None = None)
     """Upsert the topic's positions into the raw store by vehicle and time, and say what became of each row."""
     store = RawStore(spark, path or scratch_path(spark, "raw"))
     if not store.folder.names():
-        store.append(upkeep.one_per_report(read_table(spark, data_dir, "raw_positions")))
+        first_copies = upkeep.one_per_report(read_table(spark, data_dir, "raw_positions"))
+        with small_tasks(first_copies):
+            store.append(first_copies)
     sent = upkeep.one_per_report(reported_positions(read_archive(spark, data_dir)), latest=True)
-    known = store.read().select(*REPORT_KEY).distinct().withColumn("action", F.lit("updated"))
-    sent = materialize(sent.join(known, list(REPORT_KEY), "left").fillna({"action": "inserted"}))
-    maintenance.upsert(store, sent.drop("action"))
-    actions = sent.select(*REPORT_KEY, "action")
-    return store.read().join(actions, list(REPORT_KEY), "left").fillna({"action": "kept"}).select(*FIELDS, "action")
+    with small_tasks(sent):
+        sent = materialize(sent)
+
+    key = list(REPORT_KEY)
+    known = upkeep.sift_reports(store.read(), sent)[0].select(key).distinct().withColumn("action", F.lit("updated"))
+    actions = materialize(sent.select(key).join(known, key, "left").fillna({"action": "inserted"}))
+    maintenance.upsert(store, sent)
+    doubtful, untouched = upkeep.sift_reports(store.read(), actions)
+    release(sent)
+    merged = doubtful.join(actions, key, "left").unionByName(untouched, allowMissingColumns=True)
+    return merged.fillna({"action": "kept"}).select(*FIELDS, "action")
 
 
 def store_maintenance_run(

@@ -11,6 +11,7 @@ from roadtick.sources.stores import RawStore, StatsStore, Store
 from roadtick.streaming.runner import await_end, start_file_sink
 from tests.builders import at, positions
 from tests.compare import assert_rows, rows_of
+from tests.costs import costs
 
 DAY = 86_400
 
@@ -47,6 +48,17 @@ def test_an_upsert_rewrites_only_its_own_days(spark, tmp_path, raw):
     assert sorted(tmp_path.glob("raw/*/day=2024-06-22/*.parquet")) == tomorrow
 
 
+def test_an_upsert_does_not_shuffle_the_rows_of_other_vehicles(spark, tmp_path, no_broadcast):
+    stored = [(f"v{vehicle}", 5 * tick, "AB", 0.0, 1.0) for vehicle in range(100) for tick in range(20)]
+    store = RawStore(spark, str(tmp_path / "raw"))
+    store.append(positions(spark, stored))
+    sent = [("v0", 0, "BC", 0.0, 2.0), ("v0", 100, "BC", 0.0, 2.0)]
+    with costs(spark) as spent:
+        maintenance.upsert(store, positions(spark, sent))
+    assert 0 < spent.shuffled_rows < len(stored) / 10
+    assert_rows(store.read().drop("seq"), rows_of(positions(spark, stored[1:] + sent).drop("seq")))
+
+
 def test_compaction_frees_its_own_files_and_still_knows_a_retried_append(spark, tmp_path, raw):
     rows = rows_of(raw.read())
     raw.compact()
