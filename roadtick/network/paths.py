@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtick.network.propagation import Graph, accumulate, minimize
+from roadtick.network.path_counts import LEG, count_by_hops, count_in_batches
+from roadtick.network.propagation import Graph, minimize
 from roadtick.operators.joins import lookup
 from roadtick.session import fits_broadcast
 from roadtick.sources.workspace import materialize
@@ -20,9 +21,9 @@ from roadtick.sources.workspace import materialize
 PAIR = ["orig", "dest"]
 # An ordinary junction has at most five roads, each with two directions.
 HUB_MIN_DEGREE = 11
+# A source's load is its labels times its legs. The paths of one with more than this are counted across tasks.
+BATCH_LOAD = 100_000
 
-_LEG = ["source", "target"]
-_BOTH_WAYS = "stack(2, true, node, next_node, false, next_node, node) AS (forward, node, next_node)"
 _LEG_NAME = "to_json(array(source, target)) AS link"
 
 
@@ -55,11 +56,10 @@ class PathSearch:
 
         # With two hubs or fewer, the way between them is a single leg.
         self._between: PathSearch | None = None
-        flagged = self._with_hub_flags(self._labels)
-        self._outlines = self._outline(flagged)
+        flagged = materialize(self._with_hub_flags(self._labels).where("source_hub OR node_hub"))
+        self._outlines = materialize(self._outline(flagged))
         self._hub_legs = flagged.where("source <> node AND source_hub AND node_hub").withColumnRenamed("node", "target")
         if self._hubs.count() > 2:
-            self._outlines = materialize(self._outlines)
             legs = self._hub_legs.selectExpr(_LEG_NAME, "source AS from_node", "target AS to_node", *self._values)
             needed = self._outlines.where("has_hub").selectExpr("source AS orig", "target AS dest").distinct()
             self._between = PathSearch(materialize(legs), needed, keep_links, 2 * hub_degree)
@@ -111,8 +111,8 @@ class PathSearch:
             "cost": "coalesce(first.cost + cost + last.cost, cost) AS cost",
             "links": "coalesce(concat(first.links, links, last.links), links) AS links",
         }
-        joined = lookup(outlines, middles.toDF(*_LEG, *self._values), _LEG)
-        return joined.selectExpr(*PAIR, *_LEG, "has_hub", *[totals[name] for name in self._values])
+        joined = lookup(outlines, middles.toDF(*LEG, *self._values), LEG)
+        return joined.selectExpr(*PAIR, *LEG, "has_hub", *[totals[name] for name in self._values])
 
     def _all_routes(self) -> DataFrame:
         if self._between is None:
@@ -166,8 +166,8 @@ class PathSearch:
         legs = routes.selectExpr(*PAIR, "struct(source, target) AS route", f"{parts} AS (part, source, target, above)")
         legs = materialize(legs.where("part = 1 OR source <> target"))
 
-        local = legs.where("NOT above").select(_LEG)
-        local = local.union(self._hub_legs.select(_LEG)) if self._between else local
+        local = legs.where("NOT above").select(LEG)
+        local = local.union(self._hub_legs.select(LEG)) if self._between else local
         leg_paths, leg_links = (rows.withColumn("above", F.lit(False)) for rows in self._count_leg_paths(local, ways))
         if self._between:
             middle_paths, middle_legs = self._between._count_paths(leg_paths.selectExpr(_LEG_NAME, "n_paths AS ways"))
@@ -181,12 +181,12 @@ class PathSearch:
         route_paths = F.product("n_paths").over(Window.partitionBy(*PAIR, "route"))
         pair_paths = F.sum(F.expr("if(part = 1, route_paths, 0)")).over(Window.partitionBy(PAIR))
         weighted = (
-            lookup(legs, leg_paths, [*_LEG, "above"])
+            lookup(legs, leg_paths, [*LEG, "above"])
             .repartition(*PAIR)
             .withColumn("route_paths", route_paths)
             .withColumn("pair_paths", pair_paths)
         )
-        used = lookup(weighted, leg_links, [*_LEG, "above"], skewed_like=legs)
+        used = lookup(weighted, leg_links, [*LEG, "above"], skewed_like=legs)
         return (
             weighted.groupBy(PAIR).agg(F.max("pair_paths").alias("n_paths")),
             used.groupBy(*PAIR, "link").agg(F.expr("sum(route_paths / pair_paths * share) AS share")),
@@ -194,21 +194,29 @@ class PathSearch:
 
     def _count_leg_paths(self, legs: DataFrame, ways: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The same for single legs, from their labels."""
-        labels = self._labels.select("source", "node", "cost")
-        leaving = self._graph.follow(labels.withColumn("active", F.lit(True))).drop("active")
-        leaving = leaving.unionByName(self._exits.selectExpr("*", "node AS source", "0D AS cost"))
+        legs, labels = materialize(legs.distinct()), self._labels.select("source", "node", "cost")
+        n_legs = legs.groupBy("source").agg(F.count("*").alias("n_legs"))
+        sizes = labels.groupBy("source").agg(F.count("*").alias("n_labels")).join(n_legs, "source")
+        loads = materialize(sizes.selectExpr("source", "n_labels * n_legs AS load"))
+        is_small = F.col("load") <= BATCH_LOAD
+        small_load, n_large = loads.agg(F.sum(F.when(is_small, F.col("load"))), F.count_if(~is_small)).first()
+
+        def edges_and_legs(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+            sources = materialize(chosen.select("source"))
+            own_labels, own_legs = (lookup(rows, sources, ["source"], "left_semi") for rows in (labels, legs))
+            return self._tight_edges(materialize(own_labels), ways), own_legs
+
+        counts = count_in_batches(*edges_and_legs(loads.where(is_small)), 1 + (small_load or 0) // BATCH_LOAD)
+        if n_large:
+            counts = counts.unionByName(count_by_hops(*edges_and_legs(loads.where(~is_small))))
+        counts = materialize(counts)
+        leg_paths = materialize(counts.where("n_paths IS NOT NULL").select(*LEG, "n_paths"))
+        return leg_paths, counts.where("n_paths IS NULL").select(*LEG, "link", "share")
+
+    def _tight_edges(self, labels: DataFrame, ways: DataFrame | None) -> DataFrame:
+        """For each source of ``labels``, the edges that its cheapest paths take."""
+        leaving = self._graph.follow(labels.withColumn("active", F.lit(True))).where("next_node IS NOT NULL")
+        leaving = leaving.drop("active").unionByName(self._exits.selectExpr("*", "node AS source", "0D AS cost"))
         arrivals = labels.selectExpr("source", "node AS next_node", "cost AS next_cost")
         tight = lookup(leaving, arrivals, ["source", "next_node"]).where("cost + road_cost = next_cost")
-        tight = tight.withColumn("ways", F.lit(1.0)) if ways is None else lookup(tight, ways, ["link"])
-
-        # Paths from each source and paths back from each target are counted together, as two layers.
-        both_ways = Graph(tight.selectExpr("source", "link", "ways", _BOTH_WAYS), layer=["source", "forward"])
-        both_ends = "stack(2, true, source, source, false, target, target) AS (forward, target, node)"
-        counts = accumulate(both_ways, legs.selectExpr("source", both_ends).distinct(), "ways")
-
-        paths_to = counts.where("forward").selectExpr("source", "node AS next_node", "total AS paths_to")
-        paths_on = counts.where("NOT forward")
-        leg_paths = paths_on.where("node = source").selectExpr(*_LEG, "total AS n_paths")
-        steps = both_ways.follow(paths_on.withColumn("active", F.lit(True))).where("next_node IS NOT NULL")
-        steps = lookup(steps, paths_to, ["source", "next_node"]).join(leg_paths, _LEG)
-        return leg_paths, materialize(steps.selectExpr(*_LEG, "link", "paths_to * ways * total / n_paths AS share"))
+        return tight.withColumn("ways", F.lit(1.0)) if ways is None else lookup(tight, ways, ["link"])

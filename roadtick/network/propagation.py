@@ -17,6 +17,8 @@ from roadtick.sources.workspace import materialize, release
 HOPS_PER_PASS = 7
 # Walks around the commonest cycles, of two or three edges, are in the same phase after this many hops.
 _HOPS_PER_ESTIMATE = 6
+# Searches are dying out if a pass's last hop changes less than this share of what its hops added on average.
+_DYING_OUT = 0.9
 
 
 class Graph:
@@ -60,7 +62,7 @@ def minimize(
 
     ``extend`` maps each value column to the SQL for its value after an edge. Labels are compared by the first
     and the others ride along. The remaining columns of ``seeds`` identify a label. Between passes, ``prune``
-    may pick the active labels that are worth following.
+    may pick the active labels that are worth following; it is not asked while they die out by themselves.
     """
     keys = [name for name in seeds.columns if name not in extend]
     value, *riders = extend
@@ -142,16 +144,19 @@ def _propagate(
     tuning = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parallelism(graph.spark))}
     with settings(graph.spark, tuning if graph.is_broadcast else {}):
         moving, resting, written = seeds.withColumn("active", F.lit(True)), None, []
+        n_labels = seeds.count() if prune is not None else 0
         while True:
             for _ in range(hops_per_pass - 1):
                 moving = hop(moving)
             progress = Observation()
             labels = hop(moving, resting).withColumns(dict(review or {}))
-            labels = materialize(labels.observe(progress, F.count_if(unsettled).alias("unsettled")))
+            tallies = F.count_if(unsettled).alias("unsettled"), F.count("*").alias("labels")
+            labels = materialize(labels.observe(progress, *tallies))
             release(*written)
             written = [labels]
             if not progress.get["unsettled"]:
                 return labels.drop("active")
-            if prune is not None:
+            n_added, n_labels = progress.get["labels"] - n_labels, progress.get["labels"]
+            if prune is not None and progress.get["unsettled"] >= _DYING_OUT * n_added / hops_per_pass:
                 labels = prune(labels)
             moving, resting = labels.where("active"), labels.where("NOT active")

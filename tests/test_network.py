@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from roadtick.model import DEMAND_SCHEMA, LINK_COUNT_SCHEMA, LINK_STATS_SCHEMA
-from roadtick.network import demand, structure
+from roadtick.network import demand, path_counts, structure
 from roadtick.network.paths import PathSearch
 from roadtick.plans import network
 from roadtick.sources.workspace import materialize
@@ -184,6 +184,26 @@ def test_tied_paths_are_counted_once_whichever_nodes_are_hubs(spark, hub_degree)
     assert_rows(search.link_shares(), expected)
 
 
+@pytest.mark.parametrize(("batch_load", "n_by_hops"), [(1, 3), (50, 1), (1000, 0)])
+def test_only_large_sources_have_their_paths_counted_hop_by_hop(spark, monkeypatch, batch_load, n_by_hops):
+    by_hops = set()
+
+    def count_by_hops(tight, legs):
+        by_hops.update(rows_of(legs.select("source")))
+        return path_counts.count_by_hops(tight, legs)
+
+    monkeypatch.setattr("roadtick.network.paths.count_by_hops", count_by_hops)
+    monkeypatch.setattr("roadtick.network.paths.BATCH_LOAD", batch_load)
+    roads = grid(4)
+    first, second, third, *others = sorted({road[1] for road in roads})
+    pairs = [(second, others[-1]), (third, others[-2]), *[(first, other) for other in others]]
+    paths = {pair: all_cheapest_paths(roads, *pair) for pair in pairs}
+    uses = Counter((*pair, link) for pair, tied in paths.items() for path in tied for link in path)
+    expected = [(a, b, link, n / len(paths[a, b])) for (a, b, link), n in uses.items()]
+    assert_rows(search_of(spark, roads, pairs).link_shares(), expected)
+    assert len(by_hops) == n_by_hops
+
+
 def towns(n_towns):
     """Roads and pairs of towns that each have a hub, tied roads to the next town, and ramps to and from a bridge."""
     ends, pairs = [("XA", "XB", 5.0), ("island", "shore", 1.0)], [("0.0", "island"), ("shore", "XA"), ("XB", "1.1")]
@@ -222,6 +242,13 @@ def test_an_unreachable_destination_does_not_keep_a_search_going(spark, monkeypa
     assert search.n_labels() < 10
 
 
+def test_a_search_that_is_dying_out_is_not_worth_bounding(spark, monkeypatch):
+    monkeypatch.setattr(PathSearch, "_stop_beyond_destinations", lambda *_: pytest.fail("the search was bounded"))
+    lane = [(f"lane{i}", f"n{i}", f"n{i + 1}", 1.0) for i in range(10)]
+    drives = [(f"drive{i}", "n1", f"house{i}", 1.0) for i in range(8)]
+    assert_rows(search_of(spark, lane + drives, [("n0", "n10")]).cheapest(), [("n0", "n10", 10.0)])
+
+
 def test_search_without_broadcast_shards_hubs_and_halts_early(spark, no_broadcast):
     """A long cheap chain competes with a hub that holds most of the roads."""
     chain = [(f"c{i}", f"n{i}", f"n{i + 1}", 1.0) for i in range(20)]
