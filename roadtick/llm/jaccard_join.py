@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roadtick.llm import metric_space
 from roadtick.llm.components import smallest_reachable
 from roadtick.llm.shingles import distinct_points, screen, shingle_sets
-from roadtick.llm.sieve import sift, with_keys
+from roadtick.llm.sieve import choose, sift
 from roadtick.llm.tasks import checkpoint, map_rows
 from roadtick.operators.joins import lookup
 from roadtick.sources.workspace import release
@@ -62,7 +62,8 @@ def jaccard_join(
         raise ValueError(f"min_percent must lie between 1 and 100, not {min_percent}.")
     texts = _one_text_per_id(documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL"))
     screened = screen(texts, shingle_words, min_percent)
-    sets = shingle_sets(with_keys(texts, screened.where("NOT alone").select("doc_id")), shingle_words)
+    candidates = choose(texts, screened.where("NOT alone").select("doc_id"), screened.where("alone").select("doc_id"))
+    sets = shingle_sets(candidates, shingle_words)
     points, sizes = distinct_points(sets, min_percent), checkpoint(sets.drop("shingles"))
     release(sets)
 

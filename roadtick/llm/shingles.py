@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtick.llm.arrays import Words, as_lists, bounds_of, run_starts, window_hashes
+from roadtick.llm.sieve import choose, sift
 from roadtick.llm.tasks import checkpoint, map_rows
 from roadtick.operators.joins import lookup
 from roadtick.sources.workspace import release
@@ -77,7 +78,9 @@ def distinct_points(sets: DataFrame, percent: int) -> DataFrame:
         sets.groupBy("fingerprint", "size").agg(F.min("doc_id").alias("point_id"), F.count("*").alias("copies"))
     )
     named = sets.selectExpr("doc_id AS point_id", "shingles")
-    postings = named.join(copies, "point_id", "left_semi").select("point_id", F.explode("shingles").alias("bundle"))
+    surplus = checkpoint(named.select("point_id").join(copies, "point_id", "left_anti"))
+    originals = choose(named, copies.select("point_id"), surplus)
+    postings = originals.select("point_id", F.explode("shingles").alias("bundle"))
     bundles = checkpoint(
         postings.groupBy("bundle")
         .agg(*map(F.expr, ["count(*) AS n_holders", "min(point_id) AS pivot", "bit_xor(xxhash64(point_id)) AS who"]))
@@ -88,7 +91,9 @@ def distinct_points(sets: DataFrame, percent: int) -> DataFrame:
     )
     some_postings = named.sample(0.01, seed=0).select(F.explode("shingles").alias("bundle"))
     from_most_common = Window.partitionBy("point_id").orderBy(F.desc("n_holders"), "bundle")
-    held = lookup(postings, bundles, ["bundle"], skewed_like=some_postings)
+    # One shingle stands for each bundle, so the others are dropped before the join can shuffle them.
+    standing, _ = sift(postings, bundles.select("bundle"))
+    held = lookup(standing, bundles, ["bundle"], skewed_like=some_postings)
     held = held.withColumn("left_over", F.sum("weight").over(from_most_common))
     points = checkpoint(
         copies.join(held, "point_id", "left")
@@ -105,7 +110,7 @@ def distinct_points(sets: DataFrame, percent: int) -> DataFrame:
             "sort_array(pivots) AS pivots",
         )
     )
-    release(copies, bundles)
+    release(copies, surplus, bundles)
     return points
 
 

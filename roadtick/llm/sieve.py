@@ -1,10 +1,10 @@
 """Picking or dropping a minority of wide rows by key, without shuffling the majority."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# The sieve is a bitmap of at most this many 64-bit words, so it is safe to broadcast however many keys it holds.
-_WORDS = 1 << 20
+from roadtick.operators.bitmaps import BITMAP_WORDS, bitmap_join
+
+_WORDS = BITMAP_WORDS
 
 
 def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -27,10 +27,10 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return clear.unionByName(doubtful.join(keys, keys.columns, "left_anti"))
 
 
+def choose(rows: DataFrame, wanted: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows with a ``wanted`` key, given all the other keys too. Only rows that may be either are shuffled."""
+    return without_keys(_sift(rows, wanted, "left_semi"), unwanted)
+
+
 def _sift(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Join on whether any key has set a row's bit. A row whose bit is clear has no match, for certain."""
-    lot = F.xxhash64(*keys.columns)
-    word, bit = F.pmod(lot, F.lit(_WORDS)), F.shiftrightunsigned(lot, 58).cast("int")
-    placed = keys.select(word.alias("sieve_word"), bit.alias("bit"))
-    bitmap = placed.groupBy("sieve_word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS sieve_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("sieve_word")) & (F.getbit("sieve_bits", bit) == 1), how)
+    return bitmap_join(rows, keys, keys.columns, how, _WORDS)

@@ -11,8 +11,9 @@ import pytest
 from roadtick.llm import jaccard_join as join
 from roadtick.llm import metric_space, queries
 from roadtick.llm.components import smallest_reachable
-from roadtick.llm.shingles import shingle_hashes
+from roadtick.llm.shingles import distinct_points, shingle_hashes, shingle_sets
 from tests.compare import assert_rows, rows_of
+from tests.costs import costs
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_matches_definition, documents, prose, reworded, words_of
 
 
@@ -78,6 +79,16 @@ def test_a_huge_group_of_form_letters_is_counted_without_comparing_its_pairs(spa
     assert tiled == [0]
 
 
+def test_shingles_are_shuffled_once_and_those_of_copies_never(spark, no_broadcast):
+    texts = [f"{prose(2000, family)} ending{variant}" for family in range(10) for variant in range(2)]
+    sets = shingle_sets(documents(spark, list(enumerate(3 * texts))), 5)
+    with costs(spark) as spent:
+        points = distinct_points(sets, 80)
+    assert_rows(points.select("point_id", "copies"), [(i, 3) for i in range(len(texts))])
+    n_shingles = sum(len(shingles_of(text)) for text in texts)
+    assert 0 < spent.shuffled_rows < 1.3 * n_shingles and spent.shuffled_bytes < 25 * n_shingles
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert_rows(join.jaccard_join(documents(spark, [])), [])
 

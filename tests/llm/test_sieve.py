@@ -30,3 +30,9 @@ def test_few_keys_put_no_other_row_in_doubt(rows, keys):
     doubtful, clear = sieve.sift(rows, keys)
     assert_rows(doubtful, 2 * KEYS)
     assert clear.count() == 602 - 2 * len(KEYS)
+
+
+@pytest.mark.parametrize("words", [1, sieve._WORDS])
+def test_rows_are_chosen_exactly_between_two_lists_of_keys(spark, rows, keys, words, monkeypatch):
+    monkeypatch.setattr(sieve, "_WORDS", words)
+    assert_rows(sieve.choose(rows.dropna(), keys, spark.range(300).toDF("key").subtract(keys)), 2 * KEYS)
