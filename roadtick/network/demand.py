@@ -10,8 +10,9 @@ from roadtick.functions.measures import geh
 from roadtick.model import TICK_SECONDS
 from roadtick.network.paths import PAIR, PathSearch
 from roadtick.operators import link_stats
-from roadtick.operators.joins import lookup
+from roadtick.operators.joins import hot_keys, lookup, sharded_join
 from roadtick.operators.roads import open_roads
+from roadtick.session import fits_broadcast
 from roadtick.sources.workspace import materialize, release
 
 # With this share of the first misfit left, the counts are explained.
@@ -65,8 +66,12 @@ def counter_totals(readings: DataFrame) -> DataFrame:
     )
     profile = materialize(periods.groupBy("t_start").agg(F.expr("sum(vehicles) / sum(n_readings) AS usual")))
     shares = profile.select("t_start", F.try_divide("usual", profile.select(F.sum("usual")).scalar()).alias("share"))
-    counted = F.expr("try_divide(sum(vehicles) * ceil(median(n_readings)), sum(n_readings * share)) AS counted")
-    totals = lookup(periods, shares, ["t_start"]).groupBy("link").agg(counted).dropna()
+    # A median sorts its rows, so it is taken of a link's few distinct numbers with their frequencies.
+    alike = lookup(periods, shares, ["t_start"]).groupBy("link", "n_readings")
+    alike = alike.agg(*map(F.expr, ["sum(vehicles) AS vehicles", "sum(share) AS share", "count(*) AS n_periods"]))
+    n_counters = "ceil(percentile(n_readings, 0.5, n_periods))"
+    counted = F.expr(f"try_divide(sum(vehicles) * {n_counters}, sum(n_readings * share)) AS counted")
+    totals = alike.groupBy("link").agg(counted).dropna()
     return totals.withColumn("counted", F.greatest("counted", F.lit(_FEWEST_VEHICLES)))
 
 
@@ -83,42 +88,51 @@ def fit_to_counts(
 
     ``geh_before`` and ``geh_after`` are the mean GEH statistic of load against count on the pair's links.
     """
-    uses = materialize(lookup(assign(demands, links), materialize(counts), ["link"], "left"))
-    counted_uses = uses.where("counted IS NOT NULL")
-    volumes = counted_uses.groupBy(PAIR).agg(F.max("planned").alias("adjusted"))
+    # The passes go over the same rows again and again, so pairs and counts get numbers in place of their names.
+    numbered = materialize(counts.select("link", "counted", F.monotonically_increasing_id().alias("count_id")))
+    uses = materialize(lookup(assign(demands, links), numbered, ["link"], "left"))
+    pairs = uses.groupBy(PAIR).agg(F.max("planned").alias("planned"), F.count("counted").alias("n_counted_links"))
+    pairs = materialize(pairs.withColumn("pair_id", F.monotonically_increasing_id()))
+    counted_uses = uses.where("counted IS NOT NULL").join(pairs, PAIR)
+    counted_uses = materialize(counted_uses.select("pair_id", "count_id", "counted", "share"))
+    release(numbered, uses)
+
+    volumes = pairs.selectExpr("pair_id", "planned AS adjusted")
     first_loads, misfit = _loads(counted_uses, volumes)
+    busy = None if fits_broadcast(first_loads) else hot_keys(counted_uses, ["count_id"])
+
+    def with_uses(per_count: DataFrame) -> DataFrame:
+        if busy is None:
+            return lookup(counted_uses, per_count, ["count_id"])
+        return sharded_join(counted_uses, per_count, busy, ["count_id"])
 
     loads, first_misfit = first_loads, misfit
     for n_passes in count():
         if n_passes == max_passes:
             raise RuntimeError(f"The demand has not settled after {max_passes} passes.")
         superseded = [volumes, loads] if n_passes else []
-        rated = lookup(counted_uses.join(volumes, PAIR), loads.select("link", "load"), ["link"])
-        volumes = materialize(
-            rated.groupBy(PAIR).agg(F.expr("sum(adjusted * share * counted / load) / sum(share) AS adjusted"))
-        )
+        rated = with_uses(loads.select("count_id", "load"))
+        ratios = rated.groupBy("pair_id").agg(F.expr("sum(share * counted / load) / sum(share) AS ratio"))
+        volumes = materialize(ratios.join(volumes, "pair_id").selectExpr("pair_id", "adjusted * ratio AS adjusted"))
         before = misfit
         loads, misfit = _loads(counted_uses, volumes)
         release(*superseded)
         if not (before - misfit > min_gain * before and misfit > _EXPLAINED * first_misfit):
             break
 
-    fits = first_loads.selectExpr("link", "geh AS geh_before")
-    fits = fits.join(loads.selectExpr("link", "geh AS geh_after"), "link")
-    pairs = lookup(uses, materialize(fits), ["link"], "left").groupBy(PAIR).agg(
-        F.max("planned").alias("planned"),
-        F.count("counted").alias("n_counted_links"),
-        *[F.avg(name).alias(name) for name in ("geh_before", "geh_after")],
+    fits = first_loads.selectExpr("count_id", "load AS first_load").join(loads, "count_id")
+    fits = with_uses(materialize(fits)).groupBy("pair_id").agg(
+        F.avg(geh("first_load", "counted")).alias("geh_before"), F.avg(geh("load", "counted")).alias("geh_after")
     )
-    return pairs.join(volumes, PAIR, "left").selectExpr(
+    return pairs.join(volumes, "pair_id", "left").join(fits, "pair_id", "left").selectExpr(
         *PAIR, "planned", "coalesce(adjusted, planned) AS adjusted", "n_counted_links", "geh_before", "geh_after"
     )
 
 
 def _loads(uses: DataFrame, volumes: DataFrame) -> tuple[DataFrame, float]:
-    """Each counted link's ``load`` and ``geh`` under the given volumes, and the Poisson deviance of them all."""
-    loads = uses.join(volumes, PAIR).groupBy("link", "counted").agg(F.expr("sum(adjusted * share) AS load"))
+    """The ``load`` that the given volumes set against each count, and the Poisson deviance of them all."""
+    loads = uses.join(volumes, "pair_id").groupBy("count_id")
+    loads = loads.agg(F.max("counted").alias("counted"), F.expr("sum(adjusted * share) AS load"))
     fit = Observation()
     watched = loads.observe(fit, F.expr("sum(counted * ln(counted / load) - counted + load) AS deviance"))
-    table = materialize(watched.select("link", "load", geh("load", "counted").alias("geh")))
-    return table, fit.get["deviance"] or 0.0
+    return materialize(watched.select("count_id", "load")), fit.get["deviance"] or 0.0

@@ -27,7 +27,13 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    return sharded_join(rows, table, hot_keys(rows if skewed_like is None else skewed_like, keys), keys, how)
+
+
+def sharded_join(
+    rows: DataFrame, table: DataFrame, hot: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The shuffling form of ``lookup``, for rows whose ``hot_keys`` are known."""
     copies = with_shard_count(table, hot, keys).withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
     return with_shard(rows, hot, keys).join(copies.drop("n_shards"), [*keys, "shard"], how).drop("shard")
 

@@ -11,6 +11,7 @@ import pytest
 from roadtick.model import DEMAND_SCHEMA, LINK_COUNT_SCHEMA, LINK_STATS_SCHEMA
 from roadtick.network import demand, path_counts, structure
 from roadtick.network.paths import PathSearch
+from roadtick.operators import joins
 from roadtick.plans import network
 from roadtick.sources.workspace import materialize
 from tests.builders import road_links
@@ -278,6 +279,22 @@ def test_demand_is_recovered_from_the_counts_that_it_caused(spark):
     assert_rows(fitted, [("A", 100.0, 300.0), ("B", 100.0, 50.0), ("E", 100.0, 100.0)], tolerance=0.01)
 
 
+def test_busy_links_are_not_sought_again_in_every_pass(spark, no_broadcast, monkeypatch):
+    uses = [(orig, "D", link, 1.0, 100.0) for orig in "AB" for link in (f"{orig}C", "CD")]
+    assigned = spark.createDataFrame(uses, "orig string, dest string, link string, share double, planned double")
+    counts = spark.createDataFrame([("AC", 300.0), ("BC", 50.0), ("CD", 350.0)], "link string, counted double")
+    monkeypatch.setattr(demand, "assign", lambda *_: assigned)
+
+    def n_searches(n_passes):
+        found = []
+        monkeypatch.setattr(joins, "materialize", lambda hot: found.append(hot) or materialize(hot))
+        with pytest.raises(RuntimeError, match="not settled"):
+            demand.fit_to_counts(None, counts, None, max_passes=n_passes)
+        return len(found)
+
+    assert n_searches(2) == n_searches(0)
+
+
 def test_counters_add_up_and_outages_are_filled_by_the_share_of_their_period(spark):
     # Each list is one counter's three minutes. The working ones average 10, 30 and 0 vehicles.
     counters = [("whole", [20, 60, 0]), ("twice", [10, 30, 0]), ("twice", [10, 30, 0]), ("idle", [0, 0, 0])]
