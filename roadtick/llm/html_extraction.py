@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadtick.llm.arrays import Words, as_objects, bounds_of, list_bounds, owners, scramble, window_hashes
+from roadtick.llm.arrays import Words, as_objects, bounds_of, owners, scramble, window_hashes
 from roadtick.llm.html_article import TEMPLATE_PAGES, article_blocks
 from roadtick.llm.html_blocks import Block, read_blocks
 from roadtick.llm.shard_counts import COUNTS, pack_counts, repeats_by_shard, unpack_counts
@@ -34,8 +34,8 @@ from roadtick.llm.suffix_array import shared_substrings
 from roadtick.llm.tasks import arrow_schema, checkpoint, map_rows, record_batch
 from roadtick.operators.joins import lookup
 
-_BLOCK = "zone byte, heading byte, link_chars int, article int, container int, layout long, depth int, shared_depth int"
-_PARSED = f"texts binary, blocks array<struct<{_BLOCK}>>"
+_BLOCK_NUMBERS = Block._fields[1:-2]
+_PARSED = "texts binary, blocks binary"
 _EXTRACTED = "text string, n_chars long, repeated_chars long, marked_chars long"
 _SHARD = ("host", "shard")
 _TOP_FOLDER = re.compile("(?:.*?://[^/?#]*(/[^/?#]*/)?)?")
@@ -112,10 +112,18 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
 
 
 def _parse(html: pa.Array) -> list:
-    """Each page's texts, deflated because the shuffle's codec barely shrinks prose, and the rest of its blocks."""
+    """Each page's texts and, field by field, the rest of its blocks. Deflating beats the shuffle's codec on both."""
     pages = list(map(read_blocks, as_objects(html)))
     texts = [zlib.compress("".join(f"{block.text}\n" for block in page).encode()) for page in pages]
-    return [texts, [[block[1:-2] for block in page] for page in pages]]
+    numbers = [np.array([block[1:-2] for block in page], "<u4").T for page in pages]
+    return [texts, [zlib.compress(fields.tobytes()) for fields in numbers]]
+
+
+def _unpack_blocks(packed: list[bytes]) -> tuple[pa.StructArray, np.ndarray]:
+    """The blocks of parsed pages without their texts, and the bounds of each page's."""
+    pages = [np.frombuffer(zlib.decompress(page), "<u4").reshape(len(_BLOCK_NUMBERS), -1) for page in packed]
+    blocks = pa.StructArray.from_arrays(list(np.concatenate(pages, axis=1)), _BLOCK_NUMBERS)
+    return blocks, bounds_of([page.shape[1] for page in pages])
 
 
 def _n_shards(shard: pa.Table) -> int:
@@ -146,8 +154,7 @@ class _TokenStream:
     """A shard's pages end to end. Each block is its words between two tokens that stand for its layout."""
 
     def __init__(self, shard: pa.Table, width: int):
-        lists = shard["blocks"].combine_chunks()
-        self.blocks, self.block_bounds = lists.flatten(), list_bounds(lists)
+        self.blocks, self.block_bounds = _unpack_blocks(shard["blocks"].to_pylist())
         self.texts = b"".join(map(zlib.decompress, shard["texts"].to_pylist())).decode().split("\n")[:-1]
         words = Words.of(pa.array(self.texts, pa.string()))
         self.word_bounds = words.bounds

@@ -16,6 +16,7 @@ from roadtick.llm.html_extraction import Boilerplate, extract_main_text
 from roadtick.llm.suffix_array import shared_substrings
 from roadtick.llm.tables import SCHEMAS, read_corpus_table
 from tests.compare import assert_rows, rows_of
+from tests.costs import costs
 from tests.llm.corpora import LONG_TEXT, prose, table
 
 # Only repetition gives the boilerplate of the first ten layouts away.
@@ -158,6 +159,15 @@ def test_an_article_of_very_many_blocks_stays_whole(unit):
     assert article_blocks(page, 0) == page[1:]
 
 
+def test_the_layout_of_a_block_costs_the_shuffle_only_a_few_bytes(spark):
+    n_pages, n_blocks = 20, 500
+    markup = f"<nav>{'<div>Home</div>' * n_blocks}</nav><article>Made-up news</article>"
+    pages = table(spark, [(i, f"https://site.example/{i}", markup) for i in range(n_pages)], SCHEMAS["pages"])
+    with costs(spark) as spent:
+        assert_rows(extract_main_text(pages).select("text"), n_pages * [("Made-up news",)])
+    assert 0 < spent.shuffled_bytes < 4 * n_pages * n_blocks
+
+
 def test_odd_rows_and_empty_tables(spark, no_broadcast):
     twice = (4, "http://twice.example", f"<nav>menu</nav><p>{prose(30, 4)}", prose(30, 4))
     pages = [(1, None, None, ""), (2, "no host", "", ""), (None, None, "<p>only", "only"), twice, twice]
